@@ -1,0 +1,106 @@
+"""Joining two streams, or two tables, on a key and a span of time."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streamwatch.functions.times import shift, slot_of
+
+_CELLS = 4096
+
+
+@dataclass(frozen=True)
+class Crowding:
+    """Hash cells in which one side of a join piles up on a single key at a single time.
+
+    Rows of a crowded cell are dealt out over ``lanes`` join keys, and the other side's rows of
+    that cell are copied to all of them. Keep it unchanged for the life of a checkpoint.
+    """
+
+    first: tuple[int, ...] = ()
+    second: tuple[int, ...] = ()
+    lanes: int = 64
+
+
+@dataclass(frozen=True)
+class IntervalJoin:
+    """Pairs rows of equal key whose second time is 0 to ``within`` seconds after the first.
+
+    The time slot is part of the join key. A key that is busy all day is thereby spread over
+    many tasks, and a row is only ever compared with its neighbours in time.
+    """
+
+    key: str
+    first_time: str
+    second_time: str
+    within: int
+
+    def pairs(
+        self, first: DataFrame, second: DataFrame, crowding: Crowding = Crowding()
+    ) -> DataFrame:
+        """One row per pair. Watermarked streams release rows that can no longer pair."""
+        left = self._laned(self._slot_first(first), crowding.first, crowding.second, crowding)
+        right = self._laned(self._slot_second(second), crowding.second, crowding.first, crowding)
+        start, end = F.col(self.first_time), F.col(self.second_time)
+        return (
+            left.join(right, [self.key, "_slot", "_lane"])
+            .where((end >= start) & (end <= start + F.expr(f"INTERVAL {self.within} SECONDS")))
+            .drop("_slot", "_lane")
+        )
+
+    def find_crowding(
+        self, first: DataFrame, second: DataFrame, share: float = 0.01, least_rows: int = 10_000
+    ) -> Crowding:
+        """Profile a stored backlog for floods, such as one event resent without end.
+
+        A cell is crowded if it holds over ``share`` of all rows and at least ``least_rows``.
+        Only one count per hash cell and side is shuffled and collected.
+        """
+        sides = (
+            self._slot_first(first)
+            .select(self._cell(), F.lit(True).alias("is_first"))
+            .union(self._slot_second(second).select(self._cell(), F.lit(False)))
+        )
+        cells = sides.groupBy("_cell").agg(F.count("*"), F.count_if("is_first")).collect()
+        limit = max(least_rows, share * sum(size for _, size, _ in cells))
+        crowded = sorted((cell, 2 * firsts >= size) for cell, size, firsts in cells if size >= limit)
+        return Crowding(
+            first=tuple(cell for cell, mostly_first in crowded if mostly_first),
+            second=tuple(cell for cell, mostly_first in crowded if not mostly_first),
+        )
+
+    @property
+    def _width(self) -> int:
+        return max(2 * self.within, 1)
+
+    def _slot_first(self, rows: DataFrame) -> DataFrame:
+        usable = rows.where(F.col(self.key).isNotNull() & F.col(self.first_time).isNotNull())
+        return usable.withColumn("_slot", slot_of(self.first_time, self._width))
+
+    def _slot_second(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every slot in which a partner may lie: one or two."""
+        earliest = slot_of(shift(self.second_time, -self.within), self._width)
+        slots = F.sequence(earliest, slot_of(self.second_time, self._width))
+        return rows.where(F.col(self.key).isNotNull()).withColumn("_slot", F.explode(slots))
+
+    def _cell(self) -> Column:
+        return F.pmod(F.xxhash64(self.key, "_slot"), F.lit(_CELLS)).alias("_cell")
+
+    def _laned(
+        self, rows: DataFrame, dealt: tuple[int, ...], copied: tuple[int, ...], crowding: Crowding
+    ) -> DataFrame:
+        if not dealt and not copied:
+            return rows.withColumn("_lane", F.lit(0))
+        lanes = (
+            F.when(self._cell().isin(*dealt), F.array("_pick"))
+            .when(self._cell().isin(*copied), F.sequence(F.lit(0), F.lit(crowding.lanes - 1)))
+            .otherwise(F.array(F.lit(0)))
+        )
+        return (
+            rows.withColumn("_pick", F.floor(F.rand(seed=0) * crowding.lanes).cast("int"))
+            .withColumn("_lane", F.explode(lanes))
+            .drop("_pick")
+        )

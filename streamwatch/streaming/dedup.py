@@ -1,0 +1,33 @@
+"""Dropping repeated rows from a stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamwatch.functions.times import shift
+from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
+from streamwatch.streaming.runs import Run, Running
+from streamwatch.streaming.sinks import Sink
+
+
+def start_distinct(rows: DataFrame, time: str, horizon: int, sink: Sink, run: Run) -> Running:
+    """Deliver each distinct row once, remembering rows up to ``horizon`` seconds behind the newest.
+
+    A row older than that cannot be recognised; it is delivered rather than lost.
+
+    Spark's streaming ``dropDuplicates`` would ship every copy of a row to one task and write a
+    whole backlog through the state store. Here copies collapse before the shuffle and only the
+    rows within the horizon are stored.
+    """
+
+    def step(turn: Turn) -> Outcome:
+        seen = turn.cache(
+            turn.with_remembered(turn.batch.withColumn("_arrived", F.lit(True)))
+            .groupBy(*rows.columns)
+            .agg(F.bool_and(F.col("_arrived").isNotNull()).alias("_new"))
+        )
+        recent = F.col(time) >= seen.select(shift(F.max(time), -horizon)).scalar()
+        return Outcome(seen.where("_new").drop("_new"), seen.where(recent).drop("_new"))
+
+    return start_with_memory(rows, step, sink, run)
