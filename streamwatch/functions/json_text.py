@@ -4,26 +4,32 @@ Left alone, ``from_json`` ignores whatever follows the first object and passes f
 a double, which costs large amounts their cents. Two small rewrites of the text prevent both:
 
 * it is wrapped as ``[text,null]``, which parses to two elements only if it is one whole value;
-* every bare number is quoted behind a tag, so it arrives digit for digit.
+* where a number may have suffered, numbers are quoted behind a tag and arrive digit for digit.
 
-A member read this way is a *token*. The ``token_*`` functions give it a type.
+Every member is read as text, its *token*. A ``MemberType`` turns the token into a value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-MONEY = "decimal(18,2)"
+from streamwatch.functions.times import parse_time
+
+CENTS = "decimal(18,2)"
 
 # Unicode sets this code point aside for a program's internal use.
-_NUMBER_TAG = "\ufdd0"
+_NUMBER_TAG = chr(0xFDD0)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_INTEGER = r"\A-?\d++\z"
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?={_SPACE}[,\]}}])'
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}{_SPACE}:)*+){_STRING}'
 
@@ -53,34 +59,6 @@ def unwrap(parsed: Column) -> Column:
     return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
 
 
-def _untagged(token: Column) -> Column:
-    return F.substr(token, F.lit(2))
-
-
-def token_text(token: Column) -> Column:
-    """A string's content, or the compact JSON text of any other value."""
-    return (
-        F.when(~token.contains(_NUMBER_TAG), token)
-        .when(token.startswith(_NUMBER_TAG), _untagged(token))
-        .otherwise(F.regexp_replace(token, f'"{_NUMBER_TAG}({_NUMBER})"', "$1"))
-    )
-
-
-def token_money(token: Column) -> Column:
-    """A number or quoted decimal number in cents, halves going up; null if it is out of range."""
-    digits = F.when(token.startswith(_NUMBER_TAG), _untagged(token)).when(
-        token.rlike(r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"), token
-    )
-    # Rescaling a decimal such as 1e-999999999 would stall the task.
-    vanishing = F.abs(digits.try_cast("double")) < 0.001
-    return F.when(vanishing, F.lit(0).cast(MONEY)).otherwise(digits.try_cast(MONEY))
-
-
-def token_long(token: Column) -> Column:
-    """An unquoted 64-bit integer written without fraction or exponent; otherwise null."""
-    return F.when(token.rlike(rf"\A{_NUMBER_TAG}-?\d++\z"), _untagged(token).try_cast("bigint"))
-
-
 def kind_of(value: Column) -> Column:
     """The JSON type of a member parsed from text that went through ``blank_strings``."""
     return (
@@ -89,7 +67,7 @@ def kind_of(value: Column) -> Column:
         .when(value.isin("true", "false"), "boolean")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
-        .when(value.rlike(r"\A-?\d++\z"), "integer")
+        .when(value.rlike(_INTEGER), "integer")
         .otherwise("fraction")
     )
 
@@ -97,3 +75,50 @@ def kind_of(value: Column) -> Column:
 def row_json(*columns: Column | str) -> Column:
     """The columns as one compact JSON object, with times in UTC and nulls left out."""
     return F.to_json(F.struct(*columns), {"timeZone": "UTC", "ignoreNullFields": "true"})
+
+
+class MemberType(NamedTuple):
+    """How to ``read`` a token, and when an untagged one ``needs_tags`` to be read rightly."""
+
+    read: Callable[[Column], Column]
+    needs_tags: Callable[[Column], Column]
+
+
+def _bare_number(token: Column) -> Column:
+    return F.when(token.startswith(_NUMBER_TAG), F.substr(token, F.lit(2)))
+
+
+def _text(token: Column) -> Column:
+    nested = F.regexp_replace(token, f'"{_NUMBER_TAG}({_NUMBER})"', "$1")
+    untagged = F.coalesce(_bare_number(token), nested)
+    return F.when(token.contains(_NUMBER_TAG), untagged).otherwise(token)
+
+
+def _may_hold_a_double(token: Column) -> Column:
+    return (token.contains(".") & token.rlike(r"\d\.\d")) | token.contains("Infinity")
+
+
+def _money(token: Column) -> Column:
+    plain = F.when(token.rlike(r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"), token.try_cast(CENTS))
+    number = _bare_number(token)
+    # Rescaling a decimal such as 1e-999999999 would stall the task.
+    vanishing = F.abs(number.try_cast("double")) < 0.001
+    return plain.when(vanishing, F.lit(0).cast(CENTS)).otherwise(number.try_cast(CENTS))
+
+
+def _long(token: Column) -> Column:
+    number = _bare_number(token)
+    return F.when(number.rlike(_INTEGER), number.try_cast("bigint"))
+
+
+TEXT = MemberType(_text, _may_hold_a_double)
+"""A string's content, or the compact JSON text of any other value."""
+
+MONEY = MemberType(_money, lambda token: ~token.rlike(r"\A-?\d++(?:\.\d\d?)?\z"))
+"""A number or quoted decimal number to the cent, halves going up; null if it is out of range."""
+
+LONG = MemberType(_long, lambda token: token.rlike(_INTEGER))
+"""An unquoted 64-bit integer written without fraction or exponent; otherwise null."""
+
+TIME = MemberType(parse_time, lambda token: F.lit(False))
+"""A string with an ISO date and time; otherwise null."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.functions.json_text import token_text
+from streamwatch.functions.json_text import TEXT
 from streamwatch.functions.text import decode_utf8, like, mentions
 from streamwatch.operators.decoding import with_json_members
 from streamwatch.operators.joins import join_lookup
@@ -31,7 +31,8 @@ def start_filter(messages: DataFrame, sink: Sink, run: Run, pattern: str = "%ERR
 
 def flags(messages: DataFrame, needle: str = "error") -> DataFrame:
     """Every message's position and whether its value contains the needle; null for no value."""
-    return messages.select(*MESSAGE_POSITION, mentions(F.col("msg_value"), needle).alias("has_error"))
+    has_error = mentions(F.col("msg_value"), needle)
+    return messages.select(*MESSAGE_POSITION, has_error.alias("has_error"))
 
 
 def start_flagging(messages: DataFrame, sink: Sink, run: Run, needle: str = "error") -> Running:
@@ -85,9 +86,9 @@ def member_values(messages: DataFrame, member: str = "name") -> DataFrame:
     """For each message that is a JSON object: its position and one top-level member as text."""
     candidates = messages.where(mentions(F.col("msg_value"), "{"))
     return (
-        with_json_members(candidates, "msg_value", [member])
+        with_json_members(candidates, "msg_value", [(member, TEXT)])
         .where("members IS NOT NULL")
-        .select("topic", *MESSAGE_POSITION, token_text(F.col("members")[member]).alias(member))
+        .select("topic", *MESSAGE_POSITION, TEXT.read(F.col("members")[member]).alias(member))
     )
 
 

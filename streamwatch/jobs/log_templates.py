@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
+from streamwatch.functions.json_text import parse_wrapped, unwrap
 from streamwatch.functions.text import decode_utf8
+from streamwatch.operators.decoding import evaluate_once
 from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
-from streamwatch.workspace import materialize, materialize_counted
+from streamwatch.workspace import materialize
 
 VARIABLE = "<*>"
 VARIETY = 5
@@ -31,13 +34,23 @@ _SEVERITIES = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL")
 
 
 def line_shapes(messages: DataFrame, is_new: Column) -> DataFrame:
-    """Every non-blank line of every message with its numbers masked, in the catalogue's shape."""
-    time = F.col("broker_time")
+    """Every non-blank line of every message, its digits levelled, in the catalogue's shape.
+
+    A JSON object counts as one line ``name: value`` per member, so that the variety of its
+    members does not multiply.
+    """
+    text, time = F.col("text"), F.col("broker_time")
+    members = F.map_entries(unwrap(F.col("parsed")))
+    as_lines = F.transform(members, lambda entry: F.concat_ws(": ", entry["key"], entry["value"]))
+    body = F.coalesce(F.array_join(as_lines, "\n"), text)
+    parsed = F.when(text.startswith("{"), parse_wrapped(text, MapType(StringType(), StringType())))
+    decoded = messages.withColumn("text", decode_utf8(F.col("msg_value")))
     return (
-        messages.withColumn("line", F.explode(F.split(decode_utf8(F.col("msg_value")), "\r?\n")))
+        evaluate_once(decoded, {"parsed": parsed})
+        .withColumn("line", F.explode(F.split(body, "\n")))
         .where(F.trim("line") != "")
         .select(
-            F.regexp_replace("line", _WITH_DIGITS, VARIABLE).alias("template"),
+            F.regexp_replace("line", r"\d+", "0").alias("template"),
             F.lit(1).cast("bigint").alias("lines"),
             time.alias("first_seen"),
             time.alias("last_seen"),
@@ -52,14 +65,13 @@ def learn_templates(shapes: DataFrame, variety: int = VARIETY) -> DataFrame:
     A word becomes a variable where at least ``variety`` different words fill its place, or where
     the template that results is known already. A template ``is_new`` if all its shapes are.
     """
-    catalogue, size = materialize_counted(_add_up(shapes), "log-shapes")
-    while True:
-        merged, merged_size = materialize_counted(
-            _add_up(_generalise(catalogue, variety)), "log-shapes"
-        )
-        if merged_size == size:
-            return catalogue
-        catalogue, size = merged, merged_size
+    masked = F.regexp_replace("template", _WITH_DIGITS, VARIABLE)
+    catalogue = materialize(_add_up(_add_up(shapes).withColumn("template", masked)), "log-shapes")
+    sizes = [catalogue.count()]
+    while len(sizes) < 2 or sizes[-1] < sizes[-2]:
+        catalogue = materialize(_add_up(_generalise(catalogue, variety)), "log-shapes")
+        sizes.append(catalogue.count())
+    return catalogue
 
 
 def start_template_watch(

@@ -47,7 +47,10 @@ def networks(orders: DataFrame) -> DataFrame:
 def daily_profiles(orders: DataFrame) -> DataFrame:
     """Per merchant: ``events`` and ``profile``, the share of them in each UTC hour of the day."""
     events = F.sum("count")
-    shares = (F.sum(F.when(F.col("hour") == h, F.col("count")).otherwise(0)) / events for h in _HOURS)
+    shares = [
+        F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) / events
+        for hour in _HOURS
+    ]
     return (
         orders.dropna(subset=["trade_time", "merchant_id"])
         .groupBy("merchant_id", hour_of_day("trade_time").alias("hour"))
@@ -73,7 +76,7 @@ def traffic_segments(
     else:
         learner = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=50)
         assigned = learner.fit(points).transform(points)
-    mean = F.array(*(F.avg(F.col("profile")[h]) for h in _HOURS))
+    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
     means = centres.put(assigned.groupBy("segment").agg(mean.alias("mean_profile")))
     squares = F.zip_with("profile", "mean_profile", lambda own, usual: (own - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -74,7 +74,7 @@ def listing_changes(merchants: DataFrame, edits: DataFrame, takes_effect: Column
     states = (
         edits.groupBy("id", F.unix_micros(takes_effect).alias("tick"))
         .agg(last.alias("watches"))
-        .unionByName(merchants.select("id", F.lit(_BEGINNING).alias("tick"), watches.alias("watches")))
+        .union(merchants.select("id", F.lit(_BEGINNING), watches))
     )
 
     def move(merchant: str, change: int) -> Column:
@@ -136,5 +136,6 @@ def audit(orders: DataFrame, merchants: DataFrame) -> DataFrame:
             F.count(is_listing).alias("listings"),
             F.count_if(F.col("org_type") == WATCHED).alias("watched_listings"),
         )
-        .withColumns({"joined_rows": F.col("events") * F.col("watched_listings"), "finding": finding})
+        .withColumn("joined_rows", F.col("events") * F.col("watched_listings"))
+        .withColumn("finding", finding)
     )

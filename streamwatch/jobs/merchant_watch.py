@@ -50,6 +50,7 @@ def count_as_listed(
         counts.unionByName(changes, allowMissingColumns=True)
         .select(*_GROUP, (F.col("count") * listings).alias("cnt"))
         .where("cnt > 0")
+        .transform(_add_counts)
     )
 
 
@@ -69,8 +70,8 @@ def start_live_monitor(
     """
 
     def handle(orders: DataFrame, batch_id: int) -> None:
-        spark = orders.sparkSession
-        sink.write(count_as_listed(orders, load_merchants(spark), load_edits(spark), period), batch_id)
+        merchants, edits = load_merchants(orders.sparkSession), load_edits(orders.sparkSession)
+        sink.write(count_as_listed(orders, merchants, edits, period), batch_id)
 
     fields = ["merchant_id", "term_type", "state"]
     return run.start_batches(timed_orders(messages, fields, keep=["broker_time"]), handle)
@@ -108,11 +109,12 @@ def start_silence_watch(
         )
         last, is_remembered = F.col("silent_since"), F.col("raised").isNotNull()
         merchant = Window.partitionBy("merchant_id")
+        returns_at = F.when(F.col("first") <= F.col("known"), last).otherwise(F.col("first"))
         timeline = turn.cache(
             turn.with_remembered(spans)
             .withColumn("known", F.max(F.when(is_remembered, last)).over(merchant))
             .where(is_remembered | F.col("known").isNull() | (last > F.col("known")))
-            .withColumn("resumed_at", F.lead("first").over(merchant.orderBy(last)))
+            .withColumn("resumed_at", F.lead(returns_at).over(merchant.orderBy(last)))
         )
         mark = timeline.select(shift(F.max(last), -run.lateness)).scalar()
         resumed, was_raised = F.col("resumed_at"), F.coalesce("raised", F.lit(False))

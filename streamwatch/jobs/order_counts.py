@@ -29,7 +29,9 @@ def minute_counts(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``group_by_type`` names the key column and ``group_by`` is its value, so counts by different
     keys share one shape and, in a stream, one pass and one state store.
     """
-    tagged = [F.struct(F.col(key).alias("group_by"), F.lit(key).alias("group_by_type")) for key in keys]
+    tagged = [
+        F.struct(F.col(key).alias("group_by"), F.lit(key).alias("group_by_type")) for key in keys
+    ]
     keyed = orders.select("trade_time", *_DETAIL, F.inline(F.array(*tagged)))
     counts = window_counts(keyed, "trade_time", MINUTE, ["group_by", "group_by_type", *_DETAIL])
     return counts.select("window_start", "window_end", "group_by", *_DETAIL, "cnt", "group_by_type")
@@ -104,7 +106,7 @@ def start_key_counts(
 def hourly_rollup(orders: DataFrame) -> DataFrame:
     """Minute counts per bank and state rolled up to hours, with the earliest busiest minute."""
     minutes = orders.groupBy(F.window("trade_time", "1 minute").alias("minute"), "bank_no", "state")
-    busiest = F.min(F.struct((-F.col("count")).alias("minus"), F.col("minute.start").alias("start")))
+    busiest = F.min(F.struct(-F.col("count"), F.col("minute.start").alias("start")))
     hours = window_aggregate(
         minutes.count(),
         "minute",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.functions.json_text import token_long, token_money, token_text
+from streamwatch.functions.json_text import LONG, MONEY, TEXT, TIME
 from streamwatch.functions.times import HOUR, floor_time, parse_time, utc_date
 from streamwatch.operators.decoding import evaluate_once, with_json_members, with_json_outline
 from streamwatch.schemas import MESSAGE_POSITION, ORDER_FIELDS
@@ -18,10 +18,15 @@ from streamwatch.streaming.tables import AppendTable
 VALID = "valid"
 QUARANTINE = "quarantine"
 
+_TYPES = {**dict.fromkeys(ORDER_FIELDS, TEXT), "money": MONEY, "trade_time": TIME}
+
+
+def _with_members(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return with_json_members(messages, "msg_value", [(field, _TYPES[field]) for field in fields])
+
 
 def _typed(field: str) -> Column:
-    token = F.col("members")[field]
-    return {"money": token_money, "trade_time": parse_time}.get(field, token_text)(token)
+    return _TYPES[field].read(F.col("members")[field])
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:
@@ -30,10 +35,10 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     ``money_long`` is what a consumer that declares money as a whole number would get, which is
     null even for ``1.00``.
     """
-    return with_json_members(messages, "msg_value", ORDER_FIELDS).select(
+    return with_json_members(messages, "msg_value", [*_TYPES.items(), ("money", LONG)]).select(
         *MESSAGE_POSITION,
         *(_typed(field).alias(field) for field in ORDER_FIELDS),
-        token_long(F.col("members.money")).alias("money_long"),
+        LONG.read(F.col("members.money")).alias("money_long"),
     )
 
 
@@ -41,7 +46,7 @@ def order_objects(
     messages: DataFrame, fields: Sequence[str] = ORDER_FIELDS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The envelope columns ``keep`` and the typed ``fields`` of messages that hold an object."""
-    objects = with_json_members(messages, "msg_value", fields).where("members IS NOT NULL")
+    objects = _with_members(messages, fields).where("members IS NOT NULL")
     return evaluate_once(objects, {field: _typed(field) for field in fields}).select(*keep, *fields)
 
 
@@ -53,8 +58,14 @@ def timed_orders(
     return order_objects(messages, wanted, keep).where("trade_time IS NOT NULL")
 
 
+def order_events(messages: DataFrame) -> DataFrame:
+    """Messages as the typed order events that most jobs take, arriving at their broker time."""
+    orders = order_objects(messages, keep=["broker_time"])
+    return orders.select(*ORDER_FIELDS, F.col("broker_time").alias("arrival_time"))
+
+
 def validate(messages: DataFrame) -> DataFrame:
-    """Each message untouched, plus the ``reason`` a monitor would mishandle it and its ``route``."""
+    """Each message untouched, with its ``route`` and any ``reason`` for distrusting it."""
     raw = F.col("msg_value")
     is_blank = F.btrim(raw.cast("string"), F.lit(" \t\r\n")) == ""
     reason = (
@@ -67,7 +78,7 @@ def validate(messages: DataFrame) -> DataFrame:
         .when(F.col("members.money").isNotNull() & _typed("money").isNull(), "bad_money")
     )
     return (
-        with_json_members(messages, "msg_value", ["money", "trade_time"])
+        _with_members(messages, ["money", "trade_time"])
         .select(*messages.columns, reason.alias("reason"))
         .withColumn("route", F.when(F.col("reason").isNull(), VALID).otherwise(QUARANTINE))
     )

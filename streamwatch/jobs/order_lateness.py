@@ -58,7 +58,9 @@ def allowance_profile(orders: DataFrame, allowances: Sequence[int] = ALLOWANCES)
 
 def _add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("window_start", "window_end", "bank_no").agg(
-        F.sum("cnt").alias("cnt"), F.sum("dropped").alias("dropped"), F.max("newest").alias("newest")
+        F.sum("cnt").alias("cnt"),
+        F.sum("dropped").alias("dropped"),
+        F.max("newest").alias("newest"),
     )
 
 
@@ -84,6 +86,7 @@ def start_late_drop(
         deliveries = turn.cache(
             newest.groupBy("delivery").agg(F.max("trade_time").alias("trade_time"))
         )
+        # This window is not partitioned, but it holds just one row per delivery.
         before = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
         marks = deliveries.select(
             "delivery", shift(F.max("trade_time").over(before), -run.lateness).alias("mark")
@@ -114,7 +117,7 @@ def closed_tallies(tallies: DataFrame, lateness: int = LATENESS) -> DataFrame:
 
 
 def _greatest_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_GROUP).agg(F.max("on_time").alias("on_time"), F.max("late").alias("late"))
+    return counts.groupBy(*_GROUP).agg(*(F.max(part).alias(part) for part in ("on_time", "late")))
 
 
 def repairable_counts(path: str) -> MergedTable:

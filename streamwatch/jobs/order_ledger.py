@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.functions.json_text import MONEY
+from streamwatch.functions.json_text import CENTS
 from streamwatch.functions.times import utc_date
 from streamwatch.jobs.order_rates import traffic
 from streamwatch.schemas import COMPLETION, ORDER_FIELDS, REQUEST
@@ -30,9 +30,8 @@ def latest_status(statuses: DataFrame) -> DataFrame:
     return (
         statuses.groupBy("id")
         .agg(latest, F.min("first_time").alias("first_time"))
-        .select(
-            "id", "latest.state", "latest.merchant_id", "latest.money", "first_time", "latest.last_time"
-        )
+        .select("*", "latest.*")
+        .select("id", "state", "merchant_id", "money", "first_time", "last_time")
     )
 
 
@@ -56,6 +55,7 @@ def reconcile(orders: DataFrame) -> DataFrame:
     def differs(field: str) -> Column:
         return F.min(field) != F.max(field)
 
+    route_differs = differs("bank_no") | differs("agent_id") | differs("merchant_id")
     finding = (
         F.when(F.col("requests") == 0, "no_request")
         .when(F.col("completions") == 0, "no_completion")
@@ -71,7 +71,7 @@ def reconcile(orders: DataFrame) -> DataFrame:
         .agg(
             *traffic(),
             differs("money").alias("money_differs"),
-            (differs("bank_no") | differs("agent_id") | differs("merchant_id")).alias("route_differs"),
+            route_differs.alias("route_differs"),
             F.max("trade_time").alias("last_time"),
         )
         .select("id", "requests", "completions", finding.alias("finding"), "last_time")
@@ -118,7 +118,7 @@ def money_quantiles(orders: DataFrame) -> DataFrame:
 
     def quantile(rank: float) -> Column:
         found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))
-        return (found.cast("decimal(20,0)") / 100).cast(MONEY)
+        return (found.cast("decimal(20,0)") / 100).cast(CENTS)
 
     return (
         orders.where(F.col("state") == REQUEST)

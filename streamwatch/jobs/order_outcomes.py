@@ -13,7 +13,7 @@ from streamwatch.operators.ranking import exact_percentiles, top_rows
 
 
 def request_outcomes(orders: DataFrame, *fields: str, within: int = PATIENCE) -> DataFrame:
-    """Each distinct request (id, time and ``fields``) with ``answered_at``, null if it never was."""
+    """Each distinct request (id, time and ``fields``) with ``answered_at``, if it ever was."""
     events = requests_and_completions(orders, *fields).distinct()
     return completions_within(within).first_answers(events).drop("state")
 
@@ -76,5 +76,7 @@ def attribute_completion(orders: DataFrame, penalty: float = 20.0) -> DataFrame:
     """
     requests = request_outcomes(orders, "bank_no", "merchant_id", "term_type")
     completed = F.col("answered_at").isNotNull().cast("int")
-    effects = additive_effects(requests, completed, "merchant_id", ["bank_no", "term_type"], penalty)
+    effects = additive_effects(
+        requests, completed, wide="merchant_id", narrow=["bank_no", "term_type"], penalty=penalty
+    )
     return effects.toDF("factor", "factor_value", "requests", "raw_rate", "adjusted_rate")

@@ -27,9 +27,8 @@ def completions_within(seconds: int) -> FollowUps:
 def requests_and_completions(orders: DataFrame, *request_fields: str) -> DataFrame:
     """The events that can pair, with the given further fields filled on requests only."""
     is_request = F.col("state") == REQUEST
-    return orders.where(F.col("state").isin(REQUEST, COMPLETION)).dropna(
-        subset=["id", "trade_time"]
-    ).select(
+    usable = orders.where(F.col("state").isin(REQUEST, COMPLETION))
+    return usable.dropna(subset=["id", "trade_time"]).select(
         "id",
         "state",
         "trade_time",
@@ -96,6 +95,7 @@ def start_timeouts(orders: DataFrame, sink: Sink, run: Run, within: int = PATIEN
     swept once, and only events that can still matter are remembered. A request that arrives after
     its own deadline was settled cannot be judged any more and raises nothing.
     """
+    fields = ("merchant_id", "bank_no", "money")
 
     def step(turn: Turn) -> Outcome:
         settled = shift(_mark(turn.remembered, run.lateness), -within)
@@ -116,7 +116,6 @@ def start_timeouts(orders: DataFrame, sink: Sink, run: Run, within: int = PATIEN
         )
         return Outcome(unfold_copies(timeouts), events.where(_not_before("trade_time", due)))
 
-    fields = ("merchant_id", "bank_no", "money")
     return start_with_memory(requests_and_completions(orders, *fields), step, sink, run)
 
 

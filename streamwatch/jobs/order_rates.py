@@ -49,7 +49,7 @@ def start_success_rates(
 
 
 def sliding_alerts(orders: DataFrame, least_requests: int = 5, ratio: float = 0.5) -> DataFrame:
-    """Five-minute windows, one per minute, in which a bank completes under ``ratio`` of requests."""
+    """Five-minute windows, one per minute, in which under ``ratio`` of requests complete."""
     counts = window_aggregate(
         orders, "trade_time", 5 * MINUTE, ["bank_no"], *traffic(), slide=MINUTE
     )
@@ -117,7 +117,7 @@ def start_smoothed_rates(
 
 
 def learn_normal_rates(orders: DataFrame, success: str = COMPLETION) -> DataFrame:
-    """``normal_rate`` per bank and terminal type, kept off 0 and 1 by one made-up case of each."""
+    """``normal_rate`` per bank and terminal type, with Laplace smoothing to keep it off 0 and 1."""
     counts = orders.where("trade_time IS NOT NULL").groupBy("bank_no", "term_type")
     rate = (F.col("successes") + 1) / (F.col("total") + 2)
     return counts.agg(*_outcomes(success)).select("bank_no", "term_type", rate.alias("normal_rate"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamwatch.functions.times import DAY, HOUR, MINUTE, floor_time, hour_of_day, shift, slot_of
 from streamwatch.jobs.order_rates import traffic
 from streamwatch.operators.clipping import clipped_moments
-from streamwatch.operators.windows import window_aggregate
+from streamwatch.operators.windows import time_constant, window_aggregate
 from streamwatch.schemas import REQUEST
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
@@ -23,8 +23,7 @@ _RHYTHM_PRIOR_DAYS = 14
 
 def last_arrival_day(orders: DataFrame) -> Column:
     """Start of the UTC day of the newest arrival, as a constant: where history ends."""
-    micros = orders.agg(F.unix_micros(floor_time(F.max("arrival_time"), DAY))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+    return time_constant(orders, floor_time(F.max("arrival_time"), DAY))
 
 
 def minute_series(orders: DataFrame) -> DataFrame:
@@ -109,49 +108,51 @@ def forecast_bank_volume(orders: DataFrame, cutoff: Column) -> DataFrame:
     """
     hourly = materialize(
         orders.where("bank_no IS NOT NULL")
-        .groupBy("bank_no", floor_time("arrival_time", HOUR).alias("arrived"))
-        .count()
-        .withColumn("hour", hour_of_day("arrived")),
+        .groupBy("bank_no", floor_time("arrival_time", HOUR).alias("hour_start"))
+        .count(),
         "bank-hours",
     )
-    is_past = F.col("arrived") < cutoff
-    is_target = floor_time("arrived", DAY) == cutoff
-    days, rhythm = _common_rhythm(hourly.where(is_past))
+    past = hourly.where(F.col("hour_start") < cutoff).withColumn("hour", hour_of_day("hour_start"))
+    days, rhythm = _common_rhythm(past)
+    trust = days / (days + _RHYTHM_PRIOR_DAYS)
+    own = F.zeroifnull(F.try_element_at("by_hour", "hour"))
+    forecast = (trust * own + (1 - trust) * F.col("total") * F.col("share")) / max(days, 1)
+    return (
+        _by_hour(past, "bank_no")
+        .select("*", F.posexplode(F.lit(rhythm)).alias("hour", "share"))
+        .withColumn("hour_start", shift(cutoff, F.col("hour") * HOUR))
+        .join(hourly, ["bank_no", "hour_start"], "left")
+        .withColumns({"actual": F.zeroifnull("count"), "forecast": forecast})
+        .select("bank_no", "hour_start", "actual", "forecast")
+    )
 
-    def by_hour(condition: Column) -> Column:
-        picks = (F.when(condition & (F.col("hour") == h), F.col("count")) for h in range(24))
-        return F.array(*(F.coalesce(F.sum(pick), F.lit(0)) for pick in picks))
 
-    hour = F.col("hour")
-    own = days / (days + _RHYTHM_PRIOR_DAYS)
-    volume = own * F.col("past") + (1 - own) * F.col("total") * F.lit(rhythm)[hour]
+def _by_hour(hourly: DataFrame, key: str) -> DataFrame:
+    """Per key, its ``total`` and the map ``by_hour`` from each hour of the day to its part."""
     return (
-        hourly.groupBy("bank_no")
+        hourly.groupBy(key, "hour")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(key)
         .agg(
-            F.sum(F.when(is_past, F.col("count"))).alias("total"),
-            by_hour(is_past).alias("pasts"),
-            by_hour(is_target).alias("actuals"),
-        )
-        .where("total IS NOT NULL")
-        .select("*", F.posexplode("pasts").alias("hour", "past"))
-        .select(
-            "bank_no",
-            shift(cutoff, hour * HOUR).alias("hour_start"),
-            F.col("actuals")[hour].alias("actual"),
-            (volume / max(days, 1)).alias("forecast"),
+            F.sum("count").alias("total"),
+            F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
         )
     )
 
 
 def _common_rhythm(hourly: DataFrame) -> tuple[int, list[float]]:
-    """The number of days with arrivals, and each hour's typical share of a day's arrivals."""
-    shares = [
-        (F.sum(F.when(F.col("hour") == h, F.col("count")).otherwise(0)) / F.sum("count")).alias(f"h{h}")
-        for h in range(24)
-    ]
-    daily = hourly.groupBy(slot_of("arrived", DAY)).agg(*shares)
-    days, *medians = daily.agg(F.count("*"), *(F.median(f"h{h}") for h in range(24))).first()
-    return days, [median or 0.0 for median in medians]
+    """The number of days with arrivals, and each hour's median share of a day's arrivals."""
+    share = F.zeroifnull(F.try_element_at("by_hour", "hour")) / F.col("total")
+    hours = (
+        _by_hour(hourly.withColumn("day", slot_of("hour_start", DAY)), "day")
+        .withColumn("hour", F.explode(F.lit(list(range(24)))))
+        .groupBy("hour")
+        .agg(F.median(share).alias("share"), F.count("*").alias("days"))
+        .collect()
+    )
+    if not hours:
+        return 0, [0.0] * 24
+    return hours[0].days, [hour.share for hour in sorted(hours)]
 
 
 def _sketch(field: str) -> Column:

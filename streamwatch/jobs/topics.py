@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.functions.json_text import token_text
+from streamwatch.functions.json_text import TEXT
 from streamwatch.functions.times import MINUTE, floor_div, floor_time
 from streamwatch.jobs.log_errors import is_error
 from streamwatch.operators.decoding import with_json_members
@@ -49,7 +49,7 @@ def offset_gaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _add_up_minutes(counts: DataFrame) -> DataFrame:
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
     return counts.groupBy("window_start").agg(
@@ -73,11 +73,11 @@ def start_health_counts(orders: DataFrame, logs: DataFrame, sink: Sink, run: Run
     """
     minute = floor_time("broker_time", MINUTE).alias("window_start")
     members = F.col("members")
-    from_orders = with_json_members(orders, "msg_value", ["state"]).select(
+    from_orders = with_json_members(orders, "msg_value", [("state", TEXT)]).select(
         minute,
         members.isNotNull().cast("bigint").alias("order_count"),
         members.isNull().cast("bigint").alias("unreadable"),
-        (token_text(members["state"]) == COMPLETION).cast("bigint").alias("successes"),
+        (TEXT.read(members["state"]) == COMPLETION).cast("bigint").alias("successes"),
     )
     from_logs = logs.select(
         minute, F.lit(1).alias("log_count"), is_error().cast("bigint").alias("log_errors")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamwatch.functions.text import split_on_blanks
 from streamwatch.functions.times import MINUTE, floor_time
 from streamwatch.operators.ranking import frequent_summary, top_rows
-from streamwatch.operators.windows import window_counts
+from streamwatch.operators.windows import time_constant, window_counts
 from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
@@ -23,7 +24,8 @@ WINDOW_SECONDS = 5
 
 def words_of(lines: DataFrame) -> DataFrame:
     """One row per ``word`` of ``line_text``, empty words included, with the other columns."""
-    return lines.withColumn("word", F.explode(split_on_blanks(F.col("line_text")))).drop("line_text")
+    pieces = split_on_blanks(F.col("line_text"))
+    return lines.withColumn("word", F.explode(pieces)).drop("line_text")
 
 
 def window_word_counts(lines: DataFrame, width: int = WINDOW_SECONDS) -> DataFrame:
@@ -60,18 +62,20 @@ def start_wall_clock_counts(
 
 def _outlast_last_window(query: StreamingQuery, width: int) -> None:
     """Wait until the lines have run dry and the clock has closed the window of the last ones."""
+
+    def window_of(stamp: str) -> float:
+        return datetime.fromisoformat(stamp).timestamp() // width
+
     while not query.awaitTermination(0.1):
         batches = query.recentProgress
-        if not batches or batches[-1].sources[0].numInputRows:
-            continue
-        with_lines = [batch for batch in batches if batch.sources[0].numInputRows] or batches[:1]
-        stamped = datetime.fromisoformat(with_lines[-1].timestamp).timestamp()
-        mark = datetime.fromisoformat(batches[-1].eventTime["watermark"]).timestamp()
-        if mark // width > stamped // width and batches[-1].stateOperators[0].numRowsTotal <= 0:
-            return
+        if batches and not batches[-1].sources[0].numInputRows:
+            filled = [batch.eventTime for batch in batches if batch.sources[0].numInputRows]
+            first_open = window_of(batches[-1].eventTime["watermark"])
+            if all(window_of(times["max"]) < first_open for times in filled if "max" in times):
+                return
 
 
-def _add_counts(*keys: str):
+def _add_counts(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda counts: counts.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
 
 
@@ -91,7 +95,8 @@ def start_running_totals(texts: DataFrame, sink: Sink, run: Run) -> Running:
 
 def _newest_places(rankings: DataFrame) -> DataFrame:
     newest = F.max(F.struct("revision", "word", "cnt")).alias("newest")
-    return rankings.groupBy("window_start", "place").agg(newest).select("window_start", "place", "newest.*")
+    places = rankings.groupBy("window_start", "place").agg(newest)
+    return places.select("window_start", "place", "newest.*")
 
 
 def ranking_table(path: str) -> MergedTable:
@@ -102,14 +107,15 @@ def ranking_table(path: str) -> MergedTable:
 def start_top_words(lines: DataFrame, sink: Sink, run: Run, size: int = 10) -> Running:
     """Keep each minute's most frequent non-empty words in a ``ranking_table``.
 
-    Full counts are stored beside the checkpoint. A batch ranks anew only the minutes it touches.
+    Full counts are stored beside the checkpoint. A batch ranks anew from the earliest minute that
+    it touches; older counts are not read.
     """
     counts = MergedTable(f"{run.checkpoint}/counts", _add_counts("window_start", "word"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts.write(words_of(batch).where("word != ''").withColumn("cnt", F.lit(1)), batch_id)
-        touched = batch.select("window_start").distinct()
-        current = counts.read(batch.sparkSession).join(touched, "window_start", "left_semi")
+        earliest = time_constant(batch, F.min("window_start"))
+        current = counts.read(batch.sparkSession).where(F.col("window_start") >= earliest)
         ranked = top_rows(current, ["window_start"], [F.desc("cnt"), F.asc("word")], size)
         sink.write(ranked.withColumn("revision", F.lit(batch_id).cast("bigint")), batch_id)
 
@@ -127,14 +133,10 @@ def start_frequent_words(lines: DataFrame, sink: Sink, run: Run, one_in: int = 1
     capacity = 4 * one_in
 
     def step(turn: Turn) -> Outcome:
-        counts = (
-            words_of(turn.batch)
-            .where("word != ''")
-            .groupBy("word")
-            .agg(F.count("*").alias("cnt"))
-            .withColumn("word", F.explode(F.array("word", F.lit(None))))
-        )
-        summary = turn.cache(frequent_summary(turn.with_remembered(counts), "word", "cnt", capacity))
+        words = words_of(turn.batch).where("word != ''")
+        itself_and_total = F.explode(F.array("word", F.lit(None))).alias("word")
+        counts = turn.with_remembered(words.select(itself_and_total, F.lit(1).alias("cnt")))
+        summary = turn.cache(frequent_summary(counts, "word", "cnt", capacity))
         total = F.col("total_words")
         report = (
             summary.where("word IS NOT NULL")

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.workspace import materialize, materialize_counted
+from streamwatch.workspace import materialize
 
 EDGES_PER_TASK = 200_000
 
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merges = []
     for step in count():
         merges.append(materialize(_choose_leaders(edges, step), "component-merges"))
-        edges, remaining = materialize_counted(_contract(edges, merges[-1]), "component-edges")
+        edges = materialize(_contract(edges, merges[-1]), "component-edges")
+        remaining = edges.count()
         if remaining <= edges_per_task:
             break
     labels = _finish(edges) if remaining else merges.pop()

@@ -1,8 +1,10 @@
-"""Parsing message bodies exactly once per row."""
+"""Parsing message bodies without doing the work twice."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +23,22 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def with_json_members(rows: DataFrame, raw: str, names: Iterable[str]) -> DataFrame:
-    """Add ``members``: a struct with the token of each named top-level member of column ``raw``.
+def with_json_members(
+    rows: DataFrame, raw: str, wanted: Collection[tuple[str, json_text.MemberType]]
+) -> DataFrame:
+    """Add ``members``: a struct with a token for each wanted top-level member of column ``raw``.
 
-    It is null unless the bytes are one well-formed JSON object in valid UTF-8.
+    It is null unless the bytes are one well-formed JSON object in valid UTF-8. Tagging numbers
+    costs more than parsing, so only the rare rows that need it are parsed a second time.
     """
-    shape = StructType([StructField(name, StringType()) for name in names])
-    text = json_text.tag_numbers(json_text.valid_text(F.col(raw)))
-    parsed = evaluate_once(rows, {"members": json_text.parse_wrapped(text, shape)})
-    return parsed.withColumn("members", json_text.unwrap(F.col("members")))
+    shape = StructType([StructField(name, StringType()) for name in dict(wanted)])
+    text = json_text.valid_text(F.col(raw))
+    plain = F.col("_plain")
+    needs_tags = reduce(or_, (kind.needs_tags(F.get(plain, 0)[name]) for name, kind in wanted))
+    tagged = json_text.parse_wrapped(json_text.tag_numbers(text), shape)
+    first = evaluate_once(rows, {"_plain": json_text.parse_wrapped(text, shape)})
+    final = evaluate_once(first, {"members": F.when(needs_tags, tagged).otherwise(plain)})
+    return final.withColumn("members", json_text.unwrap(F.col("members"))).drop("_plain")
 
 
 def with_json_outline(rows: DataFrame, raw: str) -> DataFrame:

@@ -66,7 +66,7 @@ class IntervalJoin:
         )
         cells = sides.groupBy("_cell").agg(F.count("*"), F.count_if("is_first")).collect()
         limit = max(least_rows, share * sum(size for _, size, _ in cells))
-        crowded = sorted((cell, 2 * firsts >= size) for cell, size, firsts in cells if size >= limit)
+        crowded = [(cell, 2 * firsts >= size) for cell, size, firsts in cells if size >= limit]
         return Crowding(
             first=tuple(cell for cell, mostly_first in crowded if mostly_first),
             second=tuple(cell for cell, mostly_first in crowded if not mostly_first),

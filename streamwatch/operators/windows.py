@@ -37,3 +37,9 @@ def window_aggregate(
 def window_counts(events: DataFrame, time: str, width: int, keys: Sequence[str]) -> DataFrame:
     """The number of events, ``cnt``, per key and tumbling window."""
     return window_aggregate(events, time, width, keys, F.count("*").alias("cnt"))
+
+
+def time_constant(rows: DataFrame, aggregate: Column) -> Column:
+    """Evaluate a time aggregate now. Unlike a subquery, the constant is pushed down to scans."""
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamwatch.jobs import order_intake, people, topics
-from streamwatch.plans.replay import replay
+from streamwatch.plans.replay import Replay
 from streamwatch.sources.lines import stream_people_folder
-from streamwatch.sources.tables import read_table, stream_table
+from streamwatch.sources.tables import read_table
 from streamwatch.streaming.tables import SnapshotTable
-from streamwatch.workspace import new_folder
 
 
 def order_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,15 +18,17 @@ def order_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order messages that validation set aside, each with its reason."""
-    messages = stream_table(spark, data_dir, "order_messages")
-    routed = replay(order_intake.start_validation, messages, into=order_intake.routed_table)
+    replay = Replay(spark, data_dir)
+    messages = replay.stream("order_messages")
+    routed = replay.run(order_intake.start_validation, messages, into=order_intake.routed_table)
     return order_intake.quarantine_report(routed)
 
 
 def order_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the order topic after it has been landed by trade date."""
-    messages = stream_table(spark, data_dir, "order_messages")
-    archive = replay(order_intake.start_archive, messages, into=order_intake.archive_table)
+    replay = Replay(spark, data_dir)
+    messages = replay.stream("order_messages")
+    archive = replay.run(order_intake.start_archive, messages, into=order_intake.archive_table)
     return order_intake.control_totals(archive)
 
 
@@ -48,22 +49,25 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_health_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order traffic, success rate and log errors side by side for every minute."""
-    orders = stream_table(spark, data_dir, "order_messages")
-    logs = stream_table(spark, data_dir, "log_messages")
-    counts = replay(topics.start_health_counts, orders, logs, into=topics.health_table)
+    replay = Replay(spark, data_dir)
+    orders = replay.stream("order_messages")
+    logs = replay.stream("log_messages")
+    counts = replay.run(topics.start_health_counts, orders, logs, into=topics.health_table)
     return topics.health_board(counts)
 
 
 def people_csv_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute counts by name, for everyone and for those over 20, from a folder of CSV files."""
-    folder = new_folder(spark, "people-csv")
-    read_table(spark, data_dir, "people_csv_lines").select("line_text").write.text(folder)
+    replay = Replay(spark, data_dir)
+    folder = replay.path("people-csv")
+    replay.read("people_csv_lines").select("line_text").write.text(folder)
     fields = stream_people_folder(spark, folder)
-    return replay(people.start_name_counts, fields, into=SnapshotTable, branches=people.SCOPES)
+    return replay.run(people.start_name_counts, fields, into=SnapshotTable, branches=people.SCOPES)
 
 
 def people_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines as a typed table, each marked with what was wrong with it."""
-    table = people.people_table(new_folder(spark, "people"))
-    loaded = people.load_new_files(read_table(spark, data_dir, "people_csv_lines"), table)
+    replay = Replay(spark, data_dir)
+    table = people.people_table(replay.path("people"))
+    loaded = people.load_new_files(replay.read("people_csv_lines"), table)
     return loaded.drop("raw_text", "quarantined")

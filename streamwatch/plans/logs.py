@@ -7,63 +7,70 @@ from pyspark.sql import functions as F
 
 from streamwatch.functions.times import HOUR, floor_time
 from streamwatch.jobs import log_errors, log_filters, log_templates
-from streamwatch.plans.replay import replay
-from streamwatch.sources.tables import read_table, stream_table
+from streamwatch.plans.replay import Replay
+from streamwatch.sources.tables import read_table
 from streamwatch.streaming.runs import Until
 from streamwatch.streaming.tables import AppendTable
-from streamwatch.workspace import new_folder
 
 CONSUMER_GROUP = "test"
 
 
 def error_log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and text of every message that contains ``ERROR``."""
-    return replay(log_filters.start_filter, stream_table(spark, data_dir, "log_messages"))
+    replay = Replay(spark, data_dir)
+    return replay.run(log_filters.start_filter, replay.stream("log_messages"))
 
 
 def error_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every message, whether it contains lower-case ``error``."""
-    return replay(log_filters.start_flagging, stream_table(spark, data_dir, "log_messages"))
+    replay = Replay(spark, data_dir)
+    return replay.run(log_filters.start_flagging, replay.stream("log_messages"))
 
 
 def log_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same flags, for the messages that the consumer group has not read yet."""
-    return replay(
+    replay = Replay(spark, data_dir)
+    return replay.run(
         log_filters.start_resumed_flagging,
-        stream_table(spark, data_dir, "log_messages"),
-        read_table(spark, data_dir, "log_commits"),
-        new_commits=AppendTable(new_folder(spark, "log-commits")),
+        replay.stream("log_messages"),
+        replay.read("log_commits"),
+        new_commits=AppendTable(replay.path("log-commits")),
         group=CONSUMER_GROUP,
     )
 
 
 def message_name_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``name`` member and the topic position of every JSON message."""
-    messages = stream_table(spark, data_dir, "log_messages")
-    return replay(log_filters.start_member_extraction, messages)
+    replay = Replay(spark, data_dir)
+    messages = replay.stream("log_messages")
+    return replay.run(log_filters.start_member_extraction, messages)
 
 
 def log_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per message and rule that it matches."""
-    messages = stream_table(spark, data_dir, "log_messages")
-    return replay(log_filters.start_rule_alerts, messages, read_table(spark, data_dir, "log_rules"))
+    replay = Replay(spark, data_dir)
+    messages = replay.stream("log_messages")
+    return replay.run(log_filters.start_rule_alerts, messages, replay.read("log_rules"))
 
 
 def error_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of errors per source and closed minute."""
-    return replay(log_errors.start_error_rates, stream_table(spark, data_dir, "log_messages"))
+    replay = Replay(spark, data_dir)
+    return replay.run(log_errors.start_error_rates, replay.stream("log_messages"))
 
 
 def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's errors grouped into bursts."""
-    messages = stream_table(spark, data_dir, "log_messages")
-    return replay(log_errors.start_bursts, messages, until=Until.END_OF_INPUT)
+    replay = Replay(spark, data_dir)
+    messages = replay.stream("log_messages")
+    return replay.run(log_errors.start_bursts, messages, until=Until.END_OF_INPUT)
 
 
 def error_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one alert per source in five minutes, with the errors that it stands for."""
-    messages = stream_table(spark, data_dir, "log_messages")
-    return replay(log_errors.start_throttled_alerts, messages, into=log_errors.alert_outbox)
+    replay = Replay(spark, data_dir)
+    messages = replay.stream("log_messages")
+    return replay.run(log_errors.start_throttled_alerts, messages, into=log_errors.alert_outbox)
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +80,10 @@ def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant and bank behind each error that names a recent order."""
-    logs = stream_table(spark, data_dir, "log_messages")
-    orders = stream_table(spark, data_dir, "order_messages")
-    return replay(log_errors.start_order_matching, logs, orders)
+    replay = Replay(spark, data_dir)
+    logs = replay.stream("log_messages")
+    orders = replay.stream("order_messages")
+    return replay.run(log_errors.start_order_matching, logs, orders)
 
 
 def log_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

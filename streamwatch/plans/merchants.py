@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamwatch.jobs import merchant_groups, merchant_table, merchant_watch
-from streamwatch.plans.replay import replay, stored
-from streamwatch.sources.tables import read_table, stream_table
+from streamwatch.plans.replay import Replay
+from streamwatch.sources.tables import read_table
 from streamwatch.streaming.tables import SnapshotTable
-from streamwatch.workspace import new_folder
 
 
 def watched_merchant_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched listings, read back from their stored snapshot."""
-    snapshot = SnapshotTable(new_folder(spark, "watched-merchants"))
-    return merchant_table.snapshot_watched(read_table(spark, data_dir, "merchant_filter"), snapshot)
+    replay = Replay(spark, data_dir)
+    snapshot = SnapshotTable(replay.path("watched-merchants"))
+    return merchant_table.snapshot_watched(replay.read("merchant_filter"), snapshot)
 
 
 def merchant_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored copy of the merchant table once the stream of edits has been merged into it."""
-    replica = replay(
+    replay = Replay(spark, data_dir)
+    replica = replay.run(
         merchant_table.start_replication,
-        read_table(spark, data_dir, "merchant_filter"),
-        stream_table(spark, data_dir, "merchant_filter_edits"),
+        replay.read("merchant_filter"),
+        replay.stream("merchant_filter_edits"),
         into=merchant_table.replica_table,
     )
     return merchant_table.current_rows(replica)
@@ -30,9 +31,10 @@ def merchant_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_watch_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of when each merchant was watched."""
-    merchants = read_table(spark, data_dir, "merchant_filter")
-    edits = read_table(spark, data_dir, "merchant_filter_edits")
-    return stored(merchant_table.watch_periods(merchants, edits), "watch-periods")
+    replay = Replay(spark, data_dir)
+    merchants = replay.read("merchant_filter")
+    edits = replay.read("merchant_filter_edits")
+    return replay.store("watch-periods", merchant_table.watch_periods(merchants, edits))
 
 
 def merchant_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +45,10 @@ def merchant_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_monitor_live_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched merchants' minute counts, each hour's messages seeing the list as it then stood."""
-    return replay(
+    replay = Replay(spark, data_dir)
+    return replay.run(
         merchant_watch.start_live_monitor,
-        stream_table(spark, data_dir, "order_messages"),
+        replay.stream("order_messages"),
         lambda session: read_table(session, data_dir, "merchant_filter"),
         lambda session: read_table(session, data_dir, "merchant_filter_edits"),
         into=merchant_watch.live_counts_table,
@@ -54,10 +57,11 @@ def merchant_monitor_live_filter(spark: SparkSession, data_dir: str) -> DataFram
 
 def merchant_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a watched merchant went quiet for over 30 minutes."""
-    return replay(
+    replay = Replay(spark, data_dir)
+    return replay.run(
         merchant_watch.start_silence_watch,
-        stream_table(spark, data_dir, "order_events"),
-        read_table(spark, data_dir, "merchant_filter"),
+        replay.stream("order_events"),
+        replay.read("merchant_filter"),
         into=merchant_watch.silence_table,
     )
 
@@ -69,5 +73,6 @@ def merchant_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_traffic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants sorted into four segments by their daily rhythm."""
-    centres = SnapshotTable(new_folder(spark, "segment-profiles"))
-    return merchant_groups.traffic_segments(read_table(spark, data_dir, "order_events"), centres)
+    replay = Replay(spark, data_dir)
+    centres = SnapshotTable(replay.path("segment-profiles"))
+    return merchant_groups.traffic_segments(replay.read("order_events"), centres)

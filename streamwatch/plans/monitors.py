@@ -6,30 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamwatch.jobs import order_counts, order_lateness, order_rates, order_volume
-from streamwatch.plans.replay import replay, stored
-from streamwatch.sources.tables import read_table, stream_table
+from streamwatch.plans.replay import Replay
+from streamwatch.sources.tables import read_table
 from streamwatch.streaming.runs import Run, Until
 from streamwatch.streaming.tables import AppendTable
-from streamwatch.workspace import new_folder
 
 
 def merchant_order_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched merchants' order messages per closed minute, terminal type and state."""
-    messages = stream_table(spark, data_dir, "order_messages")
-    merchants = read_table(spark, data_dir, "merchant_filter")
-    return replay(order_counts.start_merchant_monitor, messages, merchants)
+    replay = Replay(spark, data_dir)
+    messages = replay.stream("order_messages")
+    merchants = replay.read("merchant_filter")
+    return replay.run(order_counts.start_merchant_monitor, messages, merchants)
 
 
 def bank_order_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order messages per closed minute, bank, terminal type and state."""
-    return replay(order_counts.start_bank_monitor, stream_table(spark, data_dir, "order_messages"))
+    replay = Replay(spark, data_dir)
+    return replay.run(order_counts.start_bank_monitor, replay.stream("order_messages"))
 
 
 def order_counts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank and merchant counts as the JSON messages of the output topic."""
-    messages = stream_table(spark, data_dir, "order_messages")
-    merchants = read_table(spark, data_dir, "merchant_filter")
-    return replay(order_counts.start_publishing, messages, merchants, branches=["bank", "merchant"])
+    replay = Replay(spark, data_dir)
+    messages = replay.stream("order_messages")
+    merchants = replay.read("merchant_filter")
+    return replay.run(
+        order_counts.start_publishing, messages, merchants, branches=["bank", "merchant"]
+    )
 
 
 def order_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +42,17 @@ def order_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     ``run_no`` tells which of the two runs closed a minute. They share nothing but the checkpoint
     and the output folder.
     """
-    messages = read_table(spark, data_dir, "order_messages")
+    replay = Replay(spark, data_dir)
+    messages = replay.read("order_messages")
     received = F.unix_micros("broker_time")
     both_ends = messages.agg(F.min(received) + F.max(received)).first()[0]
     is_early = received * 2 < F.lit(both_ends)
-    folder = new_folder(spark, "restart-drill")
-    run, output = Run(f"{folder}/checkpoint", Until.CAUGHT_UP), AppendTable(f"{folder}/output")
+    run = Run(replay.path("checkpoint"), Until.CAUGHT_UP)
+    output = AppendTable(replay.path("output"))
     for run_no, has_arrived in enumerate([is_early, ~is_early], start=1):
         values = messages.where(has_arrived).select("msg_value")
-        values.write.mode("append").parquet(f"{folder}/topic")
-        topic = spark.readStream.schema(values.schema).parquet(f"{folder}/topic")
+        values.write.mode("append").parquet(replay.path("topic"))
+        topic = spark.readStream.schema(values.schema).parquet(replay.path("topic"))
         counts = order_counts.bank_counts(topic, run).withColumn("run_no", F.lit(run_no))
         run.start(counts, output).wait()
     return output.read(spark).withColumnRenamed("group_by", "bank_no").drop("group_by_type")
@@ -55,35 +60,41 @@ def order_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_merchant_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order message with every listing of its merchant."""
-    messages = stream_table(spark, data_dir, "order_messages")
-    merchants = read_table(spark, data_dir, "merchant_filter")
-    return replay(order_counts.start_enrichment, messages, merchants)
+    replay = Replay(spark, data_dir)
+    messages = replay.stream("order_messages")
+    merchants = replay.read("merchant_filter")
+    return replay.run(order_counts.start_enrichment, messages, merchants)
 
 
 def order_counts_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed minute counts by bank, agent, merchant and group at once."""
-    return replay(order_counts.start_key_counts, stream_table(spark, data_dir, "order_events"))
+    replay = Replay(spark, data_dir)
+    return replay.run(order_counts.start_key_counts, replay.stream("order_events"))
 
 
 def minute_counts_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed hours per bank and state, each with its busiest minute."""
-    return replay(order_counts.start_hourly_rollup, stream_table(spark, data_dir, "order_events"))
+    replay = Replay(spark, data_dir)
+    return replay.run(order_counts.start_hourly_rollup, replay.stream("order_events"))
 
 
 def order_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's share of completions per closed minute."""
-    return replay(order_rates.start_success_rates, stream_table(spark, data_dir, "order_events"))
+    replay = Replay(spark, data_dir)
+    return replay.run(order_rates.start_success_rates, replay.stream("order_events"))
 
 
 def sliding_success_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed five-minute windows in which a bank completed under half of its requests."""
-    return replay(order_rates.start_sliding_alerts, stream_table(spark, data_dir, "order_events"))
+    replay = Replay(spark, data_dir)
+    return replay.run(order_rates.start_sliding_alerts, replay.stream("order_events"))
 
 
 def smoothed_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's success rate per minute, with a half-life of ten minutes."""
-    orders = stream_table(spark, data_dir, "order_events")
-    return replay(order_rates.start_smoothed_rates, orders, until=Until.END_OF_INPUT)
+    replay = Replay(spark, data_dir)
+    orders = replay.stream("order_events")
+    return replay.run(order_rates.start_smoothed_rates, orders, until=Until.END_OF_INPUT)
 
 
 def bank_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,20 +104,22 @@ def bank_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def success_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's windows per bank, scored against the rates of the days before."""
-    history = read_table(spark, data_dir, "order_events")
+    replay = Replay(spark, data_dir)
+    history = replay.read("order_events")
     is_past = F.col("arrival_time") < order_volume.last_arrival_day(history)
-    rates = stored(order_rates.learn_normal_rates(history.where(is_past)), "normal-rates")
-    today = stream_table(spark, data_dir, "order_events").where(~is_past)
-    return replay(order_rates.start_anomaly_scoring, today, rates, until=Until.END_OF_INPUT)
+    rates = replay.store("normal-rates", order_rates.learn_normal_rates(history.where(is_past)))
+    today = replay.stream("order_events").where(~is_past)
+    return replay.run(order_rates.start_anomaly_scoring, today, rates, until=Until.END_OF_INPUT)
 
 
 def late_drop_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept and dropped orders per closed minute and bank when orders are delivered day by day."""
-    tallies = replay(
+    replay = Replay(spark, data_dir)
+    tallies = replay.run(
         order_lateness.start_late_drop,
-        stream_table(spark, data_dir, "order_events"),
+        replay.stream("order_events"),
         into=order_lateness.tally_table,
-        dropped=AppendTable(new_folder(spark, "dropped-orders")),
+        dropped=AppendTable(replay.path("dropped-orders")),
     )
     return order_lateness.closed_tallies(tallies)
 
@@ -118,7 +131,8 @@ def lateness_allowance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that late orders make to the stored on-time counts."""
-    orders = read_table(spark, data_dir, "order_events")
-    counts = order_lateness.repairable_counts(new_folder(spark, "minute-counts"))
+    replay = Replay(spark, data_dir)
+    orders = replay.read("order_events")
+    counts = order_lateness.repairable_counts(replay.path("minute-counts"))
     order_lateness.store_on_time_counts(orders, counts)
     return order_lateness.repair_counts(orders, counts)

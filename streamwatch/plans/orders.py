@@ -7,28 +7,31 @@ from pyspark.sql import functions as F
 
 from streamwatch.jobs import order_intake, order_ledger, order_outcomes, order_pairs, order_risk
 from streamwatch.jobs.order_volume import last_arrival_day
-from streamwatch.plans.replay import replay
-from streamwatch.sources.tables import read_table, stream_table, stream_table_in_batches
+from streamwatch.plans.replay import Replay
+from streamwatch.sources.tables import read_table
 from streamwatch.streaming.runs import Until
-from streamwatch.workspace import materialize, new_folder
+from streamwatch.workspace import materialize
 
 
 def request_completion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a request and a completion of one order within two minutes."""
-    floods = order_pairs.find_floods(read_table(spark, data_dir, "order_events"))
-    orders = stream_table(spark, data_dir, "order_events")
-    return replay(order_pairs.start_pairing, orders, floods=floods)
+    replay = Replay(spark, data_dir)
+    floods = order_pairs.find_floods(replay.read("order_events"))
+    orders = replay.stream("order_events")
+    return replay.run(order_pairs.start_pairing, orders, floods=floods)
 
 
 def paired_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of such pairs, and their waits, per minute and bank."""
-    orders = stream_table(spark, data_dir, "order_events")
-    return replay(order_pairs.start_pair_counts, orders, until=Until.END_OF_INPUT)
+    replay = Replay(spark, data_dir)
+    orders = replay.stream("order_events")
+    return replay.run(order_pairs.start_pair_counts, orders, until=Until.END_OF_INPUT)
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests whose two minutes have run out without a completion."""
-    return replay(order_pairs.start_timeouts, stream_table(spark, data_dir, "order_events"))
+    replay = Replay(spark, data_dir)
+    return replay.run(order_pairs.start_timeouts, replay.stream("order_events"))
 
 
 def watched_merchant_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +59,11 @@ def completion_rate_attribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def unanswered_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's requests with the risk that a model of the days before gives them."""
-    orders = read_table(spark, data_dir, "order_events")
+    replay = Replay(spark, data_dir)
+    orders = replay.read("order_events")
     is_past = F.col("request_time") < last_arrival_day(orders)
     requests = materialize(order_risk.labelled_requests(orders), "labelled-requests")
-    model_path = new_folder(spark, "risk-model")
+    model_path = replay.path("risk-model")
     order_risk.train_risk_model(requests.where(is_past), model_path)
     scored = order_risk.score_requests(requests.where(~is_past), model_path)
     return scored.select("id", "request_time", "unanswered", "risk")
@@ -67,13 +71,15 @@ def unanswered_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed order event once."""
-    return replay(order_ledger.start_deduplication, stream_table(spark, data_dir, "order_events"))
+    replay = Replay(spark, data_dir)
+    return replay.run(order_ledger.start_deduplication, replay.stream("order_events"))
 
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest state after the events have been upserted in three batches."""
-    orders = stream_table_in_batches(spark, data_dir, "order_events", batches=3)
-    return replay(order_ledger.start_status_upserts, orders, into=order_ledger.status_table)
+    replay = Replay(spark, data_dir)
+    orders = replay.stream("order_events", batches=3)
+    return replay.run(order_ledger.start_status_upserts, orders, into=order_ledger.status_table)
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,66 @@
-"""Running a streaming job over stored input and handing back what it delivered."""
+"""Running jobs over a folder of stored tables and handing back what they delivered."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from streamwatch.session import smallest_memory_pool
+from streamwatch.sources import tables
 from streamwatch.streaming.runs import Run, Running, Until
 from streamwatch.streaming.tables import AppendTable, SnapshotTable, StoredTable
 from streamwatch.workspace import new_folder
 
+# The heaviest job needs about 32 bytes of heap per stored byte; this leaves three quarters free.
+_POOL_BYTES_PER_STORED_BYTE = 128
 
-def replay(
-    start: Callable[..., Running],
-    stream: DataFrame,
-    *inputs: object,
-    into: Callable[[str], StoredTable] = AppendTable,
-    until: Until = Until.CAUGHT_UP,
-    branches: Iterable[str] = (),
-    **options: object,
-) -> DataFrame:
-    """Run ``start(stream, *inputs, sink, run, **options)`` to its end and read its sink.
-
-    ``into`` makes the sink from a path. ``branches`` names the queries of a job that has several.
-    """
-    spark = stream.sparkSession
-    folder = new_folder(spark, start.__name__.removeprefix("start_"))
-    sink = into(f"{folder}/output")
-    start(stream, *inputs, sink, Run(f"{folder}/checkpoint", until), **options).wait()
-    tables = [sink.branch(name) for name in branches] or [sink]
-    return reduce(DataFrame.unionByName, (table.read(spark) for table in tables))
-
-
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows as a new table in the shared folder and return that table."""
-    return SnapshotTable(new_folder(rows.sparkSession, label)).put(rows)
+
+class Replay:
+    """The stored tables as one query sees them, and a fresh shared folder for what it writes."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self._folder = new_folder(spark, "replay")
+        self._used: set[str] = set()
+
+    def path(self, name: str) -> str:
+        """A place in this query's own folder."""
+        return f"{self._folder}/{name}"
+
+    def read(self, table: str) -> DataFrame:
+        """A table as a batch DataFrame."""
+        self._used.add(table)
+        return tables.read_table(self.spark, self.data_dir, table)
+
+    def stream(self, table: str, batches: int = 1) -> DataFrame:
+        """A table as the backlog of a stream."""
+        self._used.add(table)
+        return tables.stream_table(self.spark, self.data_dir, table, batches)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows as a table and return that table."""
+        return SnapshotTable(self.path(name)).put(rows)
+
+    def run(
+        self,
+        start: Callable[..., Running],
+        *inputs: object,
+        into: Callable[[str], StoredTable] = AppendTable,
+        until: Until = Until.CAUGHT_UP,
+        branches: Iterable[str] = (),
+        **options: object,
+    ) -> DataFrame:
+        """Run ``start(*inputs, sink, run, **options)`` to its end and read its sink.
+
+        ``into`` makes the sink from a path; ``branches`` names the queries of a job with several.
+        State stays on the heap only if the tables used are small enough for any one executor.
+        """
+        size = sum(tables.table_bytes(self.spark, self.data_dir, table) for table in self._used)
+        fits = size * _POOL_BYTES_PER_STORED_BYTE <= smallest_memory_pool(self.spark)
+        sink = into(self.path("output"))
+        start(*inputs, sink, Run(self.path("checkpoint"), until, heap_state=fits), **options).wait()
+        parts = [sink.branch(name) for name in branches] or [sink]
+        return reduce(DataFrame.unionByName, (part.read(self.spark) for part in parts))

@@ -8,7 +8,8 @@ delayed AS (
     SELECT hour_start + INTERVAL 24 HOUR AS hour_start, merchant_id, today AS yesterday FROM hourly
 )
 SELECT
-    hour_start, merchant_id, coalesce(today, 0) AS requests, coalesce(yesterday, 0) AS prior_requests,
+    hour_start, merchant_id,
+    coalesce(today, 0) AS requests, coalesce(yesterday, 0) AS prior_requests,
     (requests - yesterday) / yesterday AS relative_change
 FROM hourly FULL JOIN delayed USING (hour_start, merchant_id)
 WHERE hour_start <= (SELECT max(hour_start) FROM hourly)

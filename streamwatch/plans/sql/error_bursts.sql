@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, coalesce(
-        broker_time > lag(broker_time) OVER (PARTITION BY source ORDER BY broker_time) + INTERVAL 1 MINUTE,
+        broker_time > lag(broker_time) OVER (PARTITION BY source ORDER BY broker_time)
+            + INTERVAL 1 MINUTE,
         true
     ) AS opens
     FROM {{error_instants}}

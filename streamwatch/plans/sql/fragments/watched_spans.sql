@@ -6,6 +6,7 @@ WITH versions AS (
 )
 SELECT
     merchant_id, edited_at AS came,
-    lead(edited_at, 1, TIMESTAMPTZ 'infinity') OVER (PARTITION BY id ORDER BY edited_at, edit_id) AS went
+    lead(edited_at, 1, TIMESTAMPTZ 'infinity') OVER (PARTITION BY id ORDER BY edited_at, edit_id)
+        AS went
 FROM versions
 QUALIFY edit_kind <> 'delete' AND org_type = '1' AND merchant_id IS NOT NULL AND came < went

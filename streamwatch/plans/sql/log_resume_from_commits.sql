@@ -1,5 +1,7 @@
 WITH positions AS (
-    SELECT partition_id, first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS resume_at
+    SELECT
+        partition_id,
+        first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS resume_at
     FROM log_commits
     WHERE consumer_group = 'test'
     GROUP BY ALL

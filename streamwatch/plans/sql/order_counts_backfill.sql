@@ -1,6 +1,7 @@
 SELECT
     date_trunc('minute', trade_time) AS window_start, bank_no, term_type, state,
-    count(*) FILTER (arrival_time < date_trunc('minute', trade_time) + INTERVAL 90 SECOND) AS old_cnt,
+    count(*) FILTER (arrival_time < date_trunc('minute', trade_time) + INTERVAL 90 SECOND)
+        AS old_cnt,
     count(*) AS new_cnt,
     CASE WHEN old_cnt = 0 THEN 'insert' ELSE 'update' END AS change_kind
 FROM order_events

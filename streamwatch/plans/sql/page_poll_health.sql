@@ -1,5 +1,6 @@
 WITH fetches AS (
-    SELECT DISTINCT poll_id, page_id, url, fetched_at, CASE WHEN http_status = 200 THEN html END AS content
+    SELECT DISTINCT
+        poll_id, page_id, url, fetched_at, CASE WHEN http_status = 200 THEN html END AS content
     FROM page_polls
 ),
 compared AS (

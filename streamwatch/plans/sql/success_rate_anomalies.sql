@@ -1,5 +1,7 @@
 WITH timed AS (
-    SELECT *, arrival_time < (SELECT date_trunc('day', max(arrival_time)) FROM order_events) AS is_past
+    SELECT
+        *,
+        arrival_time < (SELECT date_trunc('day', max(arrival_time)) FROM order_events) AS is_past
     FROM order_events
     WHERE trade_time IS NOT NULL
 ),

@@ -3,7 +3,8 @@ outcomes AS (
     SELECT *, EXISTS (
         SELECT 1 FROM events later
         WHERE later.state = '2' AND later.id = request.id
-            AND later.trade_time BETWEEN request.trade_time AND request.trade_time + INTERVAL 2 MINUTE
+            AND later.trade_time
+                BETWEEN request.trade_time AND request.trade_time + INTERVAL 2 MINUTE
     ) AS answered
     FROM events request
     WHERE state = '1' AND id IS NOT NULL AND trade_time IS NOT NULL

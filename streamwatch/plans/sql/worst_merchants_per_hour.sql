@@ -13,7 +13,8 @@ hourly AS (
 )
 SELECT
     hour_start,
-    row_number() OVER (PARTITION BY hour_start ORDER BY unanswered DESC, merchant_id)::INTEGER AS place,
+    row_number() OVER (PARTITION BY hour_start ORDER BY unanswered DESC, merchant_id)::INTEGER
+        AS place,
     merchant_id, unanswered, requests
 FROM hourly
 WHERE unanswered > 0

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamwatch.jobs import pages, words
-from streamwatch.plans.replay import replay
-from streamwatch.sources.tables import read_table, stream_table
+from streamwatch.plans.replay import Replay
+from streamwatch.sources.tables import read_table
 from streamwatch.streaming.runs import Until
 from streamwatch.streaming.tables import SnapshotTable
 
@@ -18,39 +18,45 @@ ALERT_SUBJECT = "特殊工种公告出来了！！！"
 
 def window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in five-second windows of the lines' recorded arrival time."""
-    lines = stream_table(spark, data_dir, "text_lines")
-    return replay(words.start_window_counts, lines, until=Until.END_OF_INPUT)
+    replay = Replay(spark, data_dir)
+    lines = replay.stream("text_lines")
+    return replay.run(words.start_window_counts, lines, until=Until.END_OF_INPUT)
 
 
 def wall_clock_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in five-second windows of the real clock; it waits for the last one to fire."""
-    lines = stream_table(spark, data_dir, "text_lines")
-    return replay(words.start_wall_clock_counts, lines, until=Until.END_OF_INPUT)
+    replay = Replay(spark, data_dir)
+    lines = replay.stream("text_lines")
+    return replay.run(words.start_wall_clock_counts, lines, until=Until.END_OF_INPUT)
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total count of every word of the documents."""
-    texts = stream_table(spark, data_dir, "documents")
-    return replay(words.start_running_totals, texts, into=words.totals_table)
+    replay = Replay(spark, data_dir)
+    texts = replay.stream("documents")
+    return replay.run(words.start_running_totals, texts, into=words.totals_table)
 
 
 def top_words_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each minute."""
-    lines = stream_table(spark, data_dir, "text_lines")
-    return replay(words.start_top_words, lines, into=words.ranking_table).drop("revision")
+    replay = Replay(spark, data_dir)
+    lines = replay.stream("text_lines")
+    return replay.run(words.start_top_words, lines, into=words.ranking_table).drop("revision")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the stream, found with a fixed number of counters."""
-    lines = stream_table(spark, data_dir, "text_lines")
-    return replay(words.start_frequent_words, lines, into=SnapshotTable)
+    replay = Replay(spark, data_dir)
+    lines = replay.stream("text_lines")
+    return replay.run(words.start_frequent_words, lines, into=SnapshotTable)
 
 
 def page_keyword_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for every poll whose markup contains the awaited phrase."""
-    results = replay(
+    replay = Replay(spark, data_dir)
+    results = replay.run(
         pages.start_keyword_alerts,
-        stream_table(spark, data_dir, "page_polls"),
+        replay.stream("page_polls"),
         into=pages.keyword_outbox,
         phrase=AWAITED_PHRASE,
         subject=ALERT_SUBJECT,
@@ -60,8 +66,9 @@ def page_keyword_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls at which the awaited phrase appeared on a page or vanished from it."""
-    polls = stream_table(spark, data_dir, "page_polls")
-    return replay(pages.start_change_alerts, polls, phrase=AWAITED_PHRASE)
+    replay = Replay(spark, data_dir)
+    polls = replay.stream("page_polls")
+    return replay.run(pages.start_change_alerts, polls, phrase=AWAITED_PHRASE)
 
 
 def page_phrase_watch(spark: SparkSession, data_dir: str) -> DataFrame:

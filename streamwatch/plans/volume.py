@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamwatch.jobs import order_volume
-from streamwatch.plans.replay import replay, stored
-from streamwatch.sources.tables import read_table, stream_table
+from streamwatch.plans.replay import Replay
+from streamwatch.sources.tables import read_table
 
 
 def bank_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +26,20 @@ def clipped_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's hourly arrivals on the last day, beside the forecast from the days before."""
-    orders = read_table(spark, data_dir, "order_events")
+    replay = Replay(spark, data_dir)
+    orders = replay.read("order_events")
     forecasts = order_volume.forecast_bank_volume(orders, order_volume.last_arrival_day(orders))
-    return stored(forecasts, "bank-forecasts")
+    return replay.store("bank-forecasts", forecasts)
 
 
 def approx_active_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active merchants per bank by hour, day and overall, from stored hourly summaries."""
-    summaries = order_volume.merchant_summaries(read_table(spark, data_dir, "order_events"))
-    return order_volume.active_merchants(stored(summaries, "merchant-summaries"))
+    """Estimated active merchants per bank by hour, day and overall, from stored summaries."""
+    replay = Replay(spark, data_dir)
+    summaries = order_volume.merchant_summaries(replay.read("order_events"))
+    return order_volume.active_merchants(replay.store("merchant-summaries", summaries))
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders per closed ten-minute window and terminal type."""
-    return replay(order_volume.start_distinct_orders, stream_table(spark, data_dir, "order_events"))
+    replay = Replay(spark, data_dir)
+    return replay.run(order_volume.start_distinct_orders, replay.stream("order_events"))

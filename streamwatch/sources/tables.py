@@ -3,47 +3,37 @@
 from __future__ import annotations
 
 import math
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamwatch import folders
 from streamwatch.schemas import TABLES
 from streamwatch.workspace import new_folder
 
-_GLOB_SPECIAL = re.compile(r"([*?\[\]{}\\])")
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a batch DataFrame with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream whose first batch is everything stored so far."""
-    return spark.readStream.schema(TABLES[name]).parquet(_table_pattern(data_dir, name))
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a table's files."""
+    return folders.size_of(spark, f"{data_dir}/{name}.parquet")
 
 
-def stream_table_in_batches(
-    spark: SparkSession, data_dir: str, name: str, batches: int
-) -> DataFrame:
-    """A table as a stream of about that many batches.
+def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
+    """A table as a stream that delivers what is stored so far in about that many batches.
 
     Batches are whole files, so a table with too few is first laid out anew in the shared folder.
     """
-    table = read_table(spark, data_dir, name)
-    path, files = _table_pattern(data_dir, name), len(table.inputFiles())
-    if files < batches:
-        path = new_folder(spark, name)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
-
-
-def _literal(folder: str) -> str:
-    return _GLOB_SPECIAL.sub(r"\\\1", str(folder))
-
-
-def _table_pattern(data_dir: str, name: str) -> str:
-    """A file stream refuses the path of a single file, but takes a pattern that matches it."""
-    return f"{_literal(data_dir)}/{{{name}.parquet}}"
+    reader = spark.readStream.schema(TABLES[name])
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    path = f"{data_dir}/{{{name}.parquet}}"
+    if batches > 1:
+        table = read_table(spark, data_dir, name)
+        if len(table.inputFiles()) < batches:
+            path, rows_per_file = new_folder(spark, name), math.ceil(table.count() / batches)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            table = spark.read.schema(table.schema).parquet(path)
+        reader = reader.option("maxFilesPerTrigger", math.ceil(len(table.inputFiles()) / batches))
+    return reader.parquet(path)

@@ -20,14 +20,16 @@ LATENESS = 30
 _END_OF_TIME = 400_000_000_000
 _POLL_SECONDS = 0.2
 
-_STATE_SETTINGS = {
-    # State lives on disk rather than on the heap, and only its changes are uploaded per batch.
+# Sessions are merged before the shuffle, so a hot key's rows do not meet in one task.
+_SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+# Only changes are uploaded per batch, and writes are spared the read that a row count would cost.
+_DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Sessions are merged before the shuffle, so a hot key's rows do not meet in one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a local disk the default manager starts several processes for each file that it renames.
@@ -101,13 +103,15 @@ class Run:
 
     ``checkpoint`` is a folder on shared storage for progress and state. ``every`` is the time
     between batches in seconds; without it they follow each other at once. ``lateness`` is how
-    many seconds an event may lag behind the newest one and still be waited for.
+    many seconds an event may lag behind the newest one and still be waited for. State is kept
+    on disk, in RocksDB; ``heap_state`` is about three times as fast where it is known to be small.
     """
 
     checkpoint: str
     until: Until = Until.STOPPED
     every: float | None = None
     lateness: int = LATENESS
+    heap_state: bool = False
 
     def branch(self, name: str) -> Run:
         """The run for one of a job's several queries, each of which needs its own progress."""
@@ -152,7 +156,10 @@ class Run:
         return running.then(lambda: self._close_windows(spark, running))
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
-        settings = dict(_STATE_SETTINGS)
+        """Defaults for the query; whatever the session sets itself takes precedence."""
+        settings = dict(_SESSION_SETTINGS)
+        if not self.heap_state:
+            settings.update(_DISK_STATE_SETTINGS)
         if runs_on_one_machine(spark):
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if folders.is_on_local_disk(spark, self.checkpoint):
