@@ -1,0 +1,21 @@
+"""Every query that SQL can state gives that result on the stored tables."""
+
+import pytest
+
+from streamwatch.catalog import QUERIES
+from streamwatch.plans.statements import statements
+from tests.comparison import assert_same_table, sql_over
+
+STATEMENTS = statements()
+
+
+@pytest.fixture(scope="module")
+def data_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_statement(spark, data_dir, name):
+    expected = sql_over(data_dir).sql(STATEMENTS[name]).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
