@@ -1,4 +1,4 @@
-"""The names under which the command line knows queries, jobs and sources."""
+"""The names under which the command line knows jobs, reports, sources and queries."""
 
 from __future__ import annotations
 
@@ -13,12 +13,14 @@ from streamwatch.jobs import (
     log_errors,
     log_filters,
     log_templates,
+    merchant_groups,
     merchant_table,
     merchant_watch,
     order_counts,
     order_intake,
     order_lateness,
     order_ledger,
+    order_outcomes,
     order_pairs,
     order_rates,
     order_volume,
@@ -85,6 +87,35 @@ JOBS = {
     "page_changes": Job(pages.start_change_alerts, every=pages.POLL_SECONDS),
 }
 
+REPORTS: dict[str, Callable[..., DataFrame]] = {
+    "snapshot_merchants": merchant_table.watched_listings,
+    "watch_periods": merchant_table.watch_periods,
+    "audit_merchants": merchant_table.audit,
+    "networks": merchant_groups.networks,
+    "decode_orders": order_intake.decode_orders,
+    "schema_drift": order_intake.schema_drift,
+    "outage_episodes": order_rates.outage_episodes,
+    "normal_rates": order_rates.learn_normal_rates,
+    "allowance_profile": order_lateness.allowance_profile,
+    "clock_skew": order_lateness.clock_skew,
+    "completion_rates": order_outcomes.watched_completion_rates,
+    "bank_latency": order_outcomes.latency_by_bank,
+    "worst_merchants": order_outcomes.worst_merchants,
+    "attribute_completion": order_outcomes.attribute_completion,
+    "reconcile": order_ledger.reconcile,
+    "turnover": order_ledger.turnover,
+    "money_quantiles": order_ledger.money_quantiles,
+    "minute_series": order_volume.minute_series,
+    "day_over_day": order_volume.day_over_day,
+    "volume_baseline": order_volume.clipped_baseline,
+    "merchant_summaries": order_volume.merchant_summaries,
+    "active_merchants": order_volume.active_merchants,
+    "consumer_lag": topics.consumer_lag,
+    "signatures": log_errors.signatures,
+    "phrase_sightings": pages.phrase_sightings,
+    "poll_health": pages.poll_health,
+}
+
 SOURCES: dict[str, Callable[..., DataFrame]] = {
     "topic": kafka.stream_topic,
     "database_table": jdbc.read_database_table,
@@ -94,6 +125,7 @@ SOURCES: dict[str, Callable[..., DataFrame]] = {
     "people_folder": lines.stream_people_folder,
     "table": tables.read_table,
     "table_stream": tables.stream_table,
+    "parquet": lambda spark, path: spark.read.parquet(path),
     "snapshot": lambda spark, path: SnapshotTable(path).read(spark),
 }
 

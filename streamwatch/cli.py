@@ -1,121 +1,34 @@
-"""Command line: list what there is, run a query over stored tables, or run a streaming job."""
+"""Command line: list what there is, run a job file, or run a query over stored tables."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-import os
-import re
-import tomllib
-from collections.abc import Mapping, Sequence
-from functools import partial
-from typing import Any, TypeVar
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
-from streamwatch.catalog import JOBS, QUERIES, SOURCES, Job
-from streamwatch.jobs.order_intake import order_events
+from streamwatch.catalog import JOBS, QUERIES, REPORTS
+from streamwatch.job_files import JobFile, SettingsError, choose
 from streamwatch.session import build_session
-from streamwatch.streaming.runs import Run, Running, Until
-from streamwatch.streaming.sinks import ConsoleSink, Sink, TopicSink
-from streamwatch.streaming.tables import AppendTable
-
-Settings = Mapping[str, Any]
-Choice = TypeVar("Choice")
-
-_VARIABLE = re.compile(r"\$\{(\w+)\}")
-
-
-class SettingsError(ValueError):
-    """A job file asks for something that does not exist, or leaves out something needed."""
-
-
-def load_settings(path: str) -> Settings:
-    """Read a TOML job file. ``${NAME}`` in a string is taken from the environment."""
-
-    def variable(found: re.Match[str]) -> str:
-        if found[1] not in os.environ:
-            raise SettingsError(f"the environment variable {found[1]} is not set")
-        return os.environ[found[1]]
-
-    def resolve(value: Any) -> Any:
-        if isinstance(value, dict):
-            return {key: resolve(inner) for key, inner in value.items()}
-        return _VARIABLE.sub(variable, value) if isinstance(value, str) else value
-
-    try:
-        with open(path, "rb") as file:
-            settings = resolve(tomllib.load(file))
-    except (OSError, tomllib.TOMLDecodeError) as problem:
-        raise SettingsError(f"cannot read {path}: {problem}") from problem
-    _check(settings)
-    return settings
-
-
-def start_job(spark: SparkSession, settings: Settings) -> Running:
-    """Start the job that loaded settings describe."""
-    job = JOBS[settings["job"]]
-    inputs = {name: _input(spark, name, **spec) for name, spec in settings["inputs"].items()}
-    outputs = {name: _output(job, name, **spec) for name, spec in settings["outputs"].items()}
-    return job.start(**inputs, **outputs, run=_run(job, settings), **settings.get("options", {}))
-
-
-def _choose(choices: Mapping[str, Choice], name: str | None, what: str) -> Choice:
-    if name not in choices:
-        raise SettingsError(f"unknown {what} {name!r}; choose from {', '.join(choices)}")
-    return choices[name]
-
-
-def _check(settings: Settings) -> None:
-    """Find what is wrong with the settings before a cluster is asked for anything."""
-    job = _choose(JOBS, settings.get("job"), "job")
-    inputs, outputs, options = (settings.get(part, {}) for part in ("inputs", "outputs", "options"))
-    place = "run"
-    try:
-        run, place = _run(job, settings), settings["job"]
-        inspect.signature(job.start).bind(**inputs, **outputs, run=run, **options)
-        for place, spec in inputs.items():
-            arguments = {key: spec[key] for key in spec.keys() - {"kind", "decode_orders"}}
-            inspect.signature(_choose(SOURCES, spec.get("kind"), "source")).bind(None, **arguments)
-        for place, spec in outputs.items():
-            _output(job, place, **spec)
-    except TypeError as problem:
-        raise SettingsError(f"{place}: {problem}") from problem
-
-
-def _run(job: Job, settings: Settings) -> Run:
-    spec = {"every": job.every, "until": Until.STOPPED.value, **settings.get("run", {})}
-    spec["until"] = _choose({until.value: until for until in Until}, spec["until"], "end")
-    return Run(**spec)
-
-
-def _input(
-    spark: SparkSession, parameter: str, /, kind: str, decode_orders: bool = False, **arguments: Any
-) -> Any:
-    load = partial(SOURCES[kind], **arguments)
-    if parameter.startswith("load_"):
-        return load
-    return order_events(load(spark)) if decode_orders else load(spark)
-
-
-def _output(job: Job, parameter: str, /, kind: str, **arguments: Any) -> Sink:
-    table = job.table if parameter == "sink" else AppendTable
-    sinks = {"console": ConsoleSink, "topic": TopicSink, "table": table}
-    return _choose(sinks, kind, "output")(**arguments)
 
 
 def _list(_: argparse.Namespace) -> None:
     starts = {name: job.start for name, job in JOBS.items()}
-    for heading, functions in (("Queries", QUERIES), ("Streaming jobs", starts)):
+    sections = {"Streaming jobs": starts, "Reports": REPORTS, "Queries": QUERIES}
+    for heading, functions in sections.items():
         print(f"{heading}:")
         for name, function in functions.items():
             takes = [p for p in inspect.signature(function).parameters if p != "run"]
-            print(f"  {name}({', '.join(takes)})" if functions is starts else f"  {name}")
+            print(f"  {name}" if functions is QUERIES else f"  {name}({', '.join(takes)})")
             print(f"      {inspect.getdoc(function).splitlines()[0].replace('``', '')}")
 
 
+def _run(arguments: argparse.Namespace) -> None:
+    file = JobFile.load(arguments.file)
+    file.execute(build_session(file.job, file.spark))
+
+
 def _query(arguments: argparse.Namespace) -> None:
-    query = _choose(QUERIES, arguments.name, "query")
+    query = choose(QUERIES, arguments.name, "query")
     result = query(build_session(arguments.name), arguments.data)
     if arguments.out:
         result.write.parquet(arguments.out)
@@ -123,24 +36,19 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _job(arguments: argparse.Namespace) -> None:
-    settings = load_settings(arguments.file)
-    start_job(build_session(settings["job"], settings.get("spark")), settings).wait()
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = argparse.ArgumentParser(prog="streamwatch", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name every query and job").set_defaults(command=_list)
+    commands.add_parser("list", help="name every job, report and query").set_defaults(command=_list)
+    run = commands.add_parser("run", help="run the job or report that a TOML file describes")
+    run.add_argument("file")
+    run.set_defaults(command=_run)
     query = commands.add_parser("query", help="run a query over a folder of stored tables")
     query.add_argument("name")
     query.add_argument("--data", required=True, help="the folder that holds the tables")
     query.add_argument("--out", help="a new folder for the result; without it, show the first rows")
     query.set_defaults(command=_query)
-    job = commands.add_parser("run", help="run the streaming job that a TOML file describes")
-    job.add_argument("file")
-    job.set_defaults(command=_job)
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)

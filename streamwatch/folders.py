@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -16,6 +19,12 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file rather than a folder."""
+    system, target = _locate(spark, path)
+    return system.getFileStatus(target).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's children; none if the folder does not exist."""
     system, target = _locate(spark, folder)
@@ -30,6 +39,24 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files below a folder; one for a file."""
+    system, target = _locate(spark, path)
+    return system.getContentSummary(target).getFileCount()
+
+
+def count_row_groups(spark: SparkSession, file: str) -> int:
+    """The number of row groups in a Parquet file, which is how many tasks can share it."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, target = _locate(spark, file)
+    source = parquet.util.HadoopInputFile.fromPath(target, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(source)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, target = _locate(spark, folder)
@@ -37,9 +64,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a file or folder its final name in one step."""
+    """Give a file or folder its final name, which must be free, in one step."""
     system, origin = _locate(spark, source)
-    if not system.rename(origin, _locate(spark, destination)[1]):
+    _, target = _locate(spark, destination)
+    if system.exists(target):
+        raise FileExistsError(destination)
+    if not system.rename(origin, target):
         raise OSError(f"could not rename {source} to {destination}")
 
 
@@ -61,9 +91,11 @@ class OwnFolders:
     def __init__(self) -> None:
         self._made: set[str] = set()
 
-    def publish(self, spark: SparkSession, draft: str, folder: str) -> None:
-        """Rename a freshly written draft to its final name and take ownership of it."""
-        rename(spark, draft, folder)
+    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Make a new Parquet folder. It has a hidden name until it is complete."""
+        draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(draft)
+        rename(rows.sparkSession, draft, folder)
         self._made.add(folder)
 
     def keep_only(self, spark: SparkSession, needed: set[str]) -> None:

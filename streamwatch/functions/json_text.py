@@ -1,9 +1,10 @@
 """Strict, lossless reading of JSON objects on top of ``from_json``.
 
-Left alone, ``from_json`` ignores whatever follows the first object and passes fractions through
-a double, which costs large amounts their cents. Two small rewrites of the text prevent both:
+Left alone, ``from_json`` ignores whatever follows the first object, salvages what it can of a
+malformed one, and passes fractions through a double, which costs large amounts their cents. So:
 
-* it is wrapped as ``[text,null]``, which parses to two elements only if it is one whole value;
+* the text is wrapped in a list with a marker, which comes second only after one whole value;
+* salvaged objects are recognised by the corrupt-record column;
 * where a number may have suffered, numbers are quoted behind a tag and arrive digit for digit.
 
 Every member is read as text, its *token*. A ``MemberType`` turns the token into a value.
@@ -11,12 +12,12 @@ Every member is read as text, its *token*. A ``MemberType`` turns the token into
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from streamwatch.functions.times import parse_time
 
@@ -24,14 +25,19 @@ CENTS = "decimal(18,2)"
 
 # Unicode sets this code point aside for a program's internal use.
 _NUMBER_TAG = chr(0xFDD0)
+_END = "_end_of_wrapped_text"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _INTEGER = r"\A-?\d++\z"
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?={_SPACE}[,\]}}])'
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}{_SPACE}:)*+){_STRING}'
+_NEXT_CONTENT = rf'\G((?:[^"1-9]++|{_STRING}{_SPACE}:)*+)(?:(?=(")){_STRING}|([1-9])\d*+)'
 
 
 def valid_text(raw: Column) -> Column:
@@ -44,23 +50,33 @@ def tag_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, rf'$1"\\u{ord(_NUMBER_TAG):04x}$2"')
 
 
-def blank_strings(text: Column) -> Column:
-    """JSON text with every string value emptied; member names stay."""
-    return F.regexp_replace(text, _NEXT_STRING_VALUE, '$1""')
+def skeleton(text: Column) -> Column:
+    """JSON text with string values emptied and runs of digits cut to one significant digit.
 
+    Member names and types stay, and so does being well-formed or not.
+    """
+    return F.regexp_replace(text, _NEXT_CONTENT, "$1$2$2$3")
 
-def parse_wrapped(text: Column, shape: DataType) -> Column:
-    """Parse ``[text,null]``; hand the result to ``unwrap``."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), _STRICT)
+
+def parse_wrapped(text: Column, names: Iterable[str] | None = None) -> Column:
+    """Parse the named members into a struct, or all into a map; hand the result to ``unwrap``."""
+    if names is None:
+        shape = MapType(StringType(), StringType())
+    else:
+        shape = StructType([StructField(name, StringType()) for name in [*names, _END]])
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    wrapper = StructType().add("values", ArrayType(shape)).add("corrupt", StringType())
+    return F.from_json(wrapped, wrapper, _STRICT)
 
 
 def unwrap(parsed: Column) -> Column:
-    """The parsed object if the text was exactly one object, else null."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
+    """The parsed object if the text was exactly one well-formed object, else null."""
+    is_whole = parsed["corrupt"].isNull() & F.get(parsed["values"], 1)[_END].isNotNull()
+    return F.when(is_whole, F.get(parsed["values"], 0))
 
 
 def kind_of(value: Column) -> Column:
-    """The JSON type of a member parsed from text that went through ``blank_strings``."""
+    """The JSON type of a member parsed from a ``skeleton``."""
     return (
         F.when(value.isNull(), "null")
         .when(value == "", "string")
@@ -94,8 +110,10 @@ def _text(token: Column) -> Column:
     return F.when(token.contains(_NUMBER_TAG), untagged).otherwise(token)
 
 
-def _may_hold_a_double(token: Column) -> Column:
-    return (token.contains(".") & token.rlike(r"\d\.\d")) | token.contains("Infinity")
+def _may_hold_a_respelled_number(token: Column) -> Column:
+    is_nested = token.startswith("{") | token.startswith("[")
+    has_fraction = token.contains(".") & token.rlike(r"\d\.\d")
+    return is_nested | has_fraction | token.isin("0", '"Infinity"', '"-Infinity"')
 
 
 def _money(token: Column) -> Column:
@@ -111,7 +129,7 @@ def _long(token: Column) -> Column:
     return F.when(number.rlike(_INTEGER), number.try_cast("bigint"))
 
 
-TEXT = MemberType(_text, _may_hold_a_double)
+TEXT = MemberType(_text, _may_hold_a_respelled_number)
 """A string's content, or the compact JSON text of any other value."""
 
 MONEY = MemberType(_money, lambda token: ~token.rlike(r"\A-?\d++(?:\.\d\d?)?\z"))

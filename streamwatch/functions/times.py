@@ -47,6 +47,16 @@ def shift(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * MICROS)
 
 
+def after_first_watermark(time: Column) -> Column:
+    """The time, raised to the first second of 1970 if it is earlier.
+
+    A stream's watermark starts at 1970, so Spark takes anything older for late even in the very
+    first batch. A terminal whose clock was reset sends just such times.
+    """
+    earliest = F.timestamp_seconds(F.lit(1))
+    return F.when(time < earliest, earliest).otherwise(time)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed seconds, fraction included."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from streamwatch.functions.json_text import TEXT
 from streamwatch.functions.text import decode_utf8, like, mentions
+from streamwatch.jobs.topics import group_positions
 from streamwatch.operators.decoding import with_json_members
 from streamwatch.operators.joins import join_lookup
 from streamwatch.operators.rules import match_rules
 from streamwatch.schemas import MESSAGE_POSITION
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
-from streamwatch.workspace import materialize
+from streamwatch.workspace import materialize, scratch
 
 
 def matching_messages(messages: DataFrame, pattern: str = "%ERROR%") -> DataFrame:
@@ -40,16 +41,6 @@ def start_flagging(messages: DataFrame, sink: Sink, run: Run, needle: str = "err
     return run.start(flags(messages, needle), sink)
 
 
-def group_positions(commits: DataFrame, group: str) -> DataFrame:
-    """Each partition's ``next_offset`` by the group's latest commit, which may be a rewind."""
-    latest = F.max(F.struct("committed_at", "next_offset"))
-    return (
-        commits.where(F.col("consumer_group") == group)
-        .groupBy("partition_id")
-        .agg(latest["next_offset"].alias("next_offset"))
-    )
-
-
 def start_resumed_flagging(
     messages: DataFrame,
     commits: DataFrame,
@@ -77,7 +68,8 @@ def start_resumed_flagging(
         finally:
             batch.unpersist()
 
-    positions = materialize(group_positions(commits, group), "group-positions")
+    own = group_positions(commits).where(F.col("consumer_group") == group)
+    positions = materialize(own.select("partition_id", "next_offset"), "group-positions")
     unread = join_lookup(messages, positions, "partition_id").where("msg_offset >= next_offset")
     return run.start_batches(flags(unread, needle), handle)
 
@@ -106,7 +98,8 @@ def start_rule_alerts(messages: DataFrame, rules: DataFrame, sink: Sink, run: Ru
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        alerts = match_rules(batch, "text", rules)
-        sink.write(alerts.select(*MESSAGE_POSITION, "rule_id", "broker_time"), batch_id)
+        with scratch(batch.sparkSession) as store:
+            alerts = match_rules(batch, "text", rules, store=store)
+            sink.write(alerts.select(*MESSAGE_POSITION, "rule_id", "broker_time"), batch_id)
 
     return run.start_batches(texts, handle)

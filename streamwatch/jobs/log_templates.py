@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from streamwatch.functions.json_text import parse_wrapped, unwrap
 from streamwatch.functions.text import decode_utf8
@@ -20,7 +19,7 @@ from streamwatch.operators.decoding import evaluate_once
 from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
-from streamwatch.workspace import materialize
+from streamwatch.workspace import Store, materialize
 
 VARIABLE = "<*>"
 VARIETY = 5
@@ -43,7 +42,7 @@ def line_shapes(messages: DataFrame, is_new: Column) -> DataFrame:
     members = F.map_entries(unwrap(F.col("parsed")))
     as_lines = F.transform(members, lambda entry: F.concat_ws(": ", entry["key"], entry["value"]))
     body = F.coalesce(F.array_join(as_lines, "\n"), text)
-    parsed = F.when(text.startswith("{"), parse_wrapped(text, MapType(StringType(), StringType())))
+    parsed = F.when(text.startswith("{"), parse_wrapped(text))
     decoded = messages.withColumn("text", decode_utf8(F.col("msg_value")))
     return (
         evaluate_once(decoded, {"parsed": parsed})
@@ -59,17 +58,19 @@ def line_shapes(messages: DataFrame, is_new: Column) -> DataFrame:
     )
 
 
-def learn_templates(shapes: DataFrame, variety: int = VARIETY) -> DataFrame:
+def learn_templates(
+    shapes: DataFrame, variety: int = VARIETY, store: Store = materialize
+) -> DataFrame:
     """The catalogue: one row per ``template`` with its ``lines``, first and last sighting.
 
     A word becomes a variable where at least ``variety`` different words fill its place, or where
     the template that results is known already. A template ``is_new`` if all its shapes are.
     """
     masked = F.regexp_replace("template", _WITH_DIGITS, VARIABLE)
-    catalogue = materialize(_add_up(_add_up(shapes).withColumn("template", masked)), "log-shapes")
+    catalogue = store(_add_up(_add_up(shapes).withColumn("template", masked)), "log-shapes")
     sizes = [catalogue.count()]
     while len(sizes) < 2 or sizes[-1] < sizes[-2]:
-        catalogue = materialize(_add_up(_generalise(catalogue, variety)), "log-shapes")
+        catalogue = store(_add_up(_generalise(catalogue, variety)), "log-shapes")
         sizes.append(catalogue.count())
     return catalogue
 
@@ -80,7 +81,7 @@ def start_template_watch(
     """Keep the catalogue current and deliver each template that no earlier batch had shown."""
 
     def step(turn: Turn) -> Outcome:
-        catalogue = learn_templates(turn.with_remembered(turn.batch), variety)
+        catalogue = learn_templates(turn.with_remembered(turn.batch), variety, turn.store)
         return Outcome(catalogue.where("is_new"), catalogue.withColumn("is_new", F.lit(False)))
 
     return start_with_memory(line_shapes(messages, F.lit(True)), step, sink, run)

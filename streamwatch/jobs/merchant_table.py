@@ -10,7 +10,7 @@ from streamwatch.operators.sequences import Ordering, with_previous, with_runnin
 from streamwatch.schemas import WATCHED
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
-from streamwatch.streaming.tables import INITIAL_BATCH, MergedTable, SnapshotTable
+from streamwatch.streaming.tables import INITIAL_BATCH, MergedTable
 from streamwatch.workspace import materialize
 
 # A tick before any edit, at which the unedited table takes effect.
@@ -18,13 +18,18 @@ _BEGINNING = -(2**62)
 
 
 def watched_rows(merchants: DataFrame) -> DataFrame:
-    """The listings that ask for their merchant to be watched."""
-    return merchants.where(F.col("org_type") == WATCHED)
+    """The listings that ask for their merchant to be watched.
+
+    The equality is pushed down to a database, which may ignore trailing blanks when it compares.
+    The pattern stays in Spark and makes the match exact.
+    """
+    code = F.col("org_type")
+    return merchants.where((code == WATCHED) & code.rlike(rf"\A{WATCHED}\z"))
 
 
-def snapshot_watched(merchants: DataFrame, snapshot: SnapshotTable) -> DataFrame:
-    """Replace the shared snapshot with the watched listings, so monitors can spare the database."""
-    return snapshot.put(watched_rows(merchants).select("id", "org_type", "merchant_id"))
+def watched_listings(merchants: DataFrame) -> DataFrame:
+    """The watched listings as a shared snapshot holds them, so monitors can spare the database."""
+    return watched_rows(merchants).select("id", "org_type", "merchant_id")
 
 
 def _deciding_edits(edits: DataFrame) -> DataFrame:

@@ -56,15 +56,22 @@ def bank_counts(messages: DataFrame, run: Run) -> DataFrame:
     return minute_counts(run.watermark(orders, "trade_time"), ["bank_no"])
 
 
-def watched_merchant_counts(messages: DataFrame, merchants: DataFrame, run: Run) -> DataFrame:
+def watched_merchant_counts(
+    messages: DataFrame, merchants: DataFrame, run: Run, all_orders_keep_time: bool = False
+) -> DataFrame:
     """The stream of closed minute counts by watched merchant.
 
     An order counts once per watched listing of its merchant. Only such orders move the
-    watermark, so a wrong clock at an unwatched merchant cannot close windows early.
+    watermark, so a wrong clock at an unwatched merchant cannot close windows early. With
+    ``all_orders_keep_time`` every order does, so minutes close on time for a quiet watch list too.
     """
     orders = timed_orders(messages, ["merchant_id", *_DETAIL])
-    paired = join_lookup(orders, watched_rows(merchants).select("merchant_id"), "merchant_id")
-    return minute_counts(run.watermark(paired, "trade_time"), ["merchant_id"])
+    watched = watched_rows(merchants).select("merchant_id")
+    if all_orders_keep_time:
+        paired = join_lookup(run.watermark(orders, "trade_time"), watched, "merchant_id")
+    else:
+        paired = run.watermark(join_lookup(orders, watched, "merchant_id"), "trade_time")
+    return minute_counts(paired, ["merchant_id"])
 
 
 def start_bank_monitor(messages: DataFrame, sink: Sink, run: Run) -> Running:
@@ -73,14 +80,18 @@ def start_bank_monitor(messages: DataFrame, sink: Sink, run: Run) -> Running:
 
 
 def start_merchant_monitor(
-    messages: DataFrame, merchants: DataFrame, sink: Sink, run: Run
+    messages: DataFrame,
+    merchants: DataFrame,
+    sink: Sink,
+    run: Run,
+    all_orders_keep_time: bool = False,
 ) -> Running:
     """Count watched merchants' orders per minute, terminal type and state.
 
     When ``merchants`` is a database table, each batch reads it anew, so edits take effect without
     a restart.
     """
-    return run.start(watched_merchant_counts(messages, merchants, run), sink)
+    return run.start(watched_merchant_counts(messages, merchants, run, all_orders_keep_time), sink)
 
 
 def start_publishing(messages: DataFrame, merchants: DataFrame, sink: Sink, run: Run) -> Running:
@@ -105,17 +116,16 @@ def start_key_counts(
 
 def hourly_rollup(orders: DataFrame) -> DataFrame:
     """Minute counts per bank and state rolled up to hours, with the earliest busiest minute."""
-    minutes = orders.groupBy(F.window("trade_time", "1 minute").alias("minute"), "bank_no", "state")
-    busiest = F.min(F.struct(-F.col("count"), F.col("minute.start").alias("start")))
+    busiest = F.min(F.struct(-F.col("cnt"), "window_start"))
     hours = window_aggregate(
-        minutes.count(),
-        "minute",
+        window_counts(orders, "trade_time", MINUTE, ["bank_no", "state"]),
+        "window_start",
         HOUR,
         ["bank_no", "state"],
-        F.sum("count").alias("cnt"),
+        F.sum("cnt").alias("cnt"),
         F.count("*").alias("active_minutes"),
-        F.max("count").alias("peak_cnt"),
-        busiest["start"].alias("peak_minute"),
+        F.max("cnt").alias("peak_cnt"),
+        busiest["window_start"].alias("peak_minute"),
     )
     return hours.withColumnRenamed("window_start", "hour_start").drop("window_end")
 

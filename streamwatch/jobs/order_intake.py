@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.functions.json_text import LONG, MONEY, TEXT, TIME
+from streamwatch.functions.json_text import LONG, MONEY, TEXT, TIME, skeleton, valid_text
 from streamwatch.functions.times import HOUR, floor_time, parse_time, utc_date
 from streamwatch.operators.decoding import evaluate_once, with_json_members, with_json_outline
 from streamwatch.schemas import MESSAGE_POSITION, ORDER_FIELDS
@@ -126,16 +126,18 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Per hour, how many objects carry each top-level field as each JSON type.
 
     A declared field that an object lacks counts as ``absent``; of a repeated name the last counts.
-    Messages are first counted per outline, of which there are few, and only those are exploded.
+    Messages are first counted per skeleton, of which there are few, and only those are parsed.
     """
     declared = F.lit(list(ORDER_FIELDS))
     from_end = F.array_position(F.reverse("names"), F.col("field_name")).cast("int")
     kind = F.when(from_end > 0, F.element_at("kinds", -from_end)).otherwise("absent")
+    skeletons = messages.groupBy(
+        floor_time("broker_time", HOUR).alias("hour_start"),
+        skeleton(valid_text(F.col("msg_value"))).alias("skeleton"),
+    ).agg(F.count("*").alias("messages"))
     return (
-        with_json_outline(messages, "msg_value")
+        with_json_outline(skeletons, "skeleton")
         .where("names IS NOT NULL")
-        .groupBy(floor_time("broker_time", HOUR).alias("hour_start"), "names", "kinds")
-        .agg(F.count("*").alias("messages"))
         .withColumn("field_name", F.explode(F.array_union("names", declared)))
         .groupBy("hour_start", "field_name", kind.alias("json_kind"))
         .agg(F.sum("messages").alias("messages"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamwatch.functions.times import DAY, MINUTE, floor_time, shift, slot_of
+from streamwatch.functions.times import DAY, MINUTE, floor_time, seconds_between, shift, slot_of
 from streamwatch.operators.joins import join_lookup
 from streamwatch.operators.sequences import Ordering, with_earlier_max
 from streamwatch.operators.windows import window_aggregate
@@ -56,6 +56,28 @@ def allowance_profile(orders: DataFrame, allowances: Sequence[int] = ALLOWANCES)
     )
 
 
+def clock_skew(orders: DataFrame, lateness: int = LATENESS, stale_after: int = DAY) -> DataFrame:
+    """Per merchant and terminal type with a suspect clock: how often it is off, and how far.
+
+    An event stamped more than ``lateness`` seconds after its own arrival is ``ahead``: it carries
+    the watermark past the present, and everyone else's events are dropped until time catches up.
+    One that is over ``stale_after`` seconds old on arrival is ``stale`` and is itself dropped.
+    """
+    lead = seconds_between("arrival_time", "trade_time")
+    return (
+        orders.where("trade_time IS NOT NULL")
+        .groupBy("merchant_id", "term_type")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(lead > lateness).alias("ahead"),
+            F.count_if(lead < -stale_after).alias("stale"),
+            F.max(lead).alias("greatest_lead_seconds"),
+            F.min(lead).alias("least_lead_seconds"),
+        )
+        .where("ahead > 0 OR stale > 0")
+    )
+
+
 def _add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("window_start", "window_end", "bank_no").agg(
         F.sum("cnt").alias("cnt"),

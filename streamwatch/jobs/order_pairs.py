@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.functions.times import MINUTE, floor_time, seconds_between, shift
+from streamwatch.functions.times import (
+    MINUTE,
+    after_first_watermark,
+    floor_time,
+    seconds_between,
+    shift,
+)
 from streamwatch.operators.copies import COPIES, fold_copies, unfold_copies
 from streamwatch.operators.follow_ups import FollowUps
 from streamwatch.operators.interval_join import Crowding, IntervalJoin
@@ -37,17 +43,19 @@ def requests_and_completions(orders: DataFrame, *request_fields: str) -> DataFra
 
 
 def _pairing(within: int) -> IntervalJoin:
-    return IntervalJoin("id", "request_time", "completion_time", within)
+    return IntervalJoin("id", "request_clock", "completion_clock", within)
 
 
 def _sides(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    time = F.col("trade_time")
-    requests = orders.where(F.col("state") == REQUEST)
-    completions = orders.where(F.col("state") == COMPLETION)
-    return (
-        requests.select("id", "merchant_id", "bank_no", time.alias("request_time")),
-        completions.select("id", time.alias("completion_time")),
-    )
+    """Requests and completions, each with its time and the clock that the watermark reads."""
+
+    def side(state: str, name: str, *fields: str) -> DataFrame:
+        time = F.col("trade_time")
+        clock = after_first_watermark(time).alias(f"{name}_clock")
+        events = orders.where(F.col("state") == state)
+        return events.select("id", *fields, time.alias(f"{name}_time"), clock)
+
+    return side(REQUEST, "request", "merchant_id", "bank_no"), side(COMPLETION, "completion")
 
 
 def find_floods(backlog: DataFrame, within: int = PATIENCE) -> Crowding:
@@ -62,12 +70,13 @@ def start_pairing(
     requests, completions = _sides(orders)
     lateness = f"{run.lateness} seconds"
     pairs = _pairing(within).pairs(
-        requests.withWatermark("request_time", lateness),
-        completions.withWatermark("completion_time", lateness),
+        requests.withWatermark("request_clock", lateness),
+        completions.withWatermark("completion_clock", lateness),
         floods,
     )
-    waits = pairs.withColumn("wait_seconds", seconds_between("request_time", "completion_time"))
-    return run.start(waits, sink)
+    wait = seconds_between("request_time", "completion_time")
+    waits = pairs.where(wait.between(0, within)).withColumn("wait_seconds", wait)
+    return run.start(waits.drop("request_clock", "completion_clock"), sink)
 
 
 def _mark(events: DataFrame | None, lateness: int) -> Column:

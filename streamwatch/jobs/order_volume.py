@@ -14,7 +14,7 @@ from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.workspace import materialize
 
-# HyperLogLog with 2**13 registers: about 4 KB per summary and a standard error of 1.2 %.
+# HyperLogLog with 2**13 registers: 8 KB per summary and a standard error of 1.2 %.
 _SKETCH_BITS = 13
 
 # A bank's own daily rhythm counts for half once it rests on this many days.

@@ -1,4 +1,4 @@
-"""Health of the topics themselves: lost offsets, and both topics side by side per minute."""
+"""Health of the topics themselves: lost offsets, consumer lag, and traffic per minute."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from streamwatch.functions.json_text import TEXT
 from streamwatch.functions.times import MINUTE, floor_div, floor_time
 from streamwatch.jobs.log_errors import is_error
 from streamwatch.operators.decoding import with_json_members
-from streamwatch.operators.sequences import Ordering, with_previous
+from streamwatch.operators.sequences import Ordering, with_previous, with_running_sum
 from streamwatch.schemas import COMPLETION, MESSAGE_POSITION
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
@@ -48,6 +48,35 @@ def offset_gaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def group_positions(commits: DataFrame) -> DataFrame:
+    """Each consumer group's latest commit on each partition, which may be a rewind."""
+    latest = F.max(F.struct("committed_at", "next_offset")).alias("latest")
+    keys = ("consumer_group", "partition_id")
+    return commits.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+
+
+def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each group's position in each partition, and the messages still ``unread`` from there.
+
+    Subtracting offsets would count lost ones too. Instead the positions are set among the messages
+    and one count runs down each partition, however many groups there are.
+    """
+    positions = group_positions(commits).withColumns(
+        {"countdown": -F.col("next_offset"), "is_position": F.lit(True)}
+    )
+    stored = messages.select(
+        "partition_id", (-F.col("msg_offset")).alias("countdown"), F.lit(False).alias("is_position")
+    )
+    stretch = floor_div(F.col("countdown"), _OFFSETS_PER_STRETCH)
+    from_the_end = Ordering(["partition_id"], ["countdown", "is_position"], stretch)
+    both = stored.unionByName(positions, allowMissingColumns=True)
+    return (
+        with_running_sum(both, from_the_end, "unread", (~F.col("is_position")).cast("bigint"))
+        .where("is_position")
+        .select("consumer_group", "partition_id", "next_offset", "committed_at", "unread")
+    )
+
+
 def _add_up_minutes(counts: DataFrame) -> DataFrame:
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)

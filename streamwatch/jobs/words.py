@@ -41,13 +41,14 @@ def start_window_counts(
 
 
 def start_wall_clock_counts(
-    lines: DataFrame, sink: Sink, run: Run, width: int = WINDOW_SECONDS
+    lines: DataFrame, sink: Sink, run: Run, width: int = WINDOW_SECONDS, early: bool = False
 ) -> Running:
     """Count words in windows of the real clock, firing each once even if no further line comes.
 
     Lines are stamped with the time of their batch. A heartbeat of one wordless row per second
     keeps the watermark moving with the clock, so no per-word timers are needed and the counts
-    keep their map-side aggregation.
+    keep their map-side aggregation. With ``early``, a word's count so far is delivered whenever
+    it grows, rather than once at the end of its window.
     """
     heartbeat = lines.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
     stamped = (
@@ -56,7 +57,7 @@ def start_wall_clock_counts(
         .withColumn("received_at", F.current_timestamp())
         .withWatermark("received_at", "0 seconds")
     )
-    running = run.start(window_word_counts(stamped, width), sink)
+    running = run.start(window_word_counts(stamped, width), sink, "update" if early else "append")
     return replace(running, finishers=[lambda: _outlast_last_window(running.queries[0], width)])
 
 

@@ -8,7 +8,6 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from streamwatch.functions import json_text
 
@@ -31,27 +30,26 @@ def with_json_members(
     It is null unless the bytes are one well-formed JSON object in valid UTF-8. Tagging numbers
     costs more than parsing, so only the rare rows that need it are parsed a second time.
     """
-    shape = StructType([StructField(name, StringType()) for name in dict(wanted)])
+    names = list(dict(wanted))
     text = json_text.valid_text(F.col(raw))
     plain = F.col("_plain")
-    needs_tags = reduce(or_, (kind.needs_tags(F.get(plain, 0)[name]) for name, kind in wanted))
-    tagged = json_text.parse_wrapped(json_text.tag_numbers(text), shape)
-    first = evaluate_once(rows, {"_plain": json_text.parse_wrapped(text, shape)})
+    tokens = F.get(plain["values"], 0)
+    needs_tags = reduce(or_, (kind.needs_tags(tokens[name]) for name, kind in wanted))
+    tagged = json_text.parse_wrapped(json_text.tag_numbers(text), names)
+    first = evaluate_once(rows, {"_plain": json_text.parse_wrapped(text, names)})
     final = evaluate_once(first, {"members": F.when(needs_tags, tagged).otherwise(plain)})
     return final.withColumn("members", json_text.unwrap(F.col("members"))).drop("_plain")
 
 
-def with_json_outline(rows: DataFrame, raw: str) -> DataFrame:
-    """Add ``names`` and ``kinds``: the top-level members of column ``raw`` and their JSON types.
+def with_json_outline(rows: DataFrame, skeleton: str) -> DataFrame:
+    """Add ``names`` and ``kinds``: the top-level members of a skeleton and their JSON types.
 
-    Both list the members as written, repeats included, and are null unless the bytes are one
-    well-formed JSON object in valid UTF-8.
+    Both list the members as written, repeats included, and are null unless the text is one
+    well-formed JSON object.
     """
-    text = json_text.blank_strings(json_text.valid_text(F.col(raw)))
-    shape = MapType(StringType(), StringType())
     members = json_text.unwrap(F.col("_parsed"))
     return (
-        evaluate_once(rows, {"_parsed": json_text.parse_wrapped(text, shape)})
+        evaluate_once(rows, {"_parsed": json_text.parse_wrapped(F.col(skeleton))})
         .withColumn("names", F.map_keys(members))
         .withColumn("kinds", F.transform(F.map_values(members), json_text.kind_of))
         .drop("_parsed")

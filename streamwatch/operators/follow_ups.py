@@ -66,12 +66,13 @@ class FollowUps:
             .rowsBetween(Window.unboundedPreceding, 0)
         )
         at, change, asked, opened = map(F.col, ("_at", "_change", "_asked", "_open"))
+        waited = opened.cast("double") * at - F.col("_asked_sum")
         return (
             self._moments(events, group)
             .withColumns(
                 {
                     "_open": F.sum(change).over(backwards),
-                    "_asked_sum": F.sum(change.cast("decimal(18,0)") * asked).over(backwards),
+                    "_asked_sum": F.sum(change.cast("double") * asked).over(backwards),
                     "_oldest": F.min(F.when(change > 0, asked)).over(backwards),
                 }
             )
@@ -80,11 +81,7 @@ class FollowUps:
                 self.time,
                 group,
                 (opened * F.col(COPIES)).alias("pairs"),
-                (
-                    (opened.cast("decimal(18,0)") * at - F.col("_asked_sum")).cast("double")
-                    * F.col(COPIES)
-                    / MICROS
-                ).alias("total_wait"),
+                (waited * F.col(COPIES) / MICROS).alias("total_wait"),
                 ((at - F.col("_oldest")) / MICROS).alias("max_wait"),
             )
         )
@@ -94,12 +91,15 @@ class FollowUps:
         return max(_SLOT_IN_SPANS * self.within, 1)
 
     def _moments(self, events: DataFrame, group: str) -> DataFrame:
-        """Two rows per question and slot it reaches, and one per answer and group it may meet."""
+        """Two rows per question and slot it reaches, and one per answer and group it may meet.
+
+        Moments are microseconds since the start of the slot, small enough to add up exactly.
+        """
         own = slot_of(self.time, self._width)
         latest = slot_of(shift(self.time, self.within), self._width)
         slots = F.sequence(own, F.when(self.is_answer, own).otherwise(latest))
         groups = F.collect_set(F.when(~self.is_answer, F.struct(group)))
-        now = F.unix_micros(self.time)
+        now = F.unix_micros(self.time) - F.col("_slot") * (self._width * MICROS)
 
         def moment(value: Column, at: Column, change: Column) -> Column:
             return F.struct(value.alias(group), at.alias("_at"), change.alias("_change"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from streamwatch.functions.text import like
-from streamwatch.workspace import materialize
+from streamwatch.workspace import Store, materialize
 
 RULES_PER_PASS = 200
 
@@ -18,7 +18,11 @@ _MATCHERS = {"contains": lambda text, needle: text.contains(needle), "like": lik
 
 
 def match_rules(
-    rows: DataFrame, text: str, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS
+    rows: DataFrame,
+    text: str,
+    rules: DataFrame,
+    rules_per_pass: int = RULES_PER_PASS,
+    store: Store = materialize,
 ) -> DataFrame:
     """One row per input row and matching rule, with ``rule_id`` in place of column ``text``.
 
@@ -36,7 +40,7 @@ def match_rules(
     remaining = usable.toLocalIterator()
     passes = []
     while page := list(islice(remaining, rules_per_pass)):
-        passes.append(materialize(_match_page(rows, text, page), "rule-matches"))
+        passes.append(store(_match_page(rows, text, page), "rule-matches"))
     return reduce(DataFrame.unionByName, passes)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from streamwatch.functions.times import MICROS, slot_of
 
-_PACK_SECONDS = 60
+# A second has a million ticks, which bounds a pack at 16 MB.
+_PACK_SECONDS = 1
 
 
 def throttle(events: DataFrame, key: str, time: str, weight: str, pause: int) -> DataFrame:
@@ -21,7 +22,7 @@ def throttle(events: DataFrame, key: str, time: str, weight: str, pause: int) ->
     its end opens the next. Each step needs the one before, so a key has to be walked in order.
 
     The walk never sees events. They are summed per clock tick and packed, in parallel, into one
-    sorted row per key and minute, and the walk does a binary search in each row as it streams
+    sorted row per key and second, and the walk does a binary search in each row as it streams
     by. Its work is bounded by the span of time, however busy a key is.
     """
     pause_micros = pause * MICROS

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamwatch.functions.times import after_first_watermark, shift
+
 
 def window_aggregate(
     events: DataFrame,
@@ -19,18 +21,24 @@ def window_aggregate(
     """Aggregate per key and epoch-aligned window of ``width`` seconds.
 
     Windows tumble unless ``slide`` is given. The result starts with ``window_start`` (inclusive)
-    and ``window_end`` (exclusive). Events without a time fall into no window.
+    and ``window_end`` (exclusive). Events without a time fall into no window. In a watermarked
+    stream a window closes when the watermark reaches its end, and can be windowed again by its start.
     """
     window = F.window(time, f"{width} seconds", f"{slide or width} seconds")
+    # Columns that carry the metadata of a watermarked time follow its watermark.
+    watermarked = events.schema[time].metadata
+    closes = after_first_watermark(F.col("window.end")).alias("closes", metadata=watermarked)
     return (
-        events.groupBy(window, *keys)
+        events.withColumn("window", window)
+        .select("*", F.col("window.start").alias("start"), closes)
+        .groupBy("start", "closes", *keys)
         .agg(*aggregates)
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            F.col("start").alias("window_start", metadata=watermarked),
+            shift("start", width).alias("window_end"),
             "*",
         )
-        .drop("window")
+        .drop("start", "closes")
     )
 
 

@@ -13,13 +13,13 @@ from streamwatch.streaming.tables import SnapshotTable
 
 def order_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order message as nine typed fields."""
-    return order_intake.decode_orders(read_table(spark, data_dir, "order_messages"))
+    return order_intake.decode_orders(read_table(spark, data_dir, "order_messages", spread=True))
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order messages that validation set aside, each with its reason."""
     replay = Replay(spark, data_dir)
-    messages = replay.stream("order_messages")
+    messages = replay.order_topic()
     routed = replay.run(order_intake.start_validation, messages, into=order_intake.routed_table)
     return order_intake.quarantine_report(routed)
 
@@ -27,14 +27,14 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the order topic after it has been landed by trade date."""
     replay = Replay(spark, data_dir)
-    messages = replay.stream("order_messages")
+    messages = replay.order_topic()
     archive = replay.run(order_intake.start_archive, messages, into=order_intake.archive_table)
     return order_intake.control_totals(archive)
 
 
 def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that producers sent, hour by hour."""
-    return order_intake.schema_drift(read_table(spark, data_dir, "order_messages"))
+    return order_intake.schema_drift(read_table(spark, data_dir, "order_messages", spread=True))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_health_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order traffic, success rate and log errors side by side for every minute."""
     replay = Replay(spark, data_dir)
-    orders = replay.stream("order_messages")
+    orders = replay.order_topic()
     logs = replay.stream("log_messages")
     counts = replay.run(topics.start_health_counts, orders, logs, into=topics.health_table)
     return topics.health_board(counts)
@@ -69,5 +69,5 @@ def people_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines as a typed table, each marked with what was wrong with it."""
     replay = Replay(spark, data_dir)
     table = people.people_table(replay.path("people"))
-    loaded = people.load_new_files(replay.read("people_csv_lines"), table)
+    loaded = people.load_new_files(replay.read("people_csv_lines", spread=True), table)
     return loaded.drop("raw_text", "quarantined")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamwatch.functions.times import HOUR, floor_time
-from streamwatch.jobs import log_errors, log_filters, log_templates
+from streamwatch.jobs import log_errors, log_filters, log_templates, topics
 from streamwatch.plans.replay import Replay
 from streamwatch.sources.tables import read_table
 from streamwatch.streaming.runs import Until
@@ -39,6 +39,12 @@ def log_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each consumer group has still to read in each partition."""
+    messages = read_table(spark, data_dir, "log_messages")
+    return topics.consumer_lag(messages, read_table(spark, data_dir, "log_commits"))
+
+
 def message_name_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``name`` member and the topic position of every JSON message."""
     replay = Replay(spark, data_dir)
@@ -82,13 +88,14 @@ def error_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant and bank behind each error that names a recent order."""
     replay = Replay(spark, data_dir)
     logs = replay.stream("log_messages")
-    orders = replay.stream("order_messages")
+    orders = replay.order_topic()
     return replay.run(log_errors.start_order_matching, logs, orders)
 
 
 def log_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The templates of all log lines; ``is_new`` marks those first seen in the log's last hour."""
-    messages = read_table(spark, data_dir, "log_messages")
-    last_hour = messages.select(floor_time(F.max("broker_time"), HOUR)).scalar()
+    messages = read_table(spark, data_dir, "log_messages", spread=True)
+    newest = floor_time(F.max("broker_time"), HOUR)
+    last_hour = read_table(spark, data_dir, "log_messages").select(newest).scalar()
     shapes = log_templates.line_shapes(messages, is_new=F.col("broker_time") >= last_hour)
     return log_templates.learn_templates(shapes)

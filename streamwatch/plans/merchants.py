@@ -13,8 +13,8 @@ from streamwatch.streaming.tables import SnapshotTable
 def watched_merchant_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched listings, read back from their stored snapshot."""
     replay = Replay(spark, data_dir)
-    snapshot = SnapshotTable(replay.path("watched-merchants"))
-    return merchant_table.snapshot_watched(replay.read("merchant_filter"), snapshot)
+    watched = merchant_table.watched_listings(replay.read("merchant_filter"))
+    return replay.store("watched-merchants", watched)
 
 
 def merchant_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def merchant_monitor_live_filter(spark: SparkSession, data_dir: str) -> DataFram
     replay = Replay(spark, data_dir)
     return replay.run(
         merchant_watch.start_live_monitor,
-        replay.stream("order_messages"),
+        replay.order_topic(),
         lambda session: read_table(session, data_dir, "merchant_filter"),
         lambda session: read_table(session, data_dir, "merchant_filter_edits"),
         into=merchant_watch.live_counts_table,

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from streamwatch.jobs import order_counts, order_lateness, order_rates, order_volume
 from streamwatch.plans.replay import Replay
 from streamwatch.sources.tables import read_table
-from streamwatch.streaming.runs import Run, Until
+from streamwatch.streaming.runs import Until
 from streamwatch.streaming.tables import AppendTable
 
 
 def merchant_order_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched merchants' order messages per closed minute, terminal type and state."""
     replay = Replay(spark, data_dir)
-    messages = replay.stream("order_messages")
+    messages = replay.order_topic()
     merchants = replay.read("merchant_filter")
     return replay.run(order_counts.start_merchant_monitor, messages, merchants)
 
@@ -23,13 +23,13 @@ def merchant_order_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_order_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order messages per closed minute, bank, terminal type and state."""
     replay = Replay(spark, data_dir)
-    return replay.run(order_counts.start_bank_monitor, replay.stream("order_messages"))
+    return replay.run(order_counts.start_bank_monitor, replay.order_topic())
 
 
 def order_counts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank and merchant counts as the JSON messages of the output topic."""
     replay = Replay(spark, data_dir)
-    messages = replay.stream("order_messages")
+    messages = replay.order_topic()
     merchants = replay.read("merchant_filter")
     return replay.run(
         order_counts.start_publishing, messages, merchants, branches=["bank", "merchant"]
@@ -43,11 +43,11 @@ def order_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     and the output folder.
     """
     replay = Replay(spark, data_dir)
-    messages = replay.read("order_messages")
+    messages = replay.read("order_messages", spread=True)
     received = F.unix_micros("broker_time")
-    both_ends = messages.agg(F.min(received) + F.max(received)).first()[0]
+    both_ends = replay.read("order_messages").agg(F.min(received) + F.max(received)).first()[0]
     is_early = received * 2 < F.lit(both_ends)
-    run = Run(replay.path("checkpoint"), Until.CAUGHT_UP)
+    run = replay.settings()
     output = AppendTable(replay.path("output"))
     for run_no, has_arrived in enumerate([is_early, ~is_early], start=1):
         values = messages.where(has_arrived).select("msg_value")
@@ -61,7 +61,7 @@ def order_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_merchant_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order message with every listing of its merchant."""
     replay = Replay(spark, data_dir)
-    messages = replay.stream("order_messages")
+    messages = replay.order_topic()
     merchants = replay.read("merchant_filter")
     return replay.run(order_counts.start_enrichment, messages, merchants)
 
@@ -129,6 +129,11 @@ def lateness_allowance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_lateness.allowance_profile(read_table(spark, data_dir, "order_events"))
 
 
+def terminal_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchants' terminals whose clocks run ahead or lie far behind."""
+    return order_lateness.clock_skew(read_table(spark, data_dir, "order_events"))
+
+
 def order_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that late orders make to the stored on-time counts."""
     replay = Replay(spark, data_dir)

@@ -36,7 +36,7 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_merchant_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly share of each watched merchant's requests that complete, from raw messages."""
-    messages = read_table(spark, data_dir, "order_messages")
+    messages = read_table(spark, data_dir, "order_messages", spread=True)
     orders = order_intake.timed_orders(messages, ["id", "state", "merchant_id"])
     merchants = read_table(spark, data_dir, "merchant_filter")
     return order_outcomes.watched_completion_rates(orders, merchants)

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamwatch import folders
 from streamwatch.session import smallest_memory_pool
 from streamwatch.sources import tables
 from streamwatch.streaming.runs import Run, Running, Until
@@ -30,20 +31,30 @@ class Replay:
         """A place in this query's own folder."""
         return f"{self._folder}/{name}"
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, spread: bool = False) -> DataFrame:
         """A table as a batch DataFrame."""
-        self._used.add(table)
-        return tables.read_table(self.spark, self.data_dir, table)
+        self._used.add(tables.table_path(self.data_dir, table))
+        return tables.read_table(self.spark, self.data_dir, table, spread)
 
-    def stream(self, table: str, batches: int = 1) -> DataFrame:
+    def stream(self, table: str, batches: int = 1, spread: bool = False) -> DataFrame:
         """A table as the backlog of a stream."""
-        self._used.add(table)
-        return tables.stream_table(self.spark, self.data_dir, table, batches)
+        self._used.add(tables.table_path(self.data_dir, table))
+        return tables.stream_table(self.spark, self.data_dir, table, batches, spread)
+
+    def order_topic(self) -> DataFrame:
+        """The order messages as a stream, laid out for parsing."""
+        return self.stream("order_messages", spread=True)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows as a table and return that table."""
+        """Write rows as a table, in place of its previous content, and return that table."""
         return SnapshotTable(self.path(name)).put(rows)
 
+    def settings(self, until: Until = Until.CAUGHT_UP) -> Run:
+        """How to run a job: state stays on the heap only if any one executor could hold it all."""
+        size = sum(folders.size_of(self.spark, path) for path in self._used)
+        fits = size * _POOL_BYTES_PER_STORED_BYTE <= smallest_memory_pool(self.spark)
+        return Run(self.path("checkpoint"), until, heap_state=fits)
+
     def run(
         self,
         start: Callable[..., Running],
@@ -56,11 +67,8 @@ class Replay:
         """Run ``start(*inputs, sink, run, **options)`` to its end and read its sink.
 
         ``into`` makes the sink from a path; ``branches`` names the queries of a job with several.
-        State stays on the heap only if the tables used are small enough for any one executor.
         """
-        size = sum(tables.table_bytes(self.spark, self.data_dir, table) for table in self._used)
-        fits = size * _POOL_BYTES_PER_STORED_BYTE <= smallest_memory_pool(self.spark)
         sink = into(self.path("output"))
-        start(*inputs, sink, Run(self.path("checkpoint"), until, heap_state=fits), **options).wait()
+        start(*inputs, sink, self.settings(until), **options).wait()
         parts = [sink.branch(name) for name in branches] or [sink]
         return reduce(DataFrame.unionByName, (part.read(self.spark) for part in parts))

@@ -33,7 +33,7 @@ def wall_clock_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total count of every word of the documents."""
     replay = Replay(spark, data_dir)
-    texts = replay.stream("documents")
+    texts = replay.stream("documents", spread=True)
     return replay.run(words.start_running_totals, texts, into=words.totals_table)
 
 

@@ -7,7 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # With a class loader of its own, every streaming query would compile the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of each column costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -18,8 +18,8 @@ def topic_options(
 
     ``start`` is ``earliest``, ``latest`` or the result of ``start_from``; it applies until a
     checkpoint exists. Offsets that the broker has lost are skipped, because a monitor that stops
-    is worse than one with a gap. Credentials and tuning go into ``options``: ``minPartitions``
-    spreads a hot partition over several tasks and ``maxOffsetsPerTrigger`` bounds a batch.
+    is worse than one with a gap. Credentials and tuning go into ``options``; for instance
+    ``maxOffsetsPerTrigger`` bounds the batches, and so the state, while a backlog is worked off.
     """
     return {
         "kafka.bootstrap.servers": servers,
@@ -56,6 +56,10 @@ def stream_topic(
     start: str = "latest",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A topic's messages with their metadata; see ``topic_options`` for the arguments."""
-    reader = spark.readStream.format("kafka")
+    """A topic's messages with their metadata; see ``topic_options`` for the arguments.
+
+    Batches are cut into offset ranges of even size, so a hot partition is shared among tasks.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    reader = spark.readStream.format("kafka").option("minPartitions", cores)
     return as_messages(reader.options(**topic_options(servers, topic, start, options)).load())

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 # Fields arrive as text and are typed afterwards: Spark's own CSV types take "2024" for a time.
 PEOPLE_FIELDS = "name string, age string, timestamp string"
-CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
+
+# A line with more fields than ``maxColumns`` fails the whole query, so leave ample room for junk.
+CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "maxColumns": "250000"}
 
 
 def as_lines(raw: DataFrame) -> DataFrame:

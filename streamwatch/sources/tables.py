@@ -10,30 +10,53 @@ from streamwatch import folders
 from streamwatch.schemas import TABLES
 from streamwatch.workspace import new_folder
 
+# By default Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a batch DataFrame with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{name}.parquet"
 
-def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of a table's files."""
-    return folders.size_of(spark, f"{data_dir}/{name}.parquet")
 
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A table as a batch DataFrame with its declared schema.
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
+    ``spread`` is for work that costs far more per row than a shuffle does, such as parsing. It
+    deals the rows out over all cores if the table is one file that too few tasks could share.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    return _spread(rows, path) if spread else rows
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batches: int = 1, spread: bool = False
+) -> DataFrame:
     """A table as a stream that delivers what is stored so far in about that many batches.
 
     Batches are whole files, so a table with too few is first laid out anew in the shared folder.
     """
     reader = spark.readStream.schema(TABLES[name])
-    # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    path = f"{data_dir}/{{{name}.parquet}}"
+    path = table_path(data_dir, name)
     if batches > 1:
-        table = read_table(spark, data_dir, name)
-        if len(table.inputFiles()) < batches:
-            path, rows_per_file = new_folder(spark, name), math.ceil(table.count() / batches)
+        if folders.count_files(spark, path) < batches:
+            table, path = read_table(spark, data_dir, name), new_folder(spark, name)
+            rows_per_file = math.ceil(table.count() / batches)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-            table = spark.read.schema(table.schema).parquet(path)
-        reader = reader.option("maxFilesPerTrigger", math.ceil(len(table.inputFiles()) / batches))
-    return reader.parquet(path)
+        files_per_batch = max(folders.count_files(spark, path) // batches, 1)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file stream refuses the path of a single file, but takes a pattern that matches it.
+    parent, _, leaf = path.rpartition("/")
+    rows = reader.parquet(f"{parent}/{{{leaf}}}" if folders.is_file(spark, path) else path)
+    return _spread(rows, path) if spread else rows
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    if not folders.is_file(spark, path):
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    splits = math.ceil(folders.size_of(spark, path) / _SMALLEST_SPLIT_BYTES)
+    tasks = min(splits, folders.count_row_groups(spark, path))
+    return rows.repartition(cores) if tasks < cores else rows

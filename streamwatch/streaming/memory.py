@@ -18,15 +18,20 @@ from pyspark.sql import DataFrame
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import SnapshotTable
+from streamwatch.workspace import Store, scratch
 
 
 @dataclass(frozen=True)
 class Turn:
-    """One micro-batch and what the one before left behind (``None`` at first)."""
+    """One micro-batch and what the one before left behind (``None`` at first).
+
+    ``store`` writes intermediate tables that last until the batch is done.
+    """
 
     batch: DataFrame
     batch_id: int
     remembered: DataFrame | None
+    store: Store
     _cleanup: ExitStack
 
     def with_remembered(self, rows: DataFrame) -> DataFrame:
@@ -65,7 +70,8 @@ def start_with_memory(
     def handle(batch: DataFrame, batch_id: int) -> None:
         remembered = memory.read_before(batch.sparkSession, batch_id)
         with ExitStack() as cleanup:
-            outcome = step(Turn(batch, batch_id, remembered, cleanup))
+            store = cleanup.enter_context(scratch(batch.sparkSession))
+            outcome = step(Turn(batch, batch_id, remembered, store, cleanup))
             sink.write(outcome.output, batch_id)
             memory.write(outcome.memory, batch_id)
 

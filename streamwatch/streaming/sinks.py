@@ -18,6 +18,11 @@ class Sink(ABC):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Deliver one batch. After a failure the same batch may come again under the same id."""
 
+    def put(self, rows: DataFrame) -> DataFrame:
+        """Deliver rows outside any stream and return them."""
+        self.write(rows, 0)
+        return rows
+
     def attach(self, stream: DataFrame, mode: str) -> DataStreamWriter:
         """A writer that delivers the stream here in the given output mode."""
         return stream.writeStream.outputMode(mode).foreachBatch(self.write)

@@ -9,7 +9,6 @@ checkpoint, because batch numbers start again with a new one.
 from __future__ import annotations
 
 import copy
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +66,8 @@ class StoredTable(Sink):
             return
         before = self._live(stored)
         content = self._content(batch, batch_id, before)
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        content.write.partitionBy(*self.partition_by).parquet(draft)
+        self._own.write(content, self._folder(batch_id), self.partition_by)
         self._schema = content.schema
-        self._own.publish(spark, draft, self._folder(batch_id))
         # The previous version stays for readers that are still on it and for a replay.
         needed = {*before, *self._live([*stored, batch_id])}
         self._own.keep_only(spark, {self._folder(number) for number in needed})

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamwatch.folders import OwnFolders
 from streamwatch.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame, str], DataFrame]
+"""Writes rows under a label and reads them back: ``materialize``, or what ``scratch`` yields."""
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the session names; a single-machine session without one gets a temporary one."""
@@ -37,3 +43,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Like ``materialize``, for tables that are removed again when the block ends.
+
+    A job that runs for months must not leave files behind with every batch.
+    """
+    own = OwnFolders()
+
+    def store(rows: DataFrame, label: str) -> DataFrame:
+        path = new_folder(spark, label)
+        own.write(rows, path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        own.keep_only(spark, set())
