@@ -1,4 +1,4 @@
-"""One Spark session for the whole suite, and the folder of stored test tables."""
+"""One Spark session for the whole suite, and the tables that several modules share."""
 
 import os
 from pathlib import Path
@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from streamwatch.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import Rig, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving and a half-hour offset, which must not matter."""
+    """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "streamwatch-tests",
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         },
     )
@@ -34,3 +36,23 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def stored_dir(data_root):
+    """Tables of realistic traffic."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Small tables full of nulls, ties, copies and times on the edges of windows."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture
+def rig(spark, tmp_path):
+    """A place to run a streaming job; whatever still runs afterwards is stopped."""
+    yield Rig(spark, tmp_path)
+    for query in spark.streams.active:
+        query.stop()

@@ -1,21 +1,37 @@
-"""Every query that SQL can state gives that result on the stored tables."""
+"""Whole queries against their SQL, on realistic, awkward and empty tables."""
 
 import pytest
 
 from streamwatch.catalog import QUERIES
 from streamwatch.plans.statements import statements
 from tests.comparison import assert_same_table, sql_over
+from tests.support import results_of, write_tables
 
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module", params=["stored_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def results(spark, data_dir):
+    return results_of(spark, data_dir, STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def results_without_input(spark, tmp_path_factory):
+    return results_of(spark, write_tables(tmp_path_factory.mktemp("empty"), {}), QUERIES)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, data_dir, name):
+def test_query_equals_its_statement(data_dir, results, name):
     expected = sql_over(data_dir).sql(STATEMENTS[name]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(results_without_input, name):
+    assert results_without_input[name].result().num_rows == 0
