@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamwatch.session import WRITE_SETTINGS, fallback_settings
+
 
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -94,7 +96,8 @@ class OwnFolders:
     def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Make a new Parquet folder. It has a hidden name until it is complete."""
         draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(draft)
+        with fallback_settings(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.partitionBy(*partition_by).parquet(draft)
         rename(rows.sparkSession, draft, folder)
         self._made.add(folder)
 

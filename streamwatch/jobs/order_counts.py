@@ -11,6 +11,7 @@ from streamwatch.functions.json_text import row_json
 from streamwatch.functions.times import HOUR, MINUTE
 from streamwatch.jobs.merchant_table import watched_rows
 from streamwatch.jobs.order_intake import order_objects, timed_orders
+from streamwatch.operators.copies import COPIES, fold_within_tasks
 from streamwatch.operators.joins import join_lookup
 from streamwatch.operators.windows import window_aggregate, window_counts
 from streamwatch.schemas import MESSAGE_POSITION, ORDER_FIELDS
@@ -27,13 +28,20 @@ def minute_counts(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Orders per minute, terminal type and state, once for each of the given key columns.
 
     ``group_by_type`` names the key column and ``group_by`` is its value, so counts by different
-    keys share one shape and, in a stream, one pass and one state store.
+    keys share one shape and, in a stream, one pass and one state store. Where the orders have a
+    column ``copies``, each counts that many times.
     """
     tagged = [
         F.struct(F.col(key).alias("group_by"), F.lit(key).alias("group_by_type")) for key in keys
     ]
-    keyed = orders.select("trade_time", *_DETAIL, F.inline(F.array(*tagged)))
-    counts = window_counts(keyed, "trade_time", MINUTE, ["group_by", "group_by_type", *_DETAIL])
+    count = F.sum(COPIES) if COPIES in orders.columns else F.count("*")
+    counts = window_aggregate(
+        orders.select("*", F.inline(F.array(*tagged))),
+        "trade_time",
+        MINUTE,
+        ["group_by", "group_by_type", *_DETAIL],
+        count.alias("cnt"),
+    )
     return counts.select("window_start", "window_end", "group_by", *_DETAIL, "cnt", "group_by_type")
 
 
@@ -66,12 +74,23 @@ def watched_merchant_counts(
     ``all_orders_keep_time`` every order does, so minutes close on time for a quiet watch list too.
     """
     orders = timed_orders(messages, ["merchant_id", *_DETAIL])
-    watched = watched_rows(merchants).select("merchant_id")
     if all_orders_keep_time:
-        paired = join_lookup(run.watermark(orders, "trade_time"), watched, "merchant_id")
+        watched = _weigh_by_listings(run.watermark(orders, "trade_time"), merchants)
     else:
-        paired = run.watermark(join_lookup(orders, watched, "merchant_id"), "trade_time")
-    return minute_counts(paired, ["merchant_id"])
+        watched = run.watermark(_weigh_by_listings(orders, merchants), "trade_time")
+    return minute_counts(watched, ["merchant_id"])
+
+
+def _weigh_by_listings(orders: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Watched merchants' orders. Further listings raise their ``copies`` rather than add rows."""
+    listings = watched_rows(merchants).groupBy("merchant_id").agg(F.count("*").alias("listings"))
+    paired = join_lookup(
+        orders.withColumn(COPIES, F.lit(1).cast("bigint")),
+        listings,
+        "merchant_id",
+        condense=lambda rows: fold_within_tasks(rows, "trade_time", MINUTE),
+    )
+    return paired.withColumn(COPIES, F.col(COPIES) * F.col("listings"))
 
 
 def start_bank_monitor(messages: DataFrame, sink: Sink, run: Run) -> Running:

@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-LANES = 32
 
 
 def join_lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    lanes: int = LANES,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Inner join of batch or streaming rows to a static table; a key listed twice matches twice.
 
-    Stateful streams get no adaptive execution and database tables have no size estimate, so the
-    strategy is chosen here from the table's measured size. A small table is broadcast. A large
-    one is copied to ``lanes`` shuffle keys per row, and the rows are dealt out over them, so
-    that a hot key does not land on one task.
+    A database table has no size estimate, so the table is measured here and broadcast only if it
+    is small. Otherwise both sides are shuffled, and adaptive execution splits a hot key among
+    tasks. Stateful streams get no adaptive execution: they must give ``condense``, which shrinks
+    the rows before such a shuffle until no key is hot.
 
     The table stays lazy: a database table is read again for every micro-batch.
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key)
-    dealt = rows.withColumn("_lane", F.floor(F.rand(seed=0) * lanes).cast("int"))
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return dealt.join(copied.hint("merge"), [key, "_lane"]).drop("_lane")
+    return (condense(rows) if condense else rows).join(table.hint("merge"), key)
 
 
 def join_null_safe(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from streamwatch import folders
-from streamwatch.session import smallest_memory_pool
+from streamwatch.session import SHARED_CODE_SETTINGS, fallback_settings, smallest_memory_pool
 from streamwatch.sources import tables
 from streamwatch.streaming.runs import Run, Running, Until
 from streamwatch.streaming.tables import AppendTable, SnapshotTable, StoredTable
@@ -69,6 +69,7 @@ class Replay:
         ``into`` makes the sink from a path; ``branches`` names the queries of a job with several.
         """
         sink = into(self.path("output"))
-        start(*inputs, sink, self.settings(until), **options).wait()
+        with fallback_settings(self.spark, SHARED_CODE_SETTINGS):
+            start(*inputs, sink, self.settings(until), **options).wait()
         parts = [sink.branch(name) for name in branches] or [sink]
         return reduce(DataFrame.unionByName, (part.read(self.spark) for part in parts))

@@ -7,15 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# With a class loader of its own, every streaming query would compile the same code anew.
+SHARED_CODE_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 _DEFAULTS = {
+    **SHARED_CODE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # With a class loader of its own, every streaming query would compile the same code anew.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet's legacy type for times, which is Spark's default, is slow and cannot be filtered on.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A quiet session in UTC. The master comes from ``spark-submit`` or from ``settings``."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamwatch import folders
 from streamwatch.schemas import TABLES
+from streamwatch.session import WRITE_SETTINGS, fallback_settings
 from streamwatch.workspace import new_folder
 
 # By default Spark cuts no file into smaller pieces than this.
@@ -42,8 +43,9 @@ def stream_table(
     if batches > 1:
         if folders.count_files(spark, path) < batches:
             table, path = read_table(spark, data_dir, name), new_folder(spark, name)
-            rows_per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+            with fallback_settings(spark, WRITE_SETTINGS):
+                writer.parquet(path)
         files_per_batch = max(folders.count_files(spark, path) // batches, 1)
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.

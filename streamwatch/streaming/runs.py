@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamwatch import folders
-from streamwatch.session import fallback_settings, runs_on_one_machine
+from streamwatch.session import WRITE_SETTINGS, fallback_settings, runs_on_one_machine
 from streamwatch.streaming.sinks import Sink
 
 LATENESS = 30
@@ -20,8 +20,13 @@ LATENESS = 30
 _END_OF_TIME = 400_000_000_000
 _POLL_SECONDS = 0.2
 
-# Sessions are merged before the shuffle, so a hot key's rows do not meet in one task.
-_SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_STREAM_SETTINGS = {
+    **WRITE_SETTINGS,
+    # Sessions are merged before the shuffle, so a hot key's rows do not meet in one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A cache that lasts for one batch does not repay its compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 # Only changes are uploaded per batch, and writes are spared the read that a row count would cost.
 _DISK_STATE_SETTINGS = {
@@ -157,7 +162,7 @@ class Run:
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """Defaults for the query; whatever the session sets itself takes precedence."""
-        settings = dict(_SESSION_SETTINGS)
+        settings = dict(_STREAM_SETTINGS)
         if not self.heap_state:
             settings.update(_DISK_STATE_SETTINGS)
         if runs_on_one_machine(spark):

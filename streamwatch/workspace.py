@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +41,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor, and gives the
     optimizer the true size of the rows.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(OwnFolders(), rows, label)
 
 
 @contextmanager
@@ -52,13 +51,13 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     A job that runs for months must not leave files behind with every batch.
     """
     own = OwnFolders()
-
-    def store(rows: DataFrame, label: str) -> DataFrame:
-        path = new_folder(spark, label)
-        own.write(rows, path)
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield store
+        yield partial(_store, own)
     finally:
         own.keep_only(spark, set())
+
+
+def _store(own: OwnFolders, rows: DataFrame, label: str) -> DataFrame:
+    path = new_folder(rows.sparkSession, label)
+    own.write(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -41,6 +41,11 @@ def merchants(spark):
     return frame(spark, "merchant_filter", listings)
 
 
+@pytest.fixture(params=[10**6, 0], ids=["broadcast list", "shuffled list"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr("streamwatch.operators.joins.BROADCAST_BYTES", request.param)
+
+
 def test_an_order_is_late_only_once_its_minute_has_closed(rig):
     step = rig.stepper("order_messages", order_counts.start_bank_monitor, *COUNT)
     assert step(*BATCHES[0]) == exactly()
@@ -50,6 +55,7 @@ def test_an_order_is_late_only_once_its_minute_has_closed(rig):
     assert step(until=Until.END_OF_INPUT) == exactly((600, "b1", "1", 1))
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_merchant_listed_twice_counts_double_and_closed_minutes_are_released(rig, merchants):
     feed, sink = rig.feed("order_messages"), Recorder(*COUNT)
     run = rig.run(Until.STOPPED, heap_state=True)
@@ -66,6 +72,7 @@ def test_a_merchant_listed_twice_counts_double_and_closed_minutes_are_released(r
     assert states[-1].numRowsTotal == 1
 
 
+@pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize(("all_orders", "closed"), [(False, []), (True, [(0, "m3", "1", 1)])])
 def test_unwatched_orders_close_minutes_only_on_request(rig, merchants, all_orders, closed):
     def start(messages, sink, run):

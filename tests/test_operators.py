@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamwatch.functions.times import floor_div
 from streamwatch.operators.clipping import clipped_moments
 from streamwatch.operators.components import connected_components
-from streamwatch.operators.copies import fold_copies, unfold_copies
+from streamwatch.operators.copies import fold_copies, fold_within_tasks, unfold_copies
 from streamwatch.operators.effects import additive_effects
 from streamwatch.operators.follow_ups import FollowUps
 from streamwatch.operators.interval_join import IntervalJoin
@@ -83,14 +83,14 @@ def test_the_earlier_maximum_leaves_out_ties(spark, draw):
 
 
 @pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (8, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, draw, limit, strategy):
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, draw, monkeypatch, limit, strategy):
+    monkeypatch.setattr("streamwatch.operators.joins.BROADCAST_BYTES", limit)
     events = [(draw.choice(KEYS), number) for number in range(200)]
     listings = [("hot", 1), ("hot", 2), ("", 3), (None, 4), ("unused", 5)]
     joined = join_lookup(
         frame(spark, "key string, event int", events),
         frame(spark, "key string, listing int", listings),
         "key",
-        broadcast_bytes=limit,
     )
     assert strategy in plan_of(joined)
     assert rows(joined) == Counter(
@@ -114,6 +114,13 @@ def test_copies_fold_and_unfold_to_the_same_rows(spark, draw):
     assert rows(unfold_copies(fold_copies(fold_copies(table)), chunk=7)) == rows(table)
 
 
+def test_folding_within_tasks_cools_a_hot_key(spark):
+    records = [("hot", at(n / 10), 2) for n in range(1200)] + [(None, at(5), 1), (None, at(3), 1)]
+    table = frame(spark, "key string, time timestamp, copies bigint", records).coalesce(1)
+    folded = fold_within_tasks(table, "time", 60)
+    assert rows(folded) == exactly(("hot", 59.9, 1200), ("hot", 119.9, 1200), (None, 5, 2))
+
+
 @pytest.fixture
 def dialogue(draw):
     """Questions and answers as (key, is_answer, group, seconds), with one question flooding."""
