@@ -21,10 +21,16 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, target = _locate(spark, path)
+    return system.exists(target)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a file rather than a folder."""
+    """Whether there is a file, rather than a folder or nothing, at the path."""
     system, target = _locate(spark, path)
-    return system.getFileStatus(target).isFile()
+    return system.exists(target) and system.getFileStatus(target).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -10,7 +10,7 @@ from streamwatch.functions.times import MINUTE
 from streamwatch.jobs.order_intake import order_objects
 from streamwatch.jobs.order_pairs import PATIENCE
 from streamwatch.operators.decoding import evaluate_once
-from streamwatch.operators.interval_join import IntervalJoin
+from streamwatch.operators.interval_join import FLOOD_ROWS, Crowding, IntervalJoin
 from streamwatch.operators.joins import join_null_safe
 from streamwatch.operators.throttle import throttle
 from streamwatch.operators.windows import window_aggregate
@@ -21,6 +21,7 @@ from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import MergedTable
 
 _ORDER_MENTION = "order=([A-Za-z0-9]+)"
+_PROBE_ONE_IN = 50
 
 
 def is_error() -> Column:
@@ -125,40 +126,59 @@ def signatures(messages: DataFrame) -> DataFrame:
     )
 
 
-def order_matches(logs: DataFrame, orders: DataFrame, within: int = PATIENCE) -> DataFrame:
-    """Pair each error that names an order with that order's requests of the seconds before."""
-    named = F.regexp_extract(F.col("msg_value").cast("string"), _ORDER_MENTION, 1)
-    errors = (
-        evaluate_once(logs, {"id": F.when(is_error(), named)})
-        .where(F.col("id") != "")
-        .select(*MESSAGE_POSITION, "broker_time", "id")
-        .toDF("log_partition", "log_offset", "logged_at", "id")
-    )
+def _matching(within: int) -> IntervalJoin:
+    return IntervalJoin("id", "requested_at", "logged_at", within, distinct=True)
+
+
+def _requests(orders: DataFrame) -> DataFrame:
     fields = ["state", "id", "merchant_id", "bank_no"]
-    requests = (
+    return (
         order_objects(orders, fields, keep=[*MESSAGE_POSITION, "broker_time"])
         .where(F.col("state") == REQUEST)
         .toDF("order_partition", "order_offset", "requested_at", *fields)
         .drop("state")
     )
-    pairs = IntervalJoin("id", "requested_at", "logged_at", within).pairs(requests, errors)
-    return pairs.select(
-        "log_partition",
-        "log_offset",
-        "order_partition",
-        "order_offset",
-        "id",
-        "merchant_id",
-        "bank_no",
-        "logged_at",
+
+
+def _errors_naming_orders(logs: DataFrame) -> DataFrame:
+    named = F.regexp_extract(F.col("msg_value").cast("string"), _ORDER_MENTION, 1)
+    return (
+        evaluate_once(logs, {"id": F.when(is_error(), named)})
+        .where(F.col("id") != "")
+        .select(*MESSAGE_POSITION, "broker_time", "id")
+        .toDF("log_partition", "log_offset", "logged_at", "id")
+    )
+
+
+def find_floods(logs: DataFrame, orders: DataFrame, within: int = PATIENCE) -> Crowding:
+    """Where stored messages pile up on one order at one time; pass it to ``start_order_matching``.
+
+    The answer only decides how the join is shared among tasks, never what it returns, so it is
+    taken from a few of the messages rather than by parsing the topic twice.
+    """
+    some_logs, some_orders = (topic.sample(1 / _PROBE_ONE_IN, seed=0) for topic in (logs, orders))
+    return _matching(within).find_crowding(
+        _requests(some_orders),
+        _errors_naming_orders(some_logs),
+        least_rows=FLOOD_ROWS // _PROBE_ONE_IN,
     )
 
 
 def start_order_matching(
-    logs: DataFrame, orders: DataFrame, sink: Sink, run: Run, within: int = PATIENCE
+    logs: DataFrame,
+    orders: DataFrame,
+    sink: Sink,
+    run: Run,
+    within: int = PATIENCE,
+    floods: Crowding = Crowding(),
 ) -> Running:
-    """Deliver each match once. All messages move the watermarks, so state drains in calm times."""
+    """Pair each error that names an order with that order's requests of the seconds before.
+
+    All messages move the watermarks, so the state drains in calm times too.
+    """
     logs, orders = (
         topic.withWatermark("broker_time", f"{run.lateness} seconds") for topic in (logs, orders)
     )
-    return run.start(order_matches(logs, orders, within), sink)
+    pairs = _matching(within).pairs(_requests(orders), _errors_naming_orders(logs), floods)
+    positions = ("log_partition", "log_offset", "order_partition", "order_offset")
+    return run.start(pairs.select(*positions, "id", "merchant_id", "bank_no", "logged_at"), sink)

@@ -1,8 +1,10 @@
 """Learning the templates behind log lines, and noticing new ones.
 
-Anything with a digit in it is variable from the start. Variable *words* are learned: if many
-shapes differ only in one word, that word's places are a variable, and the shapes merge. This is
-repeated, so lines with several variables are worked out one variable at a time.
+Anything with a digit in it is variable from the start. Variable *words* are learned in two ways.
+A field, which is a word set off by punctuation as in ``ERROR [router]``, is variable wherever it
+occurs once many words have filled it; so even a rare line profits from the common ones. And if
+many shapes differ only in one word, that word's places are a variable, and the shapes merge. This
+is repeated, so lines with several variables are worked out one variable at a time.
 
 All learning runs on distinct shapes rather than on lines, and shapes are never compared in
 pairs: each names its possible parents by hash, and the parents are counted.
@@ -68,6 +70,7 @@ def learn_templates(
     """
     masked = F.regexp_replace("template", _WITH_DIGITS, VARIABLE)
     catalogue = store(_add_up(_add_up(shapes).withColumn("template", masked)), "log-shapes")
+    catalogue = store(_add_up(_mask_fields(catalogue, variety)), "log-shapes")
     sizes = [catalogue.count()]
     while len(sizes) < 2 or sizes[-1] < sizes[-2]:
         catalogue = store(_add_up(_generalise(catalogue, variety)), "log-shapes")
@@ -101,6 +104,41 @@ def _pieces() -> Column:
     return F.regexp_extract_all("template", F.lit(_PIECE), 0)
 
 
+def _is_word(piece: Column) -> Column:
+    return piece.rlike(f"^{_LETTER}") & ~piece.isin(*_SEVERITIES)
+
+
+def _mask_fields(catalogue: DataFrame, variety: int) -> DataFrame:
+    """Turn into variables the words in fields that many words fill, or that a variable fills.
+
+    A field is known by the word and the punctuation before it and the character after it.
+    """
+
+    def field(place: Column) -> Column:
+        label, opener, rest = (F.get("pieces", place + step) for step in (-2, -1, 1))
+        closer = F.coalesce(F.left(rest, F.lit(1)), F.lit(" "))
+        return F.when(~opener.endswith(" ") & (label != VARIABLE), F.concat(label, opener, closer))
+
+    word = F.col("word")
+    cut = catalogue.withColumns({"pieces": _pieces(), "shape": F.xxhash64("template")})
+    fillings = (
+        cut.select("shape", "pieces", F.posexplode("pieces").alias("place", "word"))
+        .select("shape", "place", "word", field(F.col("place")).alias("field"))
+        .where(F.col("field").isNotNull() & (_is_word(word) | (word == VARIABLE)))
+    )
+    variable = (
+        fillings.groupBy("field")
+        .agg(((F.count_distinct(word) >= variety) | F.bool_or(word == VARIABLE)).alias("varies"))
+        .where("varies")
+    )
+    places = fillings.join(variable, "field").groupBy("shape").agg(F.collect_list("place").alias("places"))
+    masked = F.transform(
+        "pieces",
+        lambda piece, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(piece),
+    )
+    return cut.join(places, "shape", "left").withColumn("template", F.array_join(masked, ""))
+
+
 def _parents(catalogue: DataFrame) -> DataFrame:
     """Per shape and word, the hash of the template that has a variable in that word's places.
 
@@ -111,7 +149,7 @@ def _parents(catalogue: DataFrame) -> DataFrame:
     swap = F.xxhash64(place, word).bitwiseXOR(F.xxhash64(place, F.lit(VARIABLE)))
     return (
         catalogue.select("shape", F.posexplode(_pieces()).alias("place", "word"))
-        .where(word.rlike(f"^{_LETTER}") & ~word.isin(*_SEVERITIES))
+        .where(_is_word(word))
         .groupBy("shape", "word")
         .agg(F.col("shape").bitwiseXOR(F.bit_xor(swap)).alias("parent"))
     )

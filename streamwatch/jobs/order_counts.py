@@ -12,6 +12,7 @@ from streamwatch.functions.times import HOUR, MINUTE
 from streamwatch.jobs.merchant_table import watched_rows
 from streamwatch.jobs.order_intake import order_objects, timed_orders
 from streamwatch.operators.copies import COPIES, fold_within_tasks
+from streamwatch.operators.decoding import evaluate_once
 from streamwatch.operators.joins import join_lookup
 from streamwatch.operators.windows import window_aggregate, window_counts
 from streamwatch.schemas import MESSAGE_POSITION, ORDER_FIELDS
@@ -75,7 +76,9 @@ def watched_merchant_counts(
     """
     orders = timed_orders(messages, ["merchant_id", *_DETAIL])
     if all_orders_keep_time:
-        watched = _weigh_by_listings(run.watermark(orders, "trade_time"), merchants)
+        timed = run.watermark(orders, "trade_time")
+        unfiltered = evaluate_once(timed, {"merchant_id": F.col("merchant_id")})
+        watched = _weigh_by_listings(unfiltered, merchants)
     else:
         watched = run.watermark(_weigh_by_listings(orders, merchants), "trade_time")
     return minute_counts(watched, ["merchant_id"])
@@ -118,12 +121,11 @@ def start_publishing(messages: DataFrame, merchants: DataFrame, sink: Sink, run:
 
     They are two queries because each closes its minutes by its own orders' clock.
     """
-    by_bank, by_merchant = run.branch("bank"), run.branch("merchant")
-    bank_values = count_messages(bank_counts(messages, by_bank))
-    merchant_values = count_messages(watched_merchant_counts(messages, merchants, by_merchant))
-    return by_bank.start(bank_values, sink.branch("bank")) + by_merchant.start(
-        merchant_values, sink.branch("merchant")
-    )
+    plans = {
+        "bank": lambda own: count_messages(bank_counts(messages, own)),
+        "merchant": lambda own: count_messages(watched_merchant_counts(messages, merchants, own)),
+    }
+    return run.start_branches(plans, sink)
 
 
 def start_key_counts(

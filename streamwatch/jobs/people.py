@@ -36,11 +36,8 @@ def name_counts(fields: DataFrame, scope: str) -> DataFrame:
 
 def start_name_counts(fields: DataFrame, sink: Sink, run: Run) -> Running:
     """Deliver each scope's complete counts after every batch. Nothing is ever late."""
-    everyone, older = (
-        run.branch(scope).start(name_counts(fields, scope), sink.branch(scope), "complete")
-        for scope in SCOPES
-    )
-    return everyone + older
+    plans = {scope: lambda _, scope=scope: name_counts(fields, scope) for scope in SCOPES}
+    return run.start_branches(plans, sink, "complete")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

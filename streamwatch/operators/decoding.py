@@ -13,13 +13,15 @@ from streamwatch.functions import json_text
 
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns in a way that keeps later filters from recomputing them.
+    """Add or replace columns in such a way that later filters on them stay where they are.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, so
-    a parsed message would be parsed again for every condition. A one-row generator stops that.
+    a parsed message would be parsed again for every condition. It also pushes filters below a
+    watermark, which then misses the rows they remove. A one-row generator stops both.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(fields)))
 
 
 def with_json_members(
@@ -32,13 +34,16 @@ def with_json_members(
     """
     names = list(dict(wanted))
     text = json_text.valid_text(F.col(raw))
-    plain = F.col("_plain")
-    tokens = F.get(plain["values"], 0)
+    parsed = F.col("_parsed")
+    tokens = F.get(parsed["values"], 0)
     needs_tags = reduce(or_, (kind.needs_tags(tokens[name]) for name, kind in wanted))
     tagged = json_text.parse_wrapped(json_text.tag_numbers(text), names)
-    first = evaluate_once(rows, {"_plain": json_text.parse_wrapped(text, names)})
-    final = evaluate_once(first, {"members": F.when(needs_tags, tagged).otherwise(plain)})
-    return final.withColumn("members", json_text.unwrap(F.col("members"))).drop("_plain")
+    return (
+        rows.withColumn("_parsed", json_text.parse_wrapped(text, names))
+        .withColumn("_parsed", F.when(needs_tags, tagged).otherwise(parsed))
+        .transform(evaluate_once, {"members": json_text.unwrap(parsed)})
+        .drop("_parsed")
+    )
 
 
 def with_json_outline(rows: DataFrame, skeleton: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from streamwatch.functions.times import shift, slot_of
 
+FLOOD_ROWS = 10_000
+
 _CELLS = 4096
 
 
@@ -31,12 +33,17 @@ class IntervalJoin:
 
     The time slot is part of the join key. A key that is busy all day is thereby spread over
     many tasks, and a row is only ever compared with its neighbours in time.
+
+    Floods are dealt out by a hash of the row if the rows are known to be ``distinct``. Otherwise
+    they are dealt by a seeded draw, which a retried task repeats only if the rows come straight
+    from their source rather than through a shuffle.
     """
 
     key: str
     first_time: str
     second_time: str
     within: int
+    distinct: bool = False
 
     def pairs(
         self, first: DataFrame, second: DataFrame, crowding: Crowding = Crowding()
@@ -52,7 +59,7 @@ class IntervalJoin:
         )
 
     def find_crowding(
-        self, first: DataFrame, second: DataFrame, share: float = 0.01, least_rows: int = 10_000
+        self, first: DataFrame, second: DataFrame, share: float = 0.01, least_rows: int = FLOOD_ROWS
     ) -> Crowding:
         """Profile a stored backlog for floods, such as one event resent without end.
 
@@ -99,8 +106,9 @@ class IntervalJoin:
             .when(self._cell().isin(*copied), F.sequence(F.lit(0), F.lit(crowding.lanes - 1)))
             .otherwise(F.array(F.lit(0)))
         )
+        draw = F.hash(*rows.columns) if self.distinct else F.floor(F.rand(seed=0) * crowding.lanes)
         return (
-            rows.withColumn("_pick", F.floor(F.rand(seed=0) * crowding.lanes).cast("int"))
+            rows.withColumn("_pick", F.pmod(draw, F.lit(crowding.lanes)).cast("int"))
             .withColumn("_lane", F.explode(lanes))
             .drop("_pick")
         )

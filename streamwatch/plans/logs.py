@@ -87,9 +87,9 @@ def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant and bank behind each error that names a recent order."""
     replay = Replay(spark, data_dir)
+    floods = log_errors.find_floods(replay.read("log_messages"), replay.read("order_messages"))
     logs = replay.stream("log_messages")
-    orders = replay.order_topic()
-    return replay.run(log_errors.start_order_matching, logs, orders)
+    return replay.run(log_errors.start_order_matching, logs, replay.order_topic(), floods=floods)
 
 
 def log_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from enum import Enum
 
@@ -67,11 +68,6 @@ class Running:
     until: Until
     finishers: Sequence[Callable[[], None]] = ()
 
-    def __add__(self, other: Running) -> Running:
-        return Running(
-            [*self.queries, *other.queries], self.until, [*self.finishers, *other.finishers]
-        )
-
     def then(self, finish: Callable[[], None]) -> Running:
         """The same job with one more thing to do at the end of the input."""
         return replace(self, finishers=[*self.finishers, finish])
@@ -118,15 +114,12 @@ class Run:
     lateness: int = LATENESS
     heap_state: bool = False
 
-    def branch(self, name: str) -> Run:
-        """The run for one of a job's several queries, each of which needs its own progress."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
-
     def watermark(self, events: DataFrame, time: str) -> DataFrame:
         """Close windows of ``time`` as events pass them, and all of them at the end of the input.
 
         Spark has no notion of a stream's end. So a second, normally empty source is added, whose
-        one row carries the watermark past every window and is then discarded.
+        one row carries the watermark past every window and is then discarded. Its other columns
+        are null, so filter the events beforehand or behind ``evaluate_once``.
         """
         spark = events.sparkSession
         folders.make_folder(spark, self._end_folder)
@@ -142,6 +135,24 @@ class Run:
         """Deliver a stream to a sink in ``append``, ``update`` or ``complete`` mode."""
         return self._launch(stream.sparkSession, sink.attach(stream, mode))
 
+    def start_branches(
+        self, plans: Mapping[str, Callable[[Run], DataFrame]], sink: Sink, mode: str = "append"
+    ) -> Running:
+        """Start one query per named plan, each with progress of its own, as one job.
+
+        If one of them cannot start, none is left running.
+        """
+        queries, finishers = [], []
+        with ExitStack() as on_failure:
+            for name, plan in plans.items():
+                branch = replace(self, checkpoint=f"{self.checkpoint}/{name}")
+                running = branch.start(plan(branch), sink.branch(name), mode)
+                on_failure.callback(running.stop)
+                queries += running.queries
+                finishers += running.finishers
+            on_failure.pop_all()
+        return Running(queries, self.until, finishers)
+
     def start_batches(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> Running:
         """Call ``handle`` with each micro-batch and its id."""
         return self._launch(stream.sparkSession, stream.writeStream.foreachBatch(handle))
@@ -173,6 +184,6 @@ class Run:
 
     def _close_windows(self, spark: SparkSession, running: Running) -> None:
         running.catch_up()
-        if "notice" not in folders.list_names(spark, self._end_folder):
+        if not folders.exists(spark, f"{self._end_folder}/notice"):
             folders.write_note(spark, self._end_folder, "notice", "no more input\n")
         running.catch_up()

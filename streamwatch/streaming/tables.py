@@ -9,6 +9,7 @@ checkpoint, because batch numbers start again with a new one.
 from __future__ import annotations
 
 import copy
+from abc import abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ _PREFIX = "batch="
 
 
 class StoredTable(Sink):
-    """What the three kinds of table share. They differ in which batches make up the content."""
+    """A folder of numbered batches."""
 
     def __init__(self, path: str, partition_by: Sequence[str] = ()) -> None:
         self.partition_by = list(partition_by)
@@ -36,6 +37,10 @@ class StoredTable(Sink):
         self._own = folders.OwnFolders()
         self._branches: dict[str, StoredTable] = {}
 
+    @abstractmethod
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as it stands."""
+
     def branch(self, name: str) -> StoredTable:
         if name not in self._branches:
             self._branches[name] = copy.copy(self)
@@ -47,47 +52,32 @@ class StoredTable(Sink):
         names = folders.list_names(spark, self.path)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it stands."""
-        return self._read_batches(spark, self._live(self.batches(spark)))
-
     def put(self, rows: DataFrame) -> DataFrame:
         """Write rows as the next batch, outside any stream, and return the table."""
         spark = rows.sparkSession
-        self.write(rows, max(self.batches(spark), default=INITIAL_BATCH) + 1)
+        self._add(rows, max(self.batches(spark), default=INITIAL_BATCH) + 1)
         return self.read(spark)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = self.batches(spark)
-        if stored and batch_id <= stored[-1]:
+        stored = self._batches_from(batch.sparkSession, batch_id)
+        if not stored:
+            self._add(batch, batch_id)
+        elif batch_id in (stored[-1], INITIAL_BATCH):
             # A replayed batch must still run, or stateful operators upstream would not commit.
             batch.write.format("noop").mode("append").save()
-            return
-        before = self._live(stored)
-        content = self._content(batch, batch_id, before)
-        self._own.write(content, self._folder(batch_id), self.partition_by)
-        self._schema = content.schema
-        # The previous version stays for readers that are still on it and for a replay.
-        needed = {*before, *self._live([*stored, batch_id])}
-        self._own.keep_only(spark, {self._folder(number) for number in needed})
+        else:
+            raise RuntimeError(f"{self.path} is past batch {batch_id}: it has another checkpoint")
 
-    def _live(self, stored: list[int]) -> list[int]:
-        """Those of the stored batches that make up the content."""
-        return stored
+    def _batches_from(self, spark: SparkSession, batch_id: int) -> list[int]:
+        return [number for number in self.batches(spark) if number >= batch_id]
 
-    def _content(self, batch: DataFrame, batch_id: int, live: list[int]) -> DataFrame:
-        """What to store for a new batch."""
-        return batch
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        self._own.write(rows, self._folder(batch_id), self.partition_by)
+        self._schema = rows.schema
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{_PREFIX}{batch_id}"
 
-    def _read_batches(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._read_paths(spark, [self._folder(number) for number in batch_ids])
-
     def _read_paths(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         reader = spark.read.option("basePath", self.path)
         if self._schema is None:
@@ -108,20 +98,48 @@ class AppendTable(StoredTable):
     def read(self, spark: SparkSession) -> DataFrame:
         return self._read_paths(spark, [self.path])
 
+    def _batches_from(self, spark: SparkSession, batch_id: int) -> list[int]:
+        # The next two tell as much as a listing, which would take longer with every batch.
+        nearest = (batch_id, batch_id + 1)
+        return [number for number in nearest if folders.exists(spark, self._folder(number))]
 
-class SnapshotTable(StoredTable):
+
+class _VersionedTable(StoredTable):
+    """A table in which newer batches make older ones obsolete."""
+
+    @abstractmethod
+    def _live(self, stored: list[int]) -> list[int]:
+        """Those of the stored batches that make up the content."""
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        stored = self.batches(rows.sparkSession)
+        super()._add(rows, batch_id)
+        # The previous version stays for readers that are still on it and for a replay.
+        needed = {*self._live(stored), *self._live([*stored, batch_id])}
+        self._own.keep_only(rows.sparkSession, {self._folder(number) for number in needed})
+
+    def _read_batches(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame:
+        if not batch_ids:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self._read_paths(spark, [self._folder(number) for number in batch_ids])
+
+
+class SnapshotTable(_VersionedTable):
     """Holds only the newest batch: each write replaces the content."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._read_batches(spark, self._live(self.batches(spark)))
+
     def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The content as it was before that batch; ``None`` if there was none."""
         earlier = [number for number in self.batches(spark) if number < batch_id]
-        return self._read_batches(spark, earlier[-1:]) if earlier else None
+        return self._read_batches(spark, self._live(earlier)) if earlier else None
 
     def _live(self, stored: list[int]) -> list[int]:
         return stored[-1:]
 
 
-class MergedTable(StoredTable):
+class MergedTable(_VersionedTable):
     """Upserts batches into one row per key.
 
     ``merge`` reduces rows to one per key, keeps their columns, and must give the same outcome
@@ -143,6 +161,13 @@ class MergedTable(StoredTable):
         rows = self._read_batches(spark, live)
         return rows if len(live) == 1 else self.merge(rows)
 
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        live = self._live(self.batches(rows.sparkSession))
+        absorbed = [number for number in live if number >= self._first_covered(batch_id)]
+        if absorbed:
+            rows = rows.unionByName(self._read_batches(rows.sparkSession, absorbed))
+        super()._add(self.merge(rows), batch_id)
+
     def _first_covered(self, batch_id: int) -> int:
         """The oldest batch whose rows are included in the stored batch of this id."""
         span = 1
@@ -156,9 +181,3 @@ class MergedTable(StoredTable):
             if not live or batch_id < self._first_covered(live[-1]):
                 live.append(batch_id)
         return live[::-1]
-
-    def _content(self, batch: DataFrame, batch_id: int, live: list[int]) -> DataFrame:
-        absorbed = [number for number in live if number >= self._first_covered(batch_id)]
-        if absorbed:
-            batch = batch.unionByName(self._read_batches(batch.sparkSession, absorbed))
-        return self.merge(batch)

@@ -82,7 +82,8 @@ def test_unwatched_orders_close_minutes_only_on_request(rig, merchants, all_orde
     watched = order_message("o1", "1", 10, merchant_id="m3")
     early = step(watched, order_message("o2", "1", 900, merchant_id="m2"))
     assert early == exactly(*closed)
-    assert early + step(until=Until.END_OF_INPUT) == exactly((0, "m3", "1", 1))
+    flushed = step(order_message("o3", "1", 900, merchant_id="m3"), until=Until.END_OF_INPUT)
+    assert early + flushed == exactly((0, "m3", "1", 1), (900, "m3", "1", 1))
 
 
 def test_published_counts_resume_without_loss_or_repeats(rig, merchants):

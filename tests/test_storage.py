@@ -4,10 +4,10 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from streamwatch.jobs import log_errors, log_filters, order_counts, words
+from streamwatch.jobs import log_errors, order_counts, words
 from streamwatch.session import fallback_settings
 from streamwatch.streaming.runs import Until
 from streamwatch.streaming.sinks import Sink
@@ -95,13 +95,21 @@ def test_window_state_survives_a_replayed_batch(spark, rig):
     assert rows(table.read(spark), "window_start", "cnt") == exactly((0, 2))
 
 
-def test_a_failing_query_takes_its_sibling_down(rig):
-    feed, run = rig.feed("log_messages").send(message("x")), rig.run(Until.STOPPED)
-    healthy = log_filters.start_flagging(feed.stream(), Recorder(), run.branch("a"))
-    doomed = log_filters.start_flagging(feed.stream(), CrashesAfterWriting(Recorder()), run.branch("b"))
-    with pytest.raises(StreamingQueryException, match="on purpose"):
-        (healthy + doomed).wait()
-    assert not healthy.queries[0].isActive
+@pytest.mark.parametrize("fault", ["raise_error('on purpose') IS NULL", "`on purpose`"])
+def test_a_query_that_fails_or_cannot_start_takes_its_sibling_down(spark, rig, fault):
+    logs = rig.feed("log_messages").send(message("x")).stream()
+    plans = {"healthy": lambda _: logs, "doomed": lambda _: logs.where(fault)}
+    with pytest.raises(PySparkException, match="on purpose"):
+        rig.run(Until.STOPPED).start_branches(plans, AppendTable(rig.path("out"))).wait()
+    assert not spark.streams.active
+
+
+@pytest.mark.parametrize("kind", [AppendTable, SnapshotTable, words.totals_table])
+def test_a_table_refuses_the_batches_of_a_new_checkpoint(spark, rig, kind):
+    for batch_id in (0, 1):
+        kind(rig.path("table")).write(word_count(spark, "a"), batch_id)
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        kind(rig.path("table")).write(word_count(spark, "b"), 0)
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):

@@ -73,6 +73,17 @@ def test_only_templates_never_seen_before_are_delivered(spark, rig):
     assert set(folders.list_names(spark, shared_folder(spark))) == before
 
 
+def test_a_rare_line_profits_from_the_fields_of_common_ones(rig):
+    step = rig.stepper("log_messages", log_templates.start_template_watch, "template", "lines")
+    common = [message(f"WARN [{service}] slow mode=safe") for service in "abcde"]
+    assert step(*common, message("WARN [a] out of ink")) == exactly(
+        ("WARN [<*>] slow mode=safe", 5), ("WARN [<*>] out of ink", 1)
+    )
+    assert step(message("WARN [f] out of ink"), message("WARN [g] on fire")) == exactly(
+        ("WARN [<*>] on fire", 1)
+    )
+
+
 @pytest.mark.parametrize("early", [False, True])
 def test_the_clock_fires_a_window_without_a_further_line(spark, rig, early):
     land(rig.folder / "lines", "a b a\n\n")
