@@ -95,6 +95,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "decode_orders": order_intake.decode_orders,
     "schema_drift": order_intake.schema_drift,
     "outage_episodes": order_rates.outage_episodes,
+    "outage_impact": order_outcomes.outage_impact,
     "normal_rates": order_rates.learn_normal_rates,
     "allowance_profile": order_lateness.allowance_profile,
     "clock_skew": order_lateness.clock_skew,

@@ -4,22 +4,37 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
+from collections import ChainMap
 from collections.abc import Sequence
 
 from streamwatch.catalog import JOBS, QUERIES, REPORTS
 from streamwatch.job_files import JobFile, SettingsError, choose
 from streamwatch.session import build_session
 
+_SECTIONS = {
+    "Streaming jobs": {name: job.start for name, job in JOBS.items()},
+    "Reports": REPORTS,
+    "Queries": QUERIES,
+}
+
 
 def _list(_: argparse.Namespace) -> None:
-    starts = {name: job.start for name, job in JOBS.items()}
-    sections = {"Streaming jobs": starts, "Reports": REPORTS, "Queries": QUERIES}
-    for heading, functions in sections.items():
-        print(f"{heading}:")
+    lines = []
+    for heading, functions in _SECTIONS.items():
+        lines.append(f"{heading}:")
         for name, function in functions.items():
-            takes = [p for p in inspect.signature(function).parameters if p != "run"]
-            print(f"  {name}" if functions is QUERIES else f"  {name}({', '.join(takes)})")
-            print(f"      {inspect.getdoc(function).splitlines()[0].replace('``', '')}")
+            summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
+            lines += [f"  {name}", f"      {summary}"]
+    sys.stdout.write("\n".join([*lines, ""]))
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    function = choose(ChainMap(*_SECTIONS.values()), arguments.name, "name")
+    print(f"{inspect.getdoc(function)}\n\n{function.__module__}.{function.__name__} takes:")
+    for name, parameter in inspect.signature(function).parameters.items():
+        has_default = parameter.default is not parameter.empty
+        print(f"  {name} = {parameter.default!r}" if has_default else f"  {name}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -41,6 +56,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="streamwatch", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name every job, report and query").set_defaults(command=_list)
+    describe = commands.add_parser("describe", help="explain one job, report or query")
+    describe.add_argument("name")
+    describe.set_defaults(command=_describe)
     run = commands.add_parser("run", help="run the job or report that a TOML file describes")
     run.add_argument("file")
     run.set_defaults(command=_run)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamwatch.catalog import JOBS, REPORTS, SOURCES
 from streamwatch.jobs.order_intake import order_events
+from streamwatch.sources import Loader
 from streamwatch.streaming.runs import Run, Until
 from streamwatch.streaming.sinks import ConsoleSink, FormatSink, Sink, TopicSink
 from streamwatch.streaming.tables import AppendTable, SnapshotTable
@@ -66,9 +67,11 @@ class JobFile:
 
     def execute(self, spark: SparkSession) -> None:
         """Deliver a report, or run a streaming job for as long as the file says."""
-        inputs = {name: self._input(name) for name in self.inputs}
         # A parameter called load_... takes the loader itself, to read anew for every batch.
-        inputs |= {name: load(spark) for name, load in inputs.items() if not name.startswith("load_")}
+        inputs = {
+            name: load if name.startswith("load_") else load(spark)
+            for name, load in self._loaders().items()
+        }
         outcome = self._job(inputs)()
         if self.job in REPORTS:
             self._output("sink").put(outcome)
@@ -78,7 +81,7 @@ class JobFile:
     def _check(self) -> None:
         """Find what is wrong before a cluster is asked for anything."""
         choose(JOBS | REPORTS, self.job, "job")
-        self._job({name: self._input(name) for name in self.inputs})
+        self._job(self._loaders())
         self._output("sink")
 
     def _job(self, inputs: Mapping[str, Any]) -> Callable[[], Any]:
@@ -93,12 +96,8 @@ class JobFile:
         spec["until"] = choose({until.value: until for until in Until}, spec["until"], "end")
         return _bound(Run, "run", **spec)()
 
-    def _input(self, name: str) -> Callable[[SparkSession], DataFrame]:
-        spec = dict(self.inputs[name])
-        source = choose(SOURCES, spec.pop("kind", None), "source")
-        decode = spec.pop("decode_orders", False)
-        _bound(source, f"inputs.{name}", None, **spec)
-        return lambda spark: order_events(source(spark, **spec)) if decode else source(spark, **spec)
+    def _loaders(self) -> dict[str, Loader]:
+        return {name: _loader(f"inputs.{name}", **spec) for name, spec in self.inputs.items()}
 
     def _output(self, name: str) -> Sink:
         if self.job in REPORTS:
@@ -110,6 +109,19 @@ class JobFile:
         return _bound(choose(sinks, spec.pop("kind", None), "output"), f"outputs.{name}", **spec)()
 
 
+def _loader(
+    place: str, /, kind: str | None = None, decode_orders: bool = False, **arguments: Any
+) -> Loader:
+    source = choose(SOURCES, kind, "source")
+    _bound(source, place, None, **arguments)
+
+    def load(spark: SparkSession) -> DataFrame:
+        rows = source(spark, **arguments)
+        return order_events(rows) if decode_orders else rows
+
+    return load
+
+
 def _bound(function: Callable[..., Any], place: str, /, *given: Any, **named: Any) -> partial:
     """The function with its arguments, if it takes exactly those."""
     try:

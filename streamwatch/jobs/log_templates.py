@@ -131,7 +131,11 @@ def _mask_fields(catalogue: DataFrame, variety: int) -> DataFrame:
         .agg(((F.count_distinct(word) >= variety) | F.bool_or(word == VARIABLE)).alias("varies"))
         .where("varies")
     )
-    places = fillings.join(variable, "field").groupBy("shape").agg(F.collect_list("place").alias("places"))
+    places = (
+        fillings.join(variable, "field")
+        .groupBy("shape")
+        .agg(F.collect_list("place").alias("places"))
+    )
     masked = F.transform(
         "pieces",
         lambda piece, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(piece),

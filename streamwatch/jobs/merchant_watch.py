@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamwatch.functions.times import HOUR, MINUTE, floor_time, shift, slot_of
 from streamwatch.jobs.merchant_table import listing_changes, watched_rows
 from streamwatch.jobs.order_intake import timed_orders
+from streamwatch.schemas import TABLES
+from streamwatch.sources import Loader
 from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import MergedTable
 
-Loader = Callable[[SparkSession], DataFrame]
-
 _GROUP = ("window_start", "merchant_id", "term_type", "state")
 
 
@@ -57,26 +55,33 @@ def count_as_listed(
 def start_live_monitor(
     messages: DataFrame,
     load_merchants: Loader,
-    load_edits: Loader,
     sink: Sink,
     run: Run,
+    load_edits: Loader | None = None,
     period: int = HOUR,
 ) -> Running:
     """Add watched merchants' orders to a ``live_counts_table`` while the list is being edited.
 
-    Every batch loads the list and its edits afresh, so a running job sees the table as it then
-    stands. A batch that spans several periods, as after an outage, is counted period by period,
-    as if each had been a batch of its own. Nothing is dropped as late.
+    Every batch loads the list afresh, be it a database table, files or a shared snapshot, and so
+    sees it as it then stands. Given a log of edits to that list, a batch that spans several
+    periods, as after an outage, is counted period by period, as if each had been a batch of its
+    own. Nothing is dropped as late.
     """
 
     def handle(orders: DataFrame, batch_id: int) -> None:
-        merchants, edits = load_merchants(orders.sparkSession), load_edits(orders.sparkSession)
-        sink.write(count_as_listed(orders, merchants, edits, period), batch_id)
+        spark = orders.sparkSession
+        edits = load_edits(spark) if load_edits else _no_edits(spark)
+        sink.write(count_as_listed(orders, load_merchants(spark), edits, period), batch_id)
 
     fields = ["merchant_id", "term_type", "state"]
     return run.start_batches(timed_orders(messages, fields, keep=["broker_time"]), handle)
 
 
+def _no_edits(spark: SparkSession) -> DataFrame:
+    # The limit lets Catalyst see that the table is empty.
+    return spark.createDataFrame([], TABLES["merchant_filter_edits"]).limit(0)
+
+
 def _earliest_return(silences: DataFrame) -> DataFrame:
     return silences.groupBy("merchant_id", "silent_since").agg(
         F.min("resumed_at").alias("resumed_at")

@@ -111,7 +111,7 @@ def start_merchant_monitor(
     """Count watched merchants' orders per minute, terminal type and state.
 
     When ``merchants`` is a database table, each batch reads it anew, so edits take effect without
-    a restart.
+    a restart. Spark lists a table of files only once; ``start_live_monitor`` reloads those too.
     """
     return run.start(watched_merchant_counts(messages, merchants, run, all_orders_keep_time), sink)
 
@@ -119,7 +119,8 @@ def start_merchant_monitor(
 def start_publishing(messages: DataFrame, merchants: DataFrame, sink: Sink, run: Run) -> Running:
     """Publish the bank and the merchant counts as JSON to one destination.
 
-    They are two queries because each closes its minutes by its own orders' clock.
+    They are two queries because each closes its minutes by its own orders' clock. The job ends when
+    either stops. ``Run(every=60)`` publishes once a minute, and is the default in a job file.
     """
     plans = {
         "bank": lambda own: count_messages(bank_counts(messages, own)),

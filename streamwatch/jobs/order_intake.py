@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamwatch.functions.json_text import LONG, MONEY, TEXT, TIME, skeleton, valid_text
-from streamwatch.functions.times import HOUR, floor_time, parse_time, utc_date
+from streamwatch.functions.times import HOUR, floor_time, utc_date
 from streamwatch.operators.decoding import evaluate_once, with_json_members, with_json_outline
 from streamwatch.schemas import MESSAGE_POSITION, ORDER_FIELDS
 from streamwatch.streaming.runs import Run, Running

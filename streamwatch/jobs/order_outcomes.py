@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.functions.times import HOUR, floor_time, seconds_between, utc_date
+from streamwatch.functions.times import HOUR, MINUTE, floor_time, seconds_between, slot_of, utc_date
 from streamwatch.jobs.merchant_table import watched_rows
 from streamwatch.jobs.order_pairs import PATIENCE, completions_within, requests_and_completions
+from streamwatch.jobs.order_rates import outage_episodes
 from streamwatch.operators.effects import additive_effects
 from streamwatch.operators.ranking import exact_percentiles, top_rows
 
@@ -69,6 +70,37 @@ def worst_merchants(orders: DataFrame, size: int = 10) -> DataFrame:
     return ranked.select("hour_start", "place", "merchant_id", "unanswered", "requests")
 
 
+def outage_impact(orders: DataFrame, width: int = 10 * MINUTE) -> DataFrame:
+    """Per outage episode and merchant that it hit: the requests left unanswered and their money.
+
+    Episodes consist of whole windows. Requests are therefore summed per window first and meet
+    the episodes in an equality join rather than a range join.
+    """
+    failed = F.col("answered_at").isNull()
+    per_window = (
+        request_outcomes(orders, "bank_no", "merchant_id", "money")
+        .groupBy("bank_no", slot_of("trade_time", width).alias("slot"), "merchant_id")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(failed).alias("unanswered"),
+            F.sum(F.when(failed, F.col("money"))).alias("money"),
+        )
+    )
+    slots = F.sequence(slot_of("episode_start", width), slot_of("episode_end", width) - 1)
+    episode = ("bank_no", "episode_start", "episode_end")
+    failing = outage_episodes(orders, width).select(*episode, F.explode(slots).alias("slot"))
+    return (
+        per_window.join(failing, ["bank_no", "slot"])
+        .groupBy(*episode, "merchant_id")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("unanswered").alias("unanswered"),
+            F.sum("money").cast("decimal(28,2)").alias("money_at_stake"),
+        )
+        .where("unanswered > 0")
+    )
+
+
 def attribute_completion(orders: DataFrame, penalty: float = 20.0) -> DataFrame:
     """Each bank's, merchant's and terminal type's completion rate with the other two held equal.
 

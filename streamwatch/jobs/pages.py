@@ -57,7 +57,8 @@ def start_keyword_alerts(
     """Record every poll once, as an alert or as a negative result.
 
     A page that keeps the phrase alerts again at each poll. A poll that is delivered twice within
-    ``horizon`` seconds counts once.
+    ``horizon`` seconds counts once. ``Run(every=POLL_SECONDS)`` keeps step with the polling, and is
+    the default in a job file.
     """
     return start_distinct(keyword_results(polls, phrase, subject), "fetched_at", horizon, sink, run)
 

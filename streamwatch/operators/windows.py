@@ -22,7 +22,7 @@ def window_aggregate(
 
     Windows tumble unless ``slide`` is given. The result starts with ``window_start`` (inclusive)
     and ``window_end`` (exclusive). Events without a time fall into no window. In a watermarked
-    stream a window closes when the watermark reaches its end, and can be windowed again by its start.
+    stream a window closes when the watermark reaches its end, and the result can be windowed again.
     """
     window = F.window(time, f"{width} seconds", f"{slide or width} seconds")
     # Columns that carry the metadata of a watermarked time follow its watermark.

@@ -12,12 +12,19 @@ from streamwatch.streaming.tables import SnapshotTable
 
 
 def order_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order message as nine typed fields."""
+    """Every order message as nine typed fields.
+
+    One bad value does not cost the whole order: only its own field is null.
+    """
     return order_intake.decode_orders(read_table(spark, data_dir, "order_messages", spread=True))
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order messages that validation set aside, each with its reason."""
+    """The order messages that validation set aside, each with its reason.
+
+    The monitors would skip or misread them in silence. Their bytes are kept, so they can be
+    repaired and sent again.
+    """
     replay = Replay(spark, data_dir)
     messages = replay.order_topic()
     routed = replay.run(order_intake.start_validation, messages, into=order_intake.routed_table)
@@ -25,7 +32,10 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of the order topic after it has been landed by trade date."""
+    """Control totals of the order topic after it has been landed by trade date.
+
+    The archive outlives the broker's retention, and the totals show that it is complete.
+    """
     replay = Replay(spark, data_dir)
     messages = replay.order_topic()
     archive = replay.run(order_intake.start_archive, messages, into=order_intake.archive_table)
@@ -33,12 +43,18 @@ def order_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that producers sent, hour by hour."""
+    """The fields and JSON types that producers sent, hour by hour.
+
+    A producer that renames a field or starts quoting numbers is seen here before counts go wrong.
+    """
     return order_intake.schema_drift(read_table(spark, data_dir, "order_messages", spread=True))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges that the order and the log topic have lost."""
+    """The offset ranges that the order and the log topic have lost.
+
+    The monitors read on past lost data, so a dip in their counts may be the broker's doing.
+    """
     return topics.offset_gaps(
         {
             "orders": read_table(spark, data_dir, "order_messages"),
@@ -48,7 +64,10 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_health_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order traffic, success rate and log errors side by side for every minute."""
+    """Order traffic, success rate and log errors side by side for every minute.
+
+    It is the first place to look in an incident: did the errors or the failures come first?
+    """
     replay = Replay(spark, data_dir)
     orders = replay.order_topic()
     logs = replay.stream("log_messages")
@@ -57,7 +76,11 @@ def minute_health_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_csv_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-minute counts by name, for everyone and for those over 20, from a folder of CSV files."""
+    """Ten-minute counts by name, for everyone and for those over 20, from a folder of CSV files.
+
+    The stored lines are laid out as files, which two queries then follow. Each delivers its whole
+    result after every batch.
+    """
     replay = Replay(spark, data_dir)
     folder = replay.path("people-csv")
     replay.read("people_csv_lines").select("line_text").write.text(folder)
@@ -66,7 +89,10 @@ def people_csv_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV lines as a typed table, each marked with what was wrong with it."""
+    """The CSV lines as a typed table, each marked with what was wrong with it.
+
+    Partly readable lines stay usable, and a file that was loaded before is not loaded again.
+    """
     replay = Replay(spark, data_dir)
     table = people.people_table(replay.path("people"))
     loaded = people.load_new_files(replay.read("people_csv_lines", spread=True), table)

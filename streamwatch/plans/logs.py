@@ -16,19 +16,28 @@ CONSUMER_GROUP = "test"
 
 
 def error_log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key and text of every message that contains ``ERROR``."""
+    """Key and text of every message that contains ``ERROR``.
+
+    It is the simplest alert feed: no state, and no delay beyond the batch.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(log_filters.start_filter, replay.stream("log_messages"))
 
 
 def error_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every message, whether it contains lower-case ``error``."""
+    """For every message, whether it contains lower-case ``error``.
+
+    No message is dropped, so consumers can work out shares as well as counts.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(log_filters.start_flagging, replay.stream("log_messages"))
 
 
 def log_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same flags, for the messages that the consumer group has not read yet."""
+    """The same flags, for the messages that the consumer group has not read yet.
+
+    The job can thereby take over from another consumer without a gap or a repeat.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(
         log_filters.start_resumed_flagging,
@@ -40,52 +49,76 @@ def log_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages each consumer group has still to read in each partition."""
+    """How many messages each consumer group has still to read in each partition.
+
+    A monitor that has fallen behind looks healthy and alerts too late.
+    """
     messages = read_table(spark, data_dir, "log_messages")
     return topics.consumer_lag(messages, read_table(spark, data_dir, "log_commits"))
 
 
 def message_name_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``name`` member and the topic position of every JSON message."""
+    """The ``name`` member and the topic position of every JSON message.
+
+    Structured log events share no schema, and the position leads back to the whole message.
+    """
     replay = Replay(spark, data_dir)
     messages = replay.stream("log_messages")
     return replay.run(log_filters.start_member_extraction, messages)
 
 
 def log_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per message and rule that it matches."""
+    """One alert per message and rule that it matches.
+
+    Rules are rows of a table, so adding one needs no release.
+    """
     replay = Replay(spark, data_dir)
-    messages = replay.stream("log_messages")
+    messages = replay.stream("log_messages", spread=True)
     return replay.run(log_filters.start_rule_alerts, messages, replay.read("log_rules"))
 
 
 def error_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of errors per source and closed minute."""
+    """The share of errors per source and closed minute.
+
+    A share tells a failing instance from one that is merely busy.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(log_errors.start_error_rates, replay.stream("log_messages"))
 
 
 def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's errors grouped into bursts."""
+    """Each source's errors grouped into bursts.
+
+    A storm of messages then reads as one incident. It ends after a minute without errors.
+    """
     replay = Replay(spark, data_dir)
     messages = replay.stream("log_messages")
     return replay.run(log_errors.start_bursts, messages, until=Until.END_OF_INPUT)
 
 
 def error_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most one alert per source in five minutes, with the errors that it stands for."""
+    """At most one alert per source in five minutes, with the errors that it stands for.
+
+    Whoever is on call hears of trouble at once, and not a thousand times.
+    """
     replay = Replay(spark, data_dir)
     messages = replay.stream("log_messages")
     return replay.run(log_errors.start_throttled_alerts, messages, into=log_errors.alert_outbox)
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors summarised by the shape of their first line."""
+    """The errors summarised by the shape of their first line.
+
+    With the numbers taken out, it shows which failures are common, widespread or new.
+    """
     return log_errors.signatures(read_table(spark, data_dir, "log_messages"))
 
 
 def error_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant and bank behind each error that names a recent order."""
+    """The merchant and bank behind each error that names a recent order.
+
+    A log line knows only the order id; this says who was affected.
+    """
     replay = Replay(spark, data_dir)
     floods = log_errors.find_floods(replay.read("log_messages"), replay.read("order_messages"))
     logs = replay.stream("log_messages")
@@ -93,7 +126,10 @@ def error_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The templates of all log lines; ``is_new`` marks those first seen in the log's last hour."""
+    """The templates of all log lines; ``is_new`` marks those first seen in the log's last hour.
+
+    No rule can be written for a failure that has never occurred, but its wording gives it away.
+    """
     messages = read_table(spark, data_dir, "log_messages", spread=True)
     newest = floor_time(F.max("broker_time"), HOUR)
     last_hour = read_table(spark, data_dir, "log_messages").select(newest).scalar()

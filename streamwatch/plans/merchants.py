@@ -11,14 +11,20 @@ from streamwatch.streaming.tables import SnapshotTable
 
 
 def watched_merchant_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watched listings, read back from their stored snapshot."""
+    """The watched listings, read back from their stored snapshot.
+
+    Many monitors can share the snapshot, while the database is read once.
+    """
     replay = Replay(spark, data_dir)
     watched = merchant_table.watched_listings(replay.read("merchant_filter"))
     return replay.store("watched-merchants", watched)
 
 
 def merchant_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored copy of the merchant table once the stream of edits has been merged into it."""
+    """The stored copy of the merchant table once the stream of edits has been merged into it.
+
+    The copy stays current without a full reload, even if edits come twice or out of order.
+    """
     replay = Replay(spark, data_dir)
     replica = replay.run(
         merchant_table.start_replication,
@@ -30,7 +36,10 @@ def merchant_filter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_watch_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history of when each merchant was watched."""
+    """The stored history of when each merchant was watched.
+
+    It explains why a merchant's counts start or stop when its traffic did not.
+    """
     replay = Replay(spark, data_dir)
     merchants = replay.read("merchant_filter")
     edits = replay.read("merchant_filter_edits")
@@ -38,25 +47,35 @@ def merchant_watch_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the monitor counts each merchant's orders once, multiplies them or drops them."""
+    """Whether the monitor counts each merchant's orders once, multiplies them or drops them.
+
+    A double listing or a misspelt id distorts the counts without any error being raised.
+    """
     orders = read_table(spark, data_dir, "order_events")
     return merchant_table.audit(orders, read_table(spark, data_dir, "merchant_filter"))
 
 
 def merchant_monitor_live_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watched merchants' minute counts, each hour's messages seeing the list as it then stood."""
+    """Watched merchants' minute counts, each hour's messages seeing the list as it then stood.
+
+    A merchant can thus be put on watch during an incident, without a restart and without changing
+    past counts.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(
         merchant_watch.start_live_monitor,
         replay.order_topic(),
         lambda session: read_table(session, data_dir, "merchant_filter"),
-        lambda session: read_table(session, data_dir, "merchant_filter_edits"),
+        load_edits=lambda session: read_table(session, data_dir, "merchant_filter_edits"),
         into=merchant_watch.live_counts_table,
     )
 
 
 def merchant_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times at which a watched merchant went quiet for over 30 minutes."""
+    """The times at which a watched merchant went quiet for over 30 minutes.
+
+    A merchant that is down sends nothing, so no count or rate would ever show it.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(
         merchant_watch.start_silence_watch,
@@ -67,12 +86,18 @@ def merchant_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks that merchants form through shared agents and groups."""
+    """The networks that merchants form through shared agents and groups.
+
+    Alerts within one network are likely to have one cause and can be bundled.
+    """
     return merchant_groups.networks(read_table(spark, data_dir, "order_events"))
 
 
 def merchant_traffic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants sorted into four segments by their daily rhythm."""
+    """Merchants sorted into four segments by their daily rhythm.
+
+    Silence at night is normal for a bakery and alarming for a bar.
+    """
     replay = Replay(spark, data_dir)
     centres = SnapshotTable(replay.path("segment-profiles"))
     return merchant_groups.traffic_segments(replay.read("order_events"), centres)

@@ -13,7 +13,11 @@ from streamwatch.streaming.tables import AppendTable
 
 
 def merchant_order_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watched merchants' order messages per closed minute, terminal type and state."""
+    """Watched merchants' order messages per closed minute, terminal type and state.
+
+    This is the main monitor: requests and completions side by side show at a glance whether a
+    merchant that matters is getting its payments through.
+    """
     replay = Replay(spark, data_dir)
     messages = replay.order_topic()
     merchants = replay.read("merchant_filter")
@@ -21,13 +25,20 @@ def merchant_order_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_order_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All order messages per closed minute, bank, terminal type and state."""
+    """All order messages per closed minute, bank, terminal type and state.
+
+    A bank in trouble shows as requests that its completions no longer follow.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(order_counts.start_bank_monitor, replay.order_topic())
 
 
 def order_counts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank and merchant counts as the JSON messages of the output topic."""
+    """The bank and merchant counts as the JSON messages of the output topic.
+
+    Dashboards subscribe to that topic instead of each counting the orders again. Here a folder
+    stands for it.
+    """
     replay = Replay(spark, data_dir)
     messages = replay.order_topic()
     merchants = replay.read("merchant_filter")
@@ -59,7 +70,10 @@ def order_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_merchant_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order message with every listing of its merchant."""
+    """Each order message with every listing of its merchant.
+
+    Consumers get the listing along with the order and need no database access of their own.
+    """
     replay = Replay(spark, data_dir)
     messages = replay.order_topic()
     merchants = replay.read("merchant_filter")
@@ -67,43 +81,66 @@ def order_merchant_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_counts_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed minute counts by bank, agent, merchant and group at once."""
+    """Closed minute counts by bank, agent, merchant and group at once.
+
+    One pass over the orders serves every dashboard, whichever key it slices by.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(order_counts.start_key_counts, replay.stream("order_events"))
 
 
 def minute_counts_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed hours per bank and state, each with its busiest minute."""
+    """Closed hours per bank and state, each with its busiest minute.
+
+    Hours are cheap to keep for long, and the peak is what capacity has to be planned for.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(order_counts.start_hourly_rollup, replay.stream("order_events"))
 
 
 def order_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's share of completions per closed minute."""
+    """Each merchant's share of completions per closed minute.
+
+    Every healthy order sends a request and a completion, so a sound merchant lies near one half.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(order_rates.start_success_rates, replay.stream("order_events"))
 
 
 def sliding_success_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed five-minute windows in which a bank completed under half of its requests."""
+    """Closed five-minute windows in which a bank completed under half of its requests.
+
+    A window starts every minute, so an outage is noticed quickly without one thin minute raising an
+    alarm.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(order_rates.start_sliding_alerts, replay.stream("order_events"))
 
 
 def smoothed_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank's success rate per minute, with a half-life of ten minutes."""
+    """Each bank's success rate per minute, with a half-life of ten minutes.
+
+    A minute weighs as much as its traffic, so a quiet night does not make the rate jump.
+    """
     replay = Replay(spark, data_dir)
     orders = replay.stream("order_events")
     return replay.run(order_rates.start_smoothed_rates, orders, until=Until.END_OF_INPUT)
 
 
 def bank_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank's unbroken runs of failing ten-minute windows."""
+    """Each bank's unbroken runs of failing ten-minute windows.
+
+    An outage then reads as one incident with a length and a size.
+    """
     return order_rates.outage_episodes(read_table(spark, data_dir, "order_events"))
 
 
 def success_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last day's windows per bank, scored against the rates of the days before."""
+    """The last day's windows per bank, scored against the rates of the days before.
+
+    A fixed limit suits no two banks. This one allows for each bank's usual rate and for the
+    terminals in the window.
+    """
     replay = Replay(spark, data_dir)
     history = replay.read("order_events")
     is_past = F.col("arrival_time") < order_volume.last_arrival_day(history)
@@ -113,7 +150,11 @@ def success_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_drop_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept and dropped orders per closed minute and bank when orders are delivered day by day."""
+    """Kept and dropped orders per closed minute and bank when orders are delivered day by day.
+
+    A watermark discards late orders unseen. This shows how short each published count falls, and
+    keeps the orders.
+    """
     replay = Replay(spark, data_dir)
     tallies = replay.run(
         order_lateness.start_late_drop,
@@ -125,17 +166,26 @@ def late_drop_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_allowance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each candidate lateness allowance would lose, per terminal type."""
+    """What each candidate lateness allowance would lose, per terminal type.
+
+    Waiting longer makes counts fuller and alerts slower; these are the figures to weigh that by.
+    """
     return order_lateness.allowance_profile(read_table(spark, data_dir, "order_events"))
 
 
 def terminal_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchants' terminals whose clocks run ahead or lie far behind."""
+    """The merchants' terminals whose clocks run ahead or lie far behind.
+
+    One fast clock closes windows early for everyone, so it pays to know whose it is.
+    """
     return order_lateness.clock_skew(read_table(spark, data_dir, "order_events"))
 
 
 def order_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrections that late orders make to the stored on-time counts."""
+    """The corrections that late orders make to the stored on-time counts.
+
+    Alerts cannot wait for stragglers, but the history should include them.
+    """
     replay = Replay(spark, data_dir)
     orders = replay.read("order_events")
     counts = order_lateness.repairable_counts(replay.path("minute-counts"))

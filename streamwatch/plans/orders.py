@@ -14,7 +14,10 @@ from streamwatch.workspace import materialize
 
 
 def request_completion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of a request and a completion of one order within two minutes."""
+    """Every pair of a request and a completion of one order within two minutes.
+
+    Either of the two may arrive first. The pair tells how long the customer waited.
+    """
     replay = Replay(spark, data_dir)
     floods = order_pairs.find_floods(replay.read("order_events"))
     orders = replay.stream("order_events")
@@ -22,20 +25,31 @@ def request_completion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of such pairs, and their waits, per minute and bank."""
+    """The number of such pairs, and their waits, per minute and bank.
+
+    Rising waits give warning of a bank that is about to fail.
+    """
     replay = Replay(spark, data_dir)
     orders = replay.stream("order_events")
     return replay.run(order_pairs.start_pair_counts, orders, until=Until.END_OF_INPUT)
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests whose two minutes have run out without a completion."""
+    """The requests whose two minutes have run out without a completion.
+
+    Each is a payment of unknown fate that someone has to follow up. Those that may still be
+    answered are held back.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(order_pairs.start_timeouts, replay.stream("order_events"))
 
 
 def watched_merchant_completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly share of each watched merchant's requests that complete, from raw messages."""
+    """The hourly share of each watched merchant's requests that complete, from raw messages.
+
+    Unlike the monitor's counts it follows single orders, so resends and double listings do not
+    distort it.
+    """
     messages = read_table(spark, data_dir, "order_messages", spread=True)
     orders = order_intake.timed_orders(messages, ["id", "state", "merchant_id"])
     merchants = read_table(spark, data_dir, "merchant_filter")
@@ -43,22 +57,43 @@ def watched_merchant_completion_rate(spark: SparkSession, data_dir: str) -> Data
 
 
 def completion_latency_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily percentiles of each bank's time to complete."""
+    """Exact daily percentiles of each bank's time to complete.
+
+    Service levels are agreed in percentiles, and an estimate would be disputed.
+    """
     return order_outcomes.latency_by_bank(read_table(spark, data_dir, "order_events"))
 
 
 def worst_merchants_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's ten merchants with the most unanswered requests."""
+    """Each hour's ten merchants with the most unanswered requests.
+
+    Support calls these first.
+    """
     return order_outcomes.worst_merchants(read_table(spark, data_dir, "order_events"))
 
 
+def outage_merchant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests and money that each merchant had left unanswered in each bank outage.
+
+    After an outage this says whom to inform and how much is in doubt.
+    """
+    return order_outcomes.outage_impact(read_table(spark, data_dir, "order_events"))
+
+
 def completion_rate_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw and adjusted completion rates of every bank, merchant and terminal type."""
+    """Raw and adjusted completion rates of every bank, merchant and terminal type.
+
+    The adjusted rate holds the other two equal, so a merchant is not blamed for a weak bank.
+    """
     return order_outcomes.attribute_completion(read_table(spark, data_dir, "order_events"))
 
 
 def unanswered_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last day's requests with the risk that a model of the days before gives them."""
+    """The last day's requests with the risk that a model of the days before gives them.
+
+    A risky request can be routed another way. ``unanswered`` is what really happened, to judge the
+    model by.
+    """
     replay = Replay(spark, data_dir)
     orders = replay.read("order_events")
     is_past = F.col("request_time") < last_arrival_day(orders)
@@ -70,28 +105,44 @@ def unanswered_request_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each timed order event once."""
+    """Each timed order event once.
+
+    Terminals resend when in doubt, which would inflate every count further on.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(order_ledger.start_deduplication, replay.stream("order_events"))
 
 
 def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's latest state after the events have been upserted in three batches."""
+    """Each order's latest state after the events have been upserted in three batches.
+
+    It answers where an order stands now, in whatever order its events came in.
+    """
     replay = Replay(spark, data_dir)
     orders = replay.stream("order_events", batches=3)
     return replay.run(order_ledger.start_status_upserts, orders, into=order_ledger.status_table)
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose requests and completions do not add up."""
+    """The orders whose requests and completions do not add up.
+
+    These are the cases for the back office: missing halves, double completions, and differing
+    amounts or routes.
+    """
     return order_ledger.reconcile(read_table(spark, data_dir, "order_events"))
 
 
 def order_turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily completions and money by agent, group and merchant, with subtotals."""
+    """Daily completions and money by agent, group and merchant, with subtotals.
+
+    Resent events count once, so the sums can be used for settlement.
+    """
     return order_ledger.turnover(read_table(spark, data_dir, "order_events"))
 
 
 def approx_money_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and high request amounts per day, bank and terminal type."""
+    """Estimated typical and high request amounts per day, bank and terminal type.
+
+    Limits for unusual amounts start from these, and do not need a full sort.
+    """
     return order_ledger.money_quantiles(read_table(spark, data_dir, "order_events"))

@@ -26,6 +26,7 @@ class Replay:
         self.data_dir = data_dir
         self._folder = new_folder(spark, "replay")
         self._used: set[str] = set()
+        self._in_one_batch = True
 
     def path(self, name: str) -> str:
         """A place in this query's own folder."""
@@ -39,6 +40,7 @@ class Replay:
     def stream(self, table: str, batches: int = 1, spread: bool = False) -> DataFrame:
         """A table as the backlog of a stream."""
         self._used.add(tables.table_path(self.data_dir, table))
+        self._in_one_batch &= batches == 1
         return tables.stream_table(self.spark, self.data_dir, table, batches, spread)
 
     def order_topic(self) -> DataFrame:
@@ -68,8 +70,10 @@ class Replay:
 
         ``into`` makes the sink from a path; ``branches`` names the queries of a job with several.
         """
-        sink = into(self.path("output"))
+        sink, run = into(self.path("output")), self.settings(until)
+        if until is Until.END_OF_INPUT and self._in_one_batch:
+            run.announce_end(self.spark)
         with fallback_settings(self.spark, SHARED_CODE_SETTINGS):
-            start(*inputs, sink, self.settings(until), **options).wait()
+            start(*inputs, sink, run, **options).wait()
         parts = [sink.branch(name) for name in branches] or [sink]
         return reduce(DataFrame.unionByName, (part.read(self.spark) for part in parts))

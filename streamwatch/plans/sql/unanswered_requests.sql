@@ -1,8 +1,8 @@
+WITH events AS (SELECT * FROM order_events WHERE id IS NOT NULL)
 SELECT
     id, merchant_id, bank_no, money,
     trade_time AS request_time, trade_time + INTERVAL 2 MINUTE AS deadline
-FROM order_events ANTI JOIN {{pairs}} pair
-    ON pair.id = order_events.id AND pair.request_time = trade_time
-WHERE state = '1' AND id IS NOT NULL
-    AND deadline < (SELECT max(trade_time) - INTERVAL 30 SECOND FROM order_events WHERE state = '1')
-    AND deadline < (SELECT max(trade_time) - INTERVAL 30 SECOND FROM order_events WHERE state = '2')
+FROM events ANTI JOIN {{pairs}} pair ON pair.id = events.id AND pair.request_time = trade_time
+WHERE state = '1'
+    AND deadline < (SELECT max(trade_time) - INTERVAL 30 SECOND FROM events WHERE state = '1')
+    AND deadline < (SELECT max(trade_time) - INTERVAL 30 SECOND FROM events WHERE state = '2')

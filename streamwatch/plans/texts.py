@@ -17,42 +17,62 @@ ALERT_SUBJECT = "特殊工种公告出来了！！！"
 
 
 def window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts in five-second windows of the lines' recorded arrival time."""
+    """Word counts in five-second windows of the lines' recorded arrival time.
+
+    With the recorded time in place of the clock, a replay gives the same counts every time.
+    """
     replay = Replay(spark, data_dir)
-    lines = replay.stream("text_lines")
+    lines = replay.stream("text_lines", spread=True)
     return replay.run(words.start_window_counts, lines, until=Until.END_OF_INPUT)
 
 
 def wall_clock_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts in five-second windows of the real clock; it waits for the last one to fire."""
+    """Word counts in five-second windows of the real clock; it waits for the last one to fire.
+
+    This suits live lines that carry no time of their own. The windows depend on when it is run.
+    """
     replay = Replay(spark, data_dir)
-    lines = replay.stream("text_lines")
+    lines = replay.stream("text_lines", spread=True)
     return replay.run(words.start_wall_clock_counts, lines, until=Until.END_OF_INPUT)
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The total count of every word of the documents."""
+    """The total count of every word of the documents.
+
+    The totals lie in a table rather than in stream state, so the vocabulary may grow without limit.
+    """
     replay = Replay(spark, data_dir)
     texts = replay.stream("documents", spread=True)
     return replay.run(words.start_running_totals, texts, into=words.totals_table)
 
 
 def top_words_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent words of each minute."""
+    """The ten most frequent words of each minute.
+
+    They show what the stream is about right now. A ranking is replaced when more of its minute
+    arrives.
+    """
     replay = Replay(spark, data_dir)
-    lines = replay.stream("text_lines")
+    lines = replay.stream("text_lines", spread=True)
     return replay.run(words.start_top_words, lines, into=words.ranking_table).drop("revision")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up a thousandth of the stream, found with a fixed number of counters."""
+    """The words that make up a thousandth of the stream, found with a fixed number of counters.
+
+    An endless stream keeps bringing new words, so exact counts would outgrow any store.
+    """
     replay = Replay(spark, data_dir)
-    lines = replay.stream("text_lines")
+    lines = replay.stream("text_lines", spread=True)
     return replay.run(words.start_frequent_words, lines, into=SnapshotTable)
 
 
 def page_keyword_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for every poll whose markup contains the awaited phrase."""
+    """One alert for every poll whose markup contains the awaited phrase.
+
+    It saves someone from reloading a page until a notice appears, and keeps reminding them while
+    the notice is up.
+    """
     replay = Replay(spark, data_dir)
     results = replay.run(
         pages.start_keyword_alerts,
@@ -65,18 +85,27 @@ def page_keyword_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The polls at which the awaited phrase appeared on a page or vanished from it."""
+    """The polls at which the awaited phrase appeared on a page or vanished from it.
+
+    This is for recipients who want to be told once rather than at every poll.
+    """
     replay = Replay(spark, data_dir)
     polls = replay.stream("page_polls")
     return replay.run(pages.start_change_alerts, polls, phrase=AWAITED_PHRASE)
 
 
 def page_phrase_watch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When, and how often, each watched phrase was seen on each page."""
+    """When, and how often, each watched phrase was seen on each page.
+
+    One pass over the markup serves a whole table of phrases.
+    """
     polls = read_table(spark, data_dir, "page_polls")
     return pages.phrase_sightings(polls, read_table(spark, data_dir, "watch_phrases"))
 
 
 def page_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed polls, missed polls and content changes per page."""
+    """Failed polls, missed polls and content changes per page.
+
+    No alert means no news only as long as the page is really being fetched.
+    """
     return pages.poll_health(read_table(spark, data_dir, "page_polls"))

@@ -10,22 +10,34 @@ from streamwatch.sources.tables import read_table
 
 
 def bank_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free minute series per bank, with day-to-date totals."""
+    """Gap-free minute series per bank, with day-to-date totals.
+
+    A chart would draw a line straight across missing minutes and so hide an outage.
+    """
     return order_volume.minute_series(read_table(spark, data_dir, "order_events"))
 
 
 def day_over_day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's hourly requests against the same hour a day earlier."""
+    """Each merchant's hourly requests against the same hour a day earlier.
+
+    Traffic that has vanished gets a row as well, since that is the change that matters most.
+    """
     return order_volume.day_over_day(read_table(spark, data_dir, "order_events"))
 
 
 def clipped_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's normal hourly traffic, without its outlying hours."""
+    """Each merchant's normal hourly traffic, without its outlying hours.
+
+    A single sale would otherwise widen the merchant's alert limits for good.
+    """
     return order_volume.clipped_baseline(read_table(spark, data_dir, "order_events"))
 
 
 def bank_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bank's hourly arrivals on the last day, beside the forecast from the days before."""
+    """Each bank's hourly arrivals on the last day, beside the forecast from the days before.
+
+    A count is low only in comparison with what that hour of the day should bring.
+    """
     replay = Replay(spark, data_dir)
     orders = replay.read("order_events")
     forecasts = order_volume.forecast_bank_volume(orders, order_volume.last_arrival_day(orders))
@@ -33,13 +45,19 @@ def bank_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active merchants per bank by hour, day and overall, from stored summaries."""
+    """Estimated active merchants per bank by hour, day and overall, from stored summaries.
+
+    Distinct counts do not add up, but the summaries do, so a longer period needs no new scan.
+    """
     replay = Replay(spark, data_dir)
     summaries = order_volume.merchant_summaries(replay.read("order_events"))
     return order_volume.active_merchants(replay.store("merchant-summaries", summaries))
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct orders per closed ten-minute window and terminal type."""
+    """Estimated distinct orders per closed ten-minute window and terminal type.
+
+    An order sends several events, so the number of events overstates the business done.
+    """
     replay = Replay(spark, data_dir)
     return replay.run(order_volume.start_distinct_orders, replay.stream("order_events"))

@@ -1 +1,8 @@
 """Readers for topics, databases, folders, sockets and stored tables."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Loader = Callable[[SparkSession], DataFrame]
+"""Reads an input as it stands at the moment of the call."""

@@ -14,6 +14,9 @@ from streamwatch.workspace import new_folder
 # By default Spark cuts no file into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# One task is done with less than this before a shuffle would be.
+_WORTH_SPREADING_BYTES = 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -58,7 +61,6 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     if not folders.is_file(spark, path):
         return rows
-    cores = spark.sparkContext.defaultParallelism
-    splits = math.ceil(folders.size_of(spark, path) / _SMALLEST_SPLIT_BYTES)
-    tasks = min(splits, folders.count_row_groups(spark, path))
-    return rows.repartition(cores) if tasks < cores else rows
+    size, cores = folders.size_of(spark, path), spark.sparkContext.defaultParallelism
+    tasks = min(math.ceil(size / _SMALLEST_SPLIT_BYTES), folders.count_row_groups(spark, path))
+    return rows.repartition(cores) if tasks < cores and size >= _WORTH_SPREADING_BYTES else rows

@@ -105,7 +105,7 @@ class Run:
     ``checkpoint`` is a folder on shared storage for progress and state. ``every`` is the time
     between batches in seconds; without it they follow each other at once. ``lateness`` is how
     many seconds an event may lag behind the newest one and still be waited for. State is kept
-    on disk, in RocksDB; ``heap_state`` is about three times as fast where it is known to be small.
+    on disk, in RocksDB; ``heap_state`` is faster, for state that is known to be small.
     """
 
     checkpoint: str
@@ -131,6 +131,11 @@ class Run:
             .where(F.col(time) < end)
         )
 
+    def announce_end(self, spark: SparkSession) -> None:
+        """Make the next batch the last that counts: every window closes after it."""
+        if not self._has_ended(spark):
+            folders.write_note(spark, self._end_folder, "notice", "no more input\n")
+
     def start(self, stream: DataFrame, sink: Sink, mode: str = "append") -> Running:
         """Deliver a stream to a sink in ``append``, ``update`` or ``complete`` mode."""
         return self._launch(stream.sparkSession, sink.attach(stream, mode))
@@ -161,7 +166,12 @@ class Run:
     def _end_folder(self) -> str:
         return f"{self.checkpoint}/end-of-input"
 
+    def _has_ended(self, spark: SparkSession) -> bool:
+        return folders.exists(spark, f"{self._end_folder}/notice")
+
     def _launch(self, spark: SparkSession, writer: DataStreamWriter) -> Running:
+        if self.until is not Until.END_OF_INPUT and self._has_ended(spark):
+            raise RuntimeError(f"{self.checkpoint} is finished: all further input would be late")
         if self.until is Until.CAUGHT_UP:
             writer = writer.trigger(availableNow=True)
         elif self.until is Until.STOPPED and self.every:
@@ -184,6 +194,5 @@ class Run:
 
     def _close_windows(self, spark: SparkSession, running: Running) -> None:
         running.catch_up()
-        if not folders.exists(spark, f"{self._end_folder}/notice"):
-            folders.write_note(spark, self._end_folder, "notice", "no more input\n")
+        self.announce_end(spark)
         running.catch_up()

@@ -12,13 +12,13 @@ from tests.support import at, message
 
 PHRASE = "特殊工种"
 
-_MERCHANTS = ["m1"] * 4 + ["m2", "m3", "M1", "m1 ", "", "￮", "\U0001f600", "a1", None]
+_MERCHANTS = ["m1"] * 4 + ["m2", "m3", "M1", "m1 ", "", "\uffee", "\U0001f600", "a1", None]
 _BANKS = ["b1"] * 5 + ["b2", "B1", "", None]
 _STATES = ["1"] * 7 + ["2"] * 4 + ["3", "1 ", "", None]
 _AMOUNTS = ["5.00", "5.00", "0.00", "-1.25", "9999999999999999.99", None]
 _BROKEN = [None, b"", b" \t\r\n", b"null", b"[]", b"7", b'{"id":"o1"', b"{} {}", b'{"id":"\xff"}']
 _UNREADABLE_TIMES = ["", "2024", "2024-03-10", "2024-02-30 00:00:00", "2024-03-10 25:00:00", 17]
-_WORDS = ["a"] * 4 + ["b", "A", "", "", "\t", "a b", "é", "é", "￮", "\U0001f600"]
+_WORDS = ["a"] * 4 + ["b", "A", "", "", "\t", "a\u00a0b", "é", "e\u0301", "\uffee", "\U0001f600"]
 
 
 def awkward_tables(seed=7):
@@ -146,7 +146,7 @@ def _commit(draw):
 
 def _rules():
     likes = ["%ERROR%", "%ERROR%", "ERROR ", "%100\\%%", "%3\\_", "ok 12_ERROR%", "%_ 42", "", None]
-    needles = ["error", "%", "_", "�", "", None]
+    needles = ["error", "%", "_", "\ufffd", "", None]
     rules = [("like", text) for text in likes] + [("contains", text) for text in needles]
     return [(n, *rule) for n, rule in enumerate([*rules, ("regex", ".*"), (None, "ERROR")])]
 
@@ -173,4 +173,5 @@ def _document(draw):
 def _poll(draw, number):
     pages = [f"<p>{PHRASE}</p>", f"<!-- {PHRASE}{PHRASE} -->", "特殊<b>工种", "abc 5%", "", None]
     status, url = draw.choice([200, 200, 200, 500, None]), f"https://pages.test/{draw.randrange(3)}"
-    return number, draw.choice([1, 1, 2, 3, number]), url, at(_moment(draw)), status, draw.choice(pages)
+    page_id = draw.choice([1, 1, 2, 3, number])
+    return number, page_id, url, at(_moment(draw)), status, draw.choice(pages)

@@ -179,7 +179,7 @@ class Rig:
         return Run(self.path("checkpoint"), until, **settings)
 
     def stepper(self, table, start, *columns):
-        """A function that sends records, restarts ``start(stream, sink, run)`` and gives its news."""
+        """A function that sends records, reruns ``start(stream, sink, run)`` and gives the news."""
         feed, sink = self.feed(table), Recorder(*columns)
 
         def step(*records, until=Until.CAUGHT_UP):

@@ -1,5 +1,6 @@
-"""Job files and the three commands."""
+"""Job files and the commands."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -51,7 +52,7 @@ def run_file(folder, text):
 @pytest.mark.parametrize("example", EXAMPLES, ids=lambda path: path.stem)
 def test_examples_are_valid(example, monkeypatch):
     # The addresses and credentials are made up for the test.
-    for name in ("SHARED_DIR", "KAFKA_SERVERS", "DATABASE_URL", "DATABASE_USER", "DATABASE_PASSWORD"):
+    for name in re.findall(r"\$\{(\w+)\}", example.read_text()):
         monkeypatch.setenv(name, "made-up")
     loaded = JobFile.load(str(example))
     assert loaded.job == example.stem
@@ -99,3 +100,10 @@ def test_the_list_names_everything(capsys):
     main(["list"])
     listed = capsys.readouterr().out
     assert not [name for name in [*JOBS, *REPORTS, *QUERIES] if f"\n  {name}" not in listed]
+
+
+def test_a_description_gives_the_purpose_and_the_options(capsys):
+    assert len({*JOBS, *REPORTS, *QUERIES}) == len(JOBS) + len(REPORTS) + len(QUERIES)
+    main(["describe", "throttled_alerts"])
+    described = capsys.readouterr().out
+    assert described.startswith("Alert on a source's first error") and "  pause = 300" in described

@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from streamwatch.jobs import log_filters, merchant_table, order_counts
-from streamwatch.schemas import MESSAGE
+from streamwatch.schemas import MESSAGE, MESSAGE_POSITION
 from streamwatch.sources import jdbc, kafka, lines, tables
 from streamwatch.streaming.runs import Until
 from streamwatch.streaming.sinks import ConsoleSink, TopicSink
@@ -135,11 +135,12 @@ def test_a_stored_table_streams_in_several_batches(spark, rig, awkward_dir):
     assert sink.news() == rows(tables.read_table(spark, awkward_dir, "order_events"))
 
 
-def test_only_a_lone_small_file_is_spread(spark, rig, awkward_dir):
-    spread = tables.read_table(spark, awkward_dir, "log_messages", spread=True)
+def test_a_lone_file_is_spread_and_a_folder_is_streamed_as_it_lies(spark, rig, data_root):
+    spread = tables.read_table(spark, str(data_root / "sf0.1"), "order_messages", spread=True)
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    spread.write.parquet(tables.table_path(rig.path("data"), "log_messages"))
-    stream, sink = tables.stream_table(spark, rig.path("data"), "log_messages", spread=True), Recorder()
+    spread.write.parquet(tables.table_path(rig.path("data"), "order_messages"))
+    stream = tables.stream_table(spark, rig.path("data"), "order_messages", spread=True)
     assert "Exchange" not in plan_of(stream)
+    sink = Recorder(*MESSAGE_POSITION)
     rig.run().start(stream, sink).wait()
-    assert sink.news() == rows(spread)
+    assert sink.news() == rows(spread, *MESSAGE_POSITION)

@@ -27,7 +27,8 @@ def reject(text):
 
 def parse_object(raw):
     try:
-        value = json.loads(raw.decode(), parse_int=Number, parse_float=Number, parse_constant=reject)
+        text = raw.decode()
+        value = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=reject)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None

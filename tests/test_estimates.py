@@ -1,5 +1,7 @@
 """Queries without one exact answer: sketches against exact counts, models on held-out days."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -141,11 +143,13 @@ def test_frequent_words_are_all_found_and_no_rare_ones(sql):
 
 
 def test_wall_clock_windows_hold_every_word_once(sql):
-    totals = "SELECT word, sum(cnt) FROM ({}) GROUP BY ALL"
-    recorded = statements()["window_word_count"]
-    assert dict(sql(totals.format("FROM wall_clock_word_count"))) == dict(sql(totals.format(recorded)))
+    def totals(counts):
+        return dict(sql(f"SELECT word, sum(cnt) FROM ({counts}) GROUP BY ALL"))
+
+    assert totals("FROM wall_clock_word_count") == totals(statements()["window_word_count"])
     windows = sql("SELECT epoch(window_start), word, epoch(window_end) FROM wall_clock_word_count")
-    assert all(start % 5 == 0 and end == start + 5 for (start, _), (end,) in by_key(windows, 2).items())
+    for (start, _), (end,) in by_key(windows, 2).items():
+        assert start % 5 == 0 and end == start + 5
 
 
 def test_attribution_meets_the_conditions_of_its_optimum(sql):
@@ -183,7 +187,7 @@ def test_a_saved_risk_model_scores_unseen_values_and_ignores_outcomes(spark, rig
     history = [("bad", "pos", None, n % 10 < 8) for n in range(200)]
     history += [("good", "pos", None, n % 10 < 1) for n in range(200)]
     order_risk.train_risk_model(frame(spark, schema, history), rig.path("model"))
-    today = [(bank, "pos", None, end) for bank in ("bad", "good", "new", None) for end in (True, False)]
+    today = product(["bad", "good", "new", None], ["pos"], [None], [True, False])
     scored = order_risk.score_requests(frame(spark, schema, today), rig.path("model"))
     risk = by_key(list(rows(scored, "bank_no", "risk")), 1)
     assert risk["good",] < risk["new",] == risk[None,] < risk["bad",]

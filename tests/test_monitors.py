@@ -8,12 +8,16 @@ import pytest
 from streamwatch.jobs import (
     merchant_watch,
     order_counts,
+    order_intake,
     order_lateness,
     order_ledger,
     order_pairs,
     order_rates,
+    topics,
 )
 from streamwatch.streaming.runs import Until
+from streamwatch.streaming.tables import SnapshotTable
+from tests.awkward import awkward_tables
 from tests.support import Recorder, at, exactly, frame, message, order, order_message, rows
 
 COUNT = ("window_start", "group_by", "state", "cnt")
@@ -53,6 +57,8 @@ def test_an_order_is_late_only_once_its_minute_has_closed(rig):
     assert step(*BATCHES[2]) == exactly()
     assert step(*BATCHES[3]) == exactly((240, "b1", "1", 1), (300, "b2", "1", 1))
     assert step(until=Until.END_OF_INPUT) == exactly((600, "b1", "1", 1))
+    with pytest.raises(RuntimeError, match="finished"):
+        step(order_message("o10", "1", 900))
 
 
 @pytest.mark.usefixtures("either_join")
@@ -179,7 +185,7 @@ def test_edits_reach_a_running_monitor_and_leave_earlier_counts_alone(spark, rig
     listed = rig.feed("merchant_filter").send((1, "1", "m1"))
     table = merchant_watch.live_counts_table(rig.path("counts"))
     running = merchant_watch.start_live_monitor(
-        feed.stream(), listed.read, edits.read, table, rig.run(Until.STOPPED)
+        feed.stream(), listed.read, table, rig.run(Until.STOPPED), edits.read
     )
     both = [order_message("o", "1", 5, merchant_id=merchant) for merchant in ("m1", "m2")]
     feed.send(*both)
@@ -190,6 +196,42 @@ def test_edits_reach_a_running_monitor_and_leave_earlier_counts_alone(spark, rig
     assert rows(table.read(spark), "merchant_id", "cnt") == exactly(("m1", 1), ("m2", 2))
 
 
+def test_a_replaced_snapshot_reaches_a_running_monitor(spark, rig):
+    feed, sink = rig.feed("order_messages"), Recorder("merchant_id", "cnt")
+    snapshot, run = SnapshotTable(rig.path("watched")), rig.run(Until.STOPPED)
+    running = merchant_watch.start_live_monitor(feed.stream(), snapshot.read, sink, run)
+    for watched in ("m1", "m2"):
+        snapshot.put(frame(spark, "merchant_filter", [(1, "1", watched)]))
+        feed.send(*(order_message("o", "1", 5, merchant_id=name) for name in ("m1", "m2")))
+        running.catch_up()
+        assert sink.news() == exactly((watched, 1))
+
+
+def test_every_message_is_routed_once_with_its_bytes_untouched(rig):
+    step = rig.stepper("order_messages", order_intake.start_validation, "msg_value", "route")
+    good = order_message("o", "1", 0)
+    # A message corrupted for the test.
+    assert step(good, message(b"\xff{"), message(None)) == exactly(
+        (good["msg_value"], "valid"), (b"\xff{", "quarantine"), (None, "quarantine")
+    )
+
+
+def test_decoding_gives_the_same_rows_on_a_stream(rig):
+    feed, sink = rig.feed("order_messages").send(*awkward_tables()["order_messages"]), Recorder()
+    rig.run().start(order_intake.decode_orders(feed.stream()), sink).wait()
+    assert sink.news() == rows(order_intake.decode_orders(feed.read()))
+
+
+def test_the_health_board_moves_on_while_one_topic_is_idle(spark, rig):
+    orders, logs = rig.feed("order_messages"), rig.feed("log_messages")
+    table = topics.health_table(rig.path("health"))
+    for errors in (1, 2):
+        logs.send(message("ERROR", errors))
+        topics.start_health_counts(orders.stream(), logs.stream(), table, rig.run()).wait()
+        board = topics.health_board(table.read(spark))
+        assert rows(board) == exactly((0, 0, 0, 0, None, errors, errors))
+
+
 def test_a_silence_is_raised_before_the_merchant_returns(rig, merchants):
     def start(orders, sink, run):
         return merchant_watch.start_silence_watch(orders, merchants, sink, run)

@@ -82,7 +82,7 @@ def test_the_earlier_maximum_leaves_out_ties(spark, draw):
     assert rows(with_earlier_max(table, ordering, "front", F.col("value"))) == exactly(*expected)
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (8, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "strategy"), [(999, "BroadcastHashJoin"), (8, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, draw, monkeypatch, limit, strategy):
     monkeypatch.setattr("streamwatch.operators.joins.BROADCAST_BYTES", limit)
     events = [(draw.choice(KEYS), number) for number in range(200)]
@@ -173,11 +173,14 @@ def test_pairs_are_totalled_without_being_listed(spark, dialogue):
         .agg(F.sum("pairs"), F.sum("total_wait"), F.max("max_wait"))
     )
     waits = grouped(((end, group), end - start) for _, group, start, end in pairs_in(dialogue))
-    assert rows(totals) == Counter((*key, len(own), sum(own), max(own)) for key, own in waits.items())
+    assert rows(totals) == Counter(
+        (*key, len(own), sum(own), max(own)) for key, own in waits.items()
+    )
 
 
 def test_a_pause_is_not_extended_by_what_it_holds_back(spark, draw):
-    events = [(draw.choice(KEYS), draw.randint(-200, 200) / 4, draw.randint(1, 3)) for _ in range(500)]
+    times = [draw.randint(-200, 200) / 4 for _ in range(500)]
+    events = [(draw.choice(KEYS), time, draw.randint(1, 3)) for time in times]
     expected = Counter()
     for key, own in grouped((key, (time, weight)) for key, time, weight in events).items():
         opened = -math.inf
@@ -297,7 +300,9 @@ def test_effects_solve_the_constrained_ridge_problem(spark, draw, direct_levels)
         [*design.T @ (outcomes - outcomes.mean()), 0, 0, 0],
     )
     table = frame(spark, "shop string, bank string, kind string, outcome int", records)
-    found = rows(additive_effects(table, F.col("outcome"), "shop", factors[1:], penalty, direct_levels))
+    found = rows(
+        additive_effects(table, F.col("outcome"), "shop", factors[1:], penalty, direct_levels)
+    )
     assert found.total() == len(levels)
     for factor, level, *figures in found:
         n = levels.index((factor, level))

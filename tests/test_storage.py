@@ -13,7 +13,7 @@ from streamwatch.streaming.runs import Until
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import AppendTable, SnapshotTable
 from streamwatch.workspace import materialize, shared_folder
-from tests.support import Recorder, exactly, frame, message, order_message, rows
+from tests.support import exactly, frame, message, order_message, rows
 
 
 def word_count(spark, word, count=1):

@@ -18,7 +18,7 @@ from tests.support import Recorder, at, exactly, frame, land, message, rows
 def test_the_filter_pattern_is_the_callers(rig):
     step = rig.stepper("log_messages", partial(log_filters.start_filter, pattern="WARN%"))
     found = step(message(b"WARN \xff", key="web"), message("no WARN"), message(None))
-    assert found == exactly(("web", "WARN �"))
+    assert found == exactly(("web", "WARN \ufffd"))
 
 
 def test_a_group_resumes_from_its_latest_commit_and_commits_anew(spark, rig):
@@ -106,6 +106,16 @@ def test_a_ranking_is_replaced_when_more_of_its_minute_arrives(rig):
     assert step((1, at(61), "c  c")) == exactly((60, 1, "c", 3), (60, 2, "b", 2))
 
 
+def test_a_word_that_becomes_frequent_late_is_found_with_few_counters(spark, rig):
+    step = rig.stepper("text_lines", partial(words.start_frequent_words, one_in=5))
+    rare = [" ".join(f"w{batch}-{n}" for n in range(100)) for batch in range(3)]
+    assert [word for word, _, _ in step((1, at(0), rare[0] + " early" * 30))] == ["early"]
+    assert step((1, at(1), rare[1] + " late")) == exactly()
+    [(word, estimate, total)] = step((1, at(2), rare[2] + " late" * 89))
+    assert (word, total) == ("late", 420) and 0 <= 90 - estimate <= total / 20
+    assert SnapshotTable(rig.path("checkpoint/memory")).read(spark).count() <= 21
+
+
 def test_both_name_counts_are_complete_after_every_file(spark, rig):
     def counts(scope):
         return rows(table.branch(scope).read(spark), "window_start", "name", "cnt")
@@ -144,7 +154,8 @@ def test_every_poll_is_recorded_once_as_an_alert_or_a_negative(rig):
     step = rig.stepper("page_polls", start, "poll_id", "outcome", "subject")
     first = step(poll(1, "ne<b>ws"), poll(2, None, None), poll(3, "<!-- news -->", 500))
     assert first == exactly((1, "no_match", None), (2, "no_match", None), (3, "alert", "It is out"))
-    assert step(poll(3, "<!-- news -->", 500), poll(4, "news")) == exactly((4, "alert", "It is out"))
+    second = step(poll(3, "<!-- news -->", 500), poll(4, "news"))
+    assert second == exactly((4, "alert", "It is out"))
 
 
 def test_failed_and_stale_polls_change_nothing(rig):
