@@ -104,28 +104,30 @@ def start_late_drop(
     """
 
     def step(turn: Turn) -> Outcome:
-        newest = turn.with_remembered(turn.batch.select("delivery", "trade_time"))
-        deliveries = turn.cache(
-            newest.groupBy("delivery").agg(F.max("trade_time").alias("trade_time"))
+        counts = turn.cache(
+            window_aggregate(
+                turn.batch,
+                "trade_time",
+                MINUTE,
+                ["delivery", "bank_no"],
+                F.count("*").alias("orders"),
+                F.max("trade_time").alias("newest"),
+            )
         )
+        newest = turn.with_remembered(counts.select("delivery", "newest")).groupBy("delivery")
+        deliveries = turn.store(newest.agg(F.max("newest").alias("newest")), "deliveries")
         # This window is not partitioned, but it holds just one row per delivery.
         before = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
         marks = deliveries.select(
-            "delivery", shift(F.max("trade_time").over(before), -run.lateness).alias("mark")
+            "delivery", shift(F.max("newest").over(before), -run.lateness).alias("mark")
         )
-        judged = join_lookup(turn.batch, marks, "delivery")
-        is_late = F.coalesce(_minute_end() <= F.col("mark"), F.lit(False))
-        dropped.write(judged.where(is_late).select(*orders.columns), turn.batch_id)
-        tallies = window_aggregate(
-            judged,
-            "trade_time",
-            MINUTE,
-            ["bank_no"],
-            F.count_if(~is_late).alias("cnt"),
-            F.count_if(is_late).alias("dropped"),
-            F.max("trade_time").alias("newest"),
+        late = join_lookup(turn.batch, marks, "delivery").where(_minute_end() <= F.col("mark"))
+        dropped.write(late.select(*orders.columns), turn.batch_id)
+        lost = F.when(F.col("window_end") <= F.col("mark"), F.col("orders")).otherwise(0)
+        tallies = counts.join(marks, "delivery").withColumns(
+            {"cnt": F.col("orders") - lost, "dropped": lost}
         )
-        return Outcome(tallies, deliveries)
+        return Outcome(_add_tallies(tallies), deliveries)
 
     timed = orders.where("trade_time IS NOT NULL")
     delivered = timed.withColumn("delivery", slot_of("arrival_time", period))

@@ -100,24 +100,19 @@ class FollowUps:
         slots = F.sequence(own, F.when(self.is_answer, own).otherwise(latest))
         groups = F.collect_set(F.when(~self.is_answer, F.struct(group)))
         now = F.unix_micros(self.time) - F.col("_slot") * (self._width * MICROS)
-
-        def moment(value: Column, at: Column, change: Column) -> Column:
-            return F.struct(value.alias(group), at.alias("_at"), change.alias("_change"))
-
-        as_answer = F.transform("_groups", lambda g: moment(g[group], now, F.lit(0).cast("bigint")))
-        as_question = F.array(
-            moment(F.col(group), now + self.within * MICROS, F.col(COPIES)),
-            moment(F.col(group), now, -F.col(COPIES)),
-        )
+        met = F.when(self.is_answer, F.col("_groups")).otherwise(F.array(F.struct(group)))
+        signs = F.when(self.is_answer, F.lit([0])).otherwise(F.lit([1, -1]))
+        sign = F.col("_sign")
+        kept = (self.key, "_slot", self.time, COPIES)
         return (
             events.withColumn("_slot", F.explode(slots))
             .withColumn("_groups", groups.over(Window.partitionBy(self.key, "_slot")))
+            .withColumn("_sign", F.explode(signs))
             .select(
-                self.key,
-                "_slot",
-                self.time,
-                COPIES,
+                *kept,
+                F.inline(met),
                 now.alias("_asked"),
-                F.inline(F.when(self.is_answer, as_answer).otherwise(as_question)),
+                F.when(sign > 0, now + self.within * MICROS).otherwise(now).alias("_at"),
+                (sign * F.col(COPIES)).alias("_change"),
             )
         )

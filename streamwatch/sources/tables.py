@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """A table as a batch DataFrame with its declared schema.
 
     ``spread`` is for work that costs far more per row than a shuffle does, such as parsing. It
-    deals the rows out over all cores if the table is one file that too few tasks could share.
+    deals the rows out over all cores if the table is one file that would leave most of them idle.
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(TABLES[name]).parquet(path)
@@ -63,4 +63,5 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
         return rows
     size, cores = folders.size_of(spark, path), spark.sparkContext.defaultParallelism
     tasks = min(math.ceil(size / _SMALLEST_SPLIT_BYTES), folders.count_row_groups(spark, path))
-    return rows.repartition(cores) if tasks < cores and size >= _WORTH_SPREADING_BYTES else rows
+    leaves_most_idle = 2 * tasks < cores
+    return rows.repartition(cores) if leaves_most_idle and size >= _WORTH_SPREADING_BYTES else rows

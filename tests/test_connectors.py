@@ -137,7 +137,8 @@ def test_a_stored_table_streams_in_several_batches(spark, rig, awkward_dir):
 
 def test_a_lone_file_is_spread_and_a_folder_is_streamed_as_it_lies(spark, rig, data_root):
     spread = tables.read_table(spark, str(data_root / "sf0.1"), "order_messages", spread=True)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    assert spread.rdd.getNumPartitions() == (cores if cores > 2 else 1)
     spread.write.parquet(tables.table_path(rig.path("data"), "order_messages"))
     stream = tables.stream_table(spark, rig.path("data"), "order_messages", spread=True)
     assert "Exchange" not in plan_of(stream)
