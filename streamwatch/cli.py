@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections import ChainMap
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from streamwatch.catalog import JOBS, QUERIES, REPORTS
 from streamwatch.job_files import JobFile, SettingsError, choose
 from streamwatch.session import build_session
+from streamwatch.streaming.progress import ProgressLog
 
 _SECTIONS = {
     "Streaming jobs": {name: job.start for name, job in JOBS.items()},
@@ -39,7 +41,14 @@ def _describe(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     file = JobFile.load(arguments.file)
-    file.execute(build_session(file.job, file.spark))
+    spark, progress = build_session(file.job, file.spark), ProgressLog()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("streamwatch").setLevel(logging.INFO)
+    spark.streams.addListener(progress)
+    try:
+        file.execute(spark)
+    finally:
+        spark.streams.removeListener(progress)
 
 
 def _query(arguments: argparse.Namespace) -> None:

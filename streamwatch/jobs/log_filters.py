@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from streamwatch.functions.json_text import TEXT
 from streamwatch.functions.text import decode_utf8, like, mentions
-from streamwatch.jobs.topics import group_positions
+from streamwatch.jobs.topics import start_positions
 from streamwatch.operators.decoding import with_json_members
 from streamwatch.operators.joins import join_lookup
 from streamwatch.operators.rules import match_rules
 from streamwatch.schemas import MESSAGE_POSITION
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
-from streamwatch.workspace import materialize, scratch
+from streamwatch.streaming.tables import SnapshotTable
+from streamwatch.workspace import scratch
 
 
 def matching_messages(messages: DataFrame, pattern: str = "%ERROR%") -> DataFrame:
@@ -43,6 +44,7 @@ def start_flagging(messages: DataFrame, sink: Sink, run: Run, needle: str = "err
 
 def start_resumed_flagging(
     messages: DataFrame,
+    backlog: DataFrame,
     commits: DataFrame,
     sink: Sink,
     run: Run,
@@ -52,8 +54,12 @@ def start_resumed_flagging(
 ) -> Running:
     """Flag only what a consumer group has not read, and commit the positions reached.
 
-    A partition the group never committed on is left alone. Commits go to ``new_commits``, in the
-    shape of ``commits``, only after the batch's flags are written, so a crash loses nothing.
+    A partition that the group never committed on starts at the end of ``backlog``, the messages
+    stored so far, and one that appears later is read whole. These positions are fixed at the
+    first start. Commits go to ``new_commits``, in the shape of ``commits``, only after the batch's
+    flags are written, so a crash loses nothing.
+
+    On Kafka, ``start_from`` lets the reader skip the earlier messages in the first place.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -68,9 +74,11 @@ def start_resumed_flagging(
         finally:
             batch.unpersist()
 
-    own = group_positions(commits).where(F.col("consumer_group") == group)
-    positions = materialize(own.select("partition_id", "next_offset"), "group-positions")
-    unread = join_lookup(messages, positions, "partition_id").where("msg_offset >= next_offset")
+    spark, positions = messages.sparkSession, SnapshotTable(f"{run.checkpoint}/start-positions")
+    if not positions.batches(spark):
+        positions.put(start_positions(backlog, commits, group))
+    placed = join_lookup(messages, positions.read(spark), "partition_id", "left")
+    unread = placed.where("next_offset IS NULL OR msg_offset >= next_offset")
     return run.start_batches(flags(unread, needle), handle)
 
 

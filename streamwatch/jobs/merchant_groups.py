@@ -77,11 +77,11 @@ def traffic_segments(
         learner = KMeans(k=segments, predictionCol="segment", seed=1, maxIter=50)
         assigned = learner.fit(points).transform(points)
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
-    means = centres.put(assigned.groupBy("segment").agg(mean.alias("mean_profile")))
+    one_per_segment = centres.put(assigned.groupBy("segment").agg(mean.alias("mean_profile")))
     squares = F.zip_with("profile", "mean_profile", lambda own, usual: (own - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return (
-        assigned.join(means, "segment")
+        assigned.join(F.broadcast(one_per_segment), "segment")
         .select("merchant_id", "events", "segment", distance.alias("distance"))
         .unionByName(profiles.where(~has_rhythm).drop("profile"), allowMissingColumns=True)
     )

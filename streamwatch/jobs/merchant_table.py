@@ -27,6 +27,12 @@ def watched_rows(merchants: DataFrame) -> DataFrame:
     return merchants.where((code == WATCHED) & code.rlike(rf"\A{WATCHED}\z"))
 
 
+def only_watched(rows: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The rows whose ``merchant_id`` is watched, once each however often it is listed."""
+    watched = watched_rows(merchants).select("merchant_id").distinct()
+    return rows.join(watched, "merchant_id", "left_semi").select(*rows.columns)
+
+
 def watched_listings(merchants: DataFrame) -> DataFrame:
     """The watched listings as a shared snapshot holds them, so monitors can spare the database."""
     return watched_rows(merchants).select("id", "org_type", "merchant_id")
@@ -96,7 +102,7 @@ def listing_changes(merchants: DataFrame, edits: DataFrame, takes_effect: Column
 
 
 def _by_tick(key: str, tick: str = "tick") -> Ordering:
-    return Ordering([key], [tick], floor_div(F.col(tick), MINUTE * MICROS))
+    return Ordering([key], [tick], [floor_div(F.col(tick), MINUTE * MICROS)])
 
 
 def watch_periods(merchants: DataFrame, edits: DataFrame) -> DataFrame:

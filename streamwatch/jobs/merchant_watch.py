@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamwatch.functions.times import HOUR, MINUTE, floor_time, shift, slot_of
-from streamwatch.jobs.merchant_table import listing_changes, watched_rows
+from streamwatch.jobs.merchant_table import listing_changes, only_watched
 from streamwatch.jobs.order_intake import timed_orders
 from streamwatch.schemas import TABLES
 from streamwatch.sources import Loader
@@ -126,9 +126,7 @@ def start_silence_watch(
         is_long = F.coalesce(resumed, mark) > shift(last, quiet)
         is_news = F.when(was_raised, resumed.isNotNull()).otherwise(is_long)
         return Outcome(
-            timeline.where(is_news)
-            .join(watched_rows(merchants), "merchant_id", "left_semi")
-            .select("merchant_id", "silent_since", "resumed_at"),
+            only_watched(timeline.where(is_news).select("merchant_id", last, resumed), merchants),
             timeline.where(resumed.isNull()).select("merchant_id", last, is_long.alias("raised")),
         )
 

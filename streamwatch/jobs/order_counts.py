@@ -18,7 +18,7 @@ from streamwatch.operators.windows import window_aggregate, window_counts
 from streamwatch.schemas import MESSAGE_POSITION, ORDER_FIELDS
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
-from streamwatch.workspace import materialize
+from streamwatch.streaming.tables import SnapshotTable
 
 ORDER_KEYS = ("bank_no", "agent_id", "merchant_id", "group_id")
 
@@ -167,6 +167,6 @@ def start_enrichment(messages: DataFrame, merchants: DataFrame, sink: Sink, run:
         F.col("merchant_id").cast("string").alias("merchant_id"),
         F.col("id").cast("bigint").alias("filter_id"),
     )
-    orders = order_objects(messages, keep=MESSAGE_POSITION)
-    joined = join_lookup(orders, materialize(listings, "merchant-listings"), "merchant_id")
+    copied = SnapshotTable(f"{run.checkpoint}/listings").put(listings)
+    joined = join_lookup(order_objects(messages, keep=MESSAGE_POSITION), copied, "merchant_id")
     return run.start(joined.select(*MESSAGE_POSITION, *ORDER_FIELDS, "org_type", "filter_id"), sink)

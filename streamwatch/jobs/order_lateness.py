@@ -39,7 +39,7 @@ def allowance_profile(orders: DataFrame, allowances: Sequence[int] = ALLOWANCES)
         )
         .agg(F.count("*").alias("events"), F.max("trade_time").alias("newest"))
     )
-    by_arrival = Ordering([], ["arrived"], slot_of(F.timestamp_micros("arrived"), MINUTE))
+    by_arrival = Ordering([], ["arrived"], [slot_of(F.timestamp_micros("arrived"), MINUTE)])
 
     def loss(allowance: int) -> Column:
         is_lost = F.col("ends") <= shift("front", -allowance)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamwatch.functions.times import HOUR, MINUTE, floor_time, seconds_between, slot_of, utc_date
-from streamwatch.jobs.merchant_table import watched_rows
+from streamwatch.jobs.merchant_table import only_watched
 from streamwatch.jobs.order_pairs import PATIENCE, completions_within, requests_and_completions
 from streamwatch.jobs.order_rates import outage_episodes
 from streamwatch.operators.effects import additive_effects
@@ -51,12 +51,8 @@ def watched_completion_rates(orders: DataFrame, merchants: DataFrame) -> DataFra
     The list is applied last: any merchant's completion may answer a request, and by then the
     rows are hourly totals without a hot key.
     """
-    return (
-        hourly_completion(orders)
-        .join(watched_rows(merchants), "merchant_id", "left_semi")
-        .select("hour_start", "merchant_id", "requests", "completed")
-        .withColumn("completion_rate", F.col("completed") / F.col("requests"))
-    )
+    watched = only_watched(hourly_completion(orders), merchants)
+    return watched.withColumn("completion_rate", F.col("completed") / F.col("requests"))
 
 
 def worst_merchants(orders: DataFrame, size: int = 10) -> DataFrame:

@@ -102,9 +102,9 @@ def clipped_baseline(orders: DataFrame) -> DataFrame:
 def forecast_bank_volume(orders: DataFrame, cutoff: Column) -> DataFrame:
     """Each bank's ``forecast`` and ``actual`` arrivals for the 24 hours from midnight ``cutoff``.
 
-    The forecast is the bank's mean daily volume times a daily rhythm, both from arrivals before
-    the cutoff. The rhythm is that of all banks, each hour being its median over the days so that
-    a single rush is not expected again, and shifts towards the bank's own as history grows.
+    The forecast is the bank's daily volume times a daily rhythm. Both are medians over the days
+    before the cutoff, so that a single rush is not expected again. The rhythm is that of all banks
+    at first and shifts towards the bank's own as its history grows.
     """
     hourly = materialize(
         orders.where("bank_no IS NOT NULL")
@@ -112,14 +112,14 @@ def forecast_bank_volume(orders: DataFrame, cutoff: Column) -> DataFrame:
         .count(),
         "bank-hours",
     )
-    past = hourly.where(F.col("hour_start") < cutoff).withColumn("hour", hour_of_day("hour_start"))
-    days, rhythm = _common_rhythm(past)
-    trust = days / (days + _RHYTHM_PRIOR_DAYS)
-    own = F.zeroifnull(F.try_element_at("by_hour", "hour"))
-    forecast = (trust * own + (1 - trust) * F.col("total") * F.col("share")) / max(days, 1)
+    past = hourly.where(F.col("hour_start") < cutoff)
+    all_banks = sorted(_typical_day(past).collect())
+    common_share = F.lit([hour.share for hour in all_banks]).cast("array<double>")[F.col("hour")]
+    trust = F.col("days") / (F.col("days") + _RHYTHM_PRIOR_DAYS)
+    presence = F.col("days") / max((hour.days for hour in all_banks), default=1)
+    forecast = presence * F.col("total") * (trust * F.col("share") + (1 - trust) * common_share)
     return (
-        _by_hour(past, "bank_no")
-        .select("*", F.posexplode(F.lit(rhythm)).alias("hour", "share"))
+        _typical_day(past, "bank_no")
         .withColumn("hour_start", shift(cutoff, F.col("hour") * HOUR))
         .join(hourly, ["bank_no", "hour_start"], "left")
         .withColumns({"actual": F.zeroifnull("count"), "forecast": forecast})
@@ -127,34 +127,28 @@ def forecast_bank_volume(orders: DataFrame, cutoff: Column) -> DataFrame:
     )
 
 
-def _by_hour(hourly: DataFrame, key: str) -> DataFrame:
-    """Per key, its ``total`` and the map ``by_hour`` from each hour of the day to its part."""
+def _typical_day(hourly: DataFrame, *keys: str) -> DataFrame:
+    """24 rows per key: its active ``days``, their median ``total``, and each hour's ``share``."""
+    day, hour = slot_of("hour_start", DAY).alias("day"), hour_of_day("hour_start").alias("hour")
+    share = F.zeroifnull(F.try_element_at("by_hour", "hour")) / F.col("total")
     return (
-        hourly.groupBy(key, "hour")
+        hourly.groupBy(*keys, day, hour)
         .agg(F.sum("count").alias("count"))
-        .groupBy(key)
+        .groupBy(*keys, "day")
         .agg(
             F.sum("count").alias("total"),
             F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
         )
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .groupBy(*keys, "hour")
+        .agg(
+            F.count("*").alias("days"),
+            F.median("total").alias("total"),
+            F.median(share).alias("share"),
+        )
     )
 
 
-def _common_rhythm(hourly: DataFrame) -> tuple[int, list[float]]:
-    """The number of days with arrivals, and each hour's median share of a day's arrivals."""
-    share = F.zeroifnull(F.try_element_at("by_hour", "hour")) / F.col("total")
-    hours = (
-        _by_hour(hourly.withColumn("day", slot_of("hour_start", DAY)), "day")
-        .withColumn("hour", F.explode(F.lit(list(range(24)))))
-        .groupBy("hour")
-        .agg(F.median(share).alias("share"), F.count("*").alias("days"))
-        .collect()
-    )
-    if not hours:
-        return 0, [0.0] * 24
-    return hours[0].days, [hour.share for hour in sorted(hours)]
-
-
 def _sketch(field: str) -> Column:
     """A distinct-count summary of a text field. Hashing first makes the empty text count too."""
     return F.hll_sketch_agg(F.when(F.col(field).isNotNull(), F.xxhash64(field)), _SKETCH_BITS)

@@ -6,7 +6,7 @@ Alerts are rows for an outbox, and delivering them is left to whoever reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamwatch.functions.times import HOUR, MICROS, MINUTE, floor_div, slot_of
@@ -25,6 +25,7 @@ ALERT = "alert"
 NO_MATCH = "no_match"
 
 _POLL = ("poll_id", "page_id", "url", "fetched_at")
+_POLLS_PER_BLOCK = 4096
 
 
 def _is_good() -> Column:
@@ -32,7 +33,9 @@ def _is_good() -> Column:
 
 
 def _poll_order() -> Ordering:
-    return Ordering(["page_id"], ["fetched_at", "poll_id"], slot_of("fetched_at", MINUTE))
+    """A page's polls, cut finely enough for a poller that has run wild on one page."""
+    block = F.struct("fetched_at", floor_div(F.col("poll_id"), _POLLS_PER_BLOCK).alias("block"))
+    return Ordering(["page_id"], ["fetched_at", "poll_id"], [slot_of("fetched_at", MINUTE), block])
 
 
 def keyword_results(polls: DataFrame, phrase: str, subject: str) -> DataFrame:
@@ -114,26 +117,34 @@ def phrase_sightings(polls: DataFrame, phrases: DataFrame) -> DataFrame:
 def poll_health(polls: DataFrame, period: int = POLL_SECONDS) -> DataFrame:
     """Per page: polls made, failed and missed, and how often its content changed.
 
-    Content is compared by its SHA-256 digest.
+    Content is compared by its SHA-256 digest. No poll is missed within one period, so the first
+    and last poll of each period are enough to count the missed ones.
     """
     digest = F.when(_is_good(), F.unhex(F.sha2("html", 256)))
     seen = materialize(polls.select(*_POLL, digest.alias("digest")).distinct(), "poll-digests")
     fetched = F.unix_micros("fetched_at")
-    timed = with_previous(seen, _poll_order(), "previous", fetched)
-    missed = F.greatest(floor_div(fetched - F.col("previous"), period * MICROS) - 1, F.lit(0))
+    periods = seen.groupBy("page_id", slot_of("fetched_at", period)).agg(
+        F.min(fetched).alias("first"),
+        F.max(F.struct(fetched.alias("time"), "poll_id", "url")).alias("last"),
+        F.count("*").alias("polls"),
+        F.count("digest").alias("good"),
+    )
+    gap = F.col("first") - F.lag("last.time").over(Window.partitionBy("page_id").orderBy("first"))
+    missed = F.greatest(floor_div(gap, period * MICROS) - 1, F.lit(0))
     changes = (
         with_previous(seen.where("digest IS NOT NULL"), _poll_order(), "before", F.col("digest"))
         .where("digest != before")
         .select("page_id", F.lit(True).alias("changed"))
     )
     return (
-        timed.unionByName(changes, allowMissingColumns=True)
+        periods.withColumn("missed", missed)
+        .unionByName(changes, allowMissingColumns=True)
         .groupBy("page_id")
         .agg(
-            F.max(F.struct("fetched_at", "poll_id", "url"))["url"].alias("last_url"),
-            F.count("poll_id").alias("polls"),
-            (F.count("poll_id") - F.count("digest")).alias("failed_polls"),
-            F.sum(missed).alias("missed_polls"),
+            F.max("last")["url"].alias("last_url"),
+            F.sum("polls").alias("polls"),
+            (F.sum("polls") - F.sum("good")).alias("failed_polls"),
+            F.sum("missed").alias("missed_polls"),
             F.count("changed").alias("content_changes"),
         )
     )

@@ -32,7 +32,7 @@ def offset_gaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
     offset, previous = F.col("msg_offset"), F.col("previous")
     in_order = Ordering(
-        ["feed", "partition_id"], ["msg_offset"], floor_div(offset, _OFFSETS_PER_STRETCH)
+        ["feed", "partition_id"], ["msg_offset"], [floor_div(offset, _OFFSETS_PER_STRETCH)]
     )
     return (
         with_previous(positions, in_order, "previous", offset)
@@ -55,6 +55,15 @@ def group_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
+def start_positions(backlog: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """Each partition's ``next_offset`` for a group: its latest commit, or the backlog's end."""
+    committed = group_positions(commits).where(F.col("consumer_group") == group)
+    ends = backlog.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end"))
+    return committed.join(ends, "partition_id", "full").select(
+        "partition_id", F.coalesce("next_offset", "end").alias("next_offset")
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each group's position in each partition, and the messages still ``unread`` from there.
 
@@ -68,7 +77,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         "partition_id", (-F.col("msg_offset")).alias("countdown"), F.lit(False).alias("is_position")
     )
     stretch = floor_div(F.col("countdown"), _OFFSETS_PER_STRETCH)
-    from_the_end = Ordering(["partition_id"], ["countdown", "is_position"], stretch)
+    from_the_end = Ordering(["partition_id"], ["countdown", "is_position"], [stretch])
     both = stored.unionByName(positions, allowMissingColumns=True)
     return (
         with_running_sum(both, from_the_end, "unread", (~F.col("is_position")).cast("bigint"))

@@ -14,9 +14,10 @@ def join_lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
+    how: str = "inner",
     condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Inner join of batch or streaming rows to a static table; a key listed twice matches twice.
+    """Join batch or streaming rows to a static table; a key listed twice matches twice.
 
     A database table has no size estimate, so the table is measured here and broadcast only if it
     is small. Otherwise both sides are shuffled, and adaptive execution splits a hot key among
@@ -27,8 +28,8 @@ def join_lookup(
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key)
-    return (condense(rows) if condense else rows).join(table.hint("merge"), key)
+        return rows.join(F.broadcast(table), key, how)
+    return (condense(rows) if condense else rows).join(table.hint("merge"), key, how)
 
 
 def join_null_safe(

@@ -33,7 +33,7 @@ def exact_percentiles(
         F.sum("_weight").alias("size"),
         (F.sum(F.col(value) * F.col("_weight")) / F.sum("_weight")).alias("mean"),
     )
-    ordering = Ordering(keys, [value], F.floor(value))
+    ordering = Ordering(keys, [value], [F.floor(value)])
     ranked = with_running_sum(histogram, ordering, "_rank", F.col("_weight"))
     picks = [
         F.min(F.when(F.col("_rank") * 100 >= F.col("size") * percent, F.col(value))).alias(name)

@@ -4,6 +4,8 @@ A plain window sends all rows of a key to one task. Here a sequence is cut into
 as minutes or offset ranges. Each stretch is summarised by a map-side aggregation; only these
 summaries, one row per stretch, are scanned per key; and the outcome joins its stretch as a seed
 row that sorts ahead of the real ones. The rows themselves are sorted per key and stretch.
+
+Where one stretch may itself be too long, it is cut again in the same way.
 """
 
 from __future__ import annotations
@@ -21,12 +23,13 @@ _START = Window.unboundedPreceding
 class Ordering:
     """How rows form sequences.
 
-    The first ``order`` column must not be null, and ``stretch`` must never fall as it rises.
+    ``stretches`` go from coarse to fine. None of them may fall as the order rises, and neither they
+    nor the first ``order`` column may be null.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    stretch: Column
+    stretches: Sequence[Column]
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
@@ -78,16 +81,19 @@ def _scan(
     seed: Callable[[WindowSpec], Column],
     result: Callable[[WindowSpec], Column],
 ) -> DataFrame:
-    part = [*ordering.keys, "_stretch"]
-    real = rows.withColumns({"_stretch": ordering.stretch, "_real": F.lit(True)})
-    seeds = (
-        real.groupBy(*part)
-        .agg(summary.alias(name))
-        .withColumn(name, seed(Window.partitionBy(*ordering.keys).orderBy("_stretch")))
-    )
+    levels = {f"_stretch{depth}": stretch for depth, stretch in enumerate(ordering.stretches)}
+    real = rows.withColumns({**levels, "_real": F.lit(True)})
+    part, seeds = list(ordering.keys), None
+    for level in levels:
+        siblings = Window.partitionBy(*part).orderBy(level)
+        part.append(level)
+        summaries = real.groupBy(*part).agg(summary.alias(name))
+        if seeds is not None:
+            summaries = summaries.unionByName(seeds, allowMissingColumns=True)
+        seeds = summaries.withColumn(name, seed(siblings)).where(F.col(level).isNotNull())
     return (
         real.unionByName(seeds, allowMissingColumns=True)
         .withColumn(name, result(Window.partitionBy(*part).orderBy(*ordering.order)))
         .where("_real")
-        .drop("_stretch", "_real")
+        .drop(*levels, "_real")
     )

@@ -42,6 +42,7 @@ def log_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.run(
         log_filters.start_resumed_flagging,
         replay.stream("log_messages"),
+        replay.read("log_messages"),
         replay.read("log_commits"),
         new_commits=AppendTable(replay.path("log-commits")),
         group=CONSUMER_GROUP,

@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
@@ -71,6 +72,14 @@ def exactly(*expected):
     return Counter(expected)
 
 
+def eventually(condition, seconds=60):
+    """Whether the condition comes true within that time."""
+    deadline = time.monotonic() + seconds
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return bool(condition())
+
+
 def plan_of(result):
     """The physical plan of a DataFrame as text."""
     with redirect_stdout(StringIO()) as text:

@@ -11,7 +11,17 @@ from streamwatch.schemas import MESSAGE, MESSAGE_POSITION
 from streamwatch.sources import jdbc, kafka, lines, tables
 from streamwatch.streaming.runs import Until
 from streamwatch.streaming.sinks import ConsoleSink, TopicSink
-from tests.support import Recorder, at, exactly, frame, message, order_message, plan_of, rows
+from tests.support import (
+    Recorder,
+    at,
+    eventually,
+    exactly,
+    frame,
+    message,
+    order_message,
+    plan_of,
+    rows,
+)
 
 
 class Database:
@@ -120,8 +130,7 @@ def test_the_console_takes_streams_and_batches(rig):
 def test_a_cadence_holds_the_next_batch_back(rig):
     feed, sink = rig.feed("log_messages").send(message("first")), Recorder("msg_offset")
     running = log_filters.start_flagging(feed.stream(), sink, rig.run(Until.STOPPED, every=10**9))
-    while running.queries[0].isActive and not running.queries[0].lastProgress:
-        time.sleep(0.1)
+    assert eventually(lambda: running.queries[0].lastProgress)
     feed.send(message("second", offset=1))
     time.sleep(1.5)
     assert sink.news() == exactly((0,))

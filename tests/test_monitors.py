@@ -15,10 +15,21 @@ from streamwatch.jobs import (
     order_rates,
     topics,
 )
+from streamwatch.streaming.progress import ProgressLog
 from streamwatch.streaming.runs import Until
 from streamwatch.streaming.tables import SnapshotTable
 from tests.awkward import awkward_tables
-from tests.support import Recorder, at, exactly, frame, message, order, order_message, rows
+from tests.support import (
+    Recorder,
+    at,
+    eventually,
+    exactly,
+    frame,
+    message,
+    order,
+    order_message,
+    rows,
+)
 
 COUNT = ("window_start", "group_by", "state", "cnt")
 
@@ -61,6 +72,17 @@ def test_an_order_is_late_only_once_its_minute_has_closed(rig):
         step(order_message("o10", "1", 900))
 
 
+def test_dropping_late_orders_is_logged(spark, rig, caplog):
+    step, listener = rig.stepper("order_messages", order_counts.start_bank_monitor), ProgressLog()
+    step(order_message("new", "1", 900))
+    spark.streams.addListener(listener)
+    try:
+        step(order_message("old", "1", 0))
+        assert eventually(lambda: "dropped at least 1 late rows" in caplog.text)
+    finally:
+        spark.streams.removeListener(listener)
+
+
 @pytest.mark.usefixtures("either_join")
 def test_a_merchant_listed_twice_counts_double_and_closed_minutes_are_released(rig, merchants):
     feed, sink = rig.feed("order_messages"), Recorder(*COUNT)

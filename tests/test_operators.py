@@ -55,26 +55,28 @@ def test_windows_include_their_start_and_exclude_their_end(spark):
     assert rows(sliding) == exactly((-60, 60, 2), (0, 120, 3), (60, 180, 1))
 
 
-def test_sequences_carry_on_across_stretches(spark, draw):
+@pytest.mark.parametrize("widths", [[16], [256, 32, 8]])
+def test_sequences_carry_on_across_stretches(spark, draw, widths):
     ticks = draw.sample(range(-400, 400), 200)
     records = [(draw.choice(KEYS), tick, draw.randint(-5, 5)) for tick in ticks]
     table = frame(spark, "key string, tick bigint, value bigint", records)
-    ordering, value = Ordering(["key"], ["tick"], floor_div(F.col("tick"), 16)), F.col("value")
+    ordering = Ordering(["key"], ["tick"], [floor_div(F.col("tick"), width) for width in widths])
     previous, totals = [], []
     for points in grouped((key, (tick, value)) for key, tick, value in records).values():
         own_ticks, values = zip(*sorted(points))
         previous += zip(own_ticks, [None, *(value or None for value in values)])
         totals += zip(own_ticks, accumulate(values))
-    lagged = with_previous(table, ordering, "found", F.nullifzero(value))
-    summed = with_running_sum(table, ordering, "found", value)
+    lagged = with_previous(table, ordering, "found", F.nullifzero("value"))
+    summed = with_running_sum(table, ordering, "found", F.col("value"))
     assert rows(lagged, "tick", "found") == exactly(*previous)
     assert rows(summed, "tick", "found") == exactly(*totals)
 
 
-def test_the_earlier_maximum_leaves_out_ties(spark, draw):
+@pytest.mark.parametrize("widths", [[7], [20, 3]])
+def test_the_earlier_maximum_leaves_out_ties(spark, draw, widths):
     records = [(tick := draw.randrange(60), tick + draw.randint(-9, 9)) for _ in range(150)]
     table = frame(spark, "tick bigint, value bigint", records)
-    ordering = Ordering([], ["tick"], floor_div(F.col("tick"), 7))
+    ordering = Ordering([], ["tick"], [floor_div(F.col("tick"), width) for width in widths])
     expected = [
         (tick, value, max((seen for before, seen in records if before < tick), default=None))
         for tick, value in records

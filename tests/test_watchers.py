@@ -12,7 +12,7 @@ from streamwatch.sources.lines import stream_people_folder, stream_text_folder
 from streamwatch.streaming.runs import Until
 from streamwatch.streaming.tables import SnapshotTable
 from streamwatch.workspace import shared_folder
-from tests.support import Recorder, at, exactly, frame, land, message, rows
+from tests.support import Recorder, at, eventually, exactly, frame, land, message, rows
 
 
 def test_the_filter_pattern_is_the_callers(rig):
@@ -25,16 +25,19 @@ def test_a_group_resumes_from_its_latest_commit_and_commits_anew(spark, rig):
     history = [("g", 0, 9, at(0)), ("g", 0, 4, at(1)), ("other", 1, 0, at(2))]
     commits = frame(spark, "log_commits", history)
     reached = Recorder("consumer_group", "partition_id", "next_offset")
+    feed, sink = rig.feed("log_messages"), Recorder()
 
-    def start(messages, sink, run):
-        return log_filters.start_resumed_flagging(messages, commits, sink, run, reached, "g")
+    def step(*messages):
+        topic = feed.send(*messages).stream(), feed.read()
+        log_filters.start_resumed_flagging(*topic, commits, sink, rig.run(), reached, "g").wait()
+        return sink.news()
 
-    step = rig.stepper("log_messages", start)
     backlog = [message("error", offset=3), message("errors", offset=5), message("x", partition=1)]
     assert step(*backlog) == exactly((0, 5, True))
     assert reached.news() == exactly(("g", 0, 6))
-    assert step(message(None, offset=6)) == exactly((0, 6, None))
-    assert reached.news() == exactly(("g", 0, 7))
+    later = [message(None, offset=6, partition=partition) for partition in range(3)]
+    assert step(*later) == exactly((0, 6, None), (1, 6, None), (2, 6, None))
+    assert reached.news() == exactly(("g", 0, 7), ("g", 1, 7), ("g", 2, 7))
 
 
 def test_healthy_traffic_brings_a_burst_to_its_end(rig):
@@ -89,9 +92,7 @@ def test_the_clock_fires_a_window_without_a_further_line(spark, rig, early):
     land(rig.folder / "lines", "a b a\n\n")
     lines, sink = stream_text_folder(spark, rig.path("lines")), Recorder()
     words.start_wall_clock_counts(lines, sink, rig.run(Until.STOPPED), 3600 if early else 1, early)
-    deadline = time.monotonic() + 60
-    while not sink.delivered and time.monotonic() < deadline:
-        time.sleep(0.1)
+    assert eventually(lambda: sink.delivered)
     time.sleep(2.5)
     fired = list(sink.news().elements())
     assert Counter(row[2:] for row in fired) == exactly(("a", 2), ("b", 1), ("", 1))
