@@ -82,21 +82,24 @@ def start_resumed_flagging(
     return run.start_batches(flags(unread, needle), handle)
 
 
-def member_values(messages: DataFrame, member: str = "name") -> DataFrame:
-    """For each message that is a JSON object: its position and one top-level member as text."""
-    candidates = messages.where(mentions(F.col("msg_value"), "{"))
+def member_values(messages: DataFrame, member: str = "name", part: str = "msg_value") -> DataFrame:
+    """Position and one top-level member, as text, of each message whose ``part`` is a JSON object.
+
+    ``part`` is ``msg_value`` or ``msg_key``.
+    """
+    candidates = messages.where(mentions(F.col(part), "{"))
     return (
-        with_json_members(candidates, "msg_value", [(member, TEXT)])
+        with_json_members(candidates, part, [(member, TEXT)])
         .where("members IS NOT NULL")
         .select("topic", *MESSAGE_POSITION, TEXT.read(F.col("members")[member]).alias(member))
     )
 
 
 def start_member_extraction(
-    messages: DataFrame, sink: Sink, run: Run, member: str = "name"
+    messages: DataFrame, sink: Sink, run: Run, member: str = "name", part: str = "msg_value"
 ) -> Running:
     """Deliver one member of every JSON message; other messages are skipped."""
-    return run.start(member_values(messages, member), sink)
+    return run.start(member_values(messages, member, part), sink)
 
 
 def start_rule_alerts(messages: DataFrame, rules: DataFrame, sink: Sink, run: Run) -> Running:

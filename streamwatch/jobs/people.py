@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from streamwatch.streaming.tables import AppendTable
 from streamwatch.workspace import materialize
 
 SCOPES = {"all": "true", "age_over_20": "age > 20"}
-"""The counts that are kept, each with the SQL condition that a person must meet."""
+"""The counts kept by default, each with the SQL condition that a person must meet."""
 
 
 def _typed(fields: DataFrame) -> DataFrame:
@@ -27,17 +29,24 @@ def _typed(fields: DataFrame) -> DataFrame:
     )
 
 
-def name_counts(fields: DataFrame, scope: str) -> DataFrame:
-    """Lines per ten minutes and name for one of the ``SCOPES``; unreadable times do not count."""
-    people = _typed(fields).where(SCOPES[scope])
-    counts = window_counts(people, "event_time", 10 * MINUTE, ["name"])
+def name_counts(fields: DataFrame, scope: str, condition: str) -> DataFrame:
+    """Lines per ten minutes and name that meet an SQL condition; unreadable times do not count."""
+    counts = window_counts(_typed(fields).where(condition), "event_time", 10 * MINUTE, ["name"])
     return counts.select(F.lit(scope).alias("scope"), "*")
 
 
-def start_name_counts(fields: DataFrame, sink: Sink, run: Run) -> Running:
-    """Deliver each scope's complete counts after every batch. Nothing is ever late."""
-    plans = {scope: lambda _, scope=scope: name_counts(fields, scope) for scope in SCOPES}
-    return run.start_branches(plans, sink, "complete")
+def start_name_counts(
+    fields: DataFrame, sink: Sink, run: Run, scopes: Mapping[str, str] = SCOPES
+) -> Running:
+    """Deliver each scope's complete counts after every batch. Nothing is ever late.
+
+    Each scope is a query of its own, and the job ends when any of them stops.
+    """
+
+    def plan(scope: str) -> Callable[[Run], DataFrame]:
+        return lambda _: name_counts(fields, scope, scopes[scope])
+
+    return run.start_branches({scope: plan(scope) for scope in scopes}, sink, "complete")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from streamwatch.jobs import order_counts, order_lateness, order_rates, order_volume
 from streamwatch.plans.replay import Replay
 from streamwatch.sources.tables import read_table
-from streamwatch.streaming.runs import Until
+from streamwatch.streaming.runs import Run, Running, Until
+from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import AppendTable
 
 
@@ -54,19 +55,20 @@ def order_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     and the output folder.
     """
     replay = Replay(spark, data_dir)
-    messages = replay.read("order_messages", spread=True)
     received = F.unix_micros("broker_time")
     both_ends = replay.read("order_messages").agg(F.min(received) + F.max(received)).first()[0]
     is_early = received * 2 < F.lit(both_ends)
-    run = replay.settings()
-    output = AppendTable(replay.path("output"))
+
+    def start(topic: DataFrame, sink: Sink, run: Run, run_no: int) -> Running:
+        counts = order_counts.bank_counts(topic, run)
+        return run.start(counts.withColumn("run_no", F.lit(run_no)), sink)
+
     for run_no, has_arrived in enumerate([is_early, ~is_early], start=1):
-        values = messages.where(has_arrived).select("msg_value")
+        values = replay.read("order_messages", spread=True).where(has_arrived).select("msg_value")
         values.write.mode("append").parquet(replay.path("topic"))
         topic = spark.readStream.schema(values.schema).parquet(replay.path("topic"))
-        counts = order_counts.bank_counts(topic, run).withColumn("run_no", F.lit(run_no))
-        run.start(counts, output).wait()
-    return output.read(spark).withColumnRenamed("group_by", "bank_no").drop("group_by_type")
+        output = replay.run(start, topic, run_no=run_no)
+    return output.withColumnRenamed("group_by", "bank_no").drop("group_by_type")
 
 
 def order_merchant_join(spark: SparkSession, data_dir: str) -> DataFrame:

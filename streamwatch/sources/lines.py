@@ -27,6 +27,6 @@ def stream_text_folder(spark: SparkSession, path: str) -> DataFrame:
     return as_lines(spark.readStream.text(path))
 
 
-def stream_people_folder(spark: SparkSession, path: str) -> DataFrame:
+def stream_people_folder(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """Fields of the headerless ``name,age,timestamp`` files in a folder, later ones included."""
-    return spark.readStream.schema(PEOPLE_FIELDS).options(**CSV_DIALECT).csv(path)
+    return spark.readStream.schema(PEOPLE_FIELDS).options(**CSV_DIALECT).csv(path, sep=separator)

@@ -63,7 +63,7 @@ def rows(result, *columns):
     def plain(value):
         return (value - MIDNIGHT).total_seconds() if isinstance(value, datetime) else value
 
-    records = result.select(*(columns or result.columns)).toArrow().to_pylist()
+    records = (result.select(*columns) if columns else result).toArrow().to_pylist()
     return Counter(tuple(map(plain, record.values())) for record in records)
 
 

@@ -21,6 +21,13 @@ def test_the_filter_pattern_is_the_callers(rig):
     assert found == exactly(("web", "WARN \ufffd"))
 
 
+def test_a_member_can_come_from_the_key(rig):
+    start = partial(log_filters.start_member_extraction, member="a.b", part="msg_key")
+    step = rig.stepper("log_messages", start)
+    found = step(message("plain", offset=4, key='{"a.b":1.50}'), message('{"a.b":2}', key="web"))
+    assert found == exactly(("events", 0, 4, "1.50"))
+
+
 def test_a_group_resumes_from_its_latest_commit_and_commits_anew(spark, rig):
     history = [("g", 0, 9, at(0)), ("g", 0, 4, at(1)), ("other", 1, 0, at(2))]
     commits = frame(spark, "log_commits", history)
@@ -136,6 +143,13 @@ def test_both_name_counts_are_complete_after_every_file(spark, rig):
     assert not running.queries[1].isActive
 
 
+def test_the_separator_and_the_conditions_are_the_callers(spark, rig):
+    land(rig.folder / "people", "Lee, Al;9;2024-03-10 00:01:00\nbob;30;2024-03-10 00:01:00\n")
+    fields, sink = stream_people_folder(spark, rig.path("people"), ";"), Recorder("scope", "name")
+    people.start_name_counts(fields, sink, rig.run(), scopes={"children": "age < 18"}).wait()
+    assert sink.news() == exactly(("children", "Lee, Al"))
+
+
 def test_a_file_is_loaded_once_and_its_problem_lines_are_kept(spark, rig):
     lines = [(1, 1, at(0), "bob,30,"), (1, 2, at(0), "oops"), (2, 1, at(0), "amy,,")]
     for known in (2, 3, 3):
