@@ -79,6 +79,10 @@ def start_pairing(
     return run.start(waits.drop("request_clock", "completion_clock"), sink)
 
 
+def _newest_micros(state: str) -> Column:
+    return F.max(F.when(F.col("state") == state, F.unix_micros("trade_time")))
+
+
 def _mark(events: DataFrame | None, lateness: int) -> Column:
     """The time up to which both kinds of event are complete; null until both have been seen.
 
@@ -87,9 +91,8 @@ def _mark(events: DataFrame | None, lateness: int) -> Column:
     """
     micros = None
     if events is not None:
-        newest = events.groupBy("state").agg(F.unix_micros(F.max("trade_time"))).collect()
-        if len(newest) == 2:
-            micros = min(time for _, time in newest)
+        newest = events.agg(_newest_micros(REQUEST), _newest_micros(COMPLETION)).first()
+        micros = None if None in tuple(newest) else min(newest)
     return shift(F.timestamp_micros(F.lit(micros).cast("bigint")), -lateness)
 
 

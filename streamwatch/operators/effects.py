@@ -123,6 +123,7 @@ def _eliminate_wide(cells: DataFrame, wide: str, count: int, penalty: float) ->
     """The narrow levels' Gram matrix less what the wide factor explains (a Schur complement).
 
     Two extra rows and columns follow the levels: the wide factor's constraint and the residual.
+    Both this matrix and a wide level's list of cells are bounded by the number of narrow levels.
     """
     side = count + 2
 
