@@ -83,11 +83,16 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
 
 def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Add a small text file to a folder so that readers see all of it or nothing."""
+    write_file(spark, folder, name, text.encode())
+
+
+def write_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Add a small file to a folder so that readers see all of it or nothing."""
     draft = f"{folder}/_{name}"
     system, target = _locate(spark, draft)
     output = system.create(target)
     try:
-        output.write(bytearray(text.encode()))
+        output.write(bytearray(content))
     finally:
         output.close()
     rename(spark, draft, f"{folder}/{name}")

@@ -32,7 +32,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether every task of the session sees the same local disk."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def smallest_memory_pool(spark: SparkSession) -> int:

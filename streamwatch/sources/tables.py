@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(TABLES[name]).parquet(path)
-    return _spread(rows, path) if spread else rows
+    return spread_over_cores(rows, path) if spread else rows
 
 
 def stream_table(
@@ -54,10 +54,11 @@ def stream_table(
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     parent, _, leaf = path.rpartition("/")
     rows = reader.parquet(f"{parent}/{{{leaf}}}" if folders.is_file(spark, path) else path)
-    return _spread(rows, path) if spread else rows
+    return spread_over_cores(rows, path) if spread else rows
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if it is one file that would leave most cores idle."""
     spark = rows.sparkSession
     if not folders.is_file(spark, path):
         return rows

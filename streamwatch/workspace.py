@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamwatch.folders import OwnFolders
-from streamwatch.session import runs_on_one_machine
+from streamwatch.folders import OwnFolders, write_file
+from streamwatch.session import fallback_settings, runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame, str], DataFrame]
 """Writes rows under a label and reads them back: ``materialize``, or what ``scratch`` yields."""
 
+# Once rows are stored, nothing reads the shuffles that led to them again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_LIBRARY_ARCHIVE = "streamwatch-library.zip"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder the session names; a single-machine session without one gets a temporary one."""
+    """The folder that the session names.
+
+    A cluster must name one. Only a single-process session that names none gets a temporary
+    folder, and the session's own settings stay as they are.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor reaches")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamwatch-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _folder_of_this_process()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -57,7 +68,30 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         own.keep_only(spark, set())
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, even where it is not installed."""
+    context = spark.sparkContext
+    if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    if not package.is_dir():
+        return  # It runs from an archive that was submitted with the application.
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    folder = new_folder(spark, "library")
+    write_file(spark, folder, _LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(f"{folder}/{_LIBRARY_ARCHIVE}")
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return Path(tempfile.mkdtemp(prefix="streamwatch-")).as_uri()
+
+
 def _store(own: OwnFolders, rows: DataFrame, label: str) -> DataFrame:
-    path = new_folder(rows.sparkSession, label)
-    own.write(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    with fallback_settings(spark, _RELEASE_SHUFFLES):
+        own.write(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
