@@ -12,6 +12,7 @@ Every member is read as text, its *token*. A ``MemberType`` turns the token into
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -23,9 +24,9 @@ from streamwatch.functions.times import parse_time
 
 CENTS = "decimal(18,2)"
 
-# Unicode sets this code point aside for a program's internal use.
-_NUMBER_TAG = chr(0xFDD0)
-_END = "_end_of_wrapped_text"
+# Both markers are drawn afresh by every process and never stored, so no input can forge them.
+_NUMBER_TAG = f"number{secrets.token_hex(8)}:"
+_END = f"end{secrets.token_hex(8)}"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -47,7 +48,7 @@ def valid_text(raw: Column) -> Column:
 
 def tag_numbers(text: Column) -> Column:
     """JSON text with every bare number turned into a tagged string."""
-    return F.regexp_replace(text, _NEXT_NUMBER, rf'$1"\\u{ord(_NUMBER_TAG):04x}$2"')
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
 
 
 def skeleton(text: Column) -> Column:
@@ -101,7 +102,7 @@ class MemberType(NamedTuple):
 
 
 def _bare_number(token: Column) -> Column:
-    return F.when(token.startswith(_NUMBER_TAG), F.substr(token, F.lit(2)))
+    return F.when(token.startswith(_NUMBER_TAG), F.substr(token, F.lit(len(_NUMBER_TAG) + 1)))
 
 
 def _text(token: Column) -> Column:

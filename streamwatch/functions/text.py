@@ -51,6 +51,20 @@ def split_on_blanks(line: Column) -> Column:
     )
 
 
+def split_csv(line: Column, separator: str = ",") -> Column:
+    """The fields of one CSV line as written, however many. Double quotes protect the separator."""
+    mark = re.escape(separator)
+    field = rf'(?s){mark}("(?:[^"]++|"")*+"(?={mark}|\z)|(?:(?!{mark}).)*+)'
+    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+
+
+def csv_value(field: Column) -> Column:
+    """A field of ``split_csv`` without its enclosing quotes; null if it is empty."""
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+
+
 def parse_int(text: Column) -> Column:
     """A 32-bit integer written as an optional sign and digits only; otherwise null."""
     return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("int"))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Fields arrive as text and are typed afterwards: Spark's own CSV types take "2024" for a time.
-PEOPLE_FIELDS = "name string, age string, timestamp string"
+from streamwatch.functions.text import csv_value, split_csv
+from streamwatch.operators.decoding import evaluate_once
 
-# A line with more fields than ``maxColumns`` fails the whole query, so leave ample room for junk.
-CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "maxColumns": "250000"}
+PEOPLE_FIELDS = ("name", "age", "timestamp")
 
 
 def as_lines(raw: DataFrame) -> DataFrame:
@@ -27,6 +26,17 @@ def stream_text_folder(spark: SparkSession, path: str) -> DataFrame:
     return as_lines(spark.readStream.text(path))
 
 
+def with_people_fields(lines: DataFrame, separator: str = ",") -> DataFrame:
+    """Add the first three fields of ``line_text`` as text, and ``n_fields``.
+
+    Spark's own CSV reader takes "2024" for a time and fails on a line with very many fields.
+    """
+    split = evaluate_once(lines, {"fields": split_csv(F.col("line_text"), separator)})
+    values = {name: csv_value(F.get("fields", place)) for place, name in enumerate(PEOPLE_FIELDS)}
+    return split.withColumns({**values, "n_fields": F.size("fields")}).drop("fields")
+
+
 def stream_people_folder(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """Fields of the headerless ``name,age,timestamp`` files in a folder, later ones included."""
-    return spark.readStream.schema(PEOPLE_FIELDS).options(**CSV_DIALECT).csv(path, sep=separator)
+    lines = spark.readStream.text(path).toDF("line_text")
+    return with_people_fields(lines, separator).select(*PEOPLE_FIELDS)

@@ -70,7 +70,7 @@ VALUES = r"""
     9223372036854775808 0.00499999999999999999999 1.00499999999999999999999 true false null
     "" "1" "1.50" "+.5" "5." "1e2" "NaN" "Infinity" "1,5" "١٢" "a\"b\\" "\u7f51\n" "网页" "😀"
     "\ud83d\ude00" "{\"id\":1}" "1.0]" [] {} [1.10,"1.10",null] {"z":1e1,"a":{"id":"x"}}
-    01 1. .5 +1 NaN Infinity 'a' tru "\x" 1e
+    "\ufdd012" "number:12" 01 1. .5 +1 NaN Infinity 'a' tru "\x" 1e
 """.split()
 
 
@@ -93,6 +93,7 @@ def bodies():
     simple = [f'{{"id":{value},"money":{value},"name":{value}}}'.encode() for value in VALUES]
     traps = [b"{}", b"{},null", b"{}]", b"{},null]", b"{},null] {", b"[{}]", b"\xef\xbb\xbf{}"]
     traps += [b"{}]}", b'{}],"values":[1', b'{"id":{{},"money":1}', b'{"name":[tru],"id":"a"}']
+    traps += [b'{"id":"x"},{"_end_of_wrapped_text":""}]} junk', b'{"id":"x"},{"end":""}]} junk']
     broken = [damaged(raw) for _ in range(900) if b"\\ud" not in (raw := body())]
     return [*simple, *traps, *(body() for _ in range(900)), *broken]
 
@@ -217,7 +218,7 @@ def test_csv_lines_keep_what_is_readable(spark):
         "bob,30": ("bob", 30, None, "field_count"),
         "\t": ("\t", None, None, "field_count"),
         f"bob,30,{time},": ("bob", 30, 5, "field_count"),
-        f"bob,30,{time}{',' * 30_000}": ("bob", 30, 5, "field_count"),
+        f"bob,30,{time}{',' * 300_000}": ("bob", 30, 5, "field_count"),
         f"{'n' * 100_000},30,{time}": ("n" * 100_000, 30, 5, None),
     }
     lines = [(1, number, at(0), text) for number, text in enumerate([*expected, "", "  "])]
