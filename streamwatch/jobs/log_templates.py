@@ -4,7 +4,8 @@ Anything with a digit in it is variable from the start. Variable *words* are lea
 A field, which is a word set off by punctuation as in ``ERROR [router]``, is variable wherever it
 occurs once many words have filled it; so even a rare line profits from the common ones. And if
 many shapes differ only in one word, that word's places are a variable, and the shapes merge. This
-is repeated, so lines with several variables are worked out one variable at a time.
+is repeated, so lines with several variables are worked out one variable at a time. At last a rare
+template joins a common one that it merely extends, or of which it is a cut-off beginning.
 
 All learning runs on distinct shapes rather than on lines, and shapes are never compared in
 pairs: each names its possible parents by hash, and the parents are counted.
@@ -12,7 +13,7 @@ pairs: each names its possible parents by hash, and the parents are counted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamwatch.functions.json_text import parse_wrapped, unwrap
@@ -21,7 +22,7 @@ from streamwatch.operators.decoding import evaluate_once
 from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
-from streamwatch.workspace import Store, materialize
+from streamwatch.workspace import Store, materialize, scratch
 
 VARIABLE = "<*>"
 VARIETY = 5
@@ -33,17 +34,23 @@ _PIECE = rf"(?s)<\*>|{_LETTER}++|(?:(?!<\*>|{_LETTER}).)++"
 # Severities tell messages apart however many of them share a text.
 _SEVERITIES = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL")
 
+# A template takes in longer lines only if this many words of its own identify them.
+_TELLING_WORDS = 2
+
 
 def line_shapes(messages: DataFrame, is_new: Column) -> DataFrame:
     """Every non-blank line of every message, its digits levelled, in the catalogue's shape.
 
-    A JSON object counts as one line ``name: value`` per member, so that the variety of its
-    members does not multiply.
+    A JSON object is one line: its ``level`` and the first line of its ``msg`` or ``message``, or,
+    if it has neither, the names of its members. Its other values are context and not wording.
     """
-    text, time = F.col("text"), F.col("broker_time")
-    members = F.map_entries(unwrap(F.col("parsed")))
-    as_lines = F.transform(members, lambda entry: F.concat_ws(": ", entry["key"], entry["value"]))
-    body = F.coalesce(F.array_join(as_lines, "\n"), text)
+    text, time, members = F.col("text"), F.col("broker_time"), unwrap(F.col("parsed"))
+    wording = F.substring_index(F.coalesce(members["msg"], members["message"]), "\n", 1)
+    names = F.sort_array(F.map_keys(members))
+    outline = F.array_join(F.transform(names, lambda name: F.concat(name, F.lit(": 0"))), ", ")
+    body = F.when(wording.isNotNull(), F.concat_ws(" ", members["level"], wording)).otherwise(
+        F.coalesce(outline, text)
+    )
     parsed = F.when(text.startswith("{"), parse_wrapped(text))
     decoded = messages.withColumn("text", decode_utf8(F.col("msg_value")))
     return (
@@ -69,13 +76,14 @@ def learn_templates(
     the template that results is known already. A template ``is_new`` if all its shapes are.
     """
     masked = F.regexp_replace("template", _WITH_DIGITS, VARIABLE)
-    catalogue = store(_add_up(_add_up(shapes).withColumn("template", masked)), "log-shapes")
-    catalogue = store(_add_up(_mask_fields(catalogue, variety)), "log-shapes")
-    sizes = [catalogue.count()]
-    while len(sizes) < 2 or sizes[-1] < sizes[-2]:
-        catalogue = store(_add_up(_generalise(catalogue, variety)), "log-shapes")
-        sizes.append(catalogue.count())
-    return catalogue
+    with scratch(shapes.sparkSession) as step:
+        catalogue = step(_add_up(_add_up(shapes).withColumn("template", masked)), "log-shapes")
+        catalogue = step(_add_up(_mask_fields(catalogue, variety)), "log-shapes")
+        sizes = [catalogue.count()]
+        while len(sizes) < 2 or sizes[-1] < sizes[-2]:
+            catalogue = step(_add_up(_generalise(catalogue, variety)), "log-shapes")
+            sizes.append(catalogue.count())
+        return store(_add_up(_adopt_variants(catalogue, variety)), "log-templates")
 
 
 def start_template_watch(
@@ -143,6 +151,12 @@ def _mask_fields(catalogue: DataFrame, variety: int) -> DataFrame:
     return cut.join(places, "shape", "left").withColumn("template", F.array_join(masked, ""))
 
 
+def _with_shape(catalogue: DataFrame) -> DataFrame:
+    hashes = F.transform(_pieces(), lambda piece, place: F.xxhash64(place, piece))
+    shape = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, one: total.bitwiseXOR(one))
+    return catalogue.withColumn("shape", shape)
+
+
 def _parents(catalogue: DataFrame) -> DataFrame:
     """Per shape and word, the hash of the template that has a variable in that word's places.
 
@@ -161,9 +175,7 @@ def _parents(catalogue: DataFrame) -> DataFrame:
 
 def _generalise(catalogue: DataFrame, variety: int) -> DataFrame:
     """Turn at most one word of each shape into a variable: the one with the most alternatives."""
-    hashes = F.transform(_pieces(), lambda piece, place: F.xxhash64(place, piece))
-    shape = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, one: total.bitwiseXOR(one))
-    shapes = catalogue.withColumn("shape", shape)
+    shapes = _with_shape(catalogue)
     parents = _parents(shapes)
     accepted = (
         parents.select("parent", F.lit(1).alias("support"))
@@ -181,3 +193,40 @@ def _generalise(catalogue: DataFrame, variety: int) -> DataFrame:
         _pieces(), lambda piece: F.when(piece == F.col("word"), VARIABLE).otherwise(piece)
     )
     return shapes.join(choices, "shape", "left").withColumn("template", F.array_join(masked, ""))
+
+
+def _adopt_variants(catalogue: DataFrame, variety: int) -> DataFrame:
+    """Give each template of fewer than ``variety`` lines the common one that it is a variant of.
+
+    Both agree up to some piece, which is found by the hash of all pieces ``before`` it. There the
+    common one ends in a variable that can stand for the rest, or the rare one breaks off.
+    """
+    piece, is_last, is_rare = F.col("piece"), F.col("is_last"), F.col("lines") < variety
+    own, so_far = F.xxhash64("place", piece), Window.partitionBy("shape").orderBy("place")
+    shapes = _with_shape(catalogue)
+    pieces = (
+        shapes.select("shape", "lines", _pieces().alias("pieces"))
+        .select("*", F.posexplode("pieces").alias("place", "piece"))
+        .select("shape", "lines", "place", piece, F.size("pieces").alias("size"))
+        .withColumn("is_last", F.col("place") == F.col("size") - 1)
+        .withColumn("before", F.bit_xor(own).over(so_far).bitwiseXOR(own))
+        .withColumn("words", F.count_if(_is_word(piece)).over(so_far))
+    )
+    is_open = is_last & (piece == VARIABLE) & (F.col("words") >= _TELLING_WORDS)
+    common = (
+        pieces.where(~is_rare)
+        .groupBy("before", piece.alias("known"), is_open.alias("is_open"))
+        .agg(F.max(F.struct("lines", "shape")).alias("host"))
+    )
+    breaks_off = is_last & (F.col("known").startswith(piece) | (F.col("known") == VARIABLE))
+    hosts = (
+        pieces.where(is_rare)
+        .join(common, "before")
+        .where(F.col("is_open") | breaks_off)
+        .groupBy("shape")
+        .agg(F.max(F.struct("place", "host"))["host"]["shape"].alias("host"))
+        .join(shapes.select("shape", "template").toDF("host", "adopted"), "host")
+    )
+    return shapes.join(hosts, "shape", "left").withColumn(
+        "template", F.coalesce("adopted", "template")
+    )
