@@ -46,6 +46,7 @@ class Job(NamedTuple):
 JOBS = {
     "merchant_monitor": Job(order_counts.start_merchant_monitor),
     "bank_monitor": Job(order_counts.start_bank_monitor),
+    "reporting_monitor": Job(order_counts.start_reporting_monitor),
     "publish_counts": Job(order_counts.start_publishing, every=MINUTE),
     "key_counts": Job(order_counts.start_key_counts),
     "hourly_rollup": Job(order_counts.start_hourly_rollup),
@@ -101,6 +102,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "clock_skew": order_lateness.clock_skew,
     "completion_rates": order_outcomes.watched_completion_rates,
     "bank_latency": order_outcomes.latency_by_bank,
+    "requests_in_flight": order_outcomes.requests_in_flight,
     "worst_merchants": order_outcomes.worst_merchants,
     "attribute_completion": order_outcomes.attribute_completion,
     "reconcile": order_ledger.reconcile,
@@ -119,6 +121,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 SOURCES: dict[str, Callable[..., DataFrame]] = {
     "topic": kafka.stream_topic,
+    "topic_from_commits": topics.stream_from_commits,
     "database_table": jdbc.read_database_table,
     "database_query": jdbc.read_database_query,
     "socket": lines.stream_socket,

@@ -6,22 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamwatch.functions.text import decode_utf8, mentions
-from streamwatch.functions.times import MINUTE
-from streamwatch.jobs.order_intake import order_objects
+from streamwatch.functions.times import MINUTE, floor_time
+from streamwatch.jobs.order_intake import order_fields
 from streamwatch.jobs.order_pairs import PATIENCE
 from streamwatch.operators.decoding import evaluate_once
-from streamwatch.operators.interval_join import FLOOD_ROWS, Crowding, IntervalJoin
+from streamwatch.operators.follow_ups import FollowUps
 from streamwatch.operators.joins import join_null_safe
 from streamwatch.operators.throttle import throttle
 from streamwatch.operators.windows import window_aggregate
 from streamwatch.schemas import MESSAGE_POSITION, REQUEST
-from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
+from streamwatch.streaming.marks import start_in_order, start_pairs
+from streamwatch.streaming.memory import Outcome, Turn
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import MergedTable
 
 _ORDER_MENTION = "order=([A-Za-z0-9]+)"
-_PROBE_ONE_IN = 50
 
 
 def is_error() -> Column:
@@ -83,19 +83,20 @@ def alert_outbox(path: str) -> MergedTable:
 def start_throttled_alerts(
     messages: DataFrame, sink: Sink, run: Run, pause: int = 5 * MINUTE
 ) -> Running:
-    """Alert on a source's first error at once, then hold its errors back for ``pause`` seconds.
+    """Alert on a source's first error, then hold its errors back for ``pause`` seconds.
 
-    An alert is delivered again, with a higher count, when a later batch adds errors to its pause.
-    An error that turns up behind the source's latest alert is counted towards that alert.
+    An error waits out the lateness allowance, by the clock of all messages, in case an earlier one
+    is still on its way. An alert is delivered again, with a higher count, when a later batch adds
+    errors to its pause. An error that turns up behind its source's latest alert is set aside.
     """
 
-    def step(turn: Turn) -> Outcome:
-        errors = turn.batch
+    def step(turn: Turn, _mark: Column) -> Outcome:
+        errors, late = turn.batch.where("errors > 0"), None
         if turn.remembered is not None:
             paused = turn.remembered.select("source", F.col("alert_time").alias("paused_at"))
-            errors = join_null_safe(errors, paused, ["source"], "left").select(
-                "source", F.greatest("alert_time", "paused_at").alias("alert_time"), "errors"
-            )
+            placed = join_null_safe(errors, paused, ["source"], "left")
+            is_late = (F.col("alert_time") < F.col("paused_at")).eqNullSafe(True)
+            errors, late = (placed.where(test).drop("paused_at") for test in (~is_late, is_late))
         alerts = turn.cache(
             throttle(turn.with_remembered(errors), "source", "alert_time", "errors", pause)
         )
@@ -103,12 +104,15 @@ def start_throttled_alerts(
         return Outcome(
             alerts if turn.remembered is None else alerts.subtract(turn.remembered),
             alerts.groupBy("source").agg(latest).select("source", "latest.*"),
+            late,
         )
 
-    candidates = messages.where(is_error()).select(
-        _source(), F.col("broker_time").alias("alert_time"), F.lit(1).alias("errors")
+    ticks = messages.select(
+        F.when(is_error(), _source()).alias("source"),
+        F.col("broker_time").alias("alert_time"),
+        is_error().cast("bigint").alias("errors"),
     )
-    return start_with_memory(candidates, step, sink, run)
+    return start_in_order(ticks, "alert_time", step, sink, run)
 
 
 def signatures(messages: DataFrame) -> DataFrame:
@@ -126,59 +130,39 @@ def signatures(messages: DataFrame) -> DataFrame:
     )
 
 
-def _matching(within: int) -> IntervalJoin:
-    return IntervalJoin("id", "requested_at", "logged_at", within, distinct=True)
-
-
-def _requests(orders: DataFrame) -> DataFrame:
-    fields = ["state", "id", "merchant_id", "bank_no"]
-    return (
-        order_objects(orders, fields, keep=[*MESSAGE_POSITION, "broker_time"])
-        .where(F.col("state") == REQUEST)
-        .toDF("order_partition", "order_offset", "requested_at", *fields)
-        .drop("state")
-    )
-
-
-def _errors_naming_orders(logs: DataFrame) -> DataFrame:
-    named = F.regexp_extract(F.col("msg_value").cast("string"), _ORDER_MENTION, 1)
-    return (
-        evaluate_once(logs, {"id": F.when(is_error(), named)})
-        .where(F.col("id") != "")
-        .select(*MESSAGE_POSITION, "broker_time", "id")
-        .toDF("log_partition", "log_offset", "logged_at", "id")
-    )
-
-
-def find_floods(logs: DataFrame, orders: DataFrame, within: int = PATIENCE) -> Crowding:
-    """Where stored messages pile up on one order at one time; pass it to ``start_order_matching``.
-
-    The answer only decides how the join is shared among tasks, never what it returns, so it is
-    taken from a few of the messages rather than by parsing the topic twice.
-    """
-    some_logs, some_orders = (topic.sample(1 / _PROBE_ONE_IN, seed=0) for topic in (logs, orders))
-    return _matching(within).find_crowding(
-        _requests(some_orders),
-        _errors_naming_orders(some_logs),
-        least_rows=FLOOD_ROWS // _PROBE_ONE_IN,
+def _naming(messages: DataFrame, order: Column, *fields: str) -> DataFrame:
+    """Position, time and ``id`` of messages that name an order; of the others, just the second."""
+    names_one = F.col("id").isNotNull()
+    time = F.when(names_one, F.col("broker_time")).otherwise(floor_time("broker_time", 1))
+    return evaluate_once(messages, {"id": order}).select(
+        "id",
+        time.alias("broker_time"),
+        *(F.when(names_one, F.col(name)).alias(name) for name in (*MESSAGE_POSITION, *fields)),
     )
 
 
 def start_order_matching(
-    logs: DataFrame,
-    orders: DataFrame,
-    sink: Sink,
-    run: Run,
-    within: int = PATIENCE,
-    floods: Crowding = Crowding(),
+    logs: DataFrame, orders: DataFrame, sink: Sink, run: Run, within: int = PATIENCE
 ) -> Running:
     """Pair each error that names an order with that order's requests of the seconds before.
 
-    All messages move the watermarks, so the state drains in calm times too.
+    All messages move the mark, so the memory drains in calm times too.
     """
-    logs, orders = (
-        topic.withWatermark("broker_time", f"{run.lateness} seconds") for topic in (logs, orders)
+    parties = ("merchant_id", "bank_no")
+    decoded = order_fields(orders, ["state", "id", *parties], [*MESSAGE_POSITION, "broker_time"])
+    requests = _naming(decoded, F.when(F.col("state") == REQUEST, F.col("id")), *parties)
+    mention = F.regexp_extract(F.col("msg_value").cast("string"), _ORDER_MENTION, 1)
+    errors = _naming(logs, F.when(is_error(), F.nullif(mention, F.lit(""))))
+    events = requests.withColumn("is_log", F.lit(False)).unionByName(
+        errors.withColumn("is_log", F.lit(True)), allowMissingColumns=True
     )
-    pairs = _matching(within).pairs(_requests(orders), _errors_naming_orders(logs), floods)
-    positions = ("log_partition", "log_offset", "order_partition", "order_offset")
-    return run.start(pairs.select(*positions, "id", "merchant_id", "bank_no", "logged_at"), sink)
+    columns = [
+        F.col("answer.partition_id").alias("log_partition"),
+        F.col("answer.msg_offset").alias("log_offset"),
+        F.col("question.partition_id").alias("order_partition"),
+        F.col("question.msg_offset").alias("order_offset"),
+        *(F.col(f"question.{name}") for name in ("id", *parties)),
+        F.col("answer.broker_time").alias("logged_at"),
+    ]
+    rule = FollowUps("id", "broker_time", F.col("is_log"), within)
+    return start_pairs(events, rule, columns, sink, run)

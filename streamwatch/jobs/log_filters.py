@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from streamwatch.functions.json_text import TEXT
 from streamwatch.functions.text import decode_utf8, like, mentions
-from streamwatch.jobs.topics import start_positions
+from streamwatch.jobs.topics import is_unread, start_positions
 from streamwatch.operators.decoding import with_json_members
-from streamwatch.operators.joins import join_lookup
 from streamwatch.operators.rules import match_rules
 from streamwatch.schemas import MESSAGE_POSITION
+from streamwatch.sources import Loader
+from streamwatch.streaming.memory import caching
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import SnapshotTable
-from streamwatch.workspace import scratch
 
 
 def matching_messages(messages: DataFrame, pattern: str = "%ERROR%") -> DataFrame:
@@ -44,12 +44,12 @@ def start_flagging(messages: DataFrame, sink: Sink, run: Run, needle: str = "err
 
 def start_resumed_flagging(
     messages: DataFrame,
-    backlog: DataFrame,
     commits: DataFrame,
     sink: Sink,
     run: Run,
     new_commits: Sink,
     group: str,
+    backlog: DataFrame | None = None,
     needle: str = "error",
 ) -> Running:
     """Flag only what a consumer group has not read, and commit the positions reached.
@@ -59,7 +59,8 @@ def start_resumed_flagging(
     first start. Commits go to ``new_commits``, in the shape of ``commits``, only after the batch's
     flags are written, so a crash loses nothing.
 
-    On Kafka, ``start_from`` lets the reader skip the earlier messages in the first place.
+    On files the positions become a filter in the scan. On Kafka, read the messages with
+    ``stream_from_commits``, which starts at them and needs no ``backlog``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -67,19 +68,15 @@ def start_resumed_flagging(
             (F.max("msg_offset") + 1).alias("next_offset"),
             F.current_timestamp().alias("committed_at"),
         )
-        batch.persist()
-        try:
-            sink.write(batch, batch_id)
+        with caching() as cache:
+            sink.write(cache(batch), batch_id)
             new_commits.write(reached, batch_id)
-        finally:
-            batch.unpersist()
 
     spark, positions = messages.sparkSession, SnapshotTable(f"{run.checkpoint}/start-positions")
     if not positions.batches(spark):
-        positions.put(start_positions(backlog, commits, group))
-    placed = join_lookup(messages, positions.read(spark), "partition_id", "left")
-    unread = placed.where("next_offset IS NULL OR msg_offset >= next_offset")
-    return run.start_batches(flags(unread, needle), handle)
+        positions.put(start_positions(commits, group, backlog))
+    unread = messages.where(is_unread(positions.read(spark).collect()))
+    return run.start_batches(flags(unread, needle), handle, sink, new_commits)
 
 
 def member_values(messages: DataFrame, member: str = "name", part: str = "msg_value") -> DataFrame:
@@ -102,15 +99,14 @@ def start_member_extraction(
     return run.start(member_values(messages, member, part), sink)
 
 
-def start_rule_alerts(messages: DataFrame, rules: DataFrame, sink: Sink, run: Run) -> Running:
-    """Deliver one alert per message and matching rule. Each batch reads ``rules`` again."""
+def start_rule_alerts(messages: DataFrame, load_rules: Loader, sink: Sink, run: Run) -> Running:
+    """Deliver one alert per message and matching rule. Each batch loads the rules afresh."""
     texts = messages.select(
         *MESSAGE_POSITION, "broker_time", decode_utf8(F.col("msg_value")).alias("text")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch(batch.sparkSession) as store:
-            alerts = match_rules(batch, "text", rules, store=store)
-            sink.write(alerts.select(*MESSAGE_POSITION, "rule_id", "broker_time"), batch_id)
+        alerts = match_rules(batch, "text", load_rules(batch.sparkSession))
+        sink.write(alerts.select(*MESSAGE_POSITION, "rule_id", "broker_time"), batch_id)
 
-    return run.start_batches(texts, handle)
+    return run.start_batches(texts, handle, sink)

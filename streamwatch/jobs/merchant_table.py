@@ -51,9 +51,8 @@ def replica_table(path: str) -> MergedTable:
     return MergedTable(path, _deciding_edits)
 
 
-def start_replication(merchants: DataFrame, edits: DataFrame, sink: Sink, run: Run) -> Running:
-    """Write the initial copy to a ``replica_table`` and merge the stream of edits into it."""
-    unedited = merchants.select(
+def _as_first_edits(merchants: DataFrame) -> DataFrame:
+    return merchants.select(
         "id",
         F.lit(None).cast("timestamp").alias("edited_at"),
         F.lit(None).cast("bigint").alias("edit_id"),
@@ -61,10 +60,20 @@ def start_replication(merchants: DataFrame, edits: DataFrame, sink: Sink, run: R
         "org_type",
         "merchant_id",
     )
+
+
+def start_replication(merchants: DataFrame, edits: DataFrame, sink: Sink, run: Run) -> Running:
+    """Write the initial copy to a ``replica_table`` and merge the stream of edits into it."""
+    unedited = _as_first_edits(merchants)
     sink.write(unedited, INITIAL_BATCH)
     return run.start(edits.select(*unedited.columns), sink)
 
 
+def after_edits(merchants: DataFrame, edits: DataFrame) -> DataFrame:
+    """The merchant table as these edits leave it."""
+    return current_rows(_deciding_edits(_as_first_edits(merchants).unionByName(edits)))
+
+
 def current_rows(replica: DataFrame) -> DataFrame:
     """The rows of a ``replica_table`` that exist now, with the edit that last set them."""
     return replica.where(F.col("edit_kind") != "delete").select(

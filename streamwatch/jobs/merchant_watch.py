@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamwatch.functions.times import HOUR, MINUTE, floor_time, shift, slot_of
@@ -10,7 +10,8 @@ from streamwatch.jobs.merchant_table import listing_changes, only_watched
 from streamwatch.jobs.order_intake import timed_orders
 from streamwatch.schemas import TABLES
 from streamwatch.sources import Loader
-from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
+from streamwatch.streaming.marks import start_in_order
+from streamwatch.streaming.memory import Outcome, Turn
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import MergedTable
@@ -74,7 +75,7 @@ def start_live_monitor(
         sink.write(count_as_listed(orders, load_merchants(spark), edits, period), batch_id)
 
     fields = ["merchant_id", "term_type", "state"]
-    return run.start_batches(timed_orders(messages, fields, keep=["broker_time"]), handle)
+    return run.start_batches(timed_orders(messages, fields, keep=["broker_time"]), handle, sink)
 
 
 def _no_edits(spark: SparkSession) -> DataFrame:
@@ -94,19 +95,19 @@ def silence_table(path: str) -> MergedTable:
 
 
 def start_silence_watch(
-    orders: DataFrame, merchants: DataFrame, sink: Sink, run: Run, quiet: int = 30 * MINUTE
+    orders: DataFrame, load_merchants: Loader, sink: Sink, run: Run, quiet: int = 30 * MINUTE
 ) -> Running:
     """Report watched merchants that send nothing for more than ``quiet`` seconds.
 
     A silence is raised, with a null ``resumed_at``, as soon as other merchants' orders show that
-    the time has passed. It is delivered once more when the merchant returns. An order older than
-    the merchant's latest known one changes nothing.
+    the time has passed. It is delivered once more when the merchant returns. Orders wait out the
+    lateness allowance first, and one that is still older than its merchant's latest is set aside.
 
     No silence fits inside a slot of ``quiet`` seconds, so a merchant's orders reduce, before the
     shuffle, to the first and last of each slot.
     """
 
-    def step(turn: Turn) -> Outcome:
+    def step(turn: Turn, mark: Column) -> Outcome:
         spans = turn.batch.groupBy("merchant_id", slot_of("trade_time", quiet).alias("slot")).agg(
             F.min("trade_time").alias("first"),
             F.max("trade_time").alias("silent_since"),
@@ -121,14 +122,18 @@ def start_silence_watch(
             .where(is_remembered | F.col("known").isNull() | (last > F.col("known")))
             .withColumn("resumed_at", F.lead(returns_at).over(merchant.orderBy(last)))
         )
-        mark = timeline.select(shift(F.max(last), -run.lateness)).scalar()
         resumed, was_raised = F.col("resumed_at"), F.coalesce("raised", F.lit(False))
         is_long = F.coalesce(resumed, mark) > shift(last, quiet)
         is_news = F.when(was_raised, resumed.isNotNull()).otherwise(is_long)
+        merchants, late = load_merchants(turn.batch.sparkSession), None
+        if turn.remembered is not None:
+            placed = turn.batch.join(turn.remembered, "merchant_id")
+            late = placed.where(F.col("trade_time") < last).select(*turn.batch.columns)
         return Outcome(
             only_watched(timeline.where(is_news).select("merchant_id", last, resumed), merchants),
             timeline.where(resumed.isNull()).select("merchant_id", last, is_long.alias("raised")),
+            late,
         )
 
     times = orders.where("trade_time IS NOT NULL").select("merchant_id", "trade_time")
-    return start_with_memory(times, step, sink, run)
+    return start_in_order(times, "trade_time", step, sink, run)

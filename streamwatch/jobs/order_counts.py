@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamwatch.functions.json_text import row_json
-from streamwatch.functions.times import HOUR, MINUTE
+from streamwatch.functions.times import HOUR, MINUTE, floor_time, shift
 from streamwatch.jobs.merchant_table import watched_rows
-from streamwatch.jobs.order_intake import order_objects, timed_orders
-from streamwatch.operators.copies import COPIES, fold_within_tasks
-from streamwatch.operators.decoding import evaluate_once
-from streamwatch.operators.joins import join_lookup
+from streamwatch.jobs.order_intake import order_fields, order_objects, timed_orders
 from streamwatch.operators.windows import window_aggregate, window_counts
 from streamwatch.schemas import MESSAGE_POSITION, ORDER_FIELDS
+from streamwatch.sources import Loader
+from streamwatch.streaming.marks import close_windows
+from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import SnapshotTable
@@ -23,27 +24,21 @@ from streamwatch.streaming.tables import SnapshotTable
 ORDER_KEYS = ("bank_no", "agent_id", "merchant_id", "group_id")
 
 _DETAIL = ("term_type", "state")
+_COUNT = ("window_start", "window_end", "group_by", *_DETAIL, "cnt", "group_by_type")
 
 
 def minute_counts(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Orders per minute, terminal type and state, once for each of the given key columns.
 
     ``group_by_type`` names the key column and ``group_by`` is its value, so counts by different
-    keys share one shape and, in a stream, one pass and one state store. Where the orders have a
-    column ``copies``, each counts that many times.
+    keys share one shape and, in a stream, one pass and one state store.
     """
     tagged = [
         F.struct(F.col(key).alias("group_by"), F.lit(key).alias("group_by_type")) for key in keys
     ]
-    count = F.sum(COPIES) if COPIES in orders.columns else F.count("*")
-    counts = window_aggregate(
-        orders.select("*", F.inline(F.array(*tagged))),
-        "trade_time",
-        MINUTE,
-        ["group_by", "group_by_type", *_DETAIL],
-        count.alias("cnt"),
-    )
-    return counts.select("window_start", "window_end", "group_by", *_DETAIL, "cnt", "group_by_type")
+    keyed = orders.select("*", F.inline(F.array(*tagged)))
+    counts = window_counts(keyed, "trade_time", MINUTE, ["group_by", "group_by_type", *_DETAIL])
+    return counts.select(*_COUNT)
 
 
 def count_messages(counts: DataFrame) -> DataFrame:
@@ -65,37 +60,6 @@ def bank_counts(messages: DataFrame, run: Run) -> DataFrame:
     return minute_counts(run.watermark(orders, "trade_time"), ["bank_no"])
 
 
-def watched_merchant_counts(
-    messages: DataFrame, merchants: DataFrame, run: Run, all_orders_keep_time: bool = False
-) -> DataFrame:
-    """The stream of closed minute counts by watched merchant.
-
-    An order counts once per watched listing of its merchant. Only such orders move the
-    watermark, so a wrong clock at an unwatched merchant cannot close windows early. With
-    ``all_orders_keep_time`` every order does, so minutes close on time for a quiet watch list too.
-    """
-    orders = timed_orders(messages, ["merchant_id", *_DETAIL])
-    if all_orders_keep_time:
-        timed = run.watermark(orders, "trade_time")
-        unfiltered = evaluate_once(timed, {"merchant_id": F.col("merchant_id")})
-        watched = _weigh_by_listings(unfiltered, merchants)
-    else:
-        watched = run.watermark(_weigh_by_listings(orders, merchants), "trade_time")
-    return minute_counts(watched, ["merchant_id"])
-
-
-def _weigh_by_listings(orders: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Watched merchants' orders. Further listings raise their ``copies`` rather than add rows."""
-    listings = watched_rows(merchants).groupBy("merchant_id").agg(F.count("*").alias("listings"))
-    paired = join_lookup(
-        orders.withColumn(COPIES, F.lit(1).cast("bigint")),
-        listings,
-        "merchant_id",
-        condense=lambda rows: fold_within_tasks(rows, "trade_time", MINUTE),
-    )
-    return paired.withColumn(COPIES, F.col(COPIES) * F.col("listings"))
-
-
 def start_bank_monitor(messages: DataFrame, sink: Sink, run: Run) -> Running:
     """Count all orders per minute, bank, terminal type and state."""
     return run.start(bank_counts(messages, run), sink)
@@ -103,30 +67,124 @@ def start_bank_monitor(messages: DataFrame, sink: Sink, run: Run) -> Running:
 
 def start_merchant_monitor(
     messages: DataFrame,
-    merchants: DataFrame,
+    load_merchants: Loader,
     sink: Sink,
     run: Run,
     all_orders_keep_time: bool = False,
+    stamp_period: int | None = None,
+    encode: Callable[[DataFrame], DataFrame] = lambda counts: counts,
 ) -> Running:
     """Count watched merchants' orders per minute, terminal type and state.
 
-    When ``merchants`` is a database table, each batch reads it anew, so edits take effect without
-    a restart. Spark lists a table of files only once; ``start_live_monitor`` reloads those too.
+    Every batch loads the list afresh, be it a database table, files or a shared snapshot, so edits
+    take effect without a restart. An order counts once per watched listing of its merchant. Orders
+    are counted before they meet the list, so the join has no hot key, and Spark chooses its
+    strategy anew for each batch.
+
+    Only watched orders move the mark, so a wrong clock at an unwatched merchant cannot close
+    minutes early. With ``all_orders_keep_time`` every order does, so minutes close on time for a
+    quiet watch list too. With ``stamp_period``, ``closed_in`` tells in which period of that many
+    seconds the broker received the batch that closed a minute.
+    """
+
+    def deliver(counts: DataFrame, received: Column) -> DataFrame:
+        stamp = [floor_time(received, stamp_period).alias("closed_in")] if stamp_period else []
+        return encode(counts.where("cnt > 0").select(*_COUNT, *stamp))
+
+    def step(turn: Turn) -> Outcome:
+        listings = watched_rows(load_merchants(turn.batch.sparkSession)).groupBy(
+            F.col("merchant_id").alias("group_by")
+        )
+        counts = (
+            _batch_counts(turn.batch, "merchant_id")
+            .join(listings.count(), "group_by", "left" if all_orders_keep_time else "inner")
+            .withColumn("cnt", F.col("cnt") * F.zeroifnull("count"))
+            .drop("count")
+            .transform(turn.cache)
+        )
+        closed, still_open, late = close_windows(turn, counts.drop("received"), run.lateness)
+        received = counts.select(F.max("received")).scalar()
+        late = None if late is None else late.where("cnt > 0")
+        return Outcome(deliver(closed, received), still_open, late)
+
+    def flush(turn: Turn) -> DataFrame:
+        return deliver(turn.remembered, F.lit(None).cast("timestamp"))
+
+    orders = timed_orders(messages, ["merchant_id", *_DETAIL], keep=["broker_time"])
+    return start_with_memory(orders, step, sink, run, flush)
+
+
+def start_reporting_monitor(
+    messages: DataFrame, sink: Sink, run: Run, report: Sink, period: int = HOUR
+) -> Running:
+    """Count orders like the bank monitor, and account for every message in ``report``.
+
+    Each batch gets one row, under the ``period`` in which the broker received it: the messages
+    read, ``skipped`` as no order and ``dropped`` as late, the mark, and the groups and events that
+    it emitted and that are still open. Spark's own metrics cannot give these exactly, because they
+    are taken after the map-side aggregation.
     """
-    return run.start(watched_merchant_counts(messages, merchants, run, all_orders_keep_time), sink)
+
+    def step(turn: Turn) -> Outcome:
+        counts = turn.cache(_batch_counts(turn.batch, "bank_no"))
+        events = counts.where("window_end IS NOT NULL").drop("received")
+        outcome = close_windows(turn, events, run.lateness)
+        report.write(_account_for(counts, outcome, period, run.lateness), turn.batch_id)
+        return outcome._replace(output=outcome.output.select(*_COUNT))
+
+    run.claim(messages.sparkSession, report)
+    orders = order_fields(messages, ["trade_time", "bank_no", *_DETAIL], keep=["broker_time"])
+    return start_with_memory(orders, step, sink, run, lambda turn: turn.remembered.select(*_COUNT))
+
+
+def _batch_counts(orders: DataFrame, key: str) -> DataFrame:
+    minute = floor_time("trade_time", MINUTE)
+    return orders.groupBy(
+        minute.alias("window_start"),
+        shift(minute, MINUTE).alias("window_end"),
+        F.col(key).alias("group_by"),
+        F.lit(key).alias("group_by_type"),
+        *_DETAIL,
+    ).agg(
+        F.count("*").alias("cnt"),
+        F.max("trade_time").alias("newest"),
+        F.max("broker_time").alias("received"),
+    )
 
 
-def start_publishing(messages: DataFrame, merchants: DataFrame, sink: Sink, run: Run) -> Running:
+def _account_for(counts: DataFrame, outcome: Outcome, period: int, lateness: int) -> DataFrame:
+    def events(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("cnt")).otherwise(0))
+
+    fate, groups = F.col("fate"), counts.withColumn("fate", F.lit("read"))
+    for name, part in zip(("emitted", "open", "late"), outcome):
+        if part is not None:
+            groups = groups.unionByName(part.withColumn("fate", F.lit(name)), True)
+    return groups.agg(
+        floor_time(F.max("received"), period).alias("batch_start"),
+        events(fate == "read").alias("messages"),
+        events(F.col("window_end").isNull()).alias("skipped"),
+        events(fate == "late").alias("dropped"),
+        shift(F.max("newest"), -lateness).alias("mark"),
+        F.count_if(fate == "emitted").alias("emitted_groups"),
+        events(fate == "emitted").alias("emitted_events"),
+        F.count_if(fate == "open").alias("open_groups"),
+        events(fate == "open").alias("open_events"),
+    ).where("messages > 0")
+
+
+def start_publishing(messages: DataFrame, load_merchants: Loader, sink: Sink, run: Run) -> Running:
     """Publish the bank and the merchant counts as JSON to one destination.
 
     They are two queries because each closes its minutes by its own orders' clock. The job ends when
     either stops. ``Run(every=60)`` publishes once a minute, and is the default in a job file.
     """
-    plans = {
-        "bank": lambda own: count_messages(bank_counts(messages, own)),
-        "merchant": lambda own: count_messages(watched_merchant_counts(messages, merchants, own)),
-    }
-    return run.start_branches(plans, sink)
+
+    def bank(branch: Sink, own: Run) -> Running:
+        return own.start(count_messages(bank_counts(messages, own)), branch)
+
+    merchant = partial(start_merchant_monitor, messages, load_merchants, encode=count_messages)
+    return run.start_branches({"bank": bank, "merchant": merchant}, sink)
 
 
 def start_key_counts(
@@ -161,6 +219,8 @@ def start_enrichment(messages: DataFrame, merchants: DataFrame, sink: Sink, run:
     """Append each order once per listing of its merchant, watched or not.
 
     The merchant table is copied once at the start, so the database is spared a scan per batch.
+    The copy has a known size: Spark broadcasts it if it is small, and otherwise splits a hot
+    merchant's orders in an adaptive skew join.
     """
     listings = merchants.select(
         F.col("org_type").cast("string").alias("org_type"),
@@ -168,5 +228,5 @@ def start_enrichment(messages: DataFrame, merchants: DataFrame, sink: Sink, run:
         F.col("id").cast("bigint").alias("filter_id"),
     )
     copied = SnapshotTable(f"{run.checkpoint}/listings").put(listings)
-    joined = join_lookup(order_objects(messages, keep=MESSAGE_POSITION), copied, "merchant_id")
+    joined = order_objects(messages, keep=MESSAGE_POSITION).join(copied, "merchant_id")
     return run.start(joined.select(*MESSAGE_POSITION, *ORDER_FIELDS, "org_type", "filter_id"), sink)

@@ -29,6 +29,10 @@ def _typed(field: str) -> Column:
     return _TYPES[field].read(F.col("members")[field])
 
 
+def _typed_fields(parsed: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    return evaluate_once(parsed, {field: _typed(field) for field in fields}).select(*keep, *fields)
+
+
 def decode_orders(messages: DataFrame) -> DataFrame:
     """One row per message with the nine typed order fields; a bad value nulls only its own field.
 
@@ -42,12 +46,16 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     )
 
 
+def order_fields(messages: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The envelope columns ``keep`` and the typed ``fields``, null if need be, of every message."""
+    return _typed_fields(_with_members(messages, fields), fields, keep)
+
+
 def order_objects(
     messages: DataFrame, fields: Sequence[str] = ORDER_FIELDS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The envelope columns ``keep`` and the typed ``fields`` of messages that hold an object."""
-    objects = _with_members(messages, fields).where("members IS NOT NULL")
-    return evaluate_once(objects, {field: _typed(field) for field in fields}).select(*keep, *fields)
+    """Like ``order_fields``, for the messages that hold an object."""
+    return _typed_fields(_with_members(messages, fields).where("members IS NOT NULL"), fields, keep)
 
 
 def timed_orders(

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamwatch.functions.times import DAY, MINUTE, floor_time, seconds_between, shift, slot_of
-from streamwatch.operators.joins import join_lookup
 from streamwatch.operators.sequences import Ordering, with_earlier_max
 from streamwatch.operators.windows import window_aggregate
+from streamwatch.streaming.marks import mark_of
 from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
 from streamwatch.streaming.runs import LATENESS, Run, Running
 from streamwatch.streaming.sinks import Sink
@@ -82,7 +82,7 @@ def _add_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("window_start", "window_end", "bank_no").agg(
         F.sum("cnt").alias("cnt"),
         F.sum("dropped").alias("dropped"),
-        F.max("newest").alias("newest"),
+        F.max("mark").alias("mark"),
     )
 
 
@@ -101,6 +101,9 @@ def start_late_drop(
     same per micro-batch, but discards such rows unseen and lets the trigger decide what a batch
     is. Here they go to ``dropped``, and catching up after an outage gives the same tallies as
     running live.
+
+    A delivery is complete once the next has begun or the input has ended. Only then do its orders
+    close minutes, and a straggler of it is judged by the mark in force, so a closed count is final.
     """
 
     def step(turn: Turn) -> Outcome:
@@ -115,13 +118,14 @@ def start_late_drop(
             )
         )
         newest = turn.with_remembered(counts.select("delivery", "newest")).groupBy("delivery")
-        deliveries = turn.store(newest.agg(F.max("newest").alias("newest")), "deliveries")
+        in_force = mark_of(turn.remembered, F.max("mark"), lateness=0)
         # This window is not partitioned, but it holds just one row per delivery.
         before = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
-        marks = deliveries.select(
-            "delivery", shift(F.max("newest").over(before), -run.lateness).alias("mark")
-        )
-        late = join_lookup(turn.batch, marks, "delivery").where(_minute_end() <= F.col("mark"))
+        mark = F.greatest(shift(F.max("newest").over(before), -run.lateness), in_force)
+        deliveries = newest.agg(F.max("newest").alias("newest")).withColumn("mark", mark)
+        deliveries = turn.store(deliveries, "deliveries")
+        marks = deliveries.drop("newest")
+        late = turn.batch.join(marks, "delivery").where(_minute_end() <= F.col("mark"))
         dropped.write(late.select(*orders.columns), turn.batch_id)
         lost = F.when(F.col("window_end") <= F.col("mark"), F.col("orders")).otherwise(0)
         tallies = counts.join(marks, "delivery").withColumns(
@@ -129,15 +133,22 @@ def start_late_drop(
         )
         return Outcome(_add_tallies(tallies), deliveries)
 
+    def flush(turn: Turn) -> DataFrame:
+        final = turn.remembered.agg(shift(F.max("newest"), -run.lateness).alias("mark"))
+        no_minute = dict.fromkeys(["window_start", "window_end"], F.lit(None).cast("timestamp"))
+        no_orders = {"bank_no": F.lit(None).cast("string"), "cnt": F.lit(0), "dropped": F.lit(0)}
+        return _add_tallies(final.withColumns(no_minute | no_orders))
+
+    run.claim(orders.sparkSession, dropped)
     timed = orders.where("trade_time IS NOT NULL")
     delivered = timed.withColumn("delivery", slot_of("arrival_time", period))
-    return start_with_memory(delivered, step, sink, run)
+    return start_with_memory(delivered, step, sink, run, flush)
 
 
-def closed_tallies(tallies: DataFrame, lateness: int = LATENESS) -> DataFrame:
+def closed_tallies(tallies: DataFrame) -> DataFrame:
     """The tallies of closed minutes, whose kept count is final."""
-    mark = tallies.select(shift(F.max("newest"), -lateness)).scalar()
-    return tallies.where(F.col("window_end") <= mark).drop("newest")
+    mark = tallies.select(F.max("mark")).scalar()
+    return tallies.where(F.col("window_end") <= mark).drop("mark")
 
 
 def _greatest_counts(counts: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from streamwatch.functions.json_text import CENTS
 from streamwatch.functions.times import utc_date
 from streamwatch.jobs.order_rates import traffic
 from streamwatch.schemas import COMPLETION, ORDER_FIELDS, REQUEST
-from streamwatch.streaming.dedup import start_distinct
+from streamwatch.streaming.marks import mark_of, not_before
+from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import MergedTable
@@ -19,9 +20,31 @@ _QUANTILE_SKETCH_SIZE = 4096
 
 
 def start_deduplication(orders: DataFrame, sink: Sink, run: Run) -> Running:
-    """Pass on each timed order event once, however often it is resent within the lateness."""
+    """Pass on each timed order event once, however often and however late it is resent.
+
+    Events behind the mark are forgotten. One that arrives there might be a repeat, so it is set
+    aside instead. Spark's streaming ``dropDuplicates`` follows the same rule, but discards such
+    rows unseen and ships every copy of an event to one task; here copies fold before the shuffle.
+    """
+
+    def is_recent(rows: DataFrame | None) -> Column:
+        return not_before("trade_time", mark_of(rows, F.max("trade_time"), run.lateness))
+
+    def step(turn: Turn) -> Outcome:
+        in_time = is_recent(turn.remembered)
+        seen = turn.cache(
+            turn.with_remembered(turn.batch.where(in_time).withColumn("arrived", F.lit(True)))
+            .groupBy(*ORDER_FIELDS)
+            .agg(F.bool_and(F.col("arrived").isNotNull()).alias("is_new"))
+        )
+        return Outcome(
+            seen.where("is_new").drop("is_new"),
+            seen.where(is_recent(seen)).drop("is_new"),
+            None if turn.remembered is None else turn.batch.where(~in_time),
+        )
+
     events = orders.where("trade_time IS NOT NULL").select(*ORDER_FIELDS)
-    return start_distinct(events, "trade_time", run.lateness, sink, run)
+    return start_with_memory(events, step, sink, run)
 
 
 def latest_status(statuses: DataFrame) -> DataFrame:

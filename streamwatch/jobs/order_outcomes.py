@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamwatch.functions.times import HOUR, MINUTE, floor_time, seconds_between, slot_of, utc_date
+from streamwatch.functions.times import (
+    HOUR,
+    MICROS,
+    MINUTE,
+    floor_div,
+    floor_time,
+    seconds_between,
+    shift,
+    slot_of,
+    utc_date,
+)
 from streamwatch.jobs.merchant_table import only_watched
 from streamwatch.jobs.order_pairs import PATIENCE, completions_within, requests_and_completions
 from streamwatch.jobs.order_rates import outage_episodes
 from streamwatch.operators.effects import additive_effects
 from streamwatch.operators.ranking import exact_percentiles, top_rows
+from streamwatch.workspace import materialize
 
 
 def request_outcomes(orders: DataFrame, *fields: str, within: int = PATIENCE) -> DataFrame:
@@ -35,6 +48,47 @@ def latency_by_bank(orders: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed({"size": "answered", "mean": "mean_seconds"})
 
 
+def requests_in_flight(orders: DataFrame, within: int = PATIENCE) -> DataFrame:
+    """Per bank and minute: the most requests waiting at once, when that first was, and the mean.
+
+    A request waits until its first answer, or for ``within`` seconds. Each wait is cut at the
+    minutes' edges, so every minute is swept on its own and no running count spans a bank's history.
+    """
+    minute = MINUTE * MICROS
+    start, end, opens = F.col("start"), F.col("end"), F.col("slot") * minute
+    slots = F.sequence(floor_div(start, minute), floor_div(end - 1, minute))
+    moments = F.array(
+        F.struct(F.greatest(start - opens, F.lit(0)).alias("tick"), F.lit(1).alias("change")),
+        F.struct(F.least(end - opens, F.lit(minute)).alias("tick"), F.lit(-1).alias("change")),
+    )
+    changes = (
+        request_outcomes(orders, "bank_no", within=within)
+        .select(
+            "bank_no",
+            F.unix_micros("trade_time").alias("start"),
+            F.unix_micros(F.coalesce("answered_at", shift("trade_time", within))).alias("end"),
+        )
+        .where(start < end)
+        .withColumn("slot", F.explode(slots))
+        .select("bank_no", "slot", F.inline(moments))
+        .groupBy("bank_no", "slot", "tick")
+        .agg(F.sum("change").alias("change"))
+    )
+    waiting = F.sum("change").over(Window.partitionBy("bank_no", "slot").orderBy("tick"))
+    peak = F.min_by("tick", F.struct(-F.col("waiting"), "tick"))
+    return (
+        changes.withColumn("waiting", waiting)
+        .groupBy("bank_no", "slot")
+        .agg(
+            F.timestamp_micros(opens).alias("window_start"),
+            F.max("waiting").alias("peak_waiting"),
+            F.timestamp_micros(opens + peak).alias("peak_at"),
+            (-F.sum(F.col("change") * F.col("tick")) / minute).alias("mean_waiting"),
+        )
+        .drop("slot")
+    )
+
+
 def hourly_completion(orders: DataFrame) -> DataFrame:
     """``requests`` and ``completed`` per hour and merchant."""
     return (
@@ -69,12 +123,19 @@ def worst_merchants(orders: DataFrame, size: int = 10) -> DataFrame:
 def outage_impact(orders: DataFrame, width: int = 10 * MINUTE) -> DataFrame:
     """Per outage episode and merchant that it hit: the requests left unanswered and their money.
 
-    Episodes consist of whole windows. Requests are therefore summed per window first and meet
-    the episodes in an equality join rather than a range join.
+    Episodes consist of whole windows. Only orders in or just after such a window are followed up,
+    and their sums per window meet the episodes in an equality join rather than a range join.
     """
+    slots = F.sequence(slot_of("episode_start", width), slot_of("episode_end", width) - 1)
+    episode = ("bank_no", "episode_start", "episode_end")
+    failing = outage_episodes(orders, width).select(*episode, F.explode(slots).alias("slot"))
+    failing = materialize(failing, "failing-windows")
+    reach = F.sequence("slot", F.col("slot") + math.ceil(PATIENCE / width))
+    needed = failing.select(F.explode(reach).alias("slot")).distinct()
+    nearby = orders.join(needed, slot_of("trade_time", width) == F.col("slot"), "left_semi")
     failed = F.col("answered_at").isNull()
     per_window = (
-        request_outcomes(orders, "bank_no", "merchant_id", "money")
+        request_outcomes(nearby, "bank_no", "merchant_id", "money")
         .groupBy("bank_no", slot_of("trade_time", width).alias("slot"), "merchant_id")
         .agg(
             F.count("*").alias("requests"),
@@ -82,9 +143,6 @@ def outage_impact(orders: DataFrame, width: int = 10 * MINUTE) -> DataFrame:
             F.sum(F.when(failed, F.col("money"))).alias("money"),
         )
     )
-    slots = F.sequence(slot_of("episode_start", width), slot_of("episode_end", width) - 1)
-    episode = ("bank_no", "episode_start", "episode_end")
-    failing = outage_episodes(orders, width).select(*episode, F.explode(slots).alias("slot"))
     return (
         per_window.join(failing, ["bank_no", "slot"])
         .groupBy(*episode, "merchant_id")

@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.functions.times import (
-    MINUTE,
-    after_first_watermark,
-    floor_time,
-    seconds_between,
-    shift,
-)
+from streamwatch.functions.times import MINUTE, floor_time, seconds_between, shift
 from streamwatch.operators.copies import COPIES, fold_copies, unfold_copies
 from streamwatch.operators.follow_ups import FollowUps
-from streamwatch.operators.interval_join import Crowding, IntervalJoin
 from streamwatch.operators.windows import window_aggregate
 from streamwatch.schemas import COMPLETION, REQUEST
+from streamwatch.streaming.marks import mark_of, not_before, slower_side, start_pairs
 from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
@@ -42,62 +36,26 @@ def requests_and_completions(orders: DataFrame, *request_fields: str) -> DataFra
     )
 
 
-def _pairing(within: int) -> IntervalJoin:
-    return IntervalJoin("id", "request_clock", "completion_clock", within)
+def start_pairing(orders: DataFrame, sink: Sink, run: Run, within: int = PATIENCE) -> Running:
+    """Deliver each pair of a request and a completion as soon as both have arrived.
 
-
-def _sides(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Requests and completions, each with its time and the clock that the watermark reads."""
-
-    def side(state: str, name: str, *fields: str) -> DataFrame:
-        time = F.col("trade_time")
-        clock = after_first_watermark(time).alias(f"{name}_clock")
-        events = orders.where(F.col("state") == state)
-        return events.select("id", *fields, time.alias(f"{name}_time"), clock)
-
-    return side(REQUEST, "request", "merchant_id", "bank_no"), side(COMPLETION, "completion")
-
-
-def find_floods(backlog: DataFrame, within: int = PATIENCE) -> Crowding:
-    """Where stored orders pile up on one id at one time; pass it to ``start_pairing``."""
-    return _pairing(within).find_crowding(*_sides(backlog))
-
-
-def start_pairing(
-    orders: DataFrame, sink: Sink, run: Run, within: int = PATIENCE, floods: Crowding = Crowding()
-) -> Running:
-    """Deliver each pair of a request and a completion as soon as both have arrived."""
-    requests, completions = _sides(orders)
-    lateness = f"{run.lateness} seconds"
-    pairs = _pairing(within).pairs(
-        requests.withWatermark("request_clock", lateness),
-        completions.withWatermark("completion_clock", lateness),
-        floods,
-    )
-    wait = seconds_between("request_time", "completion_time")
-    waits = pairs.where(wait.between(0, within)).withColumn("wait_seconds", wait)
-    return run.start(waits.drop("request_clock", "completion_clock"), sink)
-
-
-def _newest_micros(state: str) -> Column:
-    return F.max(F.when(F.col("state") == state, F.unix_micros("trade_time")))
-
-
-def _mark(events: DataFrame | None, lateness: int) -> Column:
-    """The time up to which both kinds of event are complete; null until both have been seen.
-
-    The newest event of each kind is never behind the mark, so the remembered events alone give
-    the mark of the batch before.
+    Spark's stream join would try every request of an id against every completion of that id. Here
+    a batch costs as much as its events and its pairs.
     """
-    micros = None
-    if events is not None:
-        newest = events.agg(_newest_micros(REQUEST), _newest_micros(COMPLETION)).first()
-        micros = None if None in tuple(newest) else min(newest)
-    return shift(F.timestamp_micros(F.lit(micros).cast("bigint")), -lateness)
+    times = F.col("question.trade_time"), F.col("answer.trade_time")
+    columns = [
+        *(F.col(f"question.{name}") for name in ("id", "merchant_id", "bank_no")),
+        times[0].alias("request_time"),
+        times[1].alias("completion_time"),
+        seconds_between(*times).alias("wait_seconds"),
+    ]
+    events = requests_and_completions(orders, "merchant_id", "bank_no")
+    return start_pairs(events, completions_within(within), columns, sink, run)
 
 
-def _not_before(time: str, limit: Column) -> Column:
-    return limit.isNull() | (F.col(time) >= limit)
+def _mark(events: DataFrame | None, lateness: int) -> Column:
+    """The time up to which both kinds of event are complete; null until both have been seen."""
+    return mark_of(events, slower_side(completions_within(PATIENCE)), lateness)
 
 
 def start_timeouts(orders: DataFrame, sink: Sink, run: Run, within: int = PATIENCE) -> Running:
@@ -105,13 +63,13 @@ def start_timeouts(orders: DataFrame, sink: Sink, run: Run, within: int = PATIEN
 
     An outer stream join would list every answered pair only to discard it. Here each batch is
     swept once, and only events that can still matter are remembered. A request that arrives after
-    its own deadline was settled cannot be judged any more and raises nothing.
+    its own deadline was settled cannot be judged any more and is set aside.
     """
     fields = ("merchant_id", "bank_no", "money")
 
     def step(turn: Turn) -> Outcome:
         settled = shift(_mark(turn.remembered, run.lateness), -within)
-        arrived = turn.batch.where(_not_before("trade_time", settled)).withColumn(COPIES, F.lit(1))
+        arrived = turn.batch.where(not_before("trade_time", settled)).withColumn(COPIES, F.lit(1))
         events = turn.cache(fold_copies(turn.with_remembered(arrived)))
         due = shift(_mark(events, run.lateness), -within)
         timeouts = (
@@ -126,7 +84,8 @@ def start_timeouts(orders: DataFrame, sink: Sink, run: Run, within: int = PATIEN
                 COPIES,
             )
         )
-        return Outcome(unfold_copies(timeouts), events.where(_not_before("trade_time", due)))
+        late = None if turn.remembered is None else turn.batch.where(F.col("trade_time") < settled)
+        return Outcome(unfold_copies(timeouts), events.where(not_before("trade_time", due)), late)
 
     return start_with_memory(requests_and_completions(orders, *fields), step, sink, run)
 
@@ -151,25 +110,26 @@ def start_pair_counts(orders: DataFrame, sink: Sink, run: Run, within: int = PAT
     """Deliver one final row of pair counts per minute and bank, once both streams have passed it.
 
     The pairs are counted without being listed, so a much-reused id costs no more than its events.
+    Events of minutes that were already delivered are set aside.
     """
 
     def first_open(events: DataFrame | None) -> Column:
         return floor_time(_mark(events, run.lateness), MINUTE)
 
     def counts_from(start: Column, events: DataFrame) -> DataFrame:
-        return pair_counts(events, within).where(_not_before("window_start", start))
+        return pair_counts(events, within).where(not_before("window_start", start))
 
     def step(turn: Turn) -> Outcome:
         arrived = turn.batch.withColumn(COPIES, F.lit(1))
         events = turn.cache(fold_copies(turn.with_remembered(arrived)))
-        still_open = first_open(events)
-        pending = counts_from(first_open(turn.remembered), events)
+        was_open, still_open = first_open(turn.remembered), first_open(events)
         return Outcome(
-            pending.where(F.col("window_start") < still_open),
-            events.where(_not_before("trade_time", shift(still_open, -within))),
+            counts_from(was_open, events).where(F.col("window_start") < still_open),
+            events.where(not_before("trade_time", shift(still_open, -within))),
+            None if turn.remembered is None else turn.batch.where(F.col("trade_time") < was_open),
         )
 
-    def flush(remembered: DataFrame) -> DataFrame:
-        return counts_from(first_open(remembered), remembered)
+    def flush(turn: Turn) -> DataFrame:
+        return counts_from(first_open(turn.remembered), turn.remembered)
 
     return start_with_memory(requests_and_completions(orders, "bank_no"), step, sink, run, flush)

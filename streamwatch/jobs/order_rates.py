@@ -161,5 +161,7 @@ def start_anomaly_scoring(
         *_outcomes(success),
     )
     return run.start_batches(
-        counts, lambda closed, batch_id: sink.write(score_windows(closed, rates, z_limit), batch_id)
+        counts,
+        lambda closed, batch_id: sink.write(score_windows(closed, rates, z_limit), batch_id),
+        sink,
     )

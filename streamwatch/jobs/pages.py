@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamwatch.functions.times import HOUR, MICROS, MINUTE, floor_div, slot_of
+from streamwatch.functions.times import MICROS, MINUTE, floor_div, slot_of, utc_date
 from streamwatch.operators.rules import match_rules
 from streamwatch.operators.sequences import Ordering, with_previous
-from streamwatch.streaming.dedup import start_distinct
-from streamwatch.streaming.memory import Outcome, Turn, start_with_memory
+from streamwatch.streaming.marks import start_in_order
+from streamwatch.streaming.memory import Outcome, Turn, caching
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
-from streamwatch.streaming.tables import AppendTable
+from streamwatch.streaming.tables import AppendTable, MergedTable
 from streamwatch.workspace import materialize
 
 POLL_SECONDS = 300
@@ -55,30 +55,49 @@ def keyword_outbox(path: str) -> AppendTable:
 
 
 def start_keyword_alerts(
-    polls: DataFrame, sink: Sink, run: Run, phrase: str, subject: str, horizon: int = HOUR
+    polls: DataFrame, sink: Sink, run: Run, phrase: str, subject: str
 ) -> Running:
     """Record every poll once, as an alert or as a negative result.
 
-    A page that keeps the phrase alerts again at each poll. A poll that is delivered twice within
-    ``horizon`` seconds counts once. ``Run(every=POLL_SECONDS)`` keeps step with the polling, and is
-    the default in a job file.
+    A page that keeps the phrase alerts again at each poll, but a resent poll never does, however
+    old it is. The recorded ids lie beside the checkpoint by fetch date, and a batch reads only its
+    own dates. ``Run(every=POLL_SECONDS)`` keeps step with the polling, and is the default in a job
+    file.
     """
-    return start_distinct(keyword_results(polls, phrase, subject), "fetched_at", horizon, sink, run)
+    day = utc_date("fetched_at").alias("fetch_date")
+    layout = {"partition_by": ["fetch_date"], "schema": polls.select("poll_id", day).schema}
+    recorded = MergedTable(f"{run.checkpoint}/recorded", lambda ids: ids, **layout)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with caching() as cache:
+            fresh = cache(batch.distinct())
+            if recorded.batches(spark):
+                days = [row.fetch_date for row in fresh.select(day).distinct().collect()]
+                known = recorded.read(spark).where(F.col("fetch_date").isin(days))
+                fresh = cache(fresh.join(known, "poll_id", "left_anti"))
+            sink.write(fresh, batch_id)
+            recorded.write(fresh.select("poll_id", day), batch_id)
+
+    return run.start_batches(keyword_results(polls, phrase, subject), handle, sink)
 
 
 def start_change_alerts(polls: DataFrame, sink: Sink, run: Run, phrase: str) -> Running:
     """Alert when the phrase has appeared on a page, or vanished, since its last good poll.
 
-    Failed polls change nothing, and neither does one that is no newer than the page's last.
+    Failed polls change nothing. Polls wait out the lateness allowance first, and one that is still
+    older than its page's latest is set aside.
     """
     position = F.struct("fetched_at", "poll_id")
 
-    def step(turn: Turn) -> Outcome:
-        arrived = turn.batch.distinct()
+    def step(turn: Turn, _mark: Column) -> Outcome:
+        arrived, late = turn.batch.distinct(), None
         if turn.remembered is not None:
             known = turn.remembered.select("page_id", position.alias("known"))
+            placed = arrived.join(known, "page_id", "left")
             is_newer = F.col("known").isNull() | (position > F.col("known"))
-            arrived = arrived.join(known, "page_id", "left").where(is_newer).drop("known")
+            arrived = placed.where(is_newer).drop("known")
+            late = placed.where(position < F.col("known")).drop("known")
         history = turn.cache(turn.with_remembered(arrived.withColumn("arrived", F.lit(True))))
         changes = (
             with_previous(history, _poll_order(), "showed", F.col("shows"))
@@ -89,10 +108,11 @@ def start_change_alerts(polls: DataFrame, sink: Sink, run: Run, phrase: str) ->
         return Outcome(
             changes.select(*_POLL, "change_kind"),
             history.groupBy("page_id").agg(latest).select("page_id", "latest.*"),
+            late,
         )
 
     results = polls.where(_is_good()).select(*_POLL, F.col("html").contains(phrase).alias("shows"))
-    return start_with_memory(results, step, sink, run)
+    return start_in_order(results, "fetched_at", step, sink, run)
 
 
 def phrase_sightings(polls: DataFrame, phrases: DataFrame) -> DataFrame:

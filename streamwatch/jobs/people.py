@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from streamwatch.functions.text import parse_int
 from streamwatch.functions.times import MINUTE, parse_time
 from streamwatch.operators.decoding import evaluate_once
 from streamwatch.operators.windows import window_counts
-from streamwatch.sources.lines import CSV_DIALECT, PEOPLE_FIELDS
+from streamwatch.sources.lines import PEOPLE_FIELDS, with_people_fields
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import AppendTable
@@ -43,10 +44,10 @@ def start_name_counts(
     Each scope is a query of its own, and the job ends when any of them stops.
     """
 
-    def plan(scope: str) -> Callable[[Run], DataFrame]:
-        return lambda _: name_counts(fields, scope, scopes[scope])
+    def start(scope: str, branch: Sink, own: Run) -> Running:
+        return own.start(name_counts(fields, scope, scopes[scope]), branch, "complete")
 
-    return run.start_branches({scope: plan(scope) for scope in scopes}, sink, "complete")
+    return run.start_branches({scope: partial(start, scope) for scope in scopes}, sink)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -55,15 +56,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def unreadable(text: str, value: str) -> Column:
         return F.col(text).isNotNull() & F.col(value).isNull()
 
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "misshapen"}
-    split = F.from_csv("line_text", f"{PEOPLE_FIELDS}, misshapen string", options)
-    fields = evaluate_once(lines.where(F.trim("line_text") != ""), {"fields": split})
+    fields = with_people_fields(lines.where(F.trim("line_text") != ""))
     problem = (
-        F.when(F.col("misshapen").isNotNull(), "field_count")
+        F.when(F.col("n_fields") != len(PEOPLE_FIELDS), "field_count")
         .when(unreadable("timestamp", "event_time"), "bad_time")
         .when(unreadable("age_text", "age"), "bad_age")
     )
-    return _typed(fields.select("*", "fields.*")).select(
+    return _typed(fields).select(
         "file_id",
         "line_no",
         "name",

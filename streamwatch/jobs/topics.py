@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamwatch.functions.json_text import TEXT
@@ -14,6 +14,7 @@ from streamwatch.jobs.log_errors import is_error
 from streamwatch.operators.decoding import with_json_members
 from streamwatch.operators.sequences import Ordering, with_previous, with_running_sum
 from streamwatch.schemas import COMPLETION, MESSAGE_POSITION
+from streamwatch.sources import kafka
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import MergedTable
@@ -55,13 +56,51 @@ def group_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
-def start_positions(backlog: DataFrame, commits: DataFrame, group: str) -> DataFrame:
-    """Each partition's ``next_offset`` for a group: its latest commit, or the backlog's end."""
-    committed = group_positions(commits).where(F.col("consumer_group") == group)
-    ends = backlog.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end"))
-    return committed.join(ends, "partition_id", "full").select(
-        "partition_id", F.coalesce("next_offset", "end").alias("next_offset")
-    )
+def committed_offsets(commits: DataFrame, group: str) -> dict[int, int]:
+    """A group's next offset in each partition on which it has committed."""
+    positions = group_positions(commits.where(F.col("consumer_group") == group))
+    return dict(positions.select("partition_id", "next_offset").collect())
+
+
+def stream_from_commits(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    partitions: int,
+    commits_path: str,
+    group: str,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A topic from a group's offsets in a Parquet table of commits; the broker skips the rest."""
+    positions = committed_offsets(spark.read.parquet(commits_path), group)
+    start = kafka.start_from(topic, positions, range(partitions))
+    return kafka.stream_topic(spark, servers, topic, start, options)
+
+
+def start_positions(commits: DataFrame, group: str, backlog: DataFrame | None) -> DataFrame:
+    """Each partition's ``next_offset`` for a group: its latest commit, or the backlog's end.
+
+    Only the offsets of partitions without a commit are read from the backlog.
+    """
+    own = commits.where(F.col("consumer_group") == group)
+    positions = group_positions(own).select("partition_id", "next_offset")
+    if backlog is None:
+        return positions
+    others = backlog.where(~F.col("partition_id").isin(*committed_offsets(commits, group)))
+    return positions.union(others.groupBy("partition_id").agg(F.max("msg_offset") + 1))
+
+
+def is_unread(positions: Sequence[tuple[int, int]]) -> Column:
+    """Whether a message lies at or after its partition's position, or in one that has none.
+
+    The condition holds only constants, so it reaches the scan and lets it skip row groups.
+    """
+    if len(positions) > 1:
+        return is_unread(positions[::2]) & is_unread(positions[1::2])
+    if not positions:
+        return F.lit(True)
+    [(partition, offset)] = positions
+    return (F.col("partition_id") != partition) | (F.col("msg_offset") >= offset)
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:

@@ -91,6 +91,7 @@ def start_running_totals(texts: DataFrame, sink: Sink, run: Run) -> Running:
     return run.start_batches(
         lines,
         lambda batch, batch_id: sink.write(words_of(batch).withColumn("cnt", F.lit(1)), batch_id),
+        sink,
     )
 
 
@@ -108,20 +109,21 @@ def ranking_table(path: str) -> MergedTable:
 def start_top_words(lines: DataFrame, sink: Sink, run: Run, size: int = 10) -> Running:
     """Keep each minute's most frequent non-empty words in a ``ranking_table``.
 
-    Full counts are stored beside the checkpoint. A batch ranks anew from the earliest minute that
-    it touches; older counts are not read.
+    Full counts are stored beside the checkpoint. A batch ranks only the minutes that it touches,
+    and counts from before the earliest of them are not even read.
     """
     counts = MergedTable(f"{run.checkpoint}/counts", _add_counts("window_start", "word"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts.write(words_of(batch).where("word != ''").withColumn("cnt", F.lit(1)), batch_id)
         earliest = time_constant(batch, F.min("window_start"))
-        current = counts.read(batch.sparkSession).where(F.col("window_start") >= earliest)
+        recent = counts.read(batch.sparkSession).where(F.col("window_start") >= earliest)
+        current = recent.join(batch.select("window_start").distinct(), "window_start", "left_semi")
         ranked = top_rows(current, ["window_start"], [F.desc("cnt"), F.asc("word")], size)
         sink.write(ranked.withColumn("revision", F.lit(batch_id).cast("bigint")), batch_id)
 
     minute = floor_time("received_at", MINUTE).alias("window_start")
-    return run.start_batches(lines.select(minute, "line_text"), handle)
+    return run.start_batches(lines.select(minute, "line_text"), handle, sink)
 
 
 def start_frequent_words(lines: DataFrame, sink: Sink, run: Run, one_in: int = 1000) -> Running:

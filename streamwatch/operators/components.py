@@ -9,38 +9,32 @@ so a node with millions of edges is no harder than any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.workspace import materialize
+from streamwatch.workspace import materialize, scratch
 
-EDGES_PER_TASK = 200_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for both ends of the undirected text edges (``a``, ``b``).
 
-    The component is named after an arbitrary one of its nodes. Once contraction has left at most
-    ``edges_per_task`` edges, a single task finishes that remainder.
+    The component is named after an arbitrary one of its nodes.
     """
-    merges = []
-    for step in count():
-        merges.append(materialize(_choose_leaders(edges, step), "component-merges"))
-        edges = materialize(_contract(edges, merges[-1]), "component-edges")
-        remaining = edges.count()
-        if remaining <= edges_per_task:
-            break
-    labels = _finish(edges) if remaining else merges.pop()
-    for merge in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = merge.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+    with scratch(edges.sparkSession) as store:
+        merges = []
+        for step in count():
+            merges.append(store(_choose_leaders(edges, step), "component-merges"))
+            edges = store(_contract(edges, merges[-1]), "component-edges")
+            if edges.isEmpty():
+                break
+        labels = merges.pop()
+        for merge in reversed(merges):
+            labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        return materialize(labels, "components")
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -64,21 +58,3 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for frame in frames:
-            for a, b in frame.itertuples(index=False):
-                parents[root(a)] = root(b)
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
-
-    return edges.coalesce(1).mapInPandas(union_find, "node string, component string")

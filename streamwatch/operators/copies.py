@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.functions.times import slot_of
-
 COPIES = "copies"
 
 
@@ -20,26 +15,6 @@ def fold_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum(weight).alias(COPIES))
 
 
-def fold_within_tasks(rows: DataFrame, time: str, width: int) -> DataFrame:
-    """Add up the ``copies`` of rows that differ only by their time within a window.
-
-    The newest time stands for them all. This is the map side of an aggregation on its own, which
-    a stream cannot get from ``groupBy`` without a shuffle and state. Each Arrow batch is folded
-    separately, so some equal rows remain.
-    """
-    columns = rows.columns
-    keys = [name for name in columns if name not in (time, COPIES)]
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by([*keys, "_slot"], use_threads=False)
-            folded = groups.aggregate([(time, "max"), (COPIES, "sum")])
-            named = folded.rename_columns({f"{time}_max": time, f"{COPIES}_sum": COPIES})
-            yield from named.select(columns).to_batches()
-
-    return rows.withColumn("_slot", slot_of(time, width)).mapInArrow(fold, rows.schema.toNullable())
-
-
 def unfold_copies(rows: DataFrame, chunk: int = 100_000) -> DataFrame:
     """Repeat each row ``copies`` times, sharing a much-repeated row among tasks in chunks."""
     columns = [name for name in rows.columns if name != COPIES]

@@ -3,193 +3,153 @@
 The model is outcome = overall mean + one effect per factor. The effects minimise the squared error
 plus ``penalty`` times their own squares, and each factor's effects average zero over the rows.
 
-One factor, the *wide* one, may have any number of levels. Its block of the normal equations is
-diagonal, so the tasks eliminate it and leave a system only as large as the other factors' levels,
-which is solved directly. If even those are many, the factors are refitted in turn until they rest.
+One factor, the *wide* one, may have as many levels as there are rows. Its block of the normal
+equations is diagonal, so the tasks eliminate it. What remains has one unknown for each level of the
+other factors and is solved by conjugate gradients. A step is one scan of the stored cells, and no
+matrix is ever formed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamwatch.operators.joins import join_null_safe
 from streamwatch.workspace import materialize
 
-DIRECT_LEVELS = 500
-
-_TOLERANCE = 1e-10
-_MOST_SWEEPS = 500
+_TOLERANCE = 1e-12
 
 
 def additive_effects(
-    rows: DataFrame,
-    outcome: Column,
-    wide: str,
-    narrow: Sequence[str],
-    penalty: float,
-    direct_levels: int = DIRECT_LEVELS,
+    rows: DataFrame, outcome: Column, wide: str, narrow: Sequence[str], penalty: float
 ) -> DataFrame:
     """Per ``factor`` and text ``level``, null included: ``size``, ``raw`` and ``adjusted``.
 
     ``raw`` is the level's mean outcome; ``adjusted`` is the overall mean plus the level's effect.
     """
-    cells = materialize(
-        rows.groupBy(wide, *narrow).agg(
-            F.count("*").alias("size"), F.sum(outcome).cast("double").alias("total")
-        ),
+    by_wide = materialize(
+        rows.groupBy(wide, *narrow)
+        .agg(F.count("*").alias("size"), F.sum(outcome).cast("double").alias("total"))
+        .groupBy(wide)
+        .agg(F.collect_list(F.struct(*narrow, "size", "total")).alias("cells")),
         "effect-cells",
     )
-    narrow_levels = _levels(cells, narrow).take(direct_levels + 1)
-    if not narrow_levels:
-        fitted = _levels(cells, narrow).withColumn("adjusted", F.col("total"))
-    elif len(narrow_levels) <= direct_levels:
-        fitted = _solve_directly(cells, wide, narrow, narrow_levels, penalty)
-    else:
-        fitted = _refit_in_turn(cells, [wide, *narrow], penalty)
-    raw = F.col("total") / F.col("size")
-    return fitted.select("factor", "level", "size", raw.alias("raw"), "adjusted")
-
-
-def _totals() -> list[Column]:
-    return [F.sum("size").alias("size"), F.sum("total").alias("total")]
-
+    cells = by_wide.select(wide, F.inline("cells"))
+    long = cells.unpivot(["size", "total"], list(narrow), "factor", "level")
+    levels = long.groupBy("factor", "level").agg(*_totals()).toArrow().sort_by("factor")
+    system = _ReducedSystem(by_wide.select("cells"), levels, penalty)
+    effects, multiplier = system.solve() if len(levels) else (np.zeros(0), 0.0)
+    narrow_levels = rows.sparkSession.createDataFrame(levels.append_column("effect", [effects]))
 
-def _levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    long = cells.unpivot(["size", "total"], list(factors), "factor", "level")
-    return long.groupBy("factor", "level").agg(*_totals())
-
-
-def _solve_directly(
-    cells: DataFrame, wide: str, narrow: Sequence[str], levels: Sequence[Row], penalty: float
-) -> DataFrame:
-    count = len(levels)
-    sizes = np.array([level["size"] for level in levels], dtype=float)
-    totals = np.array([level["total"] for level in levels])
-    mean = float(totals.sum() / sizes.sum())
-    known = F.array(*(_level(F.lit(row.factor), F.lit(row.level)) for row in levels))
-
-    def index(factor: Column, level: Column) -> Column:
-        return (F.array_position(known, _level(factor, level)) - 1).cast("int")
-
-    indexed = cells.withColumns(
-        {
-            "indexes": F.array(*(index(F.lit(factor), F.col(factor)) for factor in narrow)),
-            "residual": F.col("total") - F.col("size") * mean,
-        }
-    )
-    reduced = _eliminate_wide(indexed, wide, count, penalty)
-
-    # Unknowns: the narrow effects, then one multiplier for each factor's zero average.
-    averages = np.zeros((count + 1, len(narrow)))
-    averages[range(count), [narrow.index(level.factor) for level in levels]] = sizes
-    system = np.block(
-        [
-            [reduced[:-1, :-1] + np.diag([penalty] * count + [0.0]), averages],
-            [averages.T, np.zeros((len(narrow), len(narrow)))],
-        ]
-    )
-    targets = np.zeros(len(system))
-    targets[:count] = totals - sizes * mean
-    targets[: count + 1] += reduced[:-1, -1]
-    solution = np.linalg.solve(system, targets).tolist()
-
-    effects = F.lit(solution[:count])
-    explained = F.col("size") * sum(effects[F.col("indexes")[i]] for i in range(len(narrow)))
-    own_effect = (F.col("left") - F.col("size") * solution[count]) / (F.col("size") + penalty)
-    wide_levels = (
-        indexed.groupBy(F.lit(wide).alias("factor"), F.col(wide).alias("level"))
-        .agg(*_totals(), F.sum(F.col("residual") - explained).alias("left"))
-        .withColumn("adjusted", own_effect + mean)
-        .drop("left")
+    size, left = F.col("size"), F.col("left")
+    cells = cells.withColumn("left", F.col("total") - size * (system.mean + multiplier))
+    for factor in narrow:
+        own = narrow_levels.where(F.col("factor") == factor).select("level", "effect")
+        cells = join_null_safe(cells, own.toDF(factor, "effect"), [factor])
+        cells = cells.withColumn("left", left - size * F.col("effect")).drop("effect")
+    wide_levels = cells.groupBy(F.lit(wide).alias("factor"), F.col(wide).alias("level")).agg(
+        *_totals(), (F.sum(left) / (F.sum(size) + penalty)).alias("effect")
     )
-    return wide_levels.unionByName(
-        _levels(cells, narrow).withColumn(
-            "adjusted", effects[index(F.col("factor"), F.col("level"))] + mean
-        )
+    return wide_levels.unionByName(narrow_levels).select(
+        "factor",
+        "level",
+        "size",
+        (F.col("total") / size).alias("raw"),
+        (F.col("effect") + system.mean).alias("adjusted"),
     )
 
 
-def _level(factor: Column, level: Column) -> Column:
-    return F.struct(factor.alias("factor"), level.cast("string").alias("level"))
-
+def _totals() -> list[Column]:
+    return [F.sum("size").alias("size"), F.sum("total").alias("total")]
 
-def _eliminate_wide(cells: DataFrame, wide: str, count: int, penalty: float) -> np.ndarray:
-    """The narrow levels' Gram matrix less what the wide factor explains (a Schur complement).
 
-    Two extra rows and columns follow the levels: the wide factor's constraint and the residual.
-    Both this matrix and a wide level's list of cells are bounded by the number of narrow levels.
-    """
-    side = count + 2
-
-    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matrix = np.zeros((side, side))
-        for frame in frames:
-            owners = np.repeat(np.arange(len(frame)), frame["size"].map(len))
-            sizes = np.concatenate(frame["size"].to_numpy())
-            indexes = np.concatenate(frame["indexes"].to_numpy()).reshape(len(sizes), -1)
-            np.add.at(matrix, (indexes[:, :, None], indexes[:, None, :]), sizes[:, None, None])
-            profiles = np.zeros((len(frame), side))
-            np.add.at(profiles, (owners[:, None], indexes), sizes[:, None])
-            profiles[:, -2] = np.bincount(owners, sizes)
-            profiles[:, -1] = np.bincount(owners, np.concatenate(frame["residual"].to_numpy()))
-            matrix -= profiles.T @ (profiles / (profiles[:, [-2]] + penalty))
-        yield pd.DataFrame({"entry": np.arange(side * side), "value": matrix.ravel()})
-
-    entries = (
-        cells.groupBy(wide)
-        .agg(F.collect_list(F.struct("indexes", "size", "residual")).alias("cells"))
-        .select(F.flatten("cells.indexes").alias("indexes"), "cells.size", "cells.residual")
-        .mapInPandas(add_up, "entry bigint, value double")
-        .groupBy("entry")
-        .sum("value")
-        .collect()
-    )
-    return np.array([value for _, value in sorted(entries)]).reshape(side, side)
-
-
-def _refit_in_turn(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
-    size, total = cells.agg(*_totals()).first()
-    mean = total / size
-    effects = {factor: f"_{factor}_effect" for factor in factors}
-    cells = cells.withColumns({name: F.lit(0.0) for name in effects.values()})
-    for _ in range(_MOST_SWEEPS):
-        largest_move = 0.0
-        for factor, name in effects.items():
-            others = sum((F.col(other) for other in effects.values() if other != name), F.lit(mean))
-            cells, move = _refit(cells, factor, name, others, penalty)
-            largest_move = max(largest_move, move)
-        if largest_move < _TOLERANCE:
-            return reduce(
-                DataFrame.unionByName,
-                (
-                    cells.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level")).agg(
-                        *_totals(), (F.first(name) + mean).alias("adjusted")
-                    )
-                    for factor, name in effects.items()
-                ),
-            )
-    raise RuntimeError(f"the effects did not come to rest within {_MOST_SWEEPS} sweeps")
-
-
-def _refit(
-    cells: DataFrame, factor: str, name: str, others: Column, penalty: float
-) -> tuple[DataFrame, float]:
-    """The cells with one factor's best effects given the others, and how far these moved."""
-    size, left = F.col("size"), F.col("left")
-    levels = cells.groupBy(factor).agg(
-        F.sum(F.col("total") - size * others).alias("left"),
-        F.sum(size).alias("size"),
-        F.first(name).alias("before"),
-    )
-    shrunk = size / (size + penalty)
-    multiplier = levels.agg(F.sum(shrunk * left) / F.sum(shrunk * size)).first()[0]
-    levels = levels.withColumn(name, (left - size * multiplier) / (size + penalty))
-    move = levels.agg(F.max(F.abs(F.col(name) - F.col("before")))).first()[0]
-    refitted = join_null_safe(cells.drop(name), levels.select(factor, name), [factor])
-    return materialize(refitted, "effect-cells"), move
+@dataclass(frozen=True)
+class _ReducedSystem:
+    """The normal equations of the narrow ``levels``, which are sorted by factor."""
+
+    by_wide: DataFrame
+    levels: pa.Table
+    penalty: float
+
+    @property
+    def mean(self) -> float:
+        """The mean outcome of all rows."""
+        return float(np.sum(self.levels["total"]) / max(np.sum(self.levels["size"]), 1))
+
+    def solve(self) -> tuple[np.ndarray, float]:
+        """The narrow effects, and the multiplier that makes the wide effects average zero."""
+        sizes = self.levels["size"].to_numpy().astype(float)
+        factors = np.unique(self.levels["factor"].to_numpy(), return_inverse=True)[1]
+        everywhere = (factors == 0).astype(float)
+        targets = self._unexplained(-self.mean * everywhere, with_outcomes=True)
+        absorbed = sizes - self._unexplained(everywhere)
+
+        def multiplier(effects: np.ndarray) -> float:
+            return float(-(targets @ everywhere + absorbed @ effects) / (absorbed @ everywhere))
+
+        def product(effects: np.ndarray) -> np.ndarray:
+            handed_back = absorbed * (absorbed @ effects) / (absorbed @ everywhere)
+            return self._unexplained(effects) + handed_back + self.penalty * effects
+
+        def constrain(residuals: np.ndarray) -> np.ndarray:
+            shrunk = sizes / (sizes + self.penalty)
+            pull = np.bincount(factors, shrunk * residuals) / np.bincount(factors, shrunk * sizes)
+            return residuals - sizes * pull[factors]
+
+        right_side = targets + absorbed * multiplier(np.zeros(len(sizes)))
+        effects = _conjugate_gradients(product, right_side, sizes + self.penalty, constrain)
+        return effects, multiplier(effects)
+
+    def _unexplained(self, effects: np.ndarray, with_outcomes: bool = False) -> np.ndarray:
+        """Per narrow level, what the wide factor cannot explain of the rows' summed effects."""
+        names, firsts = np.unique(self.levels["factor"].to_numpy(), return_index=True)
+        known = {
+            name: (first, self.levels["level"][first:end].combine_chunks())
+            for name, first, end in zip(names, firsts, [*firsts[1:], len(effects)])
+        }
+        penalty = self.penalty
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(effects))
+            for batch in batches:
+                owners = pc.list_parent_indices(batch["cells"]).to_numpy()
+                field = batch["cells"].flatten().field
+                places = [
+                    first + pc.index_in(field(name), levels).to_numpy()
+                    for name, (first, levels) in known.items()
+                ]
+                sizes = field("size").to_numpy()
+                values = sizes * sum(effects[place] for place in places)
+                values += with_outcomes * field("total").to_numpy()
+                fitted = np.bincount(owners, values) / (np.bincount(owners, sizes) + penalty)
+                for place in places:
+                    sums += np.bincount(place, values - sizes * fitted[owners], len(sums))
+            yield pa.record_batch({"place": np.arange(len(sums)), "value": sums})
+
+        parts = self.by_wide.mapInArrow(add_up, "place bigint, value double")
+        return parts.groupBy("place").sum("value").toArrow().sort_by("place")[1].to_numpy()
+
+
+def _conjugate_gradients(
+    product: Callable[[np.ndarray], np.ndarray],
+    right_side: np.ndarray,
+    diagonal: np.ndarray,
+    constrain: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Solve a positive definite system; ``constrain`` projects a residual on the constraints."""
+    solution, direction = np.zeros(len(diagonal)), np.zeros(len(diagonal))
+    residuals, previous = constrain(right_side), 1.0
+    while np.abs(scaled := residuals / diagonal).max() > _TOLERANCE:
+        progress = residuals @ scaled
+        direction = scaled + progress / previous * direction
+        response = product(direction)
+        stride = progress / (direction @ response)
+        solution += stride * direction
+        residuals, previous = constrain(residuals - stride * response), progress
+    return solution

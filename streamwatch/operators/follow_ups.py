@@ -1,7 +1,7 @@
-"""Relating questions to the answers that follow them, without listing the pairs.
+"""Relating questions to the answers that follow them, without trying all pairs.
 
-Both operators sort the events of one key and one short time slot and sweep them once. Their work
-grows with the number of events even where the number of pairs grows with its square, and a key
+The operators sort the events of one key and one short time slot and sweep them once. Their work
+grows with the events and with what they return, never with the square of a key's events, and a key
 that is busy all day is spread over as many tasks as it has slots.
 """
 
@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamwatch.functions.times import MICROS, shift, slot_of
+from streamwatch.functions.times import MICROS, floor_div, shift, slot_of
 from streamwatch.operators.copies import COPIES
 
 _SLOT_IN_SPANS = 5
+_ANSWERS_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,6 @@ class FollowUps:
 
     def first_answers(self, events: DataFrame) -> DataFrame:
         """The questions, each with ``answered_at``: the time of its first answer, or null."""
-        own = slot_of(self.time, self._width)
-        earliest = slot_of(shift(self.time, -self.within), self._width)
         backwards = (
             Window.partitionBy(self.key, "_slot")
             .orderBy(F.desc(self.time), self.is_answer.desc())
@@ -42,14 +41,61 @@ class FollowUps:
         )
         in_time = F.col("_next") <= shift(self.time, self.within)
         return (
-            events.withColumn(
-                "_slot", F.explode(F.sequence(F.when(self.is_answer, earliest).otherwise(own), own))
-            )
+            self._in_slots_of_questions(events)
             .withColumn("_next", F.min(F.when(self.is_answer, F.col(self.time))).over(backwards))
             .where(~self.is_answer)
             .select(*events.columns, F.when(in_time, F.col("_next")).alias("answered_at"))
         )
 
+    def pairs(self, events: DataFrame, is_new: Column | None = None) -> DataFrame:
+        """Each pair as the structs ``question`` and ``answer``, with its number of ``copies``.
+
+        With ``is_new``, pairs of two old events are left out without being formed.
+
+        The answers are numbered in order of time. Two running counts give each question the range
+        of numbers that answer it, and it joins only the blocks of numbers in that range.
+        """
+        if is_new is None:
+            meets_new = F.lit(True)
+        else:
+            asks_among = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+            meets_new = F.explode(F.when(self.is_answer, F.array(is_new)).otherwise(asks_among))
+        sweep = [self.key, "_slot", "_new_answers"]
+        in_order = Window.partitionBy(*sweep).orderBy("_tick")
+        answers, start = F.count_if(self.is_answer), Window.unboundedPreceding
+        numbered = (
+            self._in_slots_of_questions(events)
+            .withColumns({"_new_answers": meets_new, "_tick": F.unix_micros(self.time)})
+            .select(
+                *sweep,
+                F.struct(*events.columns).alias("_event"),
+                self.is_answer.alias("_is_answer"),
+                answers.over(in_order.rowsBetween(start, 0)).alias("_number"),
+                answers.over(in_order.rangeBetween(start, -1)).alias("_after"),
+                answers.over(in_order.rangeBetween(start, self.within * MICROS)).alias("_last"),
+            )
+        )
+        number, first, last = F.col("_number"), F.col("_after") + 1, F.col("_last")
+        block, first_block, last_block = (
+            floor_div(place, _ANSWERS_PER_BLOCK) for place in (number, first, last)
+        )
+        asking = numbered.where(~F.col("_is_answer") & (first <= last)).select(
+            *sweep,
+            F.col("_event").alias("question"),
+            "_after",
+            "_last",
+            F.explode(F.sequence(first_block, last_block)).alias("_block"),
+        )
+        answering = numbered.where("_is_answer").select(
+            *sweep, F.col("_event").alias("answer"), number, block.alias("_block")
+        )
+        copies = F.col("question")[COPIES] * F.col("answer")[COPIES]
+        return (
+            asking.join(answering, [*sweep, "_block"])
+            .where(number.between(first, last))
+            .select("question", "answer", copies.alias(COPIES))
+        )
+
     def pair_totals(self, events: DataFrame, group: str) -> DataFrame:
         """Per answer and ``group`` of its questions: ``pairs``, ``total_wait`` and ``max_wait``.
 
@@ -90,6 +136,13 @@ class FollowUps:
     def _width(self) -> int:
         return max(_SLOT_IN_SPANS * self.within, 1)
 
+    def _in_slots_of_questions(self, events: DataFrame) -> DataFrame:
+        """Each question in its own ``_slot``, and each answer in all that may hold a question."""
+        own = slot_of(self.time, self._width)
+        earliest = slot_of(shift(self.time, -self.within), self._width)
+        slots = F.sequence(F.when(self.is_answer, earliest).otherwise(own), own)
+        return events.withColumn("_slot", F.explode(slots))
+
     def _moments(self, events: DataFrame, group: str) -> DataFrame:
         """Two rows per question and slot it reaches, and one per answer and group it may meet.
 

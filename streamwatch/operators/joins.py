@@ -1,36 +1,12 @@
-"""Equality joins for lookup tables of unknown size and for keys that may be null."""
+"""Equality joins on keys that may be null."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def join_lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    condense: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Join batch or streaming rows to a static table; a key listed twice matches twice.
-
-    A database table has no size estimate, so the table is measured here and broadcast only if it
-    is small. Otherwise both sides are shuffled, and adaptive execution splits a hot key among
-    tasks. Stateful streams get no adaptive execution: they must give ``condense``, which shrinks
-    the rows before such a shuffle until no key is hot.
-
-    The table stays lazy: a database table is read again for every micro-batch.
-    """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, how)
-    return (condense(rows) if condense else rows).join(table.hint("merge"), key, how)
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -2,52 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import islice
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamwatch.functions.text import like
-from streamwatch.workspace import Store, materialize
-
-RULES_PER_PASS = 200
 
 _MATCHERS = {"contains": lambda text, needle: text.contains(needle), "like": like}
 
 
-def match_rules(
-    rows: DataFrame,
-    text: str,
-    rules: DataFrame,
-    rules_per_pass: int = RULES_PER_PASS,
-    store: Store = materialize,
-) -> DataFrame:
+def match_rules(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
     """One row per input row and matching rule, with ``rule_id`` in place of column ``text``.
 
     Rules have ``rule_id``, ``match_kind`` (``contains`` or ``like``) and ``match_text``. Null
-    texts and unknown kinds match nothing. The rules become expressions, so texts are neither
-    copied nor shuffled. A table too long for one plan is applied page by page, each page in a
-    pass of its own.
+    texts and unknown kinds match nothing. The rules are settings that people write, and become
+    part of the plan: the texts are scanned once and are neither copied nor shuffled.
     """
     usable = rules.select("rule_id", "match_kind", "match_text").where(
         F.col("match_kind").isin(*_MATCHERS) & F.col("match_text").isNotNull()
     )
-    head = usable.take(rules_per_pass + 1)
-    if len(head) <= rules_per_pass:
-        return _match_page(rows, text, head)
-    remaining = usable.toLocalIterator()
-    passes = []
-    while page := list(islice(remaining, rules_per_pass)):
-        passes.append(store(_match_page(rows, text, page), "rule-matches"))
-    return reduce(DataFrame.unionByName, passes)
-
-
-def _match_page(rows: DataFrame, text: str, page: Sequence[Row]) -> DataFrame:
-    hits = F.array(*(_hit(F.col(text), rule) for rule in page)).cast("array<bigint>")
-    return rows.withColumn("rule_id", F.explode(hits)).where("rule_id IS NOT NULL").drop(text)
-
-
-def _hit(text: Column, rule: Row) -> Column:
-    return F.when(_MATCHERS[rule.match_kind](text, rule.match_text), rule.rule_id)
+    hits = [
+        F.when(_MATCHERS[kind](F.col(text), wanted), rule_id)
+        for rule_id, kind, wanted in usable.collect()
+    ]
+    matching = F.array_compact(F.array(*hits).cast("array<bigint>"))
+    return rows.withColumn("rule_id", F.explode(matching)).drop(text)

@@ -3,64 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamwatch.functions.times import MICROS, slot_of
-
-# A second has a million ticks, which bounds a pack at 16 MB.
-_PACK_SECONDS = 1
+from streamwatch.functions.times import MICROS, floor_div
+from streamwatch.operators.joins import join_null_safe
 
 
 def throttle(events: DataFrame, key: str, time: str, weight: str, pause: int) -> DataFrame:
     """The events that open a pause, each with the summed weight of everything in that pause.
 
     A text key's first event opens a pause of ``pause`` seconds, and the first event at or after
-    its end opens the next. Each step needs the one before, so a key has to be walked in order.
+    its end opens the next. Each step needs the one before, but an event after a gap of a whole
+    pause opens one whatever came earlier. So keys are split into *spells* at such gaps, and the
+    spells are walked side by side.
 
-    The walk never sees events. They are summed per clock tick and packed, in parallel, into one
-    sorted row per key and second, and the walk does a binary search in each row as it streams
-    by. Its work is bounded by the span of time, however busy a key is.
+    The walk sees sums per clock tick as they stream by, and makes one binary search per pause.
     """
-    pause_micros = pause * MICROS
+    if pause <= 0:
+        raise ValueError("the pause must be at least one second")
+    span = pause * MICROS
 
-    def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, opened = None, None
-        for frame in frames:
-            shares = []
-            for owner, ticks, weights in frame.itertuples(index=False):
-                if owner != current:
-                    current, opened = owner, None
-                start = 0
-                while start < len(ticks):
-                    if opened is None or ticks[start] >= opened + pause_micros:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = 0
+        for batch in batches:
+            ticks, spells = batch["tick"].to_numpy(), batch["spell"].to_numpy()
+            firsts, openings = [], []
+            for start, end in pairwise([0, *np.flatnonzero(ticks == spells), len(ticks)]):
+                while start < end:
+                    if ticks[start] == spells[start] or ticks[start] >= opened + span:
                         opened = ticks[start]
-                    end = np.searchsorted(ticks, opened + pause_micros)
-                    shares.append((owner, opened, weights[start:end].sum()))
-                    start = end
-            yield pd.DataFrame(shares, columns=["owner", "opened", "weight"])
+                    firsts.append(start)
+                    openings.append(opened)
+                    start += np.searchsorted(ticks[start:end], opened + span)
+            shares = np.add.reduceat(batch["weight"].to_numpy(), firsts)
+            yield pa.record_batch(
+                {"owner": batch["owner"].take(firsts), "opened": openings, "weight": shares}
+            )
 
-    if pause <= 0:
-        raise ValueError("the pause must be at least one second")
-    packs = (
-        events.groupBy(key, time)
+    ticks = (
+        events.groupBy(F.col(key).alias("owner"), F.unix_micros(time).alias("tick"))
         .agg(F.sum(weight).alias("weight"))
-        .groupBy(key, slot_of(time, _PACK_SECONDS).alias("_pack"))
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct(F.unix_micros(time).alias("tick"), "weight"))
-            ).alias("_ticks")
-        )
+        .withColumn("slot", floor_div(F.col("tick"), span))
     )
     return (
-        packs.select(key, "_pack", "_ticks.tick", "_ticks.weight")
-        .repartition(key)
-        .sortWithinPartitions(key, "_pack")
-        .drop("_pack")
-        .mapInPandas(walk, "owner string, opened bigint, weight bigint")
+        join_null_safe(ticks, _spells(ticks, span), ["owner", "slot"])
+        .repartition("owner", "spell")
+        .sortWithinPartitions("owner", "tick")
+        .mapInArrow(walk, "owner string, opened bigint, weight bigint")
         .groupBy(F.col("owner").alias(key), F.timestamp_micros("opened").alias(time))
         .agg(F.sum("weight").alias(weight))
     )
+
+
+def _spells(ticks: DataFrame, span: int) -> DataFrame:
+    """For each slot, the first tick of its spell. No gap of a whole pause fits inside a slot."""
+    in_order = Window.partitionBy("owner").orderBy("slot")
+    goes_on = (F.col("first") - F.lag("last").over(in_order) < span).eqNullSafe(True)
+    return (
+        ticks.groupBy("owner", "slot")
+        .agg(F.min("tick").alias("first"), F.max("tick").alias("last"))
+        .withColumn("begins", F.when(~goes_on, F.col("first")))
+        .select("owner", "slot", F.max("begins").over(in_order).alias("spell"))
+    )

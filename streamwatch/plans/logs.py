@@ -42,10 +42,10 @@ def log_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.run(
         log_filters.start_resumed_flagging,
         replay.stream("log_messages"),
-        replay.read("log_messages"),
         replay.read("log_commits"),
         new_commits=AppendTable(replay.path("log-commits")),
         group=CONSUMER_GROUP,
+        backlog=replay.read("log_messages"),
     )
 
 
@@ -75,7 +75,7 @@ def log_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir)
     messages = replay.stream("log_messages", spread=True)
-    return replay.run(log_filters.start_rule_alerts, messages, replay.read("log_rules"))
+    return replay.run(log_filters.start_rule_alerts, messages, replay.loader("log_rules"))
 
 
 def error_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +100,15 @@ def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one alert per source in five minutes, with the errors that it stands for.
 
-    Whoever is on call hears of trouble at once, and not a thousand times.
+    Whoever is on call hears of trouble promptly, and not a thousand times.
     """
     replay = Replay(spark, data_dir)
-    messages = replay.stream("log_messages")
-    return replay.run(log_errors.start_throttled_alerts, messages, into=log_errors.alert_outbox)
+    return replay.run(
+        log_errors.start_throttled_alerts,
+        replay.stream("log_messages"),
+        into=log_errors.alert_outbox,
+        until=Until.END_OF_INPUT,
+    )
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +125,8 @@ def error_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     A log line knows only the order id; this says who was affected.
     """
     replay = Replay(spark, data_dir)
-    floods = log_errors.find_floods(replay.read("log_messages"), replay.read("order_messages"))
     logs = replay.stream("log_messages")
-    return replay.run(log_errors.start_order_matching, logs, replay.order_topic(), floods=floods)
+    return replay.run(log_errors.start_order_matching, logs, replay.order_topic())
 
 
 def log_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

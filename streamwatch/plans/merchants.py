@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamwatch.jobs import merchant_groups, merchant_table, merchant_watch
+from streamwatch.functions.times import HOUR
+from streamwatch.jobs import merchant_groups, merchant_table, merchant_watch, order_counts
 from streamwatch.plans.replay import Replay
 from streamwatch.sources.tables import read_table
+from streamwatch.streaming.runs import Until
 from streamwatch.streaming.tables import SnapshotTable
 
 
@@ -64,13 +67,34 @@ def merchant_monitor_live_filter(spark: SparkSession, data_dir: str) -> DataFram
     replay = Replay(spark, data_dir)
     return replay.run(
         merchant_watch.start_live_monitor,
-        replay.order_topic(),
-        lambda session: read_table(session, data_dir, "merchant_filter"),
-        load_edits=lambda session: read_table(session, data_dir, "merchant_filter_edits"),
+        replay.deliveries("order_messages", "broker_time", HOUR),
+        replay.loader("merchant_filter"),
+        load_edits=replay.loader("merchant_filter_edits"),
         into=merchant_watch.live_counts_table,
     )
 
 
+def merchant_monitor_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main monitor's closed minutes while its merchant snapshot is replaced every hour.
+
+    This is how it runs beside a job that copies the database: it follows each new snapshot without
+    a restart. ``closed_in`` is the hour whose messages closed a minute.
+    """
+    replay = Replay(spark, data_dir)
+    snapshot = SnapshotTable(replay.path("watched-merchants"))
+
+    def refresh(hour_end: Column) -> None:
+        edits = replay.read("merchant_filter_edits").where(F.col("edited_at") < hour_end)
+        merchants = merchant_table.after_edits(replay.read("merchant_filter"), edits)
+        snapshot.put(merchant_table.watched_listings(merchants))
+
+    messages = replay.deliveries("order_messages", "broker_time", HOUR, before=refresh)
+    counts = replay.run(
+        order_counts.start_merchant_monitor, messages, snapshot.read, stamp_period=HOUR
+    )
+    return counts.withColumnRenamed("group_by", "merchant_id").drop("group_by_type")
+
+
 def merchant_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which a watched merchant went quiet for over 30 minutes.
 
@@ -80,8 +104,9 @@ def merchant_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.run(
         merchant_watch.start_silence_watch,
         replay.stream("order_events"),
-        replay.read("merchant_filter"),
+        replay.loader("merchant_filter"),
         into=merchant_watch.silence_table,
+        until=Until.END_OF_INPUT,
     )
 
 

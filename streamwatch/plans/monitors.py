@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamwatch.functions.times import DAY, HOUR
 from streamwatch.jobs import order_counts, order_lateness, order_rates, order_volume
 from streamwatch.plans.replay import Replay
 from streamwatch.sources.tables import read_table
@@ -21,7 +22,7 @@ def merchant_order_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir)
     messages = replay.order_topic()
-    merchants = replay.read("merchant_filter")
+    merchants = replay.loader("merchant_filter")
     return replay.run(order_counts.start_merchant_monitor, messages, merchants)
 
 
@@ -42,7 +43,7 @@ def order_counts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir)
     messages = replay.order_topic()
-    merchants = replay.read("merchant_filter")
+    merchants = replay.loader("merchant_filter")
     return replay.run(
         order_counts.start_publishing, messages, merchants, branches=["bank", "merchant"]
     )
@@ -71,6 +72,18 @@ def order_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.withColumnRenamed("group_by", "bank_no").drop("group_by_type")
 
 
+def monitor_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each hour's messages in the bank monitor: skipped, late, emitted or open.
+
+    The figures add up exactly, so a shortfall in the counts can be traced to its cause.
+    """
+    replay = Replay(spark, data_dir)
+    report = AppendTable(replay.path("progress"))
+    messages = replay.deliveries("order_messages", "broker_time", HOUR)
+    replay.run(order_counts.start_reporting_monitor, messages, report=report)
+    return report.read(spark)
+
+
 def order_merchant_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order message with every listing of its merchant.
 
@@ -160,8 +173,9 @@ def late_drop_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir)
     tallies = replay.run(
         order_lateness.start_late_drop,
-        replay.stream("order_events"),
+        replay.deliveries("order_events", "arrival_time", DAY),
         into=order_lateness.tally_table,
+        until=Until.END_OF_INPUT,
         dropped=AppendTable(replay.path("dropped-orders")),
     )
     return order_lateness.closed_tallies(tallies)

@@ -19,9 +19,7 @@ def request_completion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     Either of the two may arrive first. The pair tells how long the customer waited.
     """
     replay = Replay(spark, data_dir)
-    floods = order_pairs.find_floods(replay.read("order_events"))
-    orders = replay.stream("order_events")
-    return replay.run(order_pairs.start_pairing, orders, floods=floods)
+    return replay.run(order_pairs.start_pairing, replay.stream("order_events"))
 
 
 def paired_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +62,14 @@ def completion_latency_by_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_outcomes.latency_by_bank(read_table(spark, data_dir, "order_events"))
 
 
+def bank_requests_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests wait at each bank at once: the peak and the mean of every minute.
+
+    A backlog shows here while it builds up, before any request has timed out.
+    """
+    return order_outcomes.requests_in_flight(read_table(spark, data_dir, "order_events"))
+
+
 def worst_merchants_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's ten merchants with the most unanswered requests.
 

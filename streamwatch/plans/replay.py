@@ -5,18 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamwatch import folders
-from streamwatch.session import SHARED_CODE_SETTINGS, fallback_settings, smallest_memory_pool
-from streamwatch.sources import tables
+from streamwatch.functions.times import slot_of
+from streamwatch.session import SHARED_CODE_SETTINGS, fallback_settings
+from streamwatch.sources import Loader, tables
 from streamwatch.streaming.runs import Run, Running, Until
 from streamwatch.streaming.tables import AppendTable, SnapshotTable, StoredTable
 from streamwatch.workspace import new_folder
 
-# The heaviest job needs about 32 bytes of heap per stored byte; this leaves three quarters free.
-_POOL_BYTES_PER_STORED_BYTE = 128
-
 
 class Replay:
     """The stored tables as one query sees them, and a fresh shared folder for what it writes."""
@@ -25,8 +24,8 @@ class Replay:
         self.spark = spark
         self.data_dir = data_dir
         self._folder = new_folder(spark, "replay")
-        self._used: set[str] = set()
         self._in_one_batch = True
+        self._deliver: Callable[[Running], None] | None = None
 
     def path(self, name: str) -> str:
         """A place in this query's own folder."""
@@ -34,12 +33,14 @@ class Replay:
 
     def read(self, table: str, spread: bool = False) -> DataFrame:
         """A table as a batch DataFrame."""
-        self._used.add(tables.table_path(self.data_dir, table))
         return tables.read_table(self.spark, self.data_dir, table, spread)
 
+    def loader(self, table: str) -> Loader:
+        """A table for a job that reads it anew in every batch."""
+        return lambda spark: tables.read_table(spark, self.data_dir, table)
+
     def stream(self, table: str, batches: int = 1, spread: bool = False) -> DataFrame:
         """A table as the backlog of a stream."""
-        self._used.add(tables.table_path(self.data_dir, table))
         self._in_one_batch &= batches == 1
         return tables.stream_table(self.spark, self.data_dir, table, batches, spread)
 
@@ -47,16 +48,38 @@ class Replay:
         """The order messages as a stream, laid out for parsing."""
         return self.stream("order_messages", spread=True)
 
+    def deliveries(
+        self, table: str, time: str, period: int, before: Callable[[Column], object] | None = None
+    ) -> DataFrame:
+        """A table as a stream into which ``run`` feeds each period of ``time`` as one batch.
+
+        ``before`` is called with the end of each period, ahead of its batch, while the job runs.
+        An empty table is one empty batch.
+        """
+        spark, rows = self.spark, self.read(table)
+        waiting, arrived = self.path("waiting"), self.path("arrived")
+        own = folders.OwnFolders()
+        own.write(rows.withColumn("period", slot_of(time, period)), waiting, ["period"])
+        names = (name.partition("=") for name in folders.list_names(spark, waiting))
+        numbers = sorted(int(number) for column, _, number in names if column == "period")
+        if not numbers:
+            own.write(rows, f"{waiting}/period=0")
+
+        def deliver(running: Running) -> None:
+            for number in numbers or [0]:
+                if before:
+                    before(F.timestamp_seconds(F.lit((number + 1) * period)))
+                folders.rename(spark, f"{waiting}/period={number}", f"{arrived}/{number}")
+                running.catch_up()
+
+        self._deliver, self._in_one_batch = deliver, False
+        folders.make_folder(spark, arrived)
+        return spark.readStream.schema(rows.schema).parquet(arrived, recursiveFileLookup=True)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows as a table, in place of its previous content, and return that table."""
         return SnapshotTable(self.path(name)).put(rows)
 
-    def settings(self, until: Until = Until.CAUGHT_UP) -> Run:
-        """How to run a job: state stays on the heap only if any one executor could hold it all."""
-        size = sum(folders.size_of(self.spark, path) for path in self._used)
-        fits = size * _POOL_BYTES_PER_STORED_BYTE <= smallest_memory_pool(self.spark)
-        return Run(self.path("checkpoint"), until, heap_state=fits)
-
     def run(
         self,
         start: Callable[..., Running],
@@ -70,10 +93,19 @@ class Replay:
 
         ``into`` makes the sink from a path; ``branches`` names the queries of a job with several.
         """
-        sink, run = into(self.path("output")), self.settings(until)
+        if self._deliver and until is Until.CAUGHT_UP:
+            until = Until.STOPPED
+        sink, run = into(self.path("output")), Run(self.path("checkpoint"), until)
         if until is Until.END_OF_INPUT and self._in_one_batch:
             run.announce_end(self.spark)
         with fallback_settings(self.spark, SHARED_CODE_SETTINGS):
-            start(*inputs, sink, run, **options).wait()
+            running = start(*inputs, sink, run, **options)
+            try:
+                if self._deliver:
+                    self._deliver(running)
+                if until is not Until.STOPPED:
+                    running.wait()
+            finally:
+                running.stop()
         parts = [sink.branch(name) for name in branches] or [sink]
         return reduce(DataFrame.unionByName, (part.read(self.spark) for part in parts))

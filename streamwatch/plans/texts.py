@@ -91,7 +91,9 @@ def page_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = Replay(spark, data_dir)
     polls = replay.stream("page_polls")
-    return replay.run(pages.start_change_alerts, polls, phrase=AWAITED_PHRASE)
+    return replay.run(
+        pages.start_change_alerts, polls, until=Until.END_OF_INPUT, phrase=AWAITED_PHRASE
+    )
 
 
 def page_phrase_watch(spark: SparkSession, data_dir: str) -> DataFrame:

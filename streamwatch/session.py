@@ -35,12 +35,6 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def smallest_memory_pool(spark: SparkSession) -> int:
-    """The bytes of memory that Spark manages in the application's smallest JVM."""
-    processes = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return min((process.totalOnHeapStorageMemory() for process in processes), default=0)
-
-
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""

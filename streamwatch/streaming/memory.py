@@ -8,8 +8,9 @@ state store.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,22 +18,26 @@ from pyspark.sql import DataFrame
 
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
-from streamwatch.streaming.tables import SnapshotTable
+from streamwatch.streaming.tables import AppendTable, SnapshotTable
 from streamwatch.workspace import Store, scratch
 
+Cache = Callable[[DataFrame], DataFrame]
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Turn:
     """One micro-batch and what the one before left behind (``None`` at first).
 
-    ``store`` writes intermediate tables that last until the batch is done.
+    ``store`` writes and ``cache`` keeps intermediate rows until the batch is done.
     """
 
     batch: DataFrame
     batch_id: int
     remembered: DataFrame | None
     store: Store
-    _cleanup: ExitStack
+    cache: Cache
 
     def with_remembered(self, rows: DataFrame) -> DataFrame:
         """The rows followed by the remembered ones; columns that one side lacks are null."""
@@ -40,17 +45,30 @@ class Turn:
             return rows
         return rows.unionByName(self.remembered, allowMissingColumns=True)
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that both the output and the memory need, until the batch is done."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
-
 
 class Outcome(NamedTuple):
-    """What a batch delivers, and what it leaves for the next."""
+    """What a batch delivers, what it leaves for the next, and what came too late to be used."""
 
     output: DataFrame
     memory: DataFrame
+    late: DataFrame | None = None
+
+
+@contextmanager
+def caching() -> Iterator[Cache]:
+    """A function that caches rows until the block ends."""
+    with ExitStack() as cleanup:
+
+        def cache(rows: DataFrame) -> DataFrame:
+            cleanup.callback(rows.unpersist)
+            return rows.persist()
+
+        yield cache
+
+
+def late_rows(run: Run) -> AppendTable:
+    """The table beside a job's checkpoint in which it sets late input aside."""
+    return AppendTable(f"{run.checkpoint}/late")
 
 
 def start_with_memory(
@@ -58,26 +76,37 @@ def start_with_memory(
     step: Callable[[Turn], Outcome],
     sink: Sink,
     run: Run,
-    flush: Callable[[DataFrame], DataFrame] | None = None,
+    flush: Callable[[Turn], DataFrame] | None = None,
 ) -> Running:
-    """Apply ``step`` to each batch; at the end of the input also deliver ``flush(memory)``.
+    """Apply ``step`` to each batch; at the end of the input also deliver what ``flush`` gives.
 
-    The memory is versioned by batch beside the checkpoint, so a replayed batch starts from the
-    same memory as its first attempt and gives the same output.
+    ``flush`` gets a turn whose batch is empty. Late rows are counted in the log and appended to
+    ``late_rows``. The memory is versioned by batch beside the checkpoint, so a replayed batch
+    starts from the same memory as its first attempt and gives the same output.
     """
     memory = SnapshotTable(f"{run.checkpoint}/memory")
 
+    @contextmanager
+    def turn_of(batch: DataFrame, batch_id: int) -> Iterator[Turn]:
+        spark = batch.sparkSession
+        with scratch(spark) as store, caching() as cache:
+            yield Turn(batch, batch_id, memory.read_before(spark, batch_id), store, cache)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        remembered = memory.read_before(batch.sparkSession, batch_id)
-        with ExitStack() as cleanup:
-            store = cleanup.enter_context(scratch(batch.sparkSession))
-            outcome = step(Turn(batch, batch_id, remembered, store, cleanup))
-            sink.write(outcome.output, batch_id)
-            memory.write(outcome.memory, batch_id)
+        with turn_of(batch, batch_id) as turn:
+            output, remembered, late = step(turn)
+            sink.write(output, batch_id)
+            if late is not None and (count := late.count()):
+                aside = late_rows(run)
+                aside.write(late, batch_id)
+                _log.warning("batch %d set %d late rows aside in %s", batch_id, count, aside.path)
+            memory.write(remembered, batch_id)
 
     def finish() -> None:
-        handled = memory.batches(stream.sparkSession)
-        if flush and handled:
-            sink.write(flush(memory.read(stream.sparkSession)), handled[-1] + 1)
+        spark = stream.sparkSession
+        if flush and (handled := memory.batches(spark)):
+            nothing = spark.createDataFrame([], stream.schema).limit(0)
+            with turn_of(nothing, handled[-1] + 1) as turn:
+                sink.write(flush(turn), turn.batch_id)
 
-    return run.start_batches(stream, handle).then(finish)
+    return run.start_batches(stream, handle, sink).then(finish)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -27,10 +28,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A cache that lasts for one batch does not repay its compression.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
-
-# Only changes are uploaded per batch, and writes are spared the read that a row count would cost.
-_DISK_STATE_SETTINGS = {
+    # State lies on disk. Only changes are uploaded, and writes are spared the read for a row count.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -62,11 +60,15 @@ class Until(Enum):
 
 @dataclass(frozen=True)
 class Running:
-    """The queries of one job, which end together. ``finishers`` see the last input through."""
+    """The queries of one job, which end together.
+
+    ``finishers`` see the last input through, and ``seals`` then record that they have.
+    """
 
     queries: Sequence[StreamingQuery]
     until: Until
     finishers: Sequence[Callable[[], None]] = ()
+    seals: Sequence[Callable[[], None]] = ()
 
     def then(self, finish: Callable[[], None]) -> Running:
         """The same job with one more thing to do at the end of the input."""
@@ -83,7 +85,7 @@ class Running:
         """Block for the job's lifetime. If a query fails or is stopped, the others stop too."""
         try:
             if self.until is Until.END_OF_INPUT:
-                for finish in self.finishers:
+                for finish in (*self.finishers, *self.seals):
                     finish()
             else:
                 enough = any if self.until is Until.STOPPED else all
@@ -104,15 +106,13 @@ class Run:
 
     ``checkpoint`` is a folder on shared storage for progress and state. ``every`` is the time
     between batches in seconds; without it they follow each other at once. ``lateness`` is how
-    many seconds an event may lag behind the newest one and still be waited for. State is kept
-    on disk, in RocksDB; ``heap_state`` is faster, for state that is known to be small.
+    many seconds an event may lag behind the newest one and still be waited for.
     """
 
     checkpoint: str
     until: Until = Until.STOPPED
     every: float | None = None
     lateness: int = LATENESS
-    heap_state: bool = False
 
     def watermark(self, events: DataFrame, time: str) -> DataFrame:
         """Close windows of ``time`` as events pass them, and all of them at the end of the input.
@@ -138,30 +138,43 @@ class Run:
 
     def start(self, stream: DataFrame, sink: Sink, mode: str = "append") -> Running:
         """Deliver a stream to a sink in ``append``, ``update`` or ``complete`` mode."""
+        self.claim(stream.sparkSession, sink)
         return self._launch(stream.sparkSession, sink.attach(stream, mode))
 
     def start_branches(
-        self, plans: Mapping[str, Callable[[Run], DataFrame]], sink: Sink, mode: str = "append"
+        self, starts: Mapping[str, Callable[[Sink, Run], Running]], sink: Sink
     ) -> Running:
-        """Start one query per named plan, each with progress of its own, as one job.
+        """Start several named jobs, each with a branch of the sink and progress of its own, as one.
 
         If one of them cannot start, none is left running.
         """
-        queries, finishers = [], []
+        queries, finishers, seals = [], [], []
         with ExitStack() as on_failure:
-            for name, plan in plans.items():
+            for name, start in starts.items():
                 branch = replace(self, checkpoint=f"{self.checkpoint}/{name}")
-                running = branch.start(plan(branch), sink.branch(name), mode)
+                running = start(sink.branch(name), branch)
                 on_failure.callback(running.stop)
                 queries += running.queries
                 finishers += running.finishers
+                seals += running.seals
             on_failure.pop_all()
-        return Running(queries, self.until, finishers)
+        return Running(queries, self.until, finishers, seals)
 
-    def start_batches(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> Running:
-        """Call ``handle`` with each micro-batch and its id."""
+    def start_batches(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], *sinks: Sink
+    ) -> Running:
+        """Call ``handle``, which writes to ``sinks``, with each micro-batch and its id."""
+        self.claim(stream.sparkSession, *sinks)
         return self._launch(stream.sparkSession, stream.writeStream.foreachBatch(handle))
 
+    def claim(self, spark: SparkSession, *sinks: Sink) -> None:
+        """Tie sinks to this checkpoint, which differs even from a new one at the same path."""
+        folder = f"{self.checkpoint}/identity"
+        identity = min(folders.list_names(spark, folder), default=uuid.uuid4().hex)
+        folders.make_folder(spark, f"{folder}/{identity}")
+        for sink in sinks:
+            sink.claim(spark, identity)
+
     @property
     def _end_folder(self) -> str:
         return f"{self.checkpoint}/end-of-input"
@@ -170,7 +183,9 @@ class Run:
         return folders.exists(spark, f"{self._end_folder}/notice")
 
     def _launch(self, spark: SparkSession, writer: DataStreamWriter) -> Running:
-        if self.until is not Until.END_OF_INPUT and self._has_ended(spark):
+        seal = f"{self.checkpoint}/finished"
+        is_finishing = self.until is Until.END_OF_INPUT and not folders.exists(spark, seal)
+        if self._has_ended(spark) and not is_finishing:
             raise RuntimeError(f"{self.checkpoint} is finished: all further input would be late")
         if self.until is Until.CAUGHT_UP:
             writer = writer.trigger(availableNow=True)
@@ -178,14 +193,12 @@ class Run:
             writer = writer.trigger(processingTime=f"{int(self.every * 1000)} milliseconds")
         with fallback_settings(spark, self._settings(spark)):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
-        running = Running([query], self.until)
+        running = Running([query], self.until, seals=[lambda: folders.make_folder(spark, seal)])
         return running.then(lambda: self._close_windows(spark, running))
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """Defaults for the query; whatever the session sets itself takes precedence."""
         settings = dict(_STREAM_SETTINGS)
-        if not self.heap_state:
-            settings.update(_DISK_STATE_SETTINGS)
         if runs_on_one_machine(spark):
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if folders.is_on_local_disk(spark, self.checkpoint):

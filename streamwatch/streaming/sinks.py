@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from streamwatch.functions.json_text import row_json
@@ -31,6 +33,9 @@ class Sink(ABC):
         """The sink to use for one of several queries that share this destination."""
         return self
 
+    def claim(self, spark: SparkSession, checkpoint: str) -> None:
+        """Learn which checkpoint numbers the batches. Only a sink that skips replays must care."""
+
 
 class FormatSink(Sink):
     """Any output format that Spark knows by name, with its options."""
@@ -51,11 +56,33 @@ class FormatSink(Sink):
         return writer.format(self.name).options(**self.options)
 
 
-class ConsoleSink(FormatSink):
-    """Prints the first rows of each batch. For trying a job out on little data."""
+class ConsoleSink(Sink):
+    """Prints every row as a line of JSON, under a heading for each batch.
+
+    The rows are fetched one partition at a time, so a large batch is never held whole. With
+    ``preview`` only that many are printed, followed by the number left out.
+    """
+
+    _printing = threading.Lock()
+
+    def __init__(self, preview: int | None = None, title: str = "batch") -> None:
+        self.preview = preview
+        self.title = title
+
+    def branch(self, name: str) -> Sink:
+        return ConsoleSink(self.preview, f"{name} {self.title}")
 
-    def __init__(self, rows: int = 20) -> None:
-        super().__init__("console", {"numRows": str(rows), "truncate": "false"})
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        line = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
+        with self._printing:
+            print(f"-- {self.title} {batch_id}")
+            left_out = 0
+            for number, (text,) in enumerate(batch.select(line).toLocalIterator()):
+                if self.preview is None or number < self.preview:
+                    print(text)
+                else:
+                    left_out += 1
+            print(f"-- and {left_out} more\n" if left_out else "", flush=True)
 
 
 class TopicSink(FormatSink):

@@ -27,9 +27,12 @@ _PREFIX = "batch="
 class StoredTable(Sink):
     """A folder of numbered batches."""
 
-    def __init__(self, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, path: str, partition_by: Sequence[str] = (), schema: StructType | None = None
+    ) -> None:
         self.partition_by = list(partition_by)
         self._open(path)
+        self._schema = schema
 
     def _open(self, path: str) -> None:
         self.path = path
@@ -47,6 +50,12 @@ class StoredTable(Sink):
             self._branches[name]._open(f"{self.path}/{name}")
         return self._branches[name]
 
+    def claim(self, spark: SparkSession, checkpoint: str) -> None:
+        owners = f"{self.path}/_checkpoint"
+        if folders.list_names(spark, owners) not in ([], [checkpoint]):
+            raise RuntimeError(f"{self.path} holds the batches of another checkpoint")
+        folders.make_folder(spark, f"{owners}/{checkpoint}")
+
     def batches(self, spark: SparkSession) -> list[int]:
         """Ids of the batches on disk, oldest first."""
         names = folders.list_names(spark, self.path)
@@ -152,8 +161,14 @@ class MergedTable(_VersionedTable):
 
     FAN_IN = 8
 
-    def __init__(self, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-        super().__init__(path)
+    def __init__(
+        self,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+        schema: StructType | None = None,
+    ) -> None:
+        super().__init__(path, partition_by, schema)
         self.merge = merge
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -25,6 +26,7 @@ Store = Callable[[DataFrame, str], DataFrame]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _LIBRARY_ARCHIVE = "streamwatch-library.zip"
+_SHIPPING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,18 +72,22 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python import this package, even where it is not installed."""
-    context = spark.sparkContext
-    if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
-        return
-    package, content = Path(__file__).parent, io.BytesIO()
+    context, package = spark.sparkContext, Path(__file__).parent
     if not package.is_dir():
         return  # It runs from an archive that was submitted with the application.
+    with _SHIPPING:
+        if not any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+            folder = new_folder(spark, "library")
+            write_file(spark, folder, _LIBRARY_ARCHIVE, _zipped(package))
+            context.addPyFile(f"{folder}/{_LIBRARY_ARCHIVE}")
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    folder = new_folder(spark, "library")
-    write_file(spark, folder, _LIBRARY_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder}/{_LIBRARY_ARCHIVE}")
+    return content.getvalue()
 
 
 @cache

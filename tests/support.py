@@ -17,6 +17,7 @@ from streamwatch.catalog import QUERIES
 from streamwatch.schemas import TABLES
 from streamwatch.streaming.runs import Run, Until
 from streamwatch.streaming.sinks import Sink
+from streamwatch.streaming.tables import SnapshotTable
 
 MIDNIGHT = datetime(2024, 3, 10, tzinfo=UTC)
 
@@ -187,6 +188,10 @@ class Rig:
     def run(self, until=Until.CAUGHT_UP, **settings):
         return Run(self.path("checkpoint"), until, **settings)
 
+    def remembered(self):
+        """What a job with a memory holds after its latest batch."""
+        return SnapshotTable(self.path("checkpoint/memory")).read(self.spark)
+
     def stepper(self, table, start, *columns):
         """A function that sends records, reruns ``start(stream, sink, run)`` and gives the news."""
         feed, sink = self.feed(table), Recorder(*columns)

@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from streamwatch.jobs import log_filters, merchant_table, order_counts
+from streamwatch.jobs import log_filters, merchant_table, order_counts, people, topics
 from streamwatch.schemas import MESSAGE, MESSAGE_POSITION
 from streamwatch.sources import jdbc, kafka, lines, tables
 from streamwatch.streaming.runs import Until
@@ -17,6 +17,7 @@ from tests.support import (
     eventually,
     exactly,
     frame,
+    land,
     message,
     order_message,
     plan_of,
@@ -62,7 +63,9 @@ def test_the_database_filters_but_does_not_decide_what_is_equal(database):
 def test_the_monitor_sees_database_edits_without_a_restart(rig, database):
     feed, sink = rig.feed("order_messages"), Recorder("window_start", "group_by", "cnt")
     run = rig.run(Until.STOPPED)
-    running = order_counts.start_merchant_monitor(feed.stream(), database.table(), sink, run)
+    running = order_counts.start_merchant_monitor(
+        feed.stream(), lambda _: database.table(), sink, run
+    )
     feed.send(order_message("a", "1", 0), order_message("b", "1", 1, merchant_id="m2"))
     running.catch_up()
     database.execute("UPDATE listings SET org_type = '1' WHERE id = 5")
@@ -119,12 +122,51 @@ def test_a_socket_gives_stamped_lines(spark):
     assert stream.dtypes == [("received_at", "timestamp"), ("line_text", "string")]
 
 
-def test_the_console_takes_streams_and_batches(rig):
-    feed = rig.feed("log_messages").send(message("ERROR"), message("fine"))
-    running = log_filters.start_filter(feed.stream(), ConsoleSink(), rig.run())
-    running.wait()
-    assert running.queries[0].lastProgress.sink.numOutputRows == 1
-    assert ConsoleSink(rows=1).put(feed.read()).count() == 2
+def printed_batches(capsys):
+    """The rows printed under each heading."""
+    batches = {}
+    for line in capsys.readouterr().out.splitlines():
+        if line.startswith("-- "):
+            current = batches.setdefault(line.removeprefix("-- "), [])
+        elif line:
+            current.append(json.loads(line))
+    return batches
+
+
+def test_the_console_prints_every_row_unless_a_preview_is_asked_for(rig, capsys):
+    feed = rig.feed("log_messages").send(*(message("error", offset=n) for n in range(50)))
+    log_filters.start_flagging(feed.stream(), ConsoleSink(), rig.run()).wait()
+    assert [row["msg_offset"] for row in printed_batches(capsys)["batch 0"]] == list(range(50))
+    ConsoleSink(preview=3).put(feed.read())
+    assert {name: len(own) for name, own in printed_batches(capsys).items()} == {
+        "batch 0": 3,
+        "and 47 more": 0,
+    }
+
+
+def test_the_console_prints_complete_results_after_each_batch(spark, rig, capsys):
+    for name in ("amy", "bob"):
+        land(rig.folder / "people", f"{name},30,2024-03-10 00:01:00\namy,9,2024-03-10 00:02:00\n")
+        fields = lines.stream_people_folder(spark, rig.path("people"))
+        people.start_name_counts(fields, ConsoleSink(), rig.run()).wait()
+    counts = {
+        heading: {row["name"]: row["cnt"] for row in own}
+        for heading, own in printed_batches(capsys).items()
+    }
+    assert counts == {
+        "all batch 0": {"amy": 2},
+        "all batch 1": {"amy": 3, "bob": 1},
+        "age_over_20 batch 0": {"amy": 1},
+        "age_over_20 batch 1": {"amy": 1, "bob": 1},
+    }
+
+
+def test_a_topic_can_start_at_a_groups_commits(spark, rig, monkeypatch):
+    history = ("g", 1, 9, at(0)), ("g", 1, 4, at(1)), ("h", 0, 7, at(2))
+    commits = rig.feed("log_commits").send(*history)
+    monkeypatch.setattr(kafka, "stream_topic", lambda _, *given: kafka.topic_options(*given))
+    options = topics.stream_from_commits(spark, "broker.test", "logs", 2, str(commits.folder), "g")
+    assert json.loads(options["startingOffsets"]) == {"logs": {"0": -1, "1": 4}}
 
 
 def test_a_cadence_holds_the_next_batch_back(rig):

@@ -15,6 +15,7 @@ from streamwatch.jobs import (
     order_rates,
     topics,
 )
+from streamwatch.streaming.memory import late_rows
 from streamwatch.streaming.progress import ProgressLog
 from streamwatch.streaming.runs import Until
 from streamwatch.streaming.tables import SnapshotTable
@@ -51,14 +52,9 @@ BATCHES = [
 
 
 @pytest.fixture
-def merchants(spark):
+def merchants():
     listings = [(1, "1", "m1"), (2, "1", "m1"), (3, "0", "m2"), (4, "1", "m3"), (5, "1", None)]
-    return frame(spark, "merchant_filter", listings)
-
-
-@pytest.fixture(params=[10**6, 0], ids=["broadcast list", "shuffled list"])
-def either_join(request, monkeypatch):
-    monkeypatch.setattr("streamwatch.operators.joins.BROADCAST_BYTES", request.param)
+    return lambda session: frame(session, "merchant_filter", listings)
 
 
 def test_an_order_is_late_only_once_its_minute_has_closed(rig):
@@ -68,8 +64,9 @@ def test_an_order_is_late_only_once_its_minute_has_closed(rig):
     assert step(*BATCHES[2]) == exactly()
     assert step(*BATCHES[3]) == exactly((240, "b1", "1", 1), (300, "b2", "1", 1))
     assert step(until=Until.END_OF_INPUT) == exactly((600, "b1", "1", 1))
-    with pytest.raises(RuntimeError, match="finished"):
-        step(order_message("o10", "1", 900))
+    for until in Until:
+        with pytest.raises(RuntimeError, match="finished"):
+            step(order_message("o10", "1", 900), until=until)
 
 
 def test_dropping_late_orders_is_logged(spark, rig, caplog):
@@ -83,10 +80,9 @@ def test_dropping_late_orders_is_logged(spark, rig, caplog):
         spark.streams.removeListener(listener)
 
 
-@pytest.mark.usefixtures("either_join")
 def test_a_merchant_listed_twice_counts_double_and_closed_minutes_are_released(rig, merchants):
     feed, sink = rig.feed("order_messages"), Recorder(*COUNT)
-    run = rig.run(Until.STOPPED, heap_state=True)
+    run = rig.run(Until.STOPPED)
     running = order_counts.start_merchant_monitor(feed.stream(), merchants, sink, run)
     for batch in BATCHES:
         feed.send(*batch)
@@ -94,13 +90,10 @@ def test_a_merchant_listed_twice_counts_double_and_closed_minutes_are_released(r
     assert sink.news() == exactly(
         (0, "m1", "1", 2), (0, "m1", "2", 2), (240, "m3", "1", 1), (300, "m1", "1", 2)
     )
-    batches = running.queries[0].recentProgress
-    states = [state for batch in batches for state in batch.stateOperators]
-    assert sum(state.numRowsDroppedByWatermark for state in states) == 1
-    assert states[-1].numRowsTotal == 1
+    assert rows(late_rows(run).read(rig.spark), *COUNT) == exactly((0, "m1", "2", 2))
+    assert rows(rig.remembered(), *COUNT) == exactly((600, "m1", "1", 2))
 
 
-@pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize(("all_orders", "closed"), [(False, []), (True, [(0, "m3", "1", 1)])])
 def test_unwatched_orders_close_minutes_only_on_request(rig, merchants, all_orders, closed):
     def start(messages, sink, run):
@@ -139,7 +132,7 @@ def test_the_success_code_and_the_alert_limits_are_the_callers(spark):
 
 def test_pairs_form_in_either_order_and_old_rows_are_released(rig):
     feed, sink = rig.feed("order_events"), Recorder("id", "wait_seconds")
-    run = rig.run(Until.STOPPED, heap_state=True)
+    run = rig.run(Until.STOPPED)
     running = order_pairs.start_pairing(feed.stream(), sink, run)
     feed.send(order("a", "1", 0), order("b", "2", 20), order("c", "1", 0))
     running.catch_up()
@@ -148,7 +141,11 @@ def test_pairs_form_in_either_order_and_old_rows_are_released(rig):
     feed.send(order("d", "1", 9000), order("e", "2", 9000))
     running.catch_up()
     assert sink.news() == exactly(("a", 120), ("b", 0))
-    assert running.queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+    assert rows(rig.remembered(), "id") == exactly(("d",), ("e",))
+    feed.send(order("d", "2", 9001), order("e", "1", 8969))
+    running.catch_up()
+    assert sink.news() == exactly(("d", 1))
+    assert rows(late_rows(run).read(rig.spark), "id") == exactly(("e",))
 
 
 def test_a_timeout_waits_until_both_streams_have_passed_its_deadline(rig):
@@ -167,11 +164,12 @@ def test_a_minute_of_pairs_is_delivered_once(rig):
     assert step(order("a", "2", 50), until=Until.END_OF_INPUT) == exactly((120, 1, 100, 100))
 
 
-def test_resent_events_are_known_only_within_the_lateness(rig):
+def test_resent_events_are_remembered_within_the_lateness_and_never_repeated(rig):
     step = rig.stepper("order_events", order_ledger.start_deduplication, "id")
     old, recent = order("old", "1", 69), order(None, None, 70, money=Decimal(1))
     assert step(old, old, recent, order("new", "1", 100)) == exactly(("old",), (None,), ("new",))
-    assert step(old, {**recent, "arrival_time": at(999)}) == exactly(("old",))
+    assert step(old, {**recent, "arrival_time": at(999)}) == exactly()
+    assert rows(rig.remembered(), "id") == exactly((None,), ("new",))
 
 
 def test_late_orders_are_set_aside_and_closed_counts_stay(rig):
@@ -262,4 +260,5 @@ def test_a_silence_is_raised_before_the_merchant_returns(rig, merchants):
     assert step(order("a", "1", 0), order("b", "1", 1830, merchant_id=None)) == exactly()
     assert step(order("c", "1", 1831, merchant_id="m2")) == exactly(("m1", 0, None))
     assert step(order("d", "1", 5000, merchant_id="m2"), order("a", "1", 0)) == exactly()
-    assert step(order("e", "1", 5001)) == exactly(("m1", 0, 5001))
+    assert step(order("e", "1", 5001)) == exactly()
+    assert step(order("f", "1", 5032)) == exactly(("m1", 0, 5001))

@@ -1,4 +1,4 @@
-"""The building blocks against brute force, including the paths that only large inputs take."""
+"""The building blocks against brute force."""
 
 import math
 import random
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from streamwatch.functions.times import floor_div
 from streamwatch.operators.clipping import clipped_moments
 from streamwatch.operators.components import connected_components
-from streamwatch.operators.copies import fold_copies, fold_within_tasks, unfold_copies
+from streamwatch.operators.copies import fold_copies, unfold_copies
 from streamwatch.operators.effects import additive_effects
 from streamwatch.operators.follow_ups import FollowUps
-from streamwatch.operators.interval_join import IntervalJoin
-from streamwatch.operators.joins import join_lookup, join_null_safe
+from streamwatch.operators.joins import join_null_safe
 from streamwatch.operators.ranking import exact_percentiles, frequent_summary
 from streamwatch.operators.rules import match_rules
 from streamwatch.operators.sequences import (
@@ -30,6 +29,7 @@ from streamwatch.operators.sequences import (
 from streamwatch.operators.smoothing import fade
 from streamwatch.operators.throttle import throttle
 from streamwatch.operators.windows import window_aggregate
+from streamwatch.session import fallback_settings
 from tests.support import at, exactly, frame, plan_of, rows
 
 KEYS = ["hot", "hot", "hot", "b", "", None]
@@ -84,25 +84,6 @@ def test_the_earlier_maximum_leaves_out_ties(spark, draw, widths):
     assert rows(with_earlier_max(table, ordering, "front", F.col("value"))) == exactly(*expected)
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(999, "BroadcastHashJoin"), (8, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, draw, monkeypatch, limit, strategy):
-    monkeypatch.setattr("streamwatch.operators.joins.BROADCAST_BYTES", limit)
-    events = [(draw.choice(KEYS), number) for number in range(200)]
-    listings = [("hot", 1), ("hot", 2), ("", 3), (None, 4), ("unused", 5)]
-    joined = join_lookup(
-        frame(spark, "key string, event int", events),
-        frame(spark, "key string, listing int", listings),
-        "key",
-    )
-    assert strategy in plan_of(joined)
-    assert rows(joined) == Counter(
-        (key, event, listing)
-        for key, event in events
-        for listed, listing in listings
-        if key == listed and key is not None
-    )
-
-
 def test_null_matches_null_where_it_is_asked_to(spark):
     left = frame(spark, "key string", [(None,), ("",), ("a",)])
     right = frame(spark, "key string, value int", [(None, 1), ("", 2)])
@@ -116,13 +97,6 @@ def test_copies_fold_and_unfold_to_the_same_rows(spark, draw):
     assert rows(unfold_copies(fold_copies(fold_copies(table)), chunk=7)) == rows(table)
 
 
-def test_folding_within_tasks_cools_a_hot_key(spark):
-    records = [("hot", at(n / 10), 2) for n in range(1200)] + [(None, at(5), 1), (None, at(3), 1)]
-    table = frame(spark, "key string, time timestamp, copies bigint", records).coalesce(1)
-    folded = fold_within_tasks(table, "time", 60)
-    assert rows(folded) == exactly(("hot", 59.9, 1200), ("hot", 119.9, 1200), (None, 5, 2))
-
-
 @pytest.fixture
 def dialogue(draw):
     """Questions and answers as (key, is_answer, group, seconds), with one question flooding."""
@@ -148,15 +122,24 @@ def pairs_in(dialogue):
     ]
 
 
-def test_an_interval_join_spreads_a_flood_without_changing_the_pairs(spark, dialogue):
-    table = dialogue_table(spark, dialogue)
-    questions = table.where("NOT is_answer").selectExpr("key", "group", "time AS asked")
-    answers = table.where("is_answer").selectExpr("key", "time AS answered")
-    join = IntervalJoin("key", "asked", "answered", 120)
-    crowding = join.find_crowding(questions, answers, least_rows=100)
-    assert (len(crowding.first), len(crowding.second)) == (1, 0)
-    assert rows(join.pairs(questions, answers)) == Counter(pairs_in(dialogue))
-    assert rows(join.pairs(questions, answers, crowding)) == Counter(pairs_in(dialogue))
+def listed_pairs(events, is_new=None):
+    pairs = FollowUps("key", "time", F.col("is_answer"), 120).pairs(fold_copies(events), is_new)
+    columns = ["question.key", "question.group", "question.time", F.col("answer.time").alias("end")]
+    return rows(unfold_copies(pairs.select(*columns, "copies")))
+
+
+def test_pairs_are_listed_across_slots_and_blocks_of_answers(spark, dialogue):
+    dialogue += [("hot", True, None, 550 + step / 2) for step in range(300)]
+    assert listed_pairs(dialogue_table(spark, dialogue)) == Counter(pairs_in(dialogue))
+
+
+def test_pairs_of_two_old_events_are_left_out(spark, dialogue):
+    old, new = (
+        dialogue_table(spark, dialogue[half::2]).withColumn("is_new", F.lit(bool(half)))
+        for half in (0, 1)
+    )
+    expected = Counter(pairs_in(dialogue)) - Counter(pairs_in(dialogue[::2]))
+    assert listed_pairs(old.union(new), F.col("is_new")) == expected
 
 
 def test_each_question_finds_its_first_answer(spark, dialogue):
@@ -180,8 +163,9 @@ def test_pairs_are_totalled_without_being_listed(spark, dialogue):
     )
 
 
-def test_a_pause_is_not_extended_by_what_it_holds_back(spark, draw):
-    times = [draw.randint(-200, 200) / 4 for _ in range(500)]
+@pytest.mark.parametrize("spread", [200, 4000])
+def test_a_pause_is_not_extended_by_what_it_holds_back(spark, draw, spread):
+    times = [draw.randint(-spread, spread) / 4 for _ in range(500)]
     events = [(draw.choice(KEYS), time, draw.randint(1, 3)) for time in times]
     expected = Counter()
     for key, own in grouped((key, (time, weight)) for key, time, weight in events).items():
@@ -191,8 +175,9 @@ def test_a_pause_is_not_extended_by_what_it_holds_back(spark, draw):
             expected[key, opened] += weight
     records = [(key, at(time), weight) for key, time, weight in events]
     table = frame(spark, "key string, time timestamp, weight bigint", records)
-    alerts = throttle(table, "key", "time", "weight", pause=7)
-    assert rows(alerts) == Counter((*alert, weight) for alert, weight in expected.items())
+    with fallback_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
+        alerts = rows(throttle(table, "key", "time", "weight", pause=7))
+    assert alerts == Counter((*alert, weight) for alert, weight in expected.items())
 
 
 def test_fading_sums_span_blocks_and_long_silences(spark, draw):
@@ -253,8 +238,7 @@ def test_a_frequent_summary_keeps_its_bound_however_often_it_is_merged(spark, dr
         assert 0 <= count - estimates[item] <= truth.total() / (capacity + 1)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 20, 10_000])
-def test_components_of_chains_stars_and_loners(spark, edges_per_task):
+def test_components_of_chains_stars_and_loners(spark):
     parts = [
         [(f"chain{n}", f"chain{n + 1}") for n in range(120)],
         [("hub", f"leaf{n}") for n in range(60)] * 2,
@@ -262,14 +246,14 @@ def test_components_of_chains_stars_and_loners(spark, edges_per_task):
         [("", "pair")],
     ]
     edges = frame(spark, "a string, b string", [edge for part in parts for edge in part])
-    labels = rows(connected_components(edges, edges_per_task), "component", "node")
+    labels = rows(connected_components(edges), "component", "node")
     assert sorted(map(sorted, grouped(labels.elements()).values())) == sorted(
         sorted({node for edge in part for node in edge}) for part in parts
     )
 
 
-@pytest.mark.parametrize("rules_per_pass", [2, 100])
-def test_rules_match_alike_in_one_pass_and_in_pages(spark, rules_per_pass):
+@pytest.mark.parametrize("idle_rules", [0, 1500])
+def test_any_number_of_rules_is_matched_in_one_scan(spark, idle_rules):
     texts = frame(spark, "row int, text string", [(1, "50% ERROR"), (2, "fine"), (3, None)])
     rules = [
         (1, "like", "%ERROR"),
@@ -279,19 +263,22 @@ def test_rules_match_alike_in_one_pass_and_in_pages(spark, rules_per_pass):
         (5, "contains", "error"),
         (6, "like", None),
         (7, "regex", ".*"),
+        *((8 + number, "contains", f"code {number}") for number in range(idle_rules)),
     ]
-    matches = match_rules(texts, "text", frame(spark, "log_rules", rules), rules_per_pass)
+    matches = match_rules(texts, "text", frame(spark, "log_rules", rules))
+    assert "Union" not in plan_of(matches)
     assert rows(matches) == exactly((1, 1), (1, 2), (1, 3), (1, 4), (2, 4))
 
 
-@pytest.mark.parametrize("direct_levels", [100, 1])
-def test_effects_solve_the_constrained_ridge_problem(spark, draw, direct_levels):
+@pytest.mark.parametrize("more_kinds", [0, 900])
+def test_effects_solve_the_constrained_ridge_problem(spark, draw, more_kinds):
     factors, penalty, records = ["shop", "bank", "kind"], 20.0, []
-    for _ in range(240):
+    kinds = ["good", "web", *map(str, range(more_kinds))]
+    for _ in range(240 + more_kinds):
         shop = draw.choice([*KEYS, *"pqrstu"])
         bank = "bad" if shop == "p" else draw.choice(["good", "bad", None])
         outcome = draw.random() < (0.4 if bank == "bad" else 0.9)
-        records.append((shop, bank, draw.choice(["good", "web"]), int(outcome)))
+        records.append((shop, bank, draw.choice(kinds), int(outcome)))
     levels = list({(factor, row[n]) for row in records for n, factor in enumerate(factors)})
     design = np.array([[level in zip(factors, row) for level in levels] for row in records], float)
     outcomes, sizes = np.array([row[-1] for row in records]), design.sum(axis=0)
@@ -302,9 +289,7 @@ def test_effects_solve_the_constrained_ridge_problem(spark, draw, direct_levels)
         [*design.T @ (outcomes - outcomes.mean()), 0, 0, 0],
     )
     table = frame(spark, "shop string, bank string, kind string, outcome int", records)
-    found = rows(
-        additive_effects(table, F.col("outcome"), "shop", factors[1:], penalty, direct_levels)
-    )
+    found = rows(additive_effects(table, F.col("outcome"), "shop", factors[1:], penalty))
     assert found.total() == len(levels)
     for factor, level, *figures in found:
         n = levels.index((factor, level))

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from streamwatch.catalog import QUERIES, REPORTS
-from streamwatch.jobs import log_filters, order_intake, pages
+from streamwatch.jobs import log_filters, order_intake, pages, topics
 from streamwatch.sources.tables import read_table
 from tests.support import plan_of
 
@@ -44,6 +44,11 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
     assert "merchant_id" not in plan
 
 
+def test_committed_positions_reach_the_scan(table):
+    plan = plan_of(table("log_messages").where(topics.is_unread([(0, 7), (1, 2**33), (2, 9)])))
+    assert f"Or(Not(EqualTo(partition_id,1)),GreaterThanOrEqual(msg_offset,{2**33}))" in plan
+
+
 def test_conditions_on_decoded_fields_cause_no_further_parsing(table):
     orders = order_intake.timed_orders(table("order_messages"))
     narrowed = orders.where("state = '1' AND money > 0 AND merchant_id IS NOT NULL")

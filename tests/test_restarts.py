@@ -1,17 +1,19 @@
 """A job that is stopped and restarted between batches ends with the result of one backlog."""
 
+import random
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import partial
 
 import pytest
 
 from streamwatch.catalog import JOBS
 from streamwatch.jobs import merchant_table, order_intake, order_lateness, topics
+from streamwatch.plans.replay import Replay
 from streamwatch.plans.statements import statements
 from streamwatch.plans.texts import ALERT_SUBJECT, AWAITED_PHRASE
-from streamwatch.sources.tables import read_table
-from streamwatch.streaming.runs import Until
+from streamwatch.streaming.runs import LATENESS, Until
 from streamwatch.streaming.sinks import FormatSink
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_table, sql_over
@@ -24,7 +26,8 @@ RUNS = 3
 class Drill:
     """A job, the tables that its parameters stream or read, and how to view what it stored.
 
-    Streams are delivered in order of ``time``; without one, in no order at all.
+    Streams are delivered by ``time``, but rows overtake each other by up to the lateness allowance.
+    Without a time they come in no order at all.
     """
 
     job: str
@@ -34,6 +37,7 @@ class Drill:
     options: dict[str, object] = field(default_factory=dict)
     until: Until = Until.CAUGHT_UP
     view: Callable = lambda stored: stored
+    overtaking: int = LATENESS
 
 
 ORDERS = {"orders": "order_events"}
@@ -56,13 +60,17 @@ DRILLS = {
     "unanswered_requests": Drill("request_timeouts", ORDERS, "trade_time"),
     "order_dedup_stream": Drill("deduplicate_orders", ORDERS, "trade_time"),
     "order_status_upsert": Drill("order_status", ORDERS),
-    "merchant_silences": Drill("silences", ORDERS, "trade_time", MERCHANTS),
+    "merchant_silences": Drill(
+        "silences", ORDERS, "trade_time", {"load_merchants": "merchant_filter"}, until=END
+    ),
     "late_drop_window_counts": Drill(
         "late_orders",
         ORDERS,
         "arrival_time",
         options={"dropped": FormatSink("noop")},
+        until=END,
         view=order_lateness.closed_tallies,
+        overtaking=0,
     ),
     "order_merchant_join": Drill("enrich_orders", TOPIC, reads=MERCHANTS),
     "order_quarantine": Drill("validate_orders", TOPIC, view=order_intake.quarantine_report),
@@ -76,31 +84,36 @@ DRILLS = {
         view=merchant_table.current_rows,
     ),
     "error_flag_stream": Drill("flag_logs", LOGS),
-    "log_rule_alerts": Drill("rule_alerts", LOGS, reads={"rules": "log_rules"}),
+    "log_rule_alerts": Drill("rule_alerts", LOGS, reads={"load_rules": "log_rules"}),
     "error_rate_by_source": Drill("error_rates", LOGS, "broker_time"),
     "error_bursts": Drill("bursts", LOGS, "broker_time", until=END),
-    "error_alert_cooldown": Drill("throttled_alerts", LOGS, "broker_time"),
+    "error_alert_cooldown": Drill("throttled_alerts", LOGS, "broker_time", until=END),
     "window_word_count": Drill("window_words", LINES, "received_at", until=END),
     "top_words_per_minute": Drill("top_words", LINES, view=lambda table: table.drop("revision")),
     "running_word_count": Drill("word_totals", {"texts": "documents"}),
     "page_alert_changes": Drill(
-        "page_changes", POLLS, "fetched_at", options={"phrase": AWAITED_PHRASE}
+        "page_changes", POLLS, "fetched_at", options={"phrase": AWAITED_PHRASE}, until=END
     ),
     "page_keyword_alert": Drill(
         "page_alerts",
         POLLS,
-        "fetched_at",
         options={"phrase": AWAITED_PHRASE, "subject": ALERT_SUBJECT},
         view=lambda outbox: outbox.where("outcome = 'alert'").drop("outcome"),
     ),
 }
 
 
-def deliveries(table, time):
+def deliveries(table, drill):
     """The table's records in pieces whose cuts fall anywhere, even among copies."""
     records = arrow_table(table, awkward_tables()[table]).to_pylist()
-    if time:
-        records.sort(key=lambda record: (record[time] or MIDNIGHT, record.get("poll_id", 0)))
+    draw = random.Random(0)
+
+    def delivered_at(record):
+        delay = timedelta(seconds=draw.random() * drill.overtaking)
+        return (record[drill.time] or MIDNIGHT) + delay
+
+    if drill.time:
+        records.sort(key=delivered_at)
     cuts = [len(records) * number // RUNS for number in range(RUNS + 1)]
     return [records[start:end] for start, end in zip(cuts, cuts[1:])]
 
@@ -108,8 +121,9 @@ def deliveries(table, time):
 def run_drill(drill, folder, data_dir, spark):
     job, rig = JOBS[drill.job], Rig(spark, folder)
     feeds = {name: rig.feed(table) for name, table in drill.streams.items()}
-    pieces = {name: deliveries(table, drill.time) for name, table in drill.streams.items()}
-    tables = {name: read_table(spark, data_dir, table) for name, table in drill.reads.items()}
+    pieces = {name: deliveries(table, drill) for name, table in drill.streams.items()}
+    loaders = {name: Replay(spark, data_dir).loader(table) for name, table in drill.reads.items()}
+    tables = {name: load if "load_" in name else load(spark) for name, load in loaders.items()}
     for number in range(RUNS):
         streams = {name: feed.send(*pieces[name][number]).stream() for name, feed in feeds.items()}
         run = rig.run(drill.until if number == RUNS - 1 else Until.CAUGHT_UP)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from streamwatch.jobs import log_errors, order_counts, words
+from streamwatch.jobs import log_errors, log_filters, order_counts, words
 from streamwatch.session import fallback_settings
-from streamwatch.streaming.runs import Until
+from streamwatch.streaming.runs import Run, Until
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import AppendTable, SnapshotTable
 from streamwatch.workspace import materialize, shared_folder
@@ -76,7 +76,8 @@ def test_a_crash_between_output_and_commit_loses_and_repeats_nothing(spark, rig)
     feed, outbox = rig.feed("log_messages"), log_errors.alert_outbox(rig.path("outbox"))
 
     def run(sink, *messages):
-        log_errors.start_throttled_alerts(feed.send(*messages).stream(), sink, rig.run()).wait()
+        stream = feed.send(*messages).stream()
+        log_errors.start_throttled_alerts(stream, sink, rig.run(lateness=0)).wait()
 
     run(outbox, message("ERROR", 0))
     with pytest.raises(StreamingQueryException, match="on purpose"):
@@ -98,7 +99,10 @@ def test_window_state_survives_a_replayed_batch(spark, rig):
 @pytest.mark.parametrize("fault", ["raise_error('on purpose') IS NULL", "`on purpose`"])
 def test_a_query_that_fails_or_cannot_start_takes_its_sibling_down(spark, rig, fault):
     logs = rig.feed("log_messages").send(message("x")).stream()
-    plans = {"healthy": lambda _: logs, "doomed": lambda _: logs.where(fault)}
+    plans = {
+        "healthy": lambda sink, run: run.start(logs, sink),
+        "doomed": lambda sink, run: run.start(logs.where(fault), sink),
+    }
     with pytest.raises(PySparkException, match="on purpose"):
         rig.run(Until.STOPPED).start_branches(plans, AppendTable(rig.path("out"))).wait()
     assert not spark.streams.active
@@ -112,13 +116,22 @@ def test_a_table_refuses_the_batches_of_a_new_checkpoint(spark, rig, kind):
         kind(rig.path("table")).write(word_count(spark, "b"), 0)
 
 
+@pytest.mark.parametrize("start", [log_filters.start_flagging, log_errors.start_throttled_alerts])
+def test_a_table_with_a_single_batch_refuses_a_new_checkpoint_too(rig, start):
+    stream = rig.feed("log_messages").send(message("ERROR")).stream()
+    start(stream, AppendTable(rig.path("table")), rig.run()).wait()
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        start(stream, AppendTable(rig.path("table")), Run(rig.path("other checkpoint")))
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     files = materialize(word_count(spark, "a"), "words").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 

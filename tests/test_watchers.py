@@ -1,5 +1,6 @@
 """The jobs on logs, text, CSV files and pages, batch by batch. The log lines are made up."""
 
+import json
 import time
 from collections import Counter
 from functools import partial
@@ -9,6 +10,7 @@ import pytest
 from streamwatch import folders
 from streamwatch.jobs import log_errors, log_filters, log_templates, pages, people, words
 from streamwatch.sources.lines import stream_people_folder, stream_text_folder
+from streamwatch.streaming.memory import late_rows
 from streamwatch.streaming.runs import Until
 from streamwatch.streaming.tables import SnapshotTable
 from streamwatch.workspace import shared_folder
@@ -35,8 +37,9 @@ def test_a_group_resumes_from_its_latest_commit_and_commits_anew(spark, rig):
     feed, sink = rig.feed("log_messages"), Recorder()
 
     def step(*messages):
-        topic = feed.send(*messages).stream(), feed.read()
-        log_filters.start_resumed_flagging(*topic, commits, sink, rig.run(), reached, "g").wait()
+        stream = feed.send(*messages).stream()
+        start = partial(log_filters.start_resumed_flagging, group="g", backlog=feed.read())
+        start(stream, commits, sink, rig.run(), reached).wait()
         return sink.news()
 
     backlog = [message("error", offset=3), message("errors", offset=5), message("x", partition=1)]
@@ -56,10 +59,12 @@ def test_healthy_traffic_brings_a_burst_to_its_end(rig):
 
 def test_a_pause_outlasts_a_restart(rig):
     step = rig.stepper("log_messages", log_errors.start_throttled_alerts)
-    first = step(message("ERROR", 10), message("ERROR", 20, key="web"))
+    first = step(message("ERROR", 10), message("ERROR", 20, key="web"), message("fine", 51))
     assert first == exactly((None, 10, 1), ("web", 20, 1))
-    assert step(message("ERROR", 309), message("ERROR", 5)) == exactly((None, 10, 3))
-    assert step(message("ERROR", 310)) == exactly((None, 310, 1))
+    second = step(message("ERROR", 309), message("ERROR", 5), message("fine", 340))
+    assert second == exactly((None, 10, 2))
+    assert rows(late_rows(rig.run()).read(rig.spark)) == exactly((None, 5, 1))
+    assert step(message("ERROR", 310), until=Until.END_OF_INPUT) == exactly((None, 310, 1))
 
 
 def test_only_templates_never_seen_before_are_delivered(spark, rig):
@@ -94,6 +99,22 @@ def test_a_rare_line_profits_from_the_fields_of_common_ones(rig):
     )
 
 
+def test_a_planted_template_is_new_and_rare_variants_of_known_ones_are_not(rig):
+    step = rig.stepper("log_messages", log_templates.start_template_watch, "template", "lines")
+    names = ["ann", "bob", "cy", "dee", "eve", "fay"]
+    plain = [f"ERROR deadlock on table {name}" for name in names]
+    structured = [
+        json.dumps({"level": "WARN", "ctx": {"name": name}, "msg": f"volume {name} is nearly full"})
+        for name in names
+    ]
+    assert step(*map(message, plain + structured)) == exactly(
+        ("ERROR deadlock on table <*>", 6), ("WARN volume <*> is nearly full", 6)
+    )
+    variants = [b"ERROR deadlock on table gus \xff\xfe", "ERROR deadlock on ta", "WARN volume 7 is"]
+    planted = "ERROR certificate of gus has expired"
+    assert step(*map(message, [*variants, planted])) == exactly((planted, 1))
+
+
 @pytest.mark.parametrize("early", [False, True])
 def test_the_clock_fires_a_window_without_a_further_line(spark, rig, early):
     land(rig.folder / "lines", "a b a\n\n")
@@ -114,14 +135,14 @@ def test_a_ranking_is_replaced_when_more_of_its_minute_arrives(rig):
     assert step((1, at(61), "c  c")) == exactly((60, 1, "c", 3), (60, 2, "b", 2))
 
 
-def test_a_word_that_becomes_frequent_late_is_found_with_few_counters(spark, rig):
+def test_a_word_that_becomes_frequent_late_is_found_with_few_counters(rig):
     step = rig.stepper("text_lines", partial(words.start_frequent_words, one_in=5))
     rare = [" ".join(f"w{batch}-{n}" for n in range(100)) for batch in range(3)]
     assert [word for word, _, _ in step((1, at(0), rare[0] + " early" * 30))] == ["early"]
     assert step((1, at(1), rare[1] + " late")) == exactly()
     [(word, estimate, total)] = step((1, at(2), rare[2] + " late" * 89))
     assert (word, total) == ("late", 420) and 0 <= 90 - estimate <= total / 20
-    assert SnapshotTable(rig.path("checkpoint/memory")).read(spark).count() <= 21
+    assert rig.remembered().count() <= 21
 
 
 def test_both_name_counts_are_complete_after_every_file(spark, rig):
@@ -176,6 +197,13 @@ def test_every_poll_is_recorded_once_as_an_alert_or_a_negative(rig):
 def test_failed_and_stale_polls_change_nothing(rig):
     start = partial(pages.start_change_alerts, phrase="news")
     step = rig.stepper("page_polls", start, "poll_id", "change_kind")
-    assert step(poll(1, ""), poll(3, "news")) == exactly((3, "appeared"))
-    assert step(poll(2, ""), poll(4, "", 500), poll(5, "more news")) == exactly()
-    assert step(poll(6, "")) == exactly((6, "vanished"))
+    assert step(poll(1, ""), poll(3, "news"), poll(4, "news")) == exactly((3, "appeared"))
+    assert step(poll(2, ""), poll(5, "", 500), poll(6, "more news")) == exactly()
+    assert step(poll(7, ""), until=Until.END_OF_INPUT) == exactly((7, "vanished"))
+    assert rows(late_rows(rig.run()).read(rig.spark), "poll_id") == exactly((2,))
+
+
+def test_without_an_allowance_a_change_is_reported_at_once(rig):
+    feed, sink = rig.feed("page_polls").send(poll(1, "news")), Recorder("poll_id", "change_kind")
+    pages.start_change_alerts(feed.stream(), sink, rig.run(lateness=0), "news").wait()
+    assert sink.news() == exactly((1, "appeared"))
