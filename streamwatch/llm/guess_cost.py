@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from math import inf, log2
@@ -82,6 +83,9 @@ _LONGEST_UNIT = 16
 # A walk or repeat is tried from its very start and from every place at most this far back.
 _REACH = 32
 
+UNGUESSABLE_BITS = 512.0
+_LONGEST_PASSWORD = 256
+
 
 class Segment(NamedTuple):
     """A part of a value: ``word``, ``date``, ``repeat``, ``walk`` or ``brute``."""
@@ -92,13 +96,30 @@ class Segment(NamedTuple):
 
 
 class Guesser:
-    """An attacker who knows ``words``, given in lower case with the likeliest first."""
+    """An attacker who knows ``words``, each of two letters or more, the likeliest first."""
 
     def __init__(self, words: Sequence[str] = COMMON_WORDS) -> None:
         self._ranks: dict[str, int] = {}
         for rank, word in enumerate(words, start=1):
             self._ranks.setdefault(word.translate(_PLAIN), rank)
-        self._word_lengths = sorted({len(word) for word in self._ranks if word})
+        self._lengths_by_ending: dict[str, set[int]] = defaultdict(set)
+        for word in self._ranks:
+            for spelling in (word, word[::-1]):
+                self._lengths_by_ending[spelling[-2:]].add(len(word))
+
+    def price(self, value: str) -> tuple[float, list[str]]:
+        """The cost in bits, which saturates at ``UNGUESSABLE_BITS``, and the kinds of segments.
+
+        No segment is longer than anyone would type, so a blob of any size is soon settled.
+        """
+        total, kinds = 0.0, []
+        for start in range(0, len(value), _LONGEST_PASSWORD):
+            bits, segments = self.cheapest(value[start : start + _LONGEST_PASSWORD])
+            total += bits
+            kinds += [segment.kind for segment in segments]
+            if total >= UNGUESSABLE_BITS:
+                break
+        return min(total, UNGUESSABLE_BITS), kinds
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
         """The lowest total cost in bits, and the segments that reach it. Patterns win ties."""
@@ -140,7 +161,8 @@ class Guesser:
         walk_start, repeat_starts = 0, [0] * (_LONGEST_UNIT + 1)
         unit_bits: dict[str, float] = {}
         for end in range(1, len(value) + 1):
-            starts = [end - size for size in self._word_lengths if size <= end]
+            sizes = self._lengths_by_ending.get(value[end - 2 : end].translate(_PLAIN), ())
+            starts = [end - size for size in sizes if size <= end]
             found = [("word", at, self.word_bits(value[at:end])) for at in starts]
             if value[end - 1].isdigit():
                 starts = [end - size for size in _DATE_LENGTHS if size <= end]
@@ -154,8 +176,7 @@ class Guesser:
             for size in range(1, min(_LONGEST_UNIT, end - 1) + 1):
                 if value[end - 1] != value[end - 1 - size]:
                     repeat_starts[size] = end - size
-                most = (end - repeat_starts[size]) // size
-                if most > 1:
+                elif (most := (end - repeat_starts[size]) // size) > 1:
                     unit = value[end - size : end]
                     if unit not in unit_bits:
                         unit_bits[unit] = self.repeat_bits(unit, 1)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamwatch.llm.batches import per_text, whole_text
@@ -133,14 +134,11 @@ def redact_secrets(
 
 def scan(text: str, guesser: Guesser, min_bits: float = MIN_BITS) -> list[Finding]:
     """The findings in one text."""
+    price = cache(guesser.price)
 
     def priced(kind: str, start: int, value: tuple[int, int]) -> Finding:
-        if value not in prices:
-            prices[value] = guesser.cheapest(text[slice(*value)])
-        bits, segments = prices[value]
-        return Finding(kind, start, value[1], value[0], bits, [part.kind for part in segments])
+        return Finding(kind, start, value[1], value[0], *price(text[slice(*value)]))
 
-    prices: dict[tuple[int, int], tuple] = {}
     findings = [
         priced(kind, match.start(), match.span("value"))
         for kind, (pattern, shortest) in zip(FIXED_KINDS, _FIXED)

@@ -12,7 +12,7 @@ import pytest
 
 from streamwatch.llm.guess_cost import SEGMENT_BITS, Guesser, brute_bits, date_bits, walk_bits
 from streamwatch.llm.queries import secret_findings
-from streamwatch.llm.secret_scan import find_secrets, redact_secrets
+from streamwatch.llm.secret_scan import find_secrets, redact_secrets, scan
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored
 
 GUESSER = Guesser()
@@ -41,7 +41,8 @@ def cheapest_of_all_segmentations(value):
 
 def fixed_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
+    kinds.append(("hex", "[0-9a-f]+", 0, 32))
     spans = [
         (kind, *match.span())
         for kind, pattern, group, shortest in kinds
@@ -53,7 +54,7 @@ def fixed_spans(text):
 
 def test_the_cost_is_the_lowest_of_all_segmentations():
     chance = random.Random(0)
-    parts = ["pass", "Dragon", "t0ken", "qwe", "asdf", "1987", "03-11-21", "aa", "x!", "7", "é", "F"]
+    parts = "pass Dragon t0ken qwe asdf 1987 03-11-21 aa x! 7 é F".split()
     for _ in range(300):
         value = "".join(chance.choices(parts, k=chance.randint(0, 5)))
         bits, segments = GUESSER.cheapest(value)
@@ -76,6 +77,11 @@ def test_each_kind_of_segment_is_recognized(value, kinds):
     assert [part.kind for part in GUESSER.cheapest(value)[1]] == kinds
 
 
+def test_a_huge_value_is_reported_whole_and_as_unguessable():
+    (found,) = scan("a" * 5_000_000, GUESSER)
+    assert found[:5] == ("hex", 0, 5_000_000, 0, 512.0)
+
+
 def test_hard_values_in_credential_places_are_added_and_placeholders_are_not(spark):
     leaks = {
         "db_pwd = 'vR8#kq!2Lz@9'": "vR8#kq!2Lz@9",
