@@ -13,6 +13,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -107,8 +108,10 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
         sizes = counts.where(F.col("subtree").isNull()).select("host", F.col("n").alias("n_pages"))
         share = F.col("n") / F.col("n_pages")
         recurring = counts.dropna().join(sizes, "host").where(share >= rule.min_share)
-        everywhere = (F.col("n") >= rule.min_pages_in_article) & (share >= rule.min_share_in_article)
-        templates = recurring.groupBy("host").agg(
+        often = F.col("n") >= rule.min_pages_in_article
+        everywhere = often & (share >= rule.min_share_in_article)
+        # Grouping by host right after the join would keep Spark from splitting a hot host in it.
+        templates = store(recurring, "recurring-subtrees").groupBy("host").agg(
             F.collect_list(F.when(everywhere, F.col("subtree"))).alias("anywhere"),
             F.collect_list(F.when(~everywhere, F.col("subtree"))).alias("around_articles"),
         )
@@ -121,7 +124,9 @@ def main_text(
     """One page's text without its furniture and without the subtrees that have these hashes."""
     page = Page(html)
     content = _drop_furniture(page)
-    regions = _outermost(content, _is_article) or _outermost(content, _is_main)
+    articles = _outermost(content, _is_article)
+    # Beside the article with the headline, the others are teasers or comments.
+    regions = [article for article in articles if article.has_landmark] or articles
     if regions:
         unwanted = _template_inside(regions, content, {*anywhere})
     else:
@@ -129,8 +134,8 @@ def main_text(
         unwanted = _outermost(content, lambda one: _hash(one) in template or _is_link_list(one))
     for element in unwanted:
         _delete(page, element)
-    parts = (part for region in regions or content[:1] for part in _parts(page, region))
-    return " ".join("".join(parts).split())
+    regions = regions or [_likely_article(page, content)]
+    return " ".join(" ".join(_text_of(page, region) for region in regions).split())
 
 
 def _host() -> Column:
@@ -178,7 +183,7 @@ def _headings(page: Page, number: int) -> Iterator[str]:
     end = page.elements[number].end
     while number < len(page.elements) and (element := page.elements[number]).first < end:
         if element.tag in HEADINGS:
-            yield "".join(_parts(page, element))
+            yield _text_of(page, element)
         number += 1
 
 
@@ -221,18 +226,37 @@ def _is_link_list(element: Element) -> bool:
 def _template_inside(
     regions: Sequence[Element], content: Sequence[Element], template: Collection[int]
 ) -> list[Element]:
-    """The template inside the regions, unless it is most of them: then the pages are near copies."""
+    """The template inside the regions, unless it is most of them, as with near copies."""
     firsts = [region.first for region in regions]
 
     def is_inner_template(element: Element) -> bool:
         around = bisect_right(firsts, element.first)
-        return around > 0 and element.end <= regions[around - 1].end and _hash(element) in template
+        return _holds(regions[around - 1], element) and _hash(element) in template
 
     recurring = _outermost(content, is_inner_template)
     part, whole = (sum(element.n_chars for element in some) for some in (recurring, regions))
     return recurring if part < _MOST_TEMPLATE_TEXT * whole else []
 
 
+def _likely_article(page: Page, content: Sequence[Element]) -> Element:
+    """Where no article is declared: the headline's innermost container with most of the text."""
+    root = next(filter(_is_main, content), content[0])
+    before = [0, *accumulate(len(part.strip()) for part in page.parts)]
+
+    def size(element: Element) -> int:
+        return before[element.end] - before[element.first]
+
+    inside = [element for element in content if _holds(root, element) and size(element)]
+    headline = next((element for element in inside if element.tag == "h1"), root)
+    least = max(size(headline), size(root) / 2)
+    around = (one for one in reversed(inside) if _holds(one, headline) and size(one) > least)
+    return next(around, root)
+
+
+def _holds(outer: Element, inner: Element) -> bool:
+    return outer.first <= inner.first and inner.end <= outer.end
+
+
 def _outermost(elements: Sequence[Element], wanted: Callable[[Element], bool]) -> list[Element]:
     found: list[Element] = []
     for element in elements:
@@ -241,8 +265,8 @@ def _outermost(elements: Sequence[Element], wanted: Callable[[Element], bool]) -
     return found
 
 
-def _parts(page: Page, element: Element) -> list[str]:
-    return [*page.parts[element.first : element.end], " "]
+def _text_of(page: Page, element: Element) -> str:
+    return "".join(page.parts[element.first : element.end])
 
 
 def _delete(page: Page, element: Element) -> None:

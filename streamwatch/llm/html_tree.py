@@ -74,7 +74,7 @@ def attributes_of(raw_attributes: str) -> dict[str, str]:
 
 
 class Page:
-    """``parts``: the decoded texts, with a blank at every block's edge; ``elements``: in page order."""
+    """The decoded text ``parts``, with a blank at every block's edge, and ``elements`` in order."""
 
     def __init__(self, html: str) -> None:
         self.parts: list[str] = []

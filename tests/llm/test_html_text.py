@@ -18,24 +18,27 @@ def texts_of(spark, pages):
     return [found[number].text for number in range(len(pages))]
 
 
-@pytest.mark.parametrize(
-    ("markup", "text"),
-    [
-        ("<p>a &amp; b&nbsp;&#233;&#x1F600; &lt;i&gt; &amp;amp;", "a & b é😀 <i> &amp;"),
-        ("<p>un<b>bro</b>ken<br>line<p><b>open<p>next</p>\n\t tail", "unbroken line open next tail"),
-        ('<script>var t="</p><p>no";</script><style>p{}</style><!-- <p>no -->yes', "yes"),
-        ('<P TITLE="a > b">1 < 2</P></div></p>3', "1 < 2 3"),
-        ("<ul><li>one<li class=ad>no<li>two</ul><table><td>a<td>b</table>", "one two a b"),
-        ("<title>no</title><nav><p>no</nav><p>yes<footer>no", "yes"),
-        ("<div>no</div><article>yes<div id='comments'><article>no</article></div></article>", "yes"),
-        ("<header><h1>no</h1></header><article><header><h1>Yes</h1>by me</header>so it goes", "Yes so it goes"),
-        ("<form><div class='with-sidebar'><h1>Yes</h1>all of it<aside>no</aside></div></form>", "Yes all of it"),
-        ("<main>yes<form>no</form><p hidden>no<div role=navigation>no</div></main>no", "yes"),
-        ("<div><a href=x>no</a> | <a>more links</a></div><p>yes and <a>yes</a> too", "yes and yes too"),
-        ("<p class='shadow reader'>yes<script>never closed<p>no", "yes"),
-        ("yes<p title='cut off", "yes"),
-    ],
-)
+MARKUP = {
+    "<p>a &amp; b&nbsp;&#233;&#x1F600; &lt;i&gt; &amp;amp;": "a & b é😀 <i> &amp;",
+    "<p>un<b>bro</b>ken<br>line<p><b>open<p>next</p>\n\t tail": "unbroken line open next tail",
+    '<script>var t="</p><p>no";</script><style>p{}</style><!-- <p>no -->yes': "yes",
+    '<P TITLE="a > b">1 < 2</P></div></p>3': "1 < 2 3",
+    "<ul><li>one<li class=ad>no<li>two</ul><table><td>a<td>b</table>": "one two a b",
+    "<title>no</title><nav><p>no</nav><p>yes<footer>no": "yes",
+    "<div>no</div><article>yes<div id='comments'><article>no</article></div></article>": "yes",
+    "<header><h1>no</h1></header><article><header><h1>Yes</h1>me</header>so be it": "Yes so be it",
+    "<form><div class='with-sidebar'><h1>Yes</h1>all of it<aside>no</aside>": "Yes all of it",
+    "<main>yes<form>no</form><p hidden>no<div role=navigation>no</div></main>no": "yes",
+    "<div><a href=x>no</a> | <a>more links</a></div><p>yes and <a>yes</a> too": "yes and yes too",
+    "<p class='shadow reader'>yes<script>never closed<p>no": "yes",
+    "yes<p title='cut off": "yes",
+    "<article><h1>Yes</h1>yes</article><section><article>no</article></section>": "Yes yes",
+    "<div>no</div><div><div><h1>Yes</h1></div><p>the story</div><div><p>no</div>": "Yes the story",
+    "<div><h1>Yes</h1><p>lead</div><div><p>and a longer body</div>": "Yes lead and a longer body",
+}
+
+
+@pytest.mark.parametrize(("markup", "text"), MARKUP.items())
 def test_markup_is_read_like_a_browser_reads_it(markup, text):
     assert main_text(markup) == text
 
