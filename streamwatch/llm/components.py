@@ -30,6 +30,8 @@ def merge_components(rows: DataFrame, links: DataFrame, store: Store) -> DataFra
     """
     renamings = []
     for step in count():
+        # In a fixed order, a retried task cuts its links into the same portions.
+        links = links.sortWithinPartitions("a", "b")
         named = map_batches(links, partial(_name_locally, step), "node long, rank long, name long")
         ranked = F.sort_array(F.collect_set(F.struct("rank", "name")))["name"]
         nodes = store(named.groupBy("node").agg(ranked.alias("names")), "component-step")

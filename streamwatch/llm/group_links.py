@@ -30,12 +30,16 @@ Matcher = Callable[[pa.Array, np.ndarray], Matches]
 _LINKS_PER_BATCH = 10_000
 
 
-def link_around_hubs(members: DataFrame, block_weight: int, matcher: Matcher) -> DataFrame:
-    """Links (``a``, ``b``) inside each block, which the group's most central member also joins."""
-    groups = members.groupBy("group").agg(
+def hubs_of(members: DataFrame, block_weight: int) -> DataFrame:
+    """Each group's number of blocks, and its most central member."""
+    return members.groupBy("group").agg(
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
         F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"),
     )
+
+
+def link_around_hubs(members: DataFrame, groups: DataFrame, matcher: Matcher) -> DataFrame:
+    """Links (``a``, ``b``) inside each block, which the group's hub from ``hubs_of`` also joins."""
     blocks = F.when(F.col("doc_id") == F.col("hub"), _numbers("blocks"))
     tiled = members.join(groups, "group").select(
         "*", F.explode(blocks.otherwise(F.array(_block_among("blocks")))).alias("block")

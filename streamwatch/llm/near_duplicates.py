@@ -8,6 +8,9 @@
 Steps 3 and 4 both try one likely partner for each member first, and then compare only what that
 left apart (see ``group_links``). A family of near copies therefore costs time in proportion to its
 size, and no bucket or cluster is capped.
+
+Totals per bucket or cluster are stored before they are joined back to the members. Only then can
+Spark's adaptive skew join share a hot group's members among tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from streamwatch.llm.components import merge_components
 from streamwatch.llm.group_links import (
     Matcher,
     Matches,
+    hubs_of,
     link_around_hubs,
     link_remainder,
     split_groups,
@@ -155,7 +159,7 @@ def group_near_duplicates(
         originals = store(_fold_copies(sketched, similarity), "distinct-sketches")
         clustered = _cluster_sketches(originals, similarity, block_bytes, store)
         confirmed = _confirm(clustered, texts, similarity, block_bytes, store)
-        return materialize(_label_all(sketched, originals, confirmed), "near-duplicates")
+        return materialize(_label_all(sketched, originals, confirmed, store), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -181,7 +185,8 @@ def _cluster_sketches(
     """``doc_id``, ``centrality`` and ``component`` of the documents that share any bucket."""
     banded = originals.select("doc_id", F.explode("buckets").alias("group"))
     buckets = banded.groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    members = store(banded.join(buckets.where("n > 1"), "group"), "bucket-members")
+    shared = store(buckets.where("n > 1"), "shared-buckets")
+    members = store(banded.join(shared, "group"), "bucket-members")
 
     def sketches(side: str) -> DataFrame:
         columns = originals.select("doc_id", "payload", "size")
@@ -205,7 +210,7 @@ def _confirm(
     clustered: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int, store: Store
 ) -> DataFrame:
     """``doc_id`` and the exact ``component`` of the documents that share a cluster."""
-    crowded = clustered.groupBy("component").count().where("count > 1")
+    crowded = store(clustered.groupBy("component").count().where("count > 1"), "clusters")
     suspects = clustered.join(crowded, "component").hint("shuffle_hash").join(texts, "doc_id")
     sets = suspects.select(
         "doc_id",
@@ -216,7 +221,7 @@ def _confirm(
     n_bytes = F.octet_length("payload").cast("long")
     sets = sets.withColumns({"size": F.shiftright(n_bytes, 3), "weight": n_bytes + _MEMBER_BYTES})
     sets = store(sets, "shingle-sets").withColumn("component", F.col("doc_id"))
-    links = link_around_hubs(sets, block_bytes, similarity.match_sets)
+    links = link_around_hubs(sets, store(hubs_of(sets, block_bytes), "hubs"), similarity.match_sets)
     nodes = sets.select("doc_id", "group", "weight", "component")
     nodes = store(merge_components(nodes, links, store), "set-components")
     return _complete(nodes, nodes, sets, similarity.match_sets, block_bytes, store)
@@ -237,8 +242,10 @@ def _complete(
     return store(merge_components(nodes, links, store), "completed-components")
 
 
-def _label_all(sketched: DataFrame, originals: DataFrame, confirmed: DataFrame) -> DataFrame:
-    smallest = confirmed.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+def _label_all(
+    sketched: DataFrame, originals: DataFrame, confirmed: DataFrame, store: Store
+) -> DataFrame:
+    smallest = store(confirmed.groupBy("component").agg(F.min("doc_id").alias("smallest")), "names")
     linked = confirmed.join(smallest, "component").select("doc_id", "smallest").distinct()
     by_set = originals.join(linked, "doc_id", "left").select(
         "fingerprint", F.coalesce("smallest", "doc_id").alias("smallest")
