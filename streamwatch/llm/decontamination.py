@@ -211,7 +211,7 @@ def _cut_excerpts(rule: OverlapRule, bits: Broadcast, batches: Batches) -> Batch
 
 
 def _align(excerpts: DataFrame, items: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """For each alignment with a hit, the words of the excerpt and of the item that face each other."""
+    """For each alignment with a hit, the words of excerpt and item that face each other."""
     hits = excerpts.select("excerpt", F.inline("seeds")).join(item_seeds, "seed")
     shifts = hits.select("excerpt", "item", (F.col("place") - F.col("item_place")).alias("shift"))
     aligned = (

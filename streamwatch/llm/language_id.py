@@ -121,7 +121,7 @@ def train_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
     Repeated rows count as often as they occur. More than ``max_languages`` is an error, because the
     model is broadcast. Without a single labelled letter, the model knows only ``und``.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text("text").alias("text"))
+    labelled = docs.where("lang IS NOT NULL").select("lang", whole_text("text").alias("text"))
     counted = map_batches(labelled, _count_grams, "lang string, slot int, n long")
     with scratch(docs.sparkSession) as store:
         totals = store(counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")), "gram-counts")
@@ -140,7 +140,7 @@ def train_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
 def identify_languages(
     docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY
 ) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``spans``, from the text alone and without a shuffle.
+    """``doc_id``, ``lang_pred``, ``score`` and ``spans``, from the text alone, without a shuffle.
 
     Spans count code points, with the end excluded; a switch costs ``switch_penalty`` nats.
     ``lang_pred`` is the language that explains the most letters, and ``score`` their share of all
@@ -154,8 +154,15 @@ def identify_languages(
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, with all their columns, whose text scores above ``min_score`` for some language."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """The rows, with all their columns, whose text scores above ``min_score`` for some language.
+
+    A model that learned no language cannot judge, and rejects only the texts without a letter.
+    """
+    if not model.uses_script.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(_verdict(docs, model, SWITCH_PENALTY)["score"] > min_score)
 
 

@@ -54,7 +54,7 @@ class OrdinalModel:
     weights: np.ndarray
 
     def reach_chances(self, rows: SparseRows) -> np.ndarray:
-        """For each row, the chance of each grade or a better one, and last a zero for beyond them."""
+        """For each row, the chance of each grade or a better one, and a final zero."""
         return _reach_chances(rows.times(self.weights), self.thresholds)
 
 

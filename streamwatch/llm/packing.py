@@ -109,7 +109,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """The sequences themselves: ``sequence_id``, ``ids``, and ``doc_ids`` with their ``offsets``."""
+    """The sequences: ``sequence_id``, ``ids``, and ``doc_ids`` with their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -27,8 +27,9 @@ from streamwatch.sources.tables import spread_over_cores, table_path
 JUNK, TOXIC, CLEAN = range(3)
 
 # Two results stated in DuckDB SQL, as an independent check.
-RULE_VERDICTS_SQL = (files(__package__) / "sql/rule_verdicts.sql").read_text("utf-8")
-NEAR_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql/near_duplicate_groups.sql").read_text("utf-8")
+_SQL = files(__package__) / "sql"
+RULE_VERDICTS_SQL = (_SQL / "rule_verdicts.sql").read_text("utf-8")
+NEAR_DUPLICATE_GROUPS_SQL = (_SQL / "near_duplicate_groups.sql").read_text("utf-8")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -38,7 +39,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's credentials by kind, and say where they stand and how strong they are."""
+    """Count each document's credentials by kind, and say where and how strong they are."""
 
     def listed(findings: Column) -> Column:
         places = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
@@ -64,7 +65,7 @@ def packed_sequences(
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The rows of ``packed_sequences`` for any documents. Only a checksum of the ids is shuffled."""
+    """The rows of ``packed_sequences`` for any documents. The ids enter no shuffle."""
     pieces = cut_pieces(docs, _tokenizer_file("word_bpe_49k.json", tokenizer_dir), by_word=True)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), shards_for(docs))
 
@@ -105,7 +106,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a passage of the benchmark, and say where."""
-    return flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return flag_contaminated(read_corpus(spark, data_dir), benchmark)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

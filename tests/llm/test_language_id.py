@@ -43,7 +43,8 @@ def test_the_blocked_viterbi_reaches_the_best_total(penalty):
     labels = best_labels(scores, bounds, penalty)
     for start, end in zip(bounds, bounds[1:]):
         path = labels[start:end]
-        total = scores[np.arange(start, end), path].sum() - penalty * np.count_nonzero(np.diff(path))
+        switches = np.count_nonzero(np.diff(path))
+        total = scores[np.arange(start, end), path].sum() - penalty * switches
         assert total == best_total(scores[start:end], penalty)
 
 
@@ -73,6 +74,11 @@ def test_texts_without_known_letters_score_nothing_and_are_not_kept(spark, model
     assert keep_identified(docs, model).collect() == docs.where("doc_id = 4").collect()
 
 
+def test_a_model_without_languages_rejects_only_texts_without_letters(spark):
+    docs = documents(spark, [(0, "unlabelled", None), (1, "123", None), (2, None, "en")], LABELLED)
+    assert list(by_id(keep_identified(docs, train_language_model(docs)))) == [0]
+
+
 def test_too_many_languages_are_refused(spark):
     rows = [(0, text, lang) for lang, text in SENTENCES.items()]
     with pytest.raises(ValueError, match="more than 4 languages"):

@@ -45,8 +45,8 @@ OPERATORS = [
 
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_every_row_gets_one_result_and_repeated_rows_the_same(spark, operator):
-    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 60)), (None, None), (-(2**63), prose(2, 120_000))]
-    rows += [(50, prose(3, 80))] * 2
+    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 60)), (None, None)]
+    rows += [(50, prose(3, 80))] * 2 + [(-(2**63), prose(2, 120_000))]
     not_utf8 = documents(spark, [(60, "")]).withColumn("text", F.lit(b"a\xff b").cast("string"))
     results = operator(documents(spark, rows).union(not_utf8)).collect()
     assert sorted(str(row.doc_id) for row in results) == sorted(["60", *(str(n) for n, _ in rows)])
