@@ -2,10 +2,14 @@
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``,
 and each result is stored before the next stage reads it, so a failure costs one stage at most.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from streamwatch.llm.language_id import keep_identified, train_language_model
 from streamwatch.llm.near_duplicates import drop_near_duplicates
 from streamwatch.llm.queries import packing_plan, read_corpus
 from streamwatch.llm.secret_scan import redact_secrets
+from streamwatch.session import build_session
 from streamwatch.workspace import materialize, scratch
 
 
@@ -54,8 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``; only the last stage's table is left behind.
 
-    Null and empty texts go in the first stage and repeated rows in the second. An empty table, or
-    one in which no document names its language, gives no sequences.
+    Null and empty texts go in the first stage and repeated rows in the second. An empty table
+    gives no sequences.
     """
     docs = read_corpus(spark, sf_dir)
     *filters, (last_name, last_stage) = STAGES
@@ -63,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = store(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents and benchmark")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
