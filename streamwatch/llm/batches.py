@@ -1,7 +1,13 @@
-"""Running Arrow code inside Spark tasks, on portions small enough to bound its memory."""
+"""Running Arrow code inside Spark tasks, on portions small enough to bound its memory.
+
+Spark's default of 64 MB for an Arrow batch is held several times over, by the JVM and by every
+worker. A session that leaves that setting alone therefore gets a smaller one here.
+"""
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -17,6 +23,8 @@ Batches = Iterable[pa.RecordBatch]
 
 PORTION_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(text: Column | str) -> Column:
     """A text column in which null is empty and bytes that are not UTF-8 are U+FFFD."""
@@ -38,11 +46,14 @@ def per_text(
     portion_bytes: int = PORTION_BYTES,
 ) -> Column:
     """The column that ``work(texts, *more)`` computes, one value per row, portion by portion."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
-    def in_portions(*columns: pa.Array) -> pa.Array:
-        parts = portions(columns[0], portion_bytes)
-        return pa.concat_arrays([work(*(column[part] for column in columns)) for part in parts])
+    def in_portions(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in portions(columns[0], portion_bytes):
+                yield work(*(column[part] for column in columns))
+        _release_memory()
 
     in_portions.__name__ = getattr(work, "__name__", in_portions.__name__)
     return F.arrow_udf(in_portions, returns)(text, *more)
@@ -50,8 +61,13 @@ def per_text(
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], returns: str) -> DataFrame:
     """``mapInArrow`` for work that lives in this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, returns)
+    _prepare(rows.sparkSession)
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(work_and_release, returns)
 
 
 def in_groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
@@ -65,3 +81,16 @@ def in_groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
 
     for value, parts in groupby(runs(), itemgetter(0)):
         yield value, map(itemgetter(1), parts)
+
+
+def _prepare(spark: SparkSession) -> None:
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * PORTION_BYTES)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the task's peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

@@ -176,13 +176,15 @@ class _Encoder:
     def __init__(self, definition: str, by_word: bool) -> None:
         self._definition = definition
         self._by_word = by_word
+        self._memo: WordMemo[bytes] = WordMemo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and their bounds."""
         if not self._by_word:
             return self._encode_strings(texts.to_pylist())
         words = split_words(texts)
-        spelled = pa.array(self._memo(words.vocabulary), pa.large_binary()).take(words.codes)
+        known = self._memo.look_up(words.vocabulary, self._encode_words)
+        spelled = pa.array(known, pa.large_binary()).take(words.codes)
         data, bounds = arrays.bytes_of(spelled)
         return data.view(_TOKEN_ID), bounds[words.bounds] // _TOKEN_ID.itemsize
 
@@ -195,10 +197,6 @@ class _Encoder:
             tokenizer.add_special_tokens(["\n"])
         return tokenizer
 
-    @cached_property
-    def _memo(self) -> WordMemo[bytes]:
-        return WordMemo(self._encode_words)
-
     def _encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
         ids = [encode([string], add_special_tokens=False)[0].ids for string in strings]

@@ -38,6 +38,7 @@ class UnigramVocabulary:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool = True) -> None:
         self._scores = {piece.replace(_BLANK, " "): score for piece, score in scores.items()}
         self._byte_fallback = byte_fallback
+        self._memo: WordMemo[int] = WordMemo()
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         fuses_blanks = not byte_fallback and " " not in self._scores
         self._spans_words = fuses_blanks or any(" " in piece.lstrip(" ") for piece in self._scores)
@@ -87,7 +88,7 @@ class UnigramVocabulary:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words, codes = distinct_strings(data, cuts)
-        counts = np.array(self._memo(words), np.int64)[codes]
+        counts = np.array(self._memo.look_up(words, self._count_each), np.int64)[codes]
         return pa.array(arrays.sums_within(counts, np.searchsorted(cuts, bounds)))
 
     def _try_unknown(
@@ -110,10 +111,6 @@ class UnigramVocabulary:
         automaton.make_automaton()
         return automaton
 
-    @cached_property
-    def _memo(self) -> WordMemo[int]:
-        return WordMemo(self._count_each)
-
     def _count_each(self, words: list[str]) -> list[int]:
         return list(map(self.count, words))
 

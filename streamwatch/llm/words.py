@@ -78,7 +78,7 @@ def hash_words(words: Sequence[str]) -> np.ndarray:
 
 
 class WordMemo(Generic[Value]):
-    """Remembers what ``compute`` gave for short words, until it holds ``capacity`` of them.
+    """Remembers a value for each short word, until it holds ``capacity`` of them.
 
     Frequent words are met first, so a memo that never evicts serves nearly as well as one that
     does.
@@ -86,19 +86,18 @@ class WordMemo(Generic[Value]):
 
     _LONGEST_WORD = 48
 
-    def __init__(
-        self, compute: Callable[[list[str]], Sequence[Value]], capacity: int = 500_000
-    ) -> None:
-        self._compute = compute
+    def __init__(self, capacity: int = 500_000) -> None:
         self._capacity = capacity
         self._known: dict[str, Value] = {}
 
-    def __call__(self, words: Sequence[str]) -> list[Value]:
-        """The value of each word."""
+    def look_up(
+        self, words: Sequence[str], compute: Callable[[list[str]], Sequence[Value]]
+    ) -> list[Value]:
+        """The value of each word; ``compute`` gives those of the words that are not known."""
         values = list(map(self._known.get, words))
         missing = [place for place, value in enumerate(values) if value is None]
         new_words = [words[place] for place in missing]
-        new_values = self._compute(new_words)
+        new_values = compute(new_words)
         for place, value in zip(missing, new_values, strict=True):
             values[place] = value
         fitting = zip(new_words[: self._capacity - len(self._known)], new_values)
