@@ -79,8 +79,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     text = per_text(
         _main_texts, "string", whole_text("html"), F.col("anywhere"), F.col("around_articles")
     )
-    joined = hosted.join(templates.hint("shuffle_hash"), "host", "left")
-    return joined.select("page_id", "url", text.alias("text"))
+    return hosted.join(templates, "host", "left").select("page_id", "url", text.alias("text"))
 
 
 def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
