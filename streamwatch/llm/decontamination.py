@@ -135,7 +135,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows, with all their columns, that ``flag_contaminated`` finds clean."""
-    found = find_overlaps(docs, benchmark, rule).select("doc_id").distinct().hint("shuffle_hash")
+    found = find_overlaps(docs, benchmark, rule).select("doc_id").distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 
