@@ -31,11 +31,13 @@ _LINKS_PER_BATCH = 10_000
 
 
 def hubs_of(members: DataFrame, block_weight: int) -> DataFrame:
-    """Each group's number of blocks, and its most central member."""
-    return members.groupBy("group").agg(
+    """The groups of several members, each with its number of blocks and its most central one."""
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("n_members"),
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
         F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"),
     )
+    return groups.where("n_members > 1")
 
 
 def link_around_hubs(members: DataFrame, groups: DataFrame, matcher: Matcher) -> DataFrame:
@@ -48,15 +50,21 @@ def link_around_hubs(members: DataFrame, groups: DataFrame, matcher: Matcher) ->
     return _link_tiles(tiled.withColumns({"tile": F.xxhash64("group", "block"), **roles}), matcher)
 
 
-def split_groups(members: DataFrame, block_weight: int) -> DataFrame:
-    """The groups with several components, each with its heaviest one and its numbers of blocks."""
-    parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+def split_groups(members: DataFrame, block_weight: int, needed: Column | bool = True) -> DataFrame:
+    """The groups with several components and a ``needed`` member.
+
+    Each comes with its heaviest component and its numbers of blocks.
+    """
+    parts = members.groupBy("group", "component").agg(
+        F.sum("weight").alias("weight"), F.bool_or(F.lit(needed)).alias("has_needed")
+    )
     groups = parts.groupBy("group").agg(
+        F.bool_or("has_needed").alias("has_needed"),
         F.max(F.struct("weight", "component"))["component"].alias("main"),
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outsider_blocks"),
     )
-    return groups.where(F.col("outsider_blocks") > 0)
+    return groups.where("has_needed AND outsider_blocks > 0")
 
 
 def link_remainder(

@@ -5,9 +5,10 @@
 3. Within buckets, sketches whose corrected estimate may reach the threshold form *clusters*.
 4. Within clusters, the full sets decide.
 
-Steps 3 and 4 both try one likely partner for each member first, and then compare only what that
-left apart (see ``group_links``). A family of near copies therefore costs time in proportion to its
-size, and no bucket or cluster is capped.
+Steps 3 and 4 both try one likely partner for each member first, which connects a family of near
+copies in time proportional to its size. Of what that leaves apart, counting shingles rules out the
+documents that share too little with all others together, such as those with one passage in common.
+Only the rest is compared (see ``group_links``), and no bucket or cluster is capped.
 
 Totals per bucket or cluster are stored before they are joined back to the members. Only then can
 Spark's adaptive skew join share a hot group's members among tasks.
@@ -16,27 +17,21 @@ Spark's adaptive skew join share a hot group's members among tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from streamwatch.llm import arrays, hyperminhash
+from streamwatch.llm import hyperminhash
 from streamwatch.llm.batches import per_text, whole_text
 from streamwatch.llm.components import merge_components
 from streamwatch.llm.group_links import (
     Matcher,
-    Matches,
     hubs_of,
     link_around_hubs,
     link_remainder,
     split_groups,
 )
-from streamwatch.llm.words import hash_words, split_words
+from streamwatch.llm.similarity import Similarity
 from streamwatch.workspace import Store, materialize, scratch
 
 BLOCK_BYTES = 2_000_000
@@ -45,98 +40,6 @@ BLOCK_BYTES = 2_000_000
 _MEMBER_BYTES = 512
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if ``percent`` or more of their shingles' union is common to both.
-
-    Words lie between ASCII white space, with A to Z in lower case. A text of fewer than
-    ``shingle_words`` words is one shingle. Shingles are compared as 64-bit hashes. The bands miss a
-    pair exactly on the threshold with at most ``miss_chance``, and a closer one far more rarely.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-    miss_chance: float = 1e-5
-
-    def shingle(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct shingle hashes in rising order, and their bounds."""
-        words, size = split_words(pc.ascii_lower(texts)), self.shingle_words
-        n_words = np.diff(words.bounds)
-        # Blanks after each text complete the one shingle of a short text.
-        gaps = np.repeat(words.bounds[1:], size)
-        padded = np.insert(hash_words(words.vocabulary)[words.codes], gaps, 0)
-        windows = arrays.hash_columns(padded[at : len(padded) - size + at] for at in range(size))
-        counts = np.maximum(n_words - size + 1, n_words > 0)
-        firsts = words.bounds[:-1] + size * np.arange(len(texts))
-        hashes = arrays.scramble(windows[arrays.ranges(firsts, counts)])
-        bounds = arrays.bounds_of(counts)
-        for start, end in pairwise(bounds.tolist()):
-            hashes[start:end].sort()
-        distinct = arrays.run_bounds(arrays.owners_of(bounds), hashes)[:-1]
-        return hashes[distinct], np.searchsorted(distinct, bounds)
-
-    def full_sets(self, texts: pa.Array) -> pa.Array:
-        """Each text's shingle hashes as one binary value."""
-        return arrays.as_binaries(*self.shingle(texts))
-
-    def summarize(self, texts: pa.Array) -> pa.Array:
-        """Each text's number of shingles, a 128-bit fingerprint of the set, and its sketch."""
-        hashes, bounds = self.shingle(texts)
-        registers = hyperminhash.sketch(hashes, bounds)
-        prints = [xxh3_128_digest(hashes[start:end]) for start, end in pairwise(bounds.tolist())]
-        return arrays.as_structs(
-            size=np.diff(bounds),
-            fingerprint=pa.array(prints, pa.binary()),
-            payload=arrays.as_binaries(registers, np.arange(len(bounds)) * hyperminhash.BUCKETS),
-        )
-
-    def bands(self, sketches: pa.Array) -> pa.Array:
-        """Each sketch's bucket keys."""
-        rows = hyperminhash.rows_per_band(self.percent / 100, self.miss_chance)
-        keys = hyperminhash.band_keys(_registers(sketches), rows)
-        return arrays.as_lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
-
-    def seem_close(
-        self, left: pa.Array, right: pa.Array, left_sizes: pa.Array, right_sizes: pa.Array
-    ) -> pa.Array:
-        """Whether each pair of sketches may reach the threshold."""
-        sides = _registers(left), _registers(right), left_sizes.to_numpy(), right_sizes.to_numpy()
-        return pa.array(hyperminhash.may_reach(self.percent / 100, *sides))
-
-    def match_sketches(self, sketches: pa.Array, sizes: np.ndarray) -> Matches:
-        """The test of ``seem_close`` for the members of a tile."""
-        registers = _registers(sketches)
-        return lambda row, others: hyperminhash.may_reach(
-            self.percent / 100, registers[row], registers[others], sizes[row], sizes[others]
-        )
-
-    def match_sets(self, sets: pa.Array, sizes: np.ndarray) -> Matches:
-        """The exact test for the members of a tile. Shingles that only one has are left out."""
-        hashes = arrays.bytes_of(sets)[0].view(np.uint64)
-        _, codes, holders = np.unique(hashes, return_inverse=True, return_counts=True)
-        is_shared = holders[codes] > 1
-        n_shared = arrays.sums_within(is_shared.astype(np.int64), arrays.bounds_of(sizes))
-        codes, bounds = codes[is_shared], arrays.bounds_of(n_shared)
-        last_probe = np.full(len(holders), -1, np.int32)
-
-        def reaches(common: np.ndarray, total: np.ndarray) -> np.ndarray:
-            return 100 * common >= self.percent * (total - common)
-
-        def matches(row: int, others: np.ndarray) -> np.ndarray:
-            totals = sizes[row] + sizes[others]
-            verdicts = reaches(np.minimum(n_shared[row], n_shared[others]), totals)
-            if verdicts.any():
-                rivals = others[verdicts]
-                last_probe[codes[bounds[row] : bounds[row + 1]]] = row
-                theirs = codes[arrays.ranges(bounds[rivals], n_shared[rivals])]
-                found = (last_probe[theirs] == row).astype(np.int64)
-                common = arrays.sums_within(found, arrays.bounds_of(n_shared[rivals]))
-                verdicts[verdicts] = reaches(common, totals[verdicts])
-            return verdicts
-
-        return matches
-
-
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -149,17 +52,15 @@ def group_near_duplicates(
     or has no words is linked with nothing. So is a row without an id: its component is null and it
     is kept.
     """
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     with scratch(docs.sparkSession) as store:
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-        summary = per_text(
-            similarity.summarize, "size long, fingerprint binary, payload binary", F.col("text")
-        )
-        sketched = texts.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
-        sketched = store(sketched, "sketches")
-        originals = store(_fold_copies(sketched, similarity), "distinct-sketches")
-        clustered = _cluster_sketches(originals, similarity, block_bytes, store)
-        confirmed = _confirm(clustered, texts, similarity, block_bytes, store)
-        return materialize(_label_all(sketched, originals, confirmed, store), "near-duplicates")
+        search = _Search(similarity, block_bytes, store)
+        sketched = search.sketch(texts)
+        originals = search.fold_copies(sketched)
+        members = search.share_buckets(originals)
+        sets = search.full_sets(members, texts)
+        components = search.confirm(search.cluster(members, originals, sets), sets)
+        return materialize(search.label(sketched, originals, components), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -169,95 +70,127 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.where(F.col("doc_id").isNull()).unionByName(chosen)
 
 
-def _fold_copies(sketched: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row with bucket keys for each distinct set, under its smallest id."""
-    folded = (
-        sketched.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
-        .groupBy("fingerprint", "size", "payload")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
-    return folded.withColumn("buckets", per_text(similarity.bands, "array<long>", F.col("payload")))
-
-
-def _cluster_sketches(
-    originals: DataFrame, similarity: Similarity, block_bytes: int, store: Store
-) -> DataFrame:
-    """``doc_id``, ``centrality`` and ``component`` of the documents that share any bucket."""
-    banded = originals.select("doc_id", F.explode("buckets").alias("group"))
-    buckets = banded.groupBy("group").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    shared = store(buckets.where("n > 1"), "shared-buckets")
-    members = store(banded.join(shared, "group"), "bucket-members")
-
-    def sketches(side: str) -> DataFrame:
-        columns = originals.select("doc_id", "payload", "size")
-        return columns.toDF(side, f"{side}_sketch", f"{side}_size")
-
-    pairs = members.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a != b")
-    pairs = pairs.distinct().join(sketches("b"), "b").join(sketches("a"), "a")
-    compared = map(F.col, ["a_sketch", "b_sketch", "a_size", "b_size"])
-    links = pairs.where(per_text(similarity.seem_close, "boolean", *compared)).select("a", "b")
-
-    nodes = members.groupBy("doc_id").agg(F.sum("n").alias("centrality"))
-    nodes = nodes.withColumn("component", F.col("doc_id"))
-    nodes = store(merge_components(nodes, links, store), "sketch-components")
-    weight = F.lit(2 * hyperminhash.BUCKETS + _MEMBER_BYTES)
-    labelled = members.join(nodes, "doc_id").withColumn("weight", weight)
-    payloads = nodes.join(originals, "doc_id")
-    return _complete(nodes, labelled, payloads, similarity.match_sketches, block_bytes, store)
-
-
-def _confirm(
-    clustered: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int, store: Store
-) -> DataFrame:
-    """``doc_id`` and the exact ``component`` of the documents that share a cluster."""
-    crowded = store(clustered.groupBy("component").count().where("count > 1"), "clusters")
-    suspects = clustered.join(crowded, "component").hint("shuffle_hash").join(texts, "doc_id")
-    sets = suspects.select(
-        "doc_id",
-        "centrality",
-        F.col("component").alias("group"),
-        per_text(similarity.full_sets, "binary", F.col("text")).alias("payload"),
-    )
-    n_bytes = F.octet_length("payload").cast("long")
-    sets = sets.withColumns({"size": F.shiftright(n_bytes, 3), "weight": n_bytes + _MEMBER_BYTES})
-    sets = store(sets, "shingle-sets").withColumn("component", F.col("doc_id"))
-    links = link_around_hubs(sets, store(hubs_of(sets, block_bytes), "hubs"), similarity.match_sets)
-    nodes = sets.select("doc_id", "group", "weight", "component")
-    nodes = store(merge_components(nodes, links, store), "set-components")
-    return _complete(nodes, nodes, sets, similarity.match_sets, block_bytes, store)
-
-
-def _complete(
-    nodes: DataFrame,
-    members: DataFrame,
-    payloads: DataFrame,
-    matcher: Matcher,
-    block_bytes: int,
-    store: Store,
-) -> DataFrame:
-    groups = store(split_groups(members, block_bytes), "split-groups")
-    if groups.isEmpty():
-        return nodes
-    links = link_remainder(members, groups, payloads, matcher)
-    return store(merge_components(nodes, links, store), "completed-components")
-
-
-def _label_all(
-    sketched: DataFrame, originals: DataFrame, confirmed: DataFrame, store: Store
-) -> DataFrame:
-    smallest = store(confirmed.groupBy("component").agg(F.min("doc_id").alias("smallest")), "names")
-    linked = confirmed.join(smallest, "component").select("doc_id", "smallest").distinct()
-    by_set = originals.join(linked, "doc_id", "left").select(
-        "fingerprint", F.coalesce("smallest", "doc_id").alias("smallest")
-    )
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
-    return sketched.join(by_set, "fingerprint", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
-
+@dataclass(frozen=True)
+class _Search:
+    """The steps of one search, each of which returns a stored table."""
+
+    similarity: Similarity
+    block_bytes: int
+    store: Store
+
+    def sketch(self, texts: DataFrame) -> DataFrame:
+        """The ``size``, ``fingerprint`` and sketch (``payload``) of each row's shingles."""
+        fields = "size long, fingerprint binary, payload binary"
+        summary = per_text(self.similarity.summarize, fields, F.col("text")).alias("summary")
+        return self.store(texts.select("doc_id", summary).select("doc_id", "summary.*"), "sketches")
+
+    def fold_copies(self, sketched: DataFrame) -> DataFrame:
+        """One row with its ``buckets`` for each distinct set, under its smallest id."""
+        folded = (
+            sketched.where("size > 0 AND doc_id IS NOT NULL")
+            .groupBy("fingerprint", "size", "payload")
+            .agg(F.min("doc_id").alias("doc_id"))
+        )
+        buckets = per_text(self.similarity.bands, "array<long>", F.col("payload"))
+        return self.store(folded.withColumn("buckets", buckets), "distinct-sketches")
+
+    def share_buckets(self, originals: DataFrame) -> DataFrame:
+        """The members of every bucket (``group``) that has ``n`` > 1, with its ``first`` one."""
+        banded = originals.select("doc_id", F.explode("buckets").alias("group"))
+        totals = F.min("doc_id").alias("first"), F.count("*").alias("n")
+        shared = self.store(banded.groupBy("group").agg(*totals).where("n > 1"), "shared-buckets")
+        return self.store(banded.join(shared, "group"), "bucket-members")
+
+    def full_sets(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Each member's shingles as ``payload``. The fuller its buckets, the more central it is."""
+        suspects = members.groupBy("doc_id").agg(F.sum("n").alias("centrality"))
+        shingles = per_text(self.similarity.full_sets, "array<long>", F.col("text"))
+        sets = texts.join(suspects.hint("shuffle_hash"), "doc_id").withColumn("payload", shingles)
+        size = F.size("payload").cast("long").alias("size")
+        return self.store(sets.select("doc_id", "centrality", "payload", size), "shingle-sets")
+
+    def cluster(self, members: DataFrame, originals: DataFrame, sets: DataFrame) -> DataFrame:
+        """Each member's ``component`` under the links that the sketches suggest."""
+
+        def sketches(side: str) -> DataFrame:
+            columns = originals.select("doc_id", "payload", "size")
+            return columns.toDF(side, f"{side}_sketch", f"{side}_size")
+
+        pairs = members.select("first", "doc_id").toDF("a", "b").where("a != b").distinct()
+        pairs = pairs.join(sketches("b"), "b").join(sketches("a"), "a")
+        compared = map(F.col, ["a_sketch", "b_sketch", "a_size", "b_size"])
+        links = pairs.where(per_text(self.similarity.seem_close, "boolean", *compared))
+        nodes = self._merge(sets.select("doc_id", F.col("doc_id").alias("component")), links)
+        weight = F.lit(2 * hyperminhash.BUCKETS + _MEMBER_BYTES)
+        labelled = members.join(nodes, "doc_id").withColumn("weight", weight)
+        payloads = originals.join(sets.select("doc_id", "centrality"), "doc_id")
+        return self._complete(nodes, labelled, sets, payloads, self.similarity.match_sketches)
+
+    def confirm(self, clustered: DataFrame, sets: DataFrame) -> DataFrame:
+        """The exact ``component`` of each document that shares its cluster."""
+        members = sets.join(clustered.toDF("doc_id", "group"), "doc_id").withColumns(
+            {"component": F.col("doc_id"), "weight": 8 * F.col("size") + _MEMBER_BYTES}
+        )
+        hubs = self.store(hubs_of(members, self.block_bytes), "hubs")
+        links = link_around_hubs(members, hubs, self.similarity.match_sets)
+        nodes = self._merge(members.select("doc_id", "group", "weight", "component"), links)
+        return self._complete(nodes, nodes, sets, sets, self.similarity.match_sets)
+
+    def label(self, sketched: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
+        """The result for every row, from the component of the original of its set."""
+        smallest = components.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+        named = components.join(self.store(smallest, "component-names"), "component")
+        by_set = originals.join(named.select("doc_id", "smallest").distinct(), "doc_id", "left")
+        by_set = by_set.select("fingerprint", F.coalesce("smallest", "doc_id").alias("smallest"))
+        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
+        return sketched.join(by_set, "fingerprint", "left").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            component.alias("component_id"),
+            component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        )
 
-def _registers(sketches: pa.Array) -> np.ndarray:
-    return arrays.bytes_of(sketches)[0].view(np.uint16).reshape(-1, hyperminhash.BUCKETS)
+    def _merge(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
+        return self.store(merge_components(nodes, links.select("a", "b"), self.store), "components")
+
+    def _complete(
+        self,
+        nodes: DataFrame,
+        members: DataFrame,
+        sets: DataFrame,
+        payloads: DataFrame,
+        matcher: Matcher,
+    ) -> DataFrame:
+        """The nodes after all further links within the groups that have several components."""
+        groups = self.store(split_groups(members, self.block_bytes), "split-groups")
+        if groups.isEmpty():
+            return nodes
+        members = self._hopeful(members.join(groups, "group", "left_semi"), sets)
+        groups = split_groups(members, self.block_bytes, F.col("is_strong"))
+        groups = self.store(groups, "split-groups")
+        if groups.isEmpty():
+            return nodes
+        return self._merge(nodes, link_remainder(members, groups, payloads, matcher))
+
+    def _hopeful(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """The members that have enough shingles in common with other components to be linked.
+
+        At a threshold ``t``, both ends of a link share ``t`` of their shingles or more, and the
+        smaller end even ``2t / (1 + t)``. A member that could be that end ``is_strong``.
+        """
+        members = self.store(members.select("group", "doc_id", "component", "weight"), "unsettled")
+        held = sets.join(members.select("doc_id", "component").distinct(), "doc_id").select(
+            "doc_id", "component", "size", F.explode("payload").alias("shingle")
+        )
+        is_common = (F.min("component") != F.max("component")).alias("is_common")
+        common = self.store(held.groupBy("shingle").agg(is_common).where("is_common"), "common")
+        percent, shared, size = self.similarity.percent, F.count("*"), F.min("size")
+        prospects = (
+            held.join(common, "shingle", "left_semi")
+            .groupBy("doc_id")
+            .agg(
+                (100 * shared >= percent * size).alias("is_hopeful"),
+                ((100 + percent) * shared >= 2 * percent * size).alias("is_strong"),
+            )
+        )
+        return self.store(members.join(prospects.where("is_hopeful"), "doc_id"), "hopeful")

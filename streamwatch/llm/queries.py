@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from streamwatch.llm.decontamination import flag_contaminated
 from streamwatch.llm.html_text import extract_main_text
 from streamwatch.llm.language_id import identify_languages, train_language_model
-from streamwatch.llm.near_duplicates import Similarity, group_near_duplicates
+from streamwatch.llm.near_duplicates import group_near_duplicates
 from streamwatch.llm.packing import cut_pieces, pack_pieces, shards_for
 from streamwatch.llm.quality_classifier import grade_documents, train_grader
 from streamwatch.llm.quality_rules import apply_rules
 from streamwatch.llm.repeated_spans import remove_repeats
 from streamwatch.llm.secret_scan import FIXED_KINDS, find_secrets
+from streamwatch.llm.similarity import Similarity
 from streamwatch.llm.token_counts import UnigramVocabulary, count_tokens
 from streamwatch.sources.tables import spread_over_cores, table_path
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from streamwatch.llm import hyperminhash
 from streamwatch.llm.components import merge_components
-from streamwatch.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
+from streamwatch.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from streamwatch.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
+from streamwatch.llm.similarity import Similarity
 from streamwatch.workspace import scratch
 from tests.comparison import assert_same_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_words_replaced
@@ -58,6 +59,15 @@ def test_loose_families_chains_and_shared_passages_are_exact(spark, size, block_
         assert rows[number][1:] == (n_shingles, name, name == number)
 
 
+@pytest.mark.parametrize("own_words", [16, 70])
+def test_documents_that_share_only_a_template_are_never_compared_in_tiles(
+    spark, monkeypatch, own_words
+):
+    monkeypatch.delattr("streamwatch.llm.near_duplicates.link_remainder")
+    texts = [f"{prose('template', 100)} {prose(n, own_words)}" for n in range(1500)]
+    assert group_near_duplicates(documents(spark, texts)).where("kept").count() == len(texts)
+
+
 def test_stored_documents_match_the_sql(spark, stored_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{stored_dir}/documents.parquet").create_view("documents")
