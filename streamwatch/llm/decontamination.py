@@ -79,6 +79,7 @@ def find_overlaps(
 
     Null and empty texts overlap with nothing. Repeated rows add no overlap, and a null id is
     reported as null.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     with scratch(docs.sparkSession) as store:
         texts = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))

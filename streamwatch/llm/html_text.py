@@ -73,6 +73,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
 
     Every input row gives one output row, repeated rows and null ids included. Null or empty markup
     gives an empty text. A page without a host has no template and is cleaned by its markup alone.
+    Pages of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     templates = site_templates(pages, rule)
     hosted = pages.select("page_id", "url", "html", _host().alias("host"))

@@ -149,6 +149,7 @@ def identify_languages(
 
     Every input row gives one output row, repeated rows and null ids included. A text that is null
     or has no letter is ``und`` with score 0 and no spans.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     verdict = _verdict(docs, model, switch_penalty)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")

@@ -45,6 +45,7 @@ def cut_pieces(
 
     A null or empty text is one piece that holds only ``end_id``. Every row is a document of its
     own, repeated rows and null ids included.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition, by_word))

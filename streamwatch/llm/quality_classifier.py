@@ -72,6 +72,7 @@ def grade_documents(
     Every input row gives one output row, repeated rows and null ids included. A text that is null
     or has no words gets the lowest grade for certain. A model that saw no rating gives null for
     both numbers and keeps everything.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

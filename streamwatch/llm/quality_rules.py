@@ -81,6 +81,7 @@ def apply_rules(
 
     Every input row gives one output row, repeated rows and null ids included. A null or empty
     text has all counts zero and is not kept.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     counts = F.col("counts")
     base_failed = (counts["n_words"] < _FEWEST_WORDS) | (

@@ -56,6 +56,7 @@ def remove_repeats(
     Every input row gives one output row. A null or empty text keeps no bytes and loses none.
     Repeated rows are copies of each other. Rows with the same id share their spans, and a row
     without an id is known by its text.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     spans = find_repeats(docs, window, suffixes_per_bucket, fan_out)
     lists = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

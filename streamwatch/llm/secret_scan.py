@@ -53,7 +53,7 @@ _CONTEXTS = (
 )
 
 # Values that only point to a credential: variables, templates, masks, calls and look-ups.
-_REFERENCE = re.compile(r"\$\{.*|\$[A-Z_]+|\{\{.*|%\w+%|<.*>|\[[A-Z]+\].*|[a-z_][a-zA-Z_.]*[(\[].*")
+_POINTER = re.compile(r"\$\{.*|\$[A-Z_]+|\{\{.*|%\w+%|<.*>|\[[A-Z]+\].*|[a-z_][a-zA-Z_.]*[(\[].*")
 
 # Matches every text in which any pattern above can match, far faster than they can be tried.
 _WORTH_SCANNING = rf"(?i:{_NAMES})|AKIA|[0-9a-f]{{32}}|Bearer |://[^\s/]+@"
@@ -100,6 +100,7 @@ def find_secrets(
 
     Matches of one fixed kind never overlap; those of different kinds may. Every input row gives
     one output row, repeated rows and null ids included. A null or empty text has no secrets.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     guesser = Guesser(words)
 
@@ -149,7 +150,7 @@ def scan(text: str, guesser: Guesser, min_bits: float = MIN_BITS) -> list[Findin
     for context in _CONTEXTS:
         for match in context.finditer(text):
             start, end = match.span(match.lastindex)
-            if reported_up_to.get(start, 0) < end and not _REFERENCE.fullmatch(text, start, end):
+            if reported_up_to.get(start, 0) < end and not _POINTER.fullmatch(text, start, end):
                 found = priced(GUESSED_KIND, match.start(), (start, end))
                 if found.guess_bits >= min_bits:
                     findings.append(found)

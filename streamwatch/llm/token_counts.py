@@ -123,6 +123,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
 
     Every input row gives one output row, repeated rows and null ids included. A null or empty
     text has no tokens.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -3,7 +3,7 @@
 Viterbi's recurrence is sequential, which NumPy cannot speed up. So the sequences are cut into
 blocks that all advance together from a guessed state, and a block is redone while its neighbour
 ends in another state than was guessed. The recurrence forgets its start within a few steps, so
-about two rounds reach the exact result (Maleki et al., "Parallelizing Dynamic Programming Through
+about two passes reach the exact result (Maleki et al., "Parallelizing Dynamic Programming Through
 Rank Convergence", 2014).
 """
 
