@@ -51,15 +51,15 @@ def group_near_duplicates(
     Every input row gives one output row, and repeated rows give the same one. A text that is null
     or has no words is linked with nothing. So is a row without an id: its component is null and it
     is kept.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     with scratch(docs.sparkSession) as store:
         search = _Search(similarity, block_bytes, store)
         sketched = search.sketch(texts)
         originals = search.fold_copies(sketched)
-        members = search.share_buckets(originals)
-        sets = search.full_sets(members, texts)
-        components = search.confirm(search.cluster(members, originals, sets), sets)
+        clustered, sets = search.cluster(search.share_buckets(originals), originals, texts)
+        components = search.confirm(clustered, sets)
         return materialize(search.label(sketched, originals, components), "near-duplicates")
 
 
@@ -72,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of one search, each of which returns a stored table."""
+    """The steps of one search, which hand stored tables on to each other."""
 
     similarity: Similarity
     block_bytes: int
@@ -101,40 +101,34 @@ class _Search:
         shared = self.store(banded.groupBy("group").agg(*totals).where("n > 1"), "shared-buckets")
         return self.store(banded.join(shared, "group"), "bucket-members")
 
-    def full_sets(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Each member's shingles as ``payload``. The fuller its buckets, the more central it is."""
-        suspects = members.groupBy("doc_id").agg(F.sum("n").alias("centrality"))
-        shingles = per_text(self.similarity.full_sets, "array<long>", F.col("text"))
-        sets = texts.join(suspects.hint("shuffle_hash"), "doc_id").withColumn("payload", shingles)
-        size = F.size("payload").cast("long").alias("size")
-        return self.store(sets.select("doc_id", "centrality", "payload", size), "shingle-sets")
-
-    def cluster(self, members: DataFrame, originals: DataFrame, sets: DataFrame) -> DataFrame:
-        """Each member's ``component`` under the links that the sketches suggest."""
-
-        def sketches(side: str) -> DataFrame:
-            columns = originals.select("doc_id", "payload", "size")
-            return columns.toDF(side, f"{side}_sketch", f"{side}_size")
-
-        pairs = members.select("first", "doc_id").toDF("a", "b").where("a != b").distinct()
-        pairs = pairs.join(sketches("b"), "b").join(sketches("a"), "a")
-        compared = map(F.col, ["a_sketch", "b_sketch", "a_size", "b_size"])
-        links = pairs.where(per_text(self.similarity.seem_close, "boolean", *compared))
-        nodes = self._merge(sets.select("doc_id", F.col("doc_id").alias("component")), links)
+    def cluster(
+        self, members: DataFrame, originals: DataFrame, texts: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each member's ``component`` under the links that sketches suggest, and its full set."""
+        # The fuller a member's buckets are, the nearer it lies to the centre of its family.
+        nodes = members.groupBy("doc_id").agg(F.sum("n").alias("centrality"))
+        nodes = nodes.withColumn("component", F.col("doc_id"))
+        nodes = self._merge(nodes, self._link_to_firsts(members, originals))
         weight = F.lit(2 * hyperminhash.BUCKETS + _MEMBER_BYTES)
-        labelled = members.join(nodes, "doc_id").withColumn("weight", weight)
-        payloads = originals.join(sets.select("doc_id", "centrality"), "doc_id")
-        return self._complete(nodes, labelled, sets, payloads, self.similarity.match_sketches)
+        unsettled = self._unsettled(members.join(nodes, "doc_id").withColumn("weight", weight))
+        flags = unsettled.select("doc_id", F.lit(True).alias("is_unsettled")).distinct()
+        sets = self._with_sets(nodes.join(flags, "doc_id", "left"), texts)
+        hopeful = self._hopeful(unsettled, sets.where("is_unsettled"))
+        sketches = originals.join(nodes, "doc_id")
+        return self._settle(nodes, hopeful, sketches, self.similarity.match_sketches), sets
 
     def confirm(self, clustered: DataFrame, sets: DataFrame) -> DataFrame:
-        """The exact ``component`` of each document that shares its cluster."""
-        members = sets.join(clustered.toDF("doc_id", "group"), "doc_id").withColumns(
+        """The exact ``component`` of each member of a cluster."""
+        clusters = clustered.select("doc_id", F.col("component").alias("group"))
+        members = sets.join(clusters, "doc_id").withColumns(
             {"component": F.col("doc_id"), "weight": 8 * F.col("size") + _MEMBER_BYTES}
         )
         hubs = self.store(hubs_of(members, self.block_bytes), "hubs")
         links = link_around_hubs(members, hubs, self.similarity.match_sets)
         nodes = self._merge(members.select("doc_id", "group", "weight", "component"), links)
-        return self._complete(nodes, nodes, sets, sets, self.similarity.match_sets)
+        unsettled = self._unsettled(nodes)
+        sets = self.store(sets.drop("component").join(unsettled, "doc_id"), "unsettled-sets")
+        return self._settle(nodes, self._hopeful(unsettled, sets), sets, self.similarity.match_sets)
 
     def label(self, sketched: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
         """The result for every row, from the component of the original of its set."""
@@ -153,24 +147,37 @@ class _Search:
     def _merge(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
         return self.store(merge_components(nodes, links.select("a", "b"), self.store), "components")
 
-    def _complete(
-        self,
-        nodes: DataFrame,
-        members: DataFrame,
-        sets: DataFrame,
-        payloads: DataFrame,
-        matcher: Matcher,
-    ) -> DataFrame:
-        """The nodes after all further links within the groups that have several components."""
+    def _link_to_firsts(self, members: DataFrame, originals: DataFrame) -> DataFrame:
+        def sketches(side: str) -> DataFrame:
+            columns = originals.select("doc_id", "payload", "size")
+            return columns.toDF(side, f"{side}_sketch", f"{side}_size")
+
+        pairs = members.select("first", "doc_id").toDF("a", "b").where("a != b").distinct()
+        pairs = pairs.join(sketches("b"), "b").join(sketches("a"), "a")
+        compared = map(F.col, ["a_sketch", "b_sketch", "a_size", "b_size"])
+        return pairs.where(per_text(self.similarity.seem_close, "boolean", *compared))
+
+    def _with_sets(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        shingles = per_text(self.similarity.full_sets, "array<long>", F.col("text"))
+        sets = texts.join(nodes.hint("shuffle_hash"), "doc_id").withColumn("payload", shingles)
+        sized = sets.withColumn("size", F.size("payload").cast("long"))
+        return self.store(sized.drop("text"), "shingle-sets")
+
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The members of the groups that still have several components."""
         groups = self.store(split_groups(members, self.block_bytes), "split-groups")
-        if groups.isEmpty():
-            return nodes
-        members = self._hopeful(members.join(groups, "group", "left_semi"), sets)
-        groups = split_groups(members, self.block_bytes, F.col("is_strong"))
+        unsettled = members.join(groups, "group", "left_semi")
+        return self.store(unsettled.select("group", "doc_id", "component", "weight"), "unsettled")
+
+    def _settle(
+        self, nodes: DataFrame, hopeful: DataFrame, payloads: DataFrame, matcher: Matcher
+    ) -> DataFrame:
+        """The nodes after all further links among the hopeful members of each group."""
+        groups = split_groups(hopeful, self.block_bytes, F.col("is_strong"))
         groups = self.store(groups, "split-groups")
         if groups.isEmpty():
             return nodes
-        return self._merge(nodes, link_remainder(members, groups, payloads, matcher))
+        return self._merge(nodes, link_remainder(hopeful, groups, payloads, matcher))
 
     def _hopeful(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """The members that have enough shingles in common with other components to be linked.
@@ -178,10 +185,7 @@ class _Search:
         At a threshold ``t``, both ends of a link share ``t`` of their shingles or more, and the
         smaller end even ``2t / (1 + t)``. A member that could be that end ``is_strong``.
         """
-        members = self.store(members.select("group", "doc_id", "component", "weight"), "unsettled")
-        held = sets.join(members.select("doc_id", "component").distinct(), "doc_id").select(
-            "doc_id", "component", "size", F.explode("payload").alias("shingle")
-        )
+        held = sets.select("doc_id", "component", "size", F.explode("payload").alias("shingle"))
         is_common = (F.min("component") != F.max("component")).alias("is_common")
         common = self.store(held.groupBy("shingle").agg(is_common).where("is_common"), "common")
         percent, shared, size = self.similarity.percent, F.count("*"), F.min("size")
