@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.llm import hyperminhash
 from streamwatch.llm.batches import per_text, whole_text
 from streamwatch.llm.components import merge_components
 from streamwatch.llm.group_links import (
@@ -38,6 +37,8 @@ BLOCK_BYTES = 2_000_000
 
 # What a member weighs in a block besides its payload, which bounds the members of a block too.
 _MEMBER_BYTES = 512
+# Sketches are small, but the work in a tile grows with the square of its members.
+_SKETCH_WEIGHT = 16 * _MEMBER_BYTES
 
 
 def group_near_duplicates(
@@ -109,7 +110,7 @@ class _Search:
         nodes = members.groupBy("doc_id").agg(F.sum("n").alias("centrality"))
         nodes = nodes.withColumn("component", F.col("doc_id"))
         nodes = self._merge(nodes, self._link_to_firsts(members, originals))
-        weight = F.lit(2 * hyperminhash.BUCKETS + _MEMBER_BYTES)
+        weight = F.lit(_SKETCH_WEIGHT)
         unsettled = self._unsettled(members.join(nodes, "doc_id").withColumn("weight", weight))
         flags = unsettled.select("doc_id", F.lit(True).alias("is_unsettled")).distinct()
         sets = self._with_sets(nodes.join(flags, "doc_id", "left"), texts)
