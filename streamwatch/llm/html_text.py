@@ -41,6 +41,7 @@ _FURNITURE_NAMES = frozenset(
 )
 # Class names that describe an element's surroundings or topic, such as "has-sidebar".
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 
 _HOST = r"^\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]+)"
 
@@ -162,18 +163,19 @@ def _hash(element: Element) -> int | None:
 
 def _drop_furniture(page: Page) -> list[Element]:
     """Delete the declared furniture, and list the remaining elements that hold text."""
-    content, resume_at, article_end = page.elements[:1], 0, 0
+    content, resume_at, article_end, listing_end = page.elements[:1], 0, 0, 0
     for number, element in enumerate(page.elements[1:], start=1):
         if element.first < resume_at or not element.n_chars:
             continue
         # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
         wraps_page = element.has_landmark and 2 * element.n_chars > content[0].n_chars
-        if wraps_page or _role(element.tag, element.raw_attributes) != "furniture":
+        if wraps_page or element.first < listing_end or not _is_furniture(element):
             content.append(element)
             article_end = max(article_end, element.end if _is_article(element) else 0)
+            listing_end = max(listing_end, element.end if element.tag == "pre" else 0)
             continue
-        heads_article = element.tag == "header" and element.first < article_end
-        headline = " ".join(_headings(page, number)) if heads_article else ""
+        is_head = element.first < article_end and (element.tag == "header" or element.has_landmark)
+        headline = " ".join(_headings(page, number)) if is_head else ""
         _delete(page, element)
         page.parts[element.first], resume_at = headline, element.end
     return content
@@ -190,20 +192,27 @@ def _headings(page: Page, number: int) -> Iterator[str]:
 @lru_cache(maxsize=4096)
 def _role(tag: str, raw_attributes: str) -> str:
     """What a start tag declares: ``furniture``, ``article``, ``main`` or nothing."""
-    attributes = attributes_of(raw_attributes)
+    attributes = attributes_of(_CAMEL_HUMP.sub("-", raw_attributes))
     role = attributes.get("role", tag)
     if role == "main" or tag in ("html", "body"):
         return "main" if role == "main" else ""
-    names = _DESCRIPTIVE.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    labels = _DESCRIPTIVE.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    names = set(re.findall("[a-z]+", labels))
+    if tag in HEADINGS or tag in ("thead", "tr", "th"):
+        names.discard("header")
     if (
         tag in _FURNITURE_TAGS
         or role in _FURNITURE_ROLES
-        or not _FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", names))
+        or names & _FURNITURE_NAMES
         or "hidden" in attributes
         or "display:none" in attributes.get("style", "").replace(" ", "")
     ):
         return "furniture"
-    return "article" if role == "article" or attributes.get("itemprop") == "articlebody" else ""
+    return "article" if role == "article" or attributes.get("itemprop") == "article-body" else ""
+
+
+def _is_furniture(element: Element) -> bool:
+    return _role(element.tag, element.raw_attributes) == "furniture"
 
 
 def _is_article(element: Element) -> bool:

@@ -31,6 +31,8 @@ MARKUP = {
     "<main>yes<form>no</form><p hidden>no<div role=navigation>no</div></main>no": "yes",
     "<div><a href=x>no</a> | <a>more links</a></div><p>yes and <a>yes</a> too": "yes and yes too",
     "<p class='shadow reader'>yes<script>never closed<p>no": "yes",
+    "<div class=cookieBanner>no</div><pre>x <span class=comment># yes</span></pre>": "x # yes",
+    "<article><div class=post-header><h1>A</h1>me</div><h2 class=header>B</h2>text": "A B text",
     "yes<p title='cut off": "yes",
     "<article><h1>Yes</h1>yes</article><section><article>no</article></section>": "Yes yes",
     "<div>no</div><div><div><h1>Yes</h1></div><p>the story</div><div><p>no</div>": "Yes the story",
