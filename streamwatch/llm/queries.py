@@ -62,13 +62,16 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Place every piece of every document in a training sequence of 2,048 tokens."""
-    return packing_plan(read_corpus(spark, data_dir), tokenizer_dir)
+    return pack_documents(read_corpus(spark, data_dir), tokenizer_dir, with_ids=False)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The rows of ``packed_sequences`` for any documents. The ids enter no shuffle."""
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True
+) -> DataFrame:
+    """The rows of ``packed_sequences`` for any documents, by default with the token ``ids``."""
     pieces = cut_pieces(docs, _tokenizer_file("word_bpe_49k.json", tokenizer_dir), by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), shards_for(docs))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), shards_for(docs))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

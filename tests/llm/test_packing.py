@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from streamwatch.llm.packing import OpenSequences, assemble_sequences, cut_pieces, pack_pieces
-from streamwatch.llm.queries import packed_sequences, packing_plan
+from streamwatch.llm.queries import pack_documents, packed_sequences
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
 
@@ -73,6 +73,6 @@ def test_stored_documents_pack_close_to_the_lower_bound(spark, stored_dir):
 
 def test_repeated_rows_and_null_ids_are_packed_and_ties_go_by_id(spark):
     rows = [(2, "a b"), (1, "a b"), (1, "a b"), (None, None)]
-    placed = packing_plan(documents(spark, rows)).orderBy("offset").collect()
+    placed = pack_documents(documents(spark, rows)).orderBy("offset").collect()
     assert [(row.doc_id, row.offset) for row in placed] == [(1, 0), (1, 3), (2, 6), (None, 9)]
-    assert packing_plan(documents(spark, [])).collect() == []
+    assert pack_documents(documents(spark, [])).collect() == []

@@ -53,6 +53,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert masked.n_chars == len(masked.text)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {row.doc_id for row in packed} == {0, 6, 7}
+    assert all(len(row.ids) == 4 * row.length for row in packed)
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(packed)
 
 
