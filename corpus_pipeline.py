@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents``,
-and each result is stored before the next stage reads it, so a failure costs one stage at most.
+and each result is stored before the next stage reads it, so a lost executor never repeats a stage.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
@@ -16,35 +16,46 @@ from pyspark.sql import functions as F
 from streamwatch.llm.decontamination import drop_contaminated
 from streamwatch.llm.language_id import keep_identified, train_language_model
 from streamwatch.llm.near_duplicates import drop_near_duplicates
-from streamwatch.llm.queries import packing_plan, read_corpus
+from streamwatch.llm.packing import assemble_sequences
+from streamwatch.llm.queries import pack_documents, read_corpus
 from streamwatch.llm.secret_scan import redact_secrets
 from streamwatch.session import build_session
 from streamwatch.workspace import materialize, scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that are written in none of them."""
+    """Learn the labelled languages, and drop the documents that are written in none of them.
+
+    Null, empty and letterless texts go. A null ``lang`` only keeps a row out of the training.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents whose five-word shingles are at least 80 percent alike, keep the first."""
+    """Of the documents whose five-word shingles are at least 80 percent alike, keep the first.
+
+    The first is the one with the smallest id. Of repeated rows one stays; rows without an id or
+    without words are like no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark; null and empty texts hold none."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a mask, and keep ``n_chars`` true."""
+    """Replace every credential by a mask, and keep ``n_chars`` true. Null texts stay null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
-    return packing_plan(docs)
+    """Tokenize the documents and place their pieces in sequences of 2,048 tokens.
+
+    Each piece keeps its token ``ids``. Every row is packed, a null text as the end token alone.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -59,8 +70,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``; only the last stage's table is left behind.
 
-    Null and empty texts go in the first stage and repeated rows in the second. An empty table
-    gives no sequences.
+    Null and empty texts go in the first stage and repeated rows in the second. Texts of any length
+    are processed whole, further columns travel along, and an empty table gives no sequences.
     """
     docs = read_corpus(spark, sf_dir)
     *filters, (last_name, last_stage) = STAGES
@@ -74,9 +85,10 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents and benchmark")
-    parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("output", help="a new folder for the sequences")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+    pieces = run(build_session("corpus pipeline"), arguments.tables)
+    assemble_sequences(pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
