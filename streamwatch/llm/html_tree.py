@@ -48,6 +48,8 @@ _MARKUP = re.compile(
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.DOTALL,
 )
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -97,7 +99,7 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if raw:
-            text = unescape(raw)
+            text = unescape(_NUMBER.sub(r"&#\1", raw))
             self.parts.append(text)
             if trimmed := text.strip():
                 self._open[-1].n_chars += len(trimmed)

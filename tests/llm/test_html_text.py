@@ -49,6 +49,10 @@ def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div><b>x " * 50_000 + "</i>" * 50_000) == " ".join("x" * 50_000)
 
 
+def test_a_number_of_any_length_is_a_character():
+    assert main_text(f"&#{'0' * 9000}65;&#{'9' * 9000};") == "A\ufffd"
+
+
 def test_an_unmarked_template_goes_on_its_own_host_only(spark):
     def page(number):
         return (
