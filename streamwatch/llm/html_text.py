@@ -9,8 +9,8 @@ count can find them; they, and whatever else the markup declares as furniture, g
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections.abc import Callable, Collection, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
@@ -175,18 +175,16 @@ def _drop_furniture(page: Page) -> list[Element]:
             listing_end = max(listing_end, element.end if element.tag == "pre" else 0)
             continue
         is_head = element.first < article_end and (element.tag == "header" or element.has_landmark)
-        headline = " ".join(_headings(page, number)) if is_head else ""
+        headline = _headline(page, number) if is_head else ""
         _delete(page, element)
         page.parts[element.first], resume_at = headline, element.end
     return content
 
 
-def _headings(page: Page, number: int) -> Iterator[str]:
-    end = page.elements[number].end
-    while number < len(page.elements) and (element := page.elements[number]).first < end:
-        if element.tag in HEADINGS:
-            yield _text_of(page, element)
-        number += 1
+def _headline(page: Page, number: int) -> str:
+    end = bisect_left(page.elements, page.elements[number].end, key=lambda element: element.first)
+    headings = _outermost(page.elements[number:end], lambda element: element.tag in HEADINGS)
+    return " ".join(_text_of(page, heading) for heading in headings)
 
 
 @lru_cache(maxsize=4096)

@@ -47,6 +47,7 @@ def test_markup_is_read_like_a_browser_reads_it(markup, text):
 
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div><b>x " * 50_000 + "</i>" * 50_000) == " ".join("x" * 50_000)
+    assert main_text("<article><header><h1>x" * 20_000) == " ".join("x" * 20_000)
 
 
 def test_a_number_of_any_length_is_a_character():
