@@ -32,7 +32,6 @@ from streamwatch.llm.batches import (
 from streamwatch.llm.scripts import NO_LETTER, SCRIPTS, scripts_of
 from streamwatch.llm.viterbi import best_labels
 from streamwatch.llm.words import Words, split_words
-from streamwatch.workspace import scratch
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
@@ -122,15 +121,13 @@ def train_language_model(docs: DataFrame, max_languages: int = MAX_LANGUAGES) ->
     model is broadcast. Without a single labelled letter, the model knows only ``und``.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", whole_text("text").alias("text"))
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
     counted = map_batches(labelled, _count_grams, "lang string, slot int, n long")
-    with scratch(docs.sparkSession) as store:
-        totals = store(counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")), "gram-counts")
-        by_size = totals.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang")
-        languages = [row.lang for row in by_size.limit(max_languages + 1).collect()]
-        if len(languages) > max_languages:
-            raise ValueError(f"the labels name more than {max_languages} languages")
-        table = totals.toArrow()
-    languages = languages or [UNDETERMINED]
+    table = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    sizes = table.group_by("lang").aggregate([("n", "sum")])
+    ranked = sizes.sort_by([("n_sum", "descending"), ("lang", "ascending")])
+    languages = ranked["lang"].to_pylist() or [UNDETERMINED]
     counts = np.zeros((_SLOTS, len(languages)), np.float32)
     columns = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
     counts[table["slot"].to_numpy(), columns] = table["n"].to_numpy()
