@@ -155,15 +155,18 @@ def _let(body: Callable[..., Column], *values: Column) -> Column:
 
 
 def _trails_off(line: Column) -> Column:
-    line = F.rtrim(line, F.lit(" \t\r"))
+    line = F.btrim(line, F.lit(" \t\r"))
     return line.endswith("...") | line.endswith("…")
 
 
 def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
-    return F.transform(
-        firsts, lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, _REPEAT_WINDOW))
-    )
+    """Words are picked one by one, because inside a lambda ``slice`` copies the whole array."""
+
+    def window(first: Column, place: Column) -> Column:
+        return F.concat_ws(" ", first, *(words[place + step] for step in range(1, _REPEAT_WINDOW)))
+
+    n_windows = F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0))
+    return F.transform(F.slice(words, 1, n_windows), window)
 
 
 def _words_in_repeats(windows: Column) -> Column:

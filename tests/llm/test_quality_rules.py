@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from streamwatch.llm.quality_rules import Rule, apply_rules
 from streamwatch.llm.queries import RULE_VERDICTS_SQL, rule_verdicts
 from tests.comparison import assert_same_table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
 
 
 def assert_matches_sql(spark, data_dir):
@@ -34,6 +34,11 @@ def test_odd_and_repetitive_texts_match_the_sql(spark, tmp_path):
     assert_matches_sql(spark, tmp_path)
 
 
+def test_a_million_words_are_counted_to_their_end(spark):
+    row = apply_rules(documents(spark, [prose(0, 1_000_000) + " the same five words again" * 2]))
+    assert tuple(row.select("n_words", "n_repeat_words").first()) == (1_000_010, 10)
+
+
 def test_a_value_on_the_limit_passes_and_short_texts_can_be_exempt(spark):
     words = "one two three four five six seven eight nine "
     rules = [
