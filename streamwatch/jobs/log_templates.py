@@ -30,19 +30,22 @@ VARIETY = 5
 _LETTER = r"[\p{L}\p{M}_\uFFFD]"
 _WITH_DIGITS = rf"(?<!{_LETTER}){_LETTER}*+\d(?:[-.:]?+\d|{_LETTER})*+"
 _PIECE = rf"(?s)<\*>|{_LETTER}++|(?:(?!<\*>|{_LETTER}).)++"
+# The time that opens a line, its severity, and the source in brackets that may follow.
+_HEADER = r"^[-\d]{10}[ T][\d:.,]++Z? ([A-Z]++)(?: \[[^\]]*+\])?"
 
 # Severities tell messages apart however many of them share a text.
 _SEVERITIES = ("TRACE", "DEBUG", "INFO", "WARN", "ERROR", "FATAL")
 
 # A template takes in longer lines only if this many words of its own identify them.
-_TELLING_WORDS = 2
+_TELLING_WORDS = 3
 
 
 def line_shapes(messages: DataFrame, is_new: Column) -> DataFrame:
     """Every non-blank line of every message, its digits levelled, in the catalogue's shape.
 
     A JSON object is one line: its ``level`` and the first line of its ``msg`` or ``message``, or,
-    if it has neither, the names of its members. Its other values are context and not wording.
+    if it has neither, the names of its members. Its other values are context and not wording, and
+    so are the time and source of a plain line. Both forms of a message thus share one template.
     """
     text, time, members = F.col("text"), F.col("broker_time"), unwrap(F.col("parsed"))
     wording = F.substring_index(F.coalesce(members["msg"], members["message"]), "\n", 1)
@@ -57,6 +60,7 @@ def line_shapes(messages: DataFrame, is_new: Column) -> DataFrame:
         evaluate_once(decoded, {"parsed": parsed})
         .withColumn("line", F.explode(F.split(body, "\n")))
         .where(F.trim("line") != "")
+        .withColumn("line", F.regexp_replace("line", _HEADER, "$1"))
         .select(
             F.regexp_replace("line", r"\d+", "0").alias("template"),
             F.lit(1).cast("bigint").alias("lines"),
@@ -199,7 +203,7 @@ def _adopt_variants(catalogue: DataFrame, variety: int) -> DataFrame:
     """Give each template of fewer than ``variety`` lines the common one that it is a variant of.
 
     Both agree up to some piece, which is found by the hash of all pieces ``before`` it. There the
-    common one ends in a variable that can stand for the rest, or the rare one breaks off.
+    common one ends, in the same piece or in a variable, or else the rare one breaks off.
     """
     piece, is_last, is_rare = F.col("piece"), F.col("is_last"), F.col("lines") < variety
     own, so_far = F.xxhash64("place", piece), Window.partitionBy("shape").orderBy("place")
@@ -212,17 +216,18 @@ def _adopt_variants(catalogue: DataFrame, variety: int) -> DataFrame:
         .withColumn("before", F.bit_xor(own).over(so_far).bitwiseXOR(own))
         .withColumn("words", F.count_if(_is_word(piece)).over(so_far))
     )
-    is_open = is_last & (piece == VARIABLE) & (F.col("words") >= _TELLING_WORDS)
+    is_open = is_last & (F.col("words") >= _TELLING_WORDS)
     common = (
         pieces.where(~is_rare)
         .groupBy("before", piece.alias("known"), is_open.alias("is_open"))
         .agg(F.max(F.struct("lines", "shape")).alias("host"))
     )
-    breaks_off = is_last & (F.col("known").startswith(piece) | (F.col("known") == VARIABLE))
+    fits = F.col("known").isin(VARIABLE, piece)
+    breaks_off = is_last & (fits | F.col("known").startswith(piece))
     hosts = (
         pieces.where(is_rare)
         .join(common, "before")
-        .where(F.col("is_open") | breaks_off)
+        .where((F.col("is_open") & fits) | breaks_off)
         .groupBy("shape")
         .agg(F.max(F.struct("place", "host"))["host"]["shape"].alias("host"))
         .join(shapes.select("shape", "template").toDF("host", "adopted"), "host")

@@ -111,6 +111,7 @@ def test_a_planted_template_is_new_and_rare_variants_of_known_ones_are_not(rig):
         ("ERROR deadlock on table <*>", 6), ("WARN volume <*> is nearly full", 6)
     )
     variants = [b"ERROR deadlock on table gus \xff\xfe", "ERROR deadlock on ta", "WARN volume 7 is"]
+    variants.append("2024-03-10 00:00:01.250 WARN [store] volume 7 is nearly full again")
     planted = "ERROR certificate of gus has expired"
     assert step(*map(message, [*variants, planted])) == exactly((planted, 1))
 
