@@ -4,6 +4,7 @@ The operators share these rules:
 
 * Documents are rows with an integer ``doc_id`` and a string ``text``. A null text counts as empty,
   and texts of any length are processed whole.
+* Each row is judged by its own text, even if its id is null or that of another row.
 * An operator reads only the columns that it names, so further columns never clash with its own.
 * An empty table gives an empty result with the usual columns.
 * Intermediate tables go to ``spark.checkpoint.dir`` and every task is deterministic, so a lost

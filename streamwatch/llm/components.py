@@ -1,4 +1,4 @@
-"""Connected components of a graph on document ids.
+"""Connected components of a graph whose nodes are whole numbers.
 
 In each step every task joins up the links that it holds and names each local component after one
 of its nodes. Names that share a node become the links of the next, smaller graph. The name is the

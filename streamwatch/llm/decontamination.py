@@ -19,11 +19,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamwatch.llm import arrays
 from streamwatch.llm.batches import Batches, map_batches, portions, whole_text
+from streamwatch.llm.identity import KEY, keyed_texts, text_digest
 from streamwatch.llm.words import hash_words, plain_forms, split_words
 from streamwatch.workspace import materialize, scratch
 
@@ -31,6 +32,7 @@ MAX_FILTER_BITS = 1 << 29
 
 _FILTER_BITS_PER_SEED = 64
 _FILTER_PROBES = 6
+_WORDS = "words array<struct<hash long, start long, end long>>"
 _SEEDS = "seeds array<struct<seed long, place long>>"
 
 
@@ -75,7 +77,7 @@ def find_overlaps(
 
     The benchmark has ``item_id`` and ``text``. Windows of one alignment that touch are one overlap,
     whose place in the document counts code points with the end excluded. Items with the same words
-    are reported under their smallest id.
+    are reported under their smallest id. A ``digest`` tells apart the texts that share an id.
 
     Null and empty texts overlap with nothing. Repeated rows add no overlap, and a null id is
     reported as null.
@@ -91,18 +93,18 @@ def find_overlaps(
         item_seeds = items.select("item", F.inline("seeds")).toDF("item", "seed", "item_place")
 
         bits = docs.sparkSession.sparkContext.broadcast(_build_filter(item_seeds, max_filter_bits))
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
         excerpts = map_batches(
-            texts,
+            keyed_texts(docs),
             partial(_cut_excerpts, rule, bits),
-            f"doc_id long, words array<struct<hash long, start long, end long>>, {_SEEDS}",
+            f"doc_id long, digest long, {_WORDS}, {_SEEDS}",
         )
-        excerpts = store(excerpts.withColumn("excerpt", F.xxhash64("doc_id", "words")), "excerpts")
+        excerpts = store(excerpts.withColumn("excerpt", F.xxhash64(*KEY, "words")), "excerpts")
 
         verified = map_batches(
             _align(excerpts, items, item_seeds),
             partial(_verify, rule),
-            "doc_id long, item_id long, start long, end long, n_words long, n_substituted long",
+            "doc_id long, digest long, item_id long,"
+            " start long, end long, n_words long, n_substituted long",
         )
         return materialize(verified.distinct(), "benchmark-overlaps")
 
@@ -112,23 +114,19 @@ def flag_contaminated(
 ) -> DataFrame:
     """``doc_id``, ``contaminated`` and the sorted ``overlaps`` of ``find_overlaps``, for each row.
 
-    Rows with the same id share their verdict, and so do all rows without one.
+    Each row is judged by its own text, even if its id is null or that of another row.
     """
     fields = F.struct("start", "end", "item_id", "n_words", "n_substituted")
     found = (
         find_overlaps(docs, benchmark, rule)
-        .groupBy(F.col("doc_id").alias("found_in"))
+        .groupBy(KEY)
         .agg(F.sort_array(F.collect_list(fields)).alias("overlaps"))
     )
-    same_document = F.col("doc_id").eqNullSafe(F.col("found_in"))
-    return (
-        docs.select("doc_id")
-        .join(found, same_document, "left")
-        .select(
-            "doc_id",
-            F.col("overlaps").isNotNull().alias("contaminated"),
-            F.coalesce("overlaps", F.array()).alias("overlaps"),
-        )
+    keys = docs.select("doc_id", text_digest().alias("digest"))
+    return keys.join(found, _belongs_to(found, keys["doc_id"], keys["digest"]), "left").select(
+        keys["doc_id"],
+        F.col("overlaps").isNotNull().alias("contaminated"),
+        F.coalesce("overlaps", F.array()).alias("overlaps"),
     )
 
 
@@ -136,8 +134,13 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows, with all their columns, that ``flag_contaminated`` finds clean."""
-    found = find_overlaps(docs, benchmark, rule).select("doc_id").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    found = find_overlaps(docs, benchmark, rule).select(KEY).distinct()
+    is_leak = _belongs_to(found, docs["doc_id"], text_digest(docs["text"]))
+    return docs.join(found, is_leak, "left_anti")
+
+
+def _belongs_to(found: DataFrame, doc_id: Column, digest: Column) -> Column:
+    return found["doc_id"].eqNullSafe(doc_id) & (found["digest"] == digest)
 
 
 class _Seeded:
@@ -204,7 +207,7 @@ def _cut_excerpts(rule: OverlapRule, bits: Broadcast, batches: Batches) -> Batch
             )
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][part].take(owners),
+                    **{name: batch[name][part].take(owners) for name in KEY},
                     "words": arrays.as_lists(words, arrays.bounds_of(ends - starts)),
                     "seeds": seeded.seed_lists(starts - owners),
                 }
@@ -218,12 +221,12 @@ def _align(excerpts: DataFrame, items: DataFrame, item_seeds: DataFrame) -> Data
     aligned = (
         shifts.distinct()
         .join(items.select("item", "item_id", "item_words"), "item")
-        .join(excerpts.select("excerpt", "doc_id", "words"), "excerpt")
+        .join(excerpts.select("excerpt", *KEY, "words"), "excerpt")
     )
     skipped, item_skipped = (F.greatest(side * F.col("shift"), F.lit(0)) for side in (1, -1))
     length = F.least(F.size("words") - skipped, F.size("item_words") - item_skipped)
     return aligned.select(
-        "doc_id",
+        *KEY,
         "item_id",
         F.size("item_words").alias("item_length"),
         F.slice("words", skipped + 1, length).alias("words"),
@@ -250,7 +253,7 @@ def _verify(rule: OverlapRule, batches: Batches) -> Batches:
         lasts = agreeing[np.searchsorted(agreeing, ends - rows) - 1]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(rows),
+                **{name: batch[name].take(rows) for name in KEY},
                 "item_id": batch["item_id"].take(rows),
                 "start": words.field("start").take(firsts),
                 "end": words.field("end").take(lasts),

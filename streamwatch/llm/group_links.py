@@ -5,7 +5,7 @@ tile a member is compared only with those that it is not yet connected to, and o
 merge two components leave the task. ``link_around_hubs`` costs one pass and connects nearly all of
 a group of near copies; ``link_remainder`` then compares whatever is left apart, so no link is lost.
 
-Members have ``group``, ``doc_id``, ``component`` and a positive integer ``weight``. What they
+Members have ``group``, ``node``, ``component`` and a positive integer ``weight``. What they
 are compared by is ``payload``, ``size`` and ``centrality``; the most central member is tried first.
 """
 
@@ -35,14 +35,14 @@ def hubs_of(members: DataFrame, block_weight: int) -> DataFrame:
     groups = members.groupBy("group").agg(
         F.count("*").alias("n_members"),
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
-        F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"),
+        F.max(F.struct("centrality", "node"))["node"].alias("hub"),
     )
     return groups.where("n_members > 1")
 
 
 def link_around_hubs(members: DataFrame, groups: DataFrame, matcher: Matcher) -> DataFrame:
     """Links (``a``, ``b``) inside each block, which the group's hub from ``hubs_of`` also joins."""
-    blocks = F.when(F.col("doc_id") == F.col("hub"), _numbers("blocks"))
+    blocks = F.when(F.col("node") == F.col("hub"), _numbers("blocks"))
     tiled = members.join(groups, "group").select(
         "*", F.explode(blocks.otherwise(F.array(_block_among("blocks")))).alias("block")
     )
@@ -85,9 +85,9 @@ def link_remainder(
     elsewhere = F.filter(as_probe, lambda place: place["column"] != own_column)
     cells = F.when(is_outsider, F.concat(as_target, elsewhere)).otherwise(as_target)
     placed = (
-        members.select("group", "doc_id", "component")
+        members.select("group", "node", "component")
         .join(groups, "group")
-        .join(payloads.select("doc_id", "payload", "size", "centrality"), "doc_id")
+        .join(payloads.select("node", "payload", "size", "centrality"), "node")
         .select("*", F.inline(cells))
     )
     roles = {
@@ -104,11 +104,11 @@ def _numbers(count: str) -> Column:
 
 
 def _block_among(count: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(count))
+    return F.pmod(F.xxhash64("node"), F.col(count))
 
 
 def _link_tiles(tiled: DataFrame, matcher: Matcher) -> DataFrame:
-    ordered = tiled.repartition("tile").sortWithinPartitions("tile", F.desc("centrality"), "doc_id")
+    ordered = tiled.repartition("tile").sortWithinPartitions("tile", F.desc("centrality"), "node")
     needed = ordered.select(
         "tile", "component", "is_probe", "is_target", "is_outsider", "payload", "size"
     )

@@ -1,6 +1,6 @@
 """Grouping near copies by the Jaccard similarity of their word shingles.
 
-1. Each document gets a HyperMinHash sketch, and documents with the same set are folded into one.
+1. Each document gets a HyperMinHash sketch, and those with the same set fold into one *node*.
 2. Sketches that agree on a band of registers share a bucket.
 3. Within buckets, sketches whose corrected estimate may reach the threshold form *clusters*.
 4. Within clusters, the full sets decide.
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamwatch.llm.batches import per_text, whole_text
+from streamwatch.llm.batches import per_text
 from streamwatch.llm.components import merge_components
 from streamwatch.llm.group_links import (
     Matcher,
@@ -30,6 +30,7 @@ from streamwatch.llm.group_links import (
     link_remainder,
     split_groups,
 )
+from streamwatch.llm.identity import KEY, first_key, key_columns, keyed_texts
 from streamwatch.llm.similarity import Similarity
 from streamwatch.workspace import Store, materialize, scratch
 
@@ -51,10 +52,24 @@ def group_near_duplicates(
 
     Every input row gives one output row, and repeated rows give the same one. A text that is null
     or has no words is linked with nothing. So is a row without an id: its component is null and it
-    is kept.
+    is kept. Different texts with one id are each grouped on their own.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    grouped = _with_leaders(docs, similarity, block_bytes)
+    kept = F.col("component_id").eqNullSafe(F.col("doc_id"))
+    return grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each group with all its columns; rows without an id all stay."""
+    leaders = _with_leaders(docs, similarity, BLOCK_BYTES).where("is_leader").select(KEY)
+    rows = docs.select(*key_columns(), F.struct("*").alias("row")).dropDuplicates(KEY)
+    chosen = rows.join(leaders.hint("merge"), KEY, "left_semi").select("row.*")
+    return docs.where(F.col("doc_id").isNull()).union(chosen)
+
+
+def _with_leaders(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    texts = keyed_texts(docs)
     with scratch(docs.sparkSession) as store:
         search = _Search(similarity, block_bytes, store)
         sketched = search.sketch(texts)
@@ -64,13 +79,6 @@ def group_near_duplicates(
         return materialize(search.label(sketched, originals, components), "near-duplicates")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group with all its columns; rows without an id all stay."""
-    kept = group_near_duplicates(docs, similarity).where("kept").select("doc_id")
-    chosen = docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where(F.col("doc_id").isNull()).unionByName(chosen)
-
-
 @dataclass(frozen=True)
 class _Search:
     """The steps of one search, which hand stored tables on to each other."""
@@ -83,22 +91,23 @@ class _Search:
         """The ``size``, ``fingerprint`` and sketch (``payload``) of each row's shingles."""
         fields = "size long, fingerprint binary, payload binary"
         summary = per_text(self.similarity.summarize, fields, F.col("text")).alias("summary")
-        return self.store(texts.select("doc_id", summary).select("doc_id", "summary.*"), "sketches")
+        return self.store(texts.select(*KEY, summary).select(*KEY, "summary.*"), "sketches")
 
     def fold_copies(self, sketched: DataFrame) -> DataFrame:
-        """One row with its ``buckets`` for each distinct set, under its smallest id."""
+        """A numbered ``node`` for each distinct set, with its ``buckets`` and its first key."""
         folded = (
             sketched.where("size > 0 AND doc_id IS NOT NULL")
             .groupBy("fingerprint", "size", "payload")
-            .agg(F.min("doc_id").alias("doc_id"))
+            .agg(*first_key())
+            .withColumn("node", F.monotonically_increasing_id())
         )
         buckets = per_text(self.similarity.bands, "array<long>", F.col("payload"))
         return self.store(folded.withColumn("buckets", buckets), "distinct-sketches")
 
     def share_buckets(self, originals: DataFrame) -> DataFrame:
         """The members of every bucket (``group``) that has ``n`` > 1, with its ``first`` one."""
-        banded = originals.select("doc_id", F.explode("buckets").alias("group"))
-        totals = F.min("doc_id").alias("first"), F.count("*").alias("n")
+        banded = originals.select("node", F.explode("buckets").alias("group"))
+        totals = F.min("node").alias("first"), F.count("*").alias("n")
         shared = self.store(banded.groupBy("group").agg(*totals).where("n > 1"), "shared-buckets")
         return self.store(banded.join(shared, "group"), "bucket-members")
 
@@ -107,42 +116,47 @@ class _Search:
     ) -> tuple[DataFrame, DataFrame]:
         """Each member's ``component`` under the links that sketches suggest, and its full set."""
         # The fuller a member's buckets are, the nearer it lies to the centre of its family.
-        nodes = members.groupBy("doc_id").agg(F.sum("n").alias("centrality"))
-        nodes = nodes.withColumn("component", F.col("doc_id"))
+        nodes = members.groupBy("node").agg(F.sum("n").alias("centrality"))
+        nodes = nodes.withColumn("component", F.col("node"))
         nodes = self._merge(nodes, self._link_to_firsts(members, originals))
         weight = F.lit(_SKETCH_WEIGHT)
-        unsettled = self._unsettled(members.join(nodes, "doc_id").withColumn("weight", weight))
-        flags = unsettled.select("doc_id", F.lit(True).alias("is_unsettled")).distinct()
-        sets = self._with_sets(nodes.join(flags, "doc_id", "left"), texts)
+        unsettled = self._unsettled(members.join(nodes, "node").withColumn("weight", weight))
+        flags = unsettled.select("node", F.lit(True).alias("is_unsettled")).distinct()
+        sets = self._with_sets(nodes.join(flags, "node", "left"), originals, texts)
         hopeful = self._hopeful(unsettled, sets.where("is_unsettled"))
-        sketches = originals.join(nodes, "doc_id")
+        sketches = originals.join(nodes, "node")
         return self._settle(nodes, hopeful, sketches, self.similarity.match_sketches), sets
 
     def confirm(self, clustered: DataFrame, sets: DataFrame) -> DataFrame:
         """The exact ``component`` of each member of a cluster."""
-        clusters = clustered.select("doc_id", F.col("component").alias("group"))
-        members = sets.join(clusters, "doc_id").withColumns(
-            {"component": F.col("doc_id"), "weight": 8 * F.col("size") + _MEMBER_BYTES}
+        clusters = clustered.select("node", F.col("component").alias("group"))
+        members = sets.join(clusters, "node").withColumns(
+            {"component": F.col("node"), "weight": 8 * F.col("size") + _MEMBER_BYTES}
         )
         hubs = self.store(hubs_of(members, self.block_bytes), "hubs")
         links = link_around_hubs(members, hubs, self.similarity.match_sets)
-        nodes = self._merge(members.select("doc_id", "group", "weight", "component"), links)
+        nodes = self._merge(members.select("node", "group", "weight", "component"), links)
         unsettled = self._unsettled(nodes)
-        sets = self.store(sets.drop("component").join(unsettled, "doc_id"), "unsettled-sets")
+        sets = self.store(sets.drop("component").join(unsettled, "node"), "unsettled-sets")
         return self._settle(nodes, self._hopeful(unsettled, sets), sets, self.similarity.match_sets)
 
     def label(self, sketched: DataFrame, originals: DataFrame, components: DataFrame) -> DataFrame:
-        """The result for every row, from the component of the original of its set."""
-        smallest = components.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-        named = components.join(self.store(smallest, "component-names"), "component")
-        by_set = originals.join(named.select("doc_id", "smallest").distinct(), "doc_id", "left")
-        by_set = by_set.select("fingerprint", F.coalesce("smallest", "doc_id").alias("smallest"))
-        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
+        """Every row's ``component_id``, and whether its key leads its component."""
+        nodes = originals.select("node", "fingerprint", *KEY)
+        nodes = nodes.join(components.select("node", "component"), "node", "left")
+        firsts = nodes.where("component IS NOT NULL").groupBy("component").agg(*first_key())
+        leaders = self.store(firsts.select("component", F.struct(KEY).alias("leader")), "leaders")
+        by_set = (
+            nodes.withColumn("component", F.coalesce("component", "node"))
+            .join(leaders, "component", "left")
+            .select("fingerprint", F.coalesce("leader", F.struct(KEY)).alias("leader"))
+        )
+        leader = F.when(F.col("doc_id").isNotNull(), F.coalesce("leader", F.struct(KEY)))
         return sketched.join(by_set, "fingerprint", "left").select(
-            "doc_id",
+            *KEY,
             F.col("size").alias("n_shingles"),
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("doc_id")).alias("kept"),
+            leader["doc_id"].alias("component_id"),
+            (leader == F.struct(KEY)).alias("is_leader"),
         )
 
     def _merge(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -150,25 +164,31 @@ class _Search:
 
     def _link_to_firsts(self, members: DataFrame, originals: DataFrame) -> DataFrame:
         def sketches(side: str) -> DataFrame:
-            columns = originals.select("doc_id", "payload", "size")
+            columns = originals.select("node", "payload", "size")
             return columns.toDF(side, f"{side}_sketch", f"{side}_size")
 
-        pairs = members.select("first", "doc_id").toDF("a", "b").where("a != b").distinct()
+        pairs = members.select("first", "node").toDF("a", "b").where("a != b").distinct()
         pairs = pairs.join(sketches("b"), "b").join(sketches("a"), "a")
         compared = map(F.col, ["a_sketch", "b_sketch", "a_size", "b_size"])
         return pairs.where(per_text(self.similarity.seem_close, "boolean", *compared))
 
-    def _with_sets(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    def _with_sets(self, nodes: DataFrame, originals: DataFrame, texts: DataFrame) -> DataFrame:
+        """Folding repeated rows sorts the texts by key, so a merge join costs nothing more."""
+        keys = nodes.join(originals.select("node", *KEY), "node")
         shingles = per_text(self.similarity.full_sets, "array<long>", F.col("text"))
-        sets = texts.join(nodes.hint("shuffle_hash"), "doc_id").withColumn("payload", shingles)
-        sized = sets.withColumn("size", F.size("payload").cast("long"))
-        return self.store(sized.drop("text"), "shingle-sets")
+        sets = (
+            texts.dropDuplicates(KEY)
+            .join(keys.hint("merge"), KEY)
+            .withColumn("payload", shingles)
+            .withColumn("size", F.size("payload").cast("long"))
+        )
+        return self.store(sets.drop("text", *KEY), "shingle-sets")
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The members of the groups that still have several components."""
         groups = self.store(split_groups(members, self.block_bytes), "split-groups")
         unsettled = members.join(groups, "group", "left_semi")
-        return self.store(unsettled.select("group", "doc_id", "component", "weight"), "unsettled")
+        return self.store(unsettled.select("group", "node", "component", "weight"), "unsettled")
 
     def _settle(
         self, nodes: DataFrame, hopeful: DataFrame, payloads: DataFrame, matcher: Matcher
@@ -186,16 +206,16 @@ class _Search:
         At a threshold ``t``, both ends of a link share ``t`` of their shingles or more, and the
         smaller end even ``2t / (1 + t)``. A member that could be that end ``is_strong``.
         """
-        held = sets.select("doc_id", "component", "size", F.explode("payload").alias("shingle"))
+        held = sets.select("node", "component", "size", F.explode("payload").alias("shingle"))
         is_common = (F.min("component") != F.max("component")).alias("is_common")
         common = self.store(held.groupBy("shingle").agg(is_common).where("is_common"), "common")
         percent, shared, size = self.similarity.percent, F.count("*"), F.min("size")
         prospects = (
             held.join(common, "shingle", "left_semi")
-            .groupBy("doc_id")
+            .groupBy("node")
             .agg(
                 (100 * shared >= percent * size).alias("is_hopeful"),
                 ((100 + percent) * shared >= 2 * percent * size).alias("is_strong"),
             )
         )
-        return self.store(members.join(prospects.where("is_hopeful"), "doc_id"), "hopeful")
+        return self.store(members.join(prospects.where("is_hopeful"), "node"), "hopeful")

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamwatch.llm import arrays
-from streamwatch.llm.batches import Batches, in_groups, map_batches, portions, whole_text
+from streamwatch.llm.batches import Batches, in_groups, map_batches, portions
+from streamwatch.llm.identity import KEY, keyed_texts
 from streamwatch.llm.words import WordMemo, split_words
 
 SEQUENCE_LENGTH = 2048
 DOCUMENTS_PER_SHARD = 50_000
 
 _TOKEN_ID = np.dtype("<u4")
+_PIECES = "doc_id long, digest long, piece int, start long, length long, ids binary"
 
 
 def cut_pieces(
@@ -44,7 +46,7 @@ def cut_pieces(
     word is then encoded once, which is several times faster.
 
     A null or empty text is one piece that holds only ``end_id``. Every row is a document of its
-    own, repeated rows and null ids included.
+    own, repeated rows and null ids included, and its pieces carry the ``digest`` of its text.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -62,7 +64,7 @@ def cut_pieces(
                 lengths = np.minimum(sizes[owners] - starts, sequence_length)
                 yield pa.record_batch(
                     {
-                        "doc_id": batch["doc_id"][part].take(owners),
+                        **{name: batch[name][part].take(owners) for name in KEY},
                         "piece": numbers.astype(np.int32),
                         "start": starts,
                         "length": lengths,
@@ -70,8 +72,7 @@ def cut_pieces(
                     }
                 )
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(keyed_texts(docs), cut, _PIECES)
 
 
 def shards_for(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:
@@ -86,7 +87,8 @@ def pack_pieces(
 
     All other columns travel along, so drop ``ids`` first if only the plan is wanted; columns with
     the two new names are replaced. Equally long pieces are placed in the order of ``doc_id`` and
-    ``piece``. A length outside 1 to ``sequence_length`` is an error.
+    ``piece``. A length outside 1 to ``sequence_length`` is an error. If the pieces have a
+    ``digest``, documents whose id is null or shared are spread over the shards like any others.
     """
     pieces = pieces.drop("sequence_id", "offset")
 
@@ -100,12 +102,13 @@ def pack_pieces(
                 part = part.append_column("sequence_id", pa.array(numbers * shards + shard))
                 yield part.append_column("offset", pa.array(offsets))
 
+    names = [name for name in ("doc_id", "piece", "digest") if name in pieces.columns]
     # Until a piece is placed, its sequence_id holds its shard, which it keeps as the remainder.
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
+    shard = F.pmod(F.xxhash64(*names, "length"), F.lit(shards))
     dealt = pieces.withColumn("sequence_id", shard).repartitionById(
         shards, F.col("sequence_id").cast("int")
     )
-    ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+    ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), *names)
     return map_batches(ordered, place, dealt.withColumn("offset", F.col("sequence_id")).schema)
 
 

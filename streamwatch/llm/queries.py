@@ -71,7 +71,7 @@ def pack_documents(
     """The rows of ``packed_sequences`` for any documents, by default with the token ``ids``."""
     pieces = cut_pieces(docs, _tokenizer_file("word_bpe_49k.json", tokenizer_dir), by_word=True)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces if with_ids else pieces.drop("ids"), shards_for(docs))
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), shards_for(docs)).drop("digest")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

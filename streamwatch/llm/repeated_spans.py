@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from streamwatch.llm import arrays, suffixes
 from streamwatch.llm.batches import Batches, in_groups, map_batches, per_text, portions
+from streamwatch.llm.identity import text_digest
 from streamwatch.llm.multikey_sort import common_prefixes, multikey_quicksort
 from streamwatch.llm.suffixes import Bundles
 from streamwatch.workspace import materialize
@@ -39,6 +40,8 @@ _MOST_TASKS = 100_000
 # A row holds either sampled sort keys, which come first in their bucket, or a block of suffixes.
 _SAMPLE, _BLOCK = 0, 1
 _DEALT = "bucket long, kind int, content binary"
+_SPANS = "doc long, digest long, start long, end long"
+_OWNER = ["doc", "digest"]
 
 
 def remove_repeats(
@@ -54,14 +57,14 @@ def remove_repeats(
     bytes with the end excluded. They may cut a character, so ``kept`` is binary.
 
     Every input row gives one output row. A null or empty text keeps no bytes and loses none.
-    Repeated rows are copies of each other. Rows with the same id share their spans, and a row
-    without an id is known by its text.
+    Repeated rows are copies of each other. Each text loses only its own spans, even if its id is
+    null or that of another row.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     spans = find_repeats(docs, window, suffixes_per_bucket, fan_out)
-    lists = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = docs.select("doc_id", _identity().alias("doc"), _raw_text().alias("text"))
-    marked = texts.join(lists.hint("shuffle_hash"), "doc", "left")
+    lists = spans.groupBy(_OWNER).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    texts = docs.select("doc_id", *_owner_columns(), _raw_text().alias("text"))
+    marked = texts.join(lists.hint("shuffle_hash"), _OWNER, "left")
     cut = per_text(
         _cut_out,
         "removed array<struct<start long, end long>>, kept binary",
@@ -78,8 +81,11 @@ def find_repeats(
     suffixes_per_bucket: int = SUFFIXES_PER_BUCKET,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
-    """``doc``, ``start`` and ``end`` of overlapping spans that cover exactly the repeated bytes."""
-    texts = docs.select(_identity().alias("doc"), _raw_text().alias("text"))
+    """``start`` and ``end`` of overlapping spans that cover exactly the repeated bytes.
+
+    Each has the ``digest`` of its text and, as ``doc``, its id or else that digest.
+    """
+    texts = docs.select(*_owner_columns(), _raw_text().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = max(n_bytes / suffixes_per_bucket, docs.sparkSession.sparkContext.defaultParallelism)
     levels = max(math.ceil(math.log(buckets, fan_out)), 1)
@@ -87,7 +93,7 @@ def find_repeats(
     dealt = plan.deal_texts(texts)
     for level in range(2, levels + 1):
         dealt = plan.deal_buckets(dealt, level)
-    spans = map_batches(dealt, plan.sort_buckets, "doc long, start long, end long")
+    spans = map_batches(dealt, plan.sort_buckets, _SPANS)
     return materialize(spans, "repeated-spans")
 
 
@@ -149,8 +155,9 @@ class _SortPlan:
         return suffixes.choose_splitters(sample, self.ways)
 
     def _bundles(self, batches: Batches) -> Iterable[Bundles]:
-        for batch in batches:
-            yield from suffixes.bundle_suffixes(batch["doc"].to_numpy(), batch["text"], self.window)
+        for batch in map(_at_most_twice, batches):
+            docs, digests = (batch[name].to_numpy() for name in _OWNER)
+            yield from suffixes.bundle_suffixes(docs, digests, batch["text"], self.window)
 
     def _deal(
         self, portions: Iterable[Bundles], splitters: np.ndarray, parent: int, level: int
@@ -174,6 +181,14 @@ class _SortPlan:
         return placed.sortWithinPartitions("bucket", "kind")
 
 
+def _at_most_twice(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A row's second copy repeats all its windows, and further copies get the same spans."""
+    docs, digests = (batch[name].to_numpy() for name in _OWNER)
+    order = np.lexsort((docs, digests))
+    copies = np.diff(arrays.run_bounds(docs[order], digests[order]))
+    return batch.take(np.sort(order[arrays.ranges(np.zeros_like(copies), copies) < 2]))
+
+
 def _contents(batches: Batches) -> Iterable[list[bytes]]:
     for batch in batches:
         yield from (batch["content"][part].to_pylist() for part in portions(batch["content"]))
@@ -217,7 +232,7 @@ def _repeats_in(bundles: Bundles) -> pa.RecordBatch:
     found, anchors = most >= 0, rows["start"] + rows["lead"]
     return pa.record_batch(
         {
-            "doc": np.append(rows["doc"][found], known["doc"]),
+            **{name: np.append(rows[name][found], known[name]) for name in _OWNER},
             "start": np.append((anchors - most)[found], known["start"]),
             "end": np.append((anchors - least + window)[found], known["start"] + known["repeated"]),
         }
@@ -246,8 +261,9 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
-def _identity() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+def _owner_columns() -> tuple[Column, Column]:
+    doc = F.coalesce(F.col("doc_id").cast("long"), text_digest())
+    return doc.alias("doc"), text_digest().alias("digest")
 
 
 def _raw_text() -> Column:

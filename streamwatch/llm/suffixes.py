@@ -28,6 +28,7 @@ from streamwatch.llm import arrays
 _BUNDLE = np.dtype(
     [
         ("doc", "i8"),
+        ("digest", "i8"),  # Of the document's text, which tells apart those that share an id.
         ("start", "i8"),  # Where the first suffix starts in its document.
         ("count", "i8"),  # How many suffixes there are, each one byte after the last.
         ("lead", "i8"),  # The distance from the first suffix to the anchor.
@@ -70,7 +71,7 @@ class Bundles:
     def sort_keys(self, bundles: np.ndarray, steps: np.ndarray) -> np.ndarray:
         """For suffix number ``steps[i]`` of ``bundles[i]``, a string that sorts as it does."""
         rows = self.rows[bundles]
-        place = arrays.scramble(arrays.scramble(rows["doc"]).view(np.int64) + rows["start"] + steps)
+        place = arrays.scramble(_document_lots(rows) + rows["start"] + steps)
         parts = [
             self.read(rows["at"] + rows["lead"], anchor_size(self.window)),
             (rows["lead"] - steps).astype(">u4")[:, None].view(np.uint8),
@@ -83,7 +84,7 @@ class Bundles:
         """The sort keys of about that share of the suffixes, chosen by their places alone."""
         distances = self.window - anchor_size(self.window) + 1
         anchor_places = self.rows["start"] + self.rows["lead"]
-        lots = arrays.scramble(arrays.scramble(self.rows["doc"]).view(np.int64) ^ anchor_places)
+        lots = arrays.scramble(_document_lots(self.rows) ^ anchor_places)
         steps = (lots % distances).astype(np.int64)
         drawn = np.flatnonzero((lots / 2.0**64 < share * distances) & (steps < self.rows["count"]))
         return self.sort_keys(drawn, steps[drawn])
@@ -94,14 +95,16 @@ def key_type(window: int) -> np.dtype:
     return np.dtype(f"S{anchor_size(window) + 4 + window + 8}")
 
 
-def bundle_suffixes(docs: np.ndarray, texts: pa.Array, window: int) -> Iterator[Bundles]:
+def bundle_suffixes(
+    docs: np.ndarray, digests: np.ndarray, texts: pa.Array, window: int
+) -> Iterator[Bundles]:
     """All suffixes that have a whole window, in portions of bounded size however long a text is."""
     data, bounds = arrays.bytes_of(texts)
     suffixes = np.maximum(np.diff(bounds) - window + 1, 0)
     n_sections = -(-suffixes // _SECTION_SUFFIXES)
     owners = arrays.owners_of(arrays.bounds_of(n_sections))
     sections = np.zeros(len(owners), _BUNDLE)
-    sections["doc"] = docs[owners]
+    sections["doc"], sections["digest"] = docs[owners], digests[owners]
     sections["start"] = arrays.ranges(np.zeros_like(n_sections), n_sections) * _SECTION_SUFFIXES
     sections["count"] = np.minimum(suffixes[owners] - sections["start"], _SECTION_SUFFIXES)
     sections["at"] = bounds[owners] + sections["start"]
@@ -174,6 +177,10 @@ def _compressor() -> ZstdCompressor:
     return ZstdCompressor(level=1)
 
 
+def _document_lots(rows: np.ndarray) -> np.ndarray:
+    return arrays.scramble(rows["doc"]).view(np.int64) ^ rows["digest"]
+
+
 def _anchor_places(data: np.ndarray, window: int) -> np.ndarray:
     """For each window of the data, where its first run with the lowest hash starts."""
     size = anchor_size(window)

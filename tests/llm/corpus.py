@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for results and for their own working columns.
 CLASHING = (
     "kept score spans counts size component group payload summary verdict graded secrets doc "
-    "bucket offset length start host lot grade n_tokens words seeds found_in item_id weight"
+    "bucket offset length start host lot grade n_tokens words seeds found_in item_id weight "
+    "digest node row"
 ).split()
 
 ODD_TEXTS = [

@@ -69,7 +69,8 @@ def test_hot_passages_periods_and_lengths_on_the_limit_are_exact(spark, fan_out)
 
 def test_copies_of_one_window_are_dealt_evenly_and_splitters_join_both_neighbours():
     texts = pa.array([prose(0, 60)[:200]] * 4000)
-    (bundles,) = suffixes.bundle_suffixes(np.arange(len(texts)), texts, 200)
+    docs, digests = np.arange(len(texts)), np.zeros(len(texts), int)
+    (bundles,) = suffixes.bundle_suffixes(docs, digests, texts, 200)
     splitters = suffixes.choose_splitters(bundles.sort_keys(np.arange(400), np.zeros(400, int)), 8)
     sizes = [part.rows["count"].sum() for _, part in suffixes.deal(bundles, splitters)]
     assert sum(sizes) == len(texts) + len(splitters)
