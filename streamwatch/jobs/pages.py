@@ -17,7 +17,6 @@ from streamwatch.streaming.memory import Outcome, Turn, caching
 from streamwatch.streaming.runs import Run, Running
 from streamwatch.streaming.sinks import Sink
 from streamwatch.streaming.tables import AppendTable, MergedTable
-from streamwatch.workspace import materialize
 
 POLL_SECONDS = 300
 
@@ -25,6 +24,7 @@ ALERT = "alert"
 NO_MATCH = "no_match"
 
 _POLL = ("poll_id", "page_id", "url", "fetched_at")
+_HEALTH_COUNTS = ("polls", "failed_polls", "missed_polls", "content_changes")
 _POLLS_PER_BLOCK = 4096
 
 
@@ -137,34 +137,49 @@ def phrase_sightings(polls: DataFrame, phrases: DataFrame) -> DataFrame:
 def poll_health(polls: DataFrame, period: int = POLL_SECONDS) -> DataFrame:
     """Per page: polls made, failed and missed, and how often its content changed.
 
-    Content is compared by its SHA-256 digest. No poll is missed within one period, so the first
-    and last poll of each period are enough to count the missed ones.
+    Content is compared by its SHA-256 digest. Each poll starts as a run of its own, and runs are
+    joined up over ever longer stretches, so the polls are read once and no task sorts all those of
+    a page that was fetched without pause.
     """
-    digest = F.when(_is_good(), F.unhex(F.sha2("html", 256)))
-    seen = materialize(polls.select(*_POLL, digest.alias("digest")).distinct(), "poll-digests")
-    fetched = F.unix_micros("fetched_at")
-    periods = seen.groupBy("page_id", slot_of("fetched_at", period)).agg(
-        F.min(fetched).alias("first"),
-        F.max(F.struct(fetched.alias("time"), "poll_id", "url")).alias("last"),
-        F.count("*").alias("polls"),
-        F.count("digest").alias("good"),
+    digest = F.when(_is_good(), F.unhex(F.sha2("html", 256))).alias("digest")
+    minute, block = _poll_order().stretches
+    position = F.struct(F.unix_micros("fetched_at").alias("time"), "poll_id", "url")
+    content = F.when(F.col("digest").isNotNull(), F.struct("fetched_at", "poll_id", "digest"))
+    runs = (
+        polls.select(*_POLL, digest)
+        .distinct()
+        .withColumns(
+            {
+                "minute": minute,
+                "block": block,
+                **dict.fromkeys(["first", "last"], position),
+                **dict.fromkeys(["first_good", "last_good"], content),
+                "polls": F.lit(1),
+                "failed_polls": F.col("digest").isNull().cast("int"),
+                **dict.fromkeys(["missed_polls", "content_changes"], F.lit(0)),
+            }
+        )
     )
-    gap = F.col("first") - F.lag("last.time").over(Window.partitionBy("page_id").orderBy("first"))
+    for stretch in (["minute", "block"], ["minute"], []):
+        runs = _join_runs(runs, ["page_id", *stretch], period)
+    return runs.select("page_id", F.col("last.url").alias("last_url"), *_HEALTH_COUNTS)
+
+
+def _join_runs(runs: DataFrame, keys: list[str], period: int) -> DataFrame:
+    """One run for each key, with the misses and changes at the seams added to its parts' own."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.col("first.time") - F.lag("last.time").over(in_order)
     missed = F.greatest(floor_div(gap, period * MICROS) - 1, F.lit(0))
-    changes = (
-        with_previous(seen.where("digest IS NOT NULL"), _poll_order(), "before", F.col("digest"))
-        .where("digest != before")
-        .select("page_id", F.lit(True).alias("changed"))
-    )
+    shown_before = F.last("last_good.digest", ignorenulls=True).over(earlier)
+    changed = F.when(F.col("first_good.digest") != shown_before, 1).otherwise(0)
+    seams = {"missed_polls": missed, "content_changes": changed}
     return (
-        periods.withColumn("missed", missed)
-        .unionByName(changes, allowMissingColumns=True)
-        .groupBy("page_id")
+        runs.withColumns({name: F.col(name) + added for name, added in seams.items()})
+        .groupBy(*keys)
         .agg(
-            F.max("last")["url"].alias("last_url"),
-            F.sum("polls").alias("polls"),
-            (F.sum("polls") - F.sum("good")).alias("failed_polls"),
-            F.sum("missed").alias("missed_polls"),
-            F.count("changed").alias("content_changes"),
+            *(F.min(name).alias(name) for name in ("first", "first_good")),
+            *(F.max(name).alias(name) for name in ("last", "last_good")),
+            *(F.sum(name).alias(name) for name in _HEALTH_COUNTS),
         )
     )

@@ -66,6 +66,13 @@ def test_markup_never_enters_a_shuffle(table):
     assert shuffled and not [inputs for inputs in shuffled if "html" in inputs]
 
 
+def test_poll_health_reads_the_markup_once_and_shuffles_none_of_it(table):
+    plan = plan_of(pages.poll_health(table("page_polls")))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len(re.findall(r"\) Scan parquet", plan)) == 1
+    assert len(shuffled) == 4 and not [inputs for inputs in shuffled if "html" in inputs]
+
+
 def test_a_ranking_is_cut_short_before_its_shuffle(spark, awkward_dir):
     plan = plan_of(QUERIES["worst_merchants_per_hour"](spark, awkward_dir))
     assert "row_number(), 10, Partial" in plan

@@ -208,3 +208,12 @@ def test_without_an_allowance_a_change_is_reported_at_once(rig):
     feed, sink = rig.feed("page_polls").send(poll(1, "news")), Recorder("poll_id", "change_kind")
     pages.start_change_alerts(feed.stream(), sink, rig.run(lateness=0), "news").wait()
     assert sink.news() == exactly((1, "appeared"))
+
+
+def test_poll_health_counts_across_blocks_minutes_and_failed_stretches(spark):
+    fetches = [(0, 1, "a"), (0, 2, "b"), (0, 5000, None), (0, 9000, "b"), (30, 3, "a")]
+    fetches += [(629, 4, None), (1229, 5, "a"), (1229, 5, "a"), (2200, 0, "c")]
+    schema = "fetched_at timestamp, poll_id bigint, html string, url string"
+    records = [(at(time), poll, html, f"u{poll}", 7, 200) for time, poll, html in fetches]
+    polls = frame(spark, f"{schema}, page_id bigint, http_status int", records)
+    assert rows(pages.poll_health(polls)) == exactly((7, "u0", 8, 2, 3, 3))
