@@ -7,7 +7,7 @@ without a hit, so the result is that of comparing everything with everything.
 
 A Bloom filter of bounded size keeps the corpus out of the shuffle: only excerpts around seeds that
 may be in the benchmark are stored and joined. A benchmark too large for the filter lets more
-excerpts through and changes nothing else.
+excerpts through and changes nothing else. ``seed_join`` deals with phrases that many items share.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from streamwatch.llm import arrays
 from streamwatch.llm.batches import Batches, map_batches, portions, whole_text
 from streamwatch.llm.identity import KEY, keyed_texts, text_digest
+from streamwatch.llm.seed_join import CROWD, SeedJoin
 from streamwatch.llm.words import hash_words, plain_forms, split_words
 from streamwatch.workspace import materialize, scratch
 
@@ -72,12 +73,14 @@ def find_overlaps(
     benchmark: DataFrame,
     rule: OverlapRule = OverlapRule(),
     max_filter_bits: int = MAX_FILTER_BITS,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``start``, ``end``, ``n_words`` and ``n_substituted`` of overlaps.
 
     The benchmark has ``item_id`` and ``text``. Windows of one alignment that touch are one overlap,
     whose place in the document counts code points with the end excluded. Items with the same words
     are reported under their smallest id. A ``digest`` tells apart the texts that share an id.
+    ``max_filter_bits`` and ``crowd`` (see ``SeedJoin``) tune the work and leave the result alone.
 
     Null and empty texts overlap with nothing. Repeated rows add no overlap, and a null id is
     reported as null.
@@ -90,7 +93,7 @@ def find_overlaps(
         )
         items = items.groupBy("item_words", "seeds").agg(F.min("item_id").alias("item_id"))
         items = store(items.withColumn("item", F.xxhash64("item_words")), "benchmark-items")
-        item_seeds = items.select("item", F.inline("seeds")).toDF("item", "seed", "item_place")
+        item_seeds = items.select(F.inline("seeds"))
 
         bits = docs.sparkSession.sparkContext.broadcast(_build_filter(item_seeds, max_filter_bits))
         excerpts = map_batches(
@@ -100,8 +103,10 @@ def find_overlaps(
         )
         excerpts = store(excerpts.withColumn("excerpt", F.xxhash64(*KEY, "words")), "excerpts")
 
+        lead = rule.window - min(map(len, rule.masks))
+        join = SeedJoin(rule.window, rule.substitutions, lead, store, crowd)
         verified = map_batches(
-            _align(excerpts, items, item_seeds),
+            _align(excerpts, items, join.alignments(excerpts, items)),
             partial(_verify, rule),
             "doc_id long, digest long, item_id long,"
             " start long, end long, n_words long, n_substituted long",
@@ -214,15 +219,10 @@ def _cut_excerpts(rule: OverlapRule, bits: Broadcast, batches: Batches) -> Batch
             )
 
 
-def _align(excerpts: DataFrame, items: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """For each alignment with a hit, the words of excerpt and item that face each other."""
-    hits = excerpts.select("excerpt", F.inline("seeds")).join(item_seeds, "seed")
-    shifts = hits.select("excerpt", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-    aligned = (
-        shifts.distinct()
-        .join(items.select("item", "item_id", "item_words"), "item")
-        .join(excerpts.select("excerpt", *KEY, "words"), "excerpt")
-    )
+def _align(excerpts: DataFrame, items: DataFrame, alignments: DataFrame) -> DataFrame:
+    """For each alignment, the words of excerpt and item that face each other."""
+    aligned = alignments.join(items.select("item", "item_id", "item_words"), "item")
+    aligned = aligned.join(excerpts.select("excerpt", *KEY, "words"), "excerpt")
     skipped, item_skipped = (F.greatest(side * F.col("shift"), F.lit(0)) for side in (1, -1))
     length = F.least(F.size("words") - skipped, F.size("item_words") - item_skipped)
     return aligned.select(

@@ -11,6 +11,7 @@ from streamwatch.llm.decontamination import (
     find_overlaps,
 )
 from streamwatch.llm.queries import benchmark_contamination
+from streamwatch.llm.seed_join import CROWD, SeedJoin
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_words_replaced
 
 ITEMS = "item_id long, text string"
@@ -26,8 +27,10 @@ def overlaps_somewhere(text, item):
     )
 
 
-@pytest.mark.parametrize("filter_bits", [MAX_FILTER_BITS, 64])
-def test_the_seeds_find_what_trying_every_alignment_finds(spark, filter_bits):
+@pytest.mark.parametrize(
+    ("filter_bits", "crowd"), [(MAX_FILTER_BITS, CROWD), (64, CROWD), (MAX_FILTER_BITS, 0)]
+)
+def test_the_seeds_find_what_trying_every_alignment_finds(spark, filter_bits, crowd):
     chance = random.Random(0)
     items = [prose(size, size, vocabulary=12) for size in (7, 8, 12, 13, 14, 20, 30)]
     texts = []
@@ -36,9 +39,8 @@ def test_the_seeds_find_what_trying_every_alignment_finds(spark, filter_bits):
         changed = chance.sample(range(len(words)), chance.randint(0, len(words) * 2 // 5))
         passage = with_words_replaced(" ".join(words), changed)
         texts.append(f"{prose(-number, number % 7, 12)} {passage} {prose(number, number % 5, 12)}")
-    found = find_overlaps(
-        documents(spark, texts), documents(spark, items, ITEMS), max_filter_bits=filter_bits
-    )
+    docs, benchmark = documents(spark, texts), documents(spark, items, ITEMS)
+    found = find_overlaps(docs, benchmark, max_filter_bits=filter_bits, crowd=crowd)
     expected = {
         (doc, item)
         for doc, text in enumerate(texts)
@@ -49,6 +51,48 @@ def test_the_seeds_find_what_trying_every_alignment_finds(spark, filter_bits):
     assert 60 < len(expected) < 240
 
 
+def test_items_that_share_phrases_give_the_overlaps_of_a_plain_join(spark):
+    chance = random.Random(1)
+    items = [
+        f"{prose(-n, n % 5, 9)} {prose('stem', 7 + n % 9)} {prose(n, n % 7, 9)}".strip()
+        for n in range(90)
+    ]
+    texts = [
+        with_words_replaced(item, chance.sample(range(len(item.split())), chance.randint(0, 5)))
+        for item in chance.choices(items, k=200)
+    ]
+    docs, benchmark = documents(spark, texts), documents(spark, items, ITEMS)
+    plain = find_overlaps(docs, benchmark, crowd=len(items)).collect()
+    assert sorted(find_overlaps(docs, benchmark, crowd=3).collect()) == sorted(plain)
+    assert len(texts) < len(plain) < len(texts) * len(items) / 2
+
+
+@pytest.mark.parametrize("stem_words", [8, 20])
+def test_a_common_question_stem_does_not_pair_all_its_holders(spark, monkeypatch, stem_words):
+    tried, align = [], SeedJoin.alignments
+
+    def align_and_count(*arguments):
+        alignments = align(*arguments)
+        tried.append(alignments.count())
+        return alignments
+
+    monkeypatch.setattr(SeedJoin, "alignments", align_and_count)
+    items = [f"{prose('stem', stem_words)} {prose(n, 20)}" for n in range(2000)]
+    texts = [f"{prose('stem', 8)} {prose(f'text {n}', 20)}" for n in range(2000)]
+    texts.append(prose(7, 20))
+    found = find_overlaps(documents(spark, texts), documents(spark, items, ITEMS)).collect()
+    assert (2000, 7) in {(row.doc_id, row.item_id) for row in found}
+    assert all(overlaps_somewhere(texts[row.doc_id], items[row.item_id]) for row in found)
+    assert tried[0] < len(texts) * len(items) / 100
+
+
+def test_a_document_that_holds_the_whole_benchmark_overlaps_each_item_once(spark):
+    items = [prose(number, 30) for number in range(4000)]
+    found = find_overlaps(documents(spark, [" ".join(items)]), documents(spark, items, ITEMS))
+    overlaps = sorted(found.select("item_id", "n_words").collect())
+    assert overlaps == [(number, 30) for number in range(len(items))]
+
+
 def test_an_overlap_is_placed_in_the_original_text_whatever_its_case_and_punctuation(spark):
     item = f"Straße {prose(0, 29)}"
     # A disguised copy, made up for the test.
