@@ -42,8 +42,8 @@ def cut_pieces(
 
     ``ids`` holds little-endian unsigned 32-bit numbers, and ``start`` counts the document's ids
     before the piece. ``tokenizer_file`` is a ``tokenizers`` JSON file where the application
-    starts. Set ``by_word`` if that tokenizer splits at white space and drops it: each distinct
-    word is then encoded once, which is several times faster.
+    starts. Set ``by_word`` if that tokenizer splits at white space and drops it, and keeps letters
+    apart from punctuation: each distinct word is then encoded once, which is several times faster.
 
     A null or empty text is one piece that holds only ``end_id``. Every row is a document of its
     own, repeated rows and null ids included, and its pieces carry the ``digest`` of its text.
@@ -186,7 +186,7 @@ class _Encoder:
         """The ids of all the texts, and their bounds."""
         if not self._by_word:
             return self._encode_strings(texts.to_pylist())
-        words = split_words(texts)
+        words = split_words(texts, detach_stops=True)
         known = self._memo.look_up(words.vocabulary, self._encode_words)
         spelled = pa.array(known, pa.large_binary()).take(words.codes)
         data, bounds = arrays.bytes_of(spelled)
@@ -201,6 +201,15 @@ class _Encoder:
             tokenizer.add_special_tokens(["\n"])
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """By id, whether the vocabulary marks the token as the last of a word."""
+        vocabulary = self._tokenizer.get_vocab()
+        marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            marked[list(vocabulary.values())] = [token.endswith(suffix) for token in vocabulary]
+        return marked
+
     def _encode_strings(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
         ids = [encode([string], add_special_tokens=False)[0].ids for string in strings]
@@ -208,10 +217,24 @@ class _Encoder:
         return flat, arrays.bounds_of([len(one) for one in ids])
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Many words share one call. No word holds a line feed, so its id marks their ends."""
-        step = self._WORDS_PER_CALL
-        lines = ["\n".join(words[at : at + step]) + "\n" for at in range(0, len(words), step)]
-        ids, _ = self._encode_strings(lines)
+        """Many words share one call, and those that are all letters keep to themselves."""
+        ordered, spelled = sorted(words, key=str.isalpha), {}
+        for at in range(0, len(ordered), self._WORDS_PER_CALL):
+            some = ordered[at : at + self._WORDS_PER_CALL]
+            ids, bounds = self._encode_plain(some) or self._encode_separated(some)
+            spelled.update(zip(some, arrays.as_binaries(ids, bounds).to_numpy(False).tolist()))
+        return list(map(spelled.get, words))
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Words of letters need no separator if each of them gives one token that ends a word."""
+        if not (all(map(str.isalpha, words)) and self._ends_word.any()):
+            return None
+        ids, _ = self._encode_strings([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else None
+
+    def _encode_separated(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """No word holds a line feed, so its id marks their ends."""
+        ids, _ = self._encode_strings(["\n".join(words) + "\n"])
         is_end = ids == self._tokenizer.token_to_id("\n")
-        bounds = np.concatenate([[0], np.flatnonzero(is_end) - np.arange(len(words))])
-        return arrays.as_binaries(ids[~is_end], bounds).to_numpy(zero_copy_only=False).tolist()
+        return ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(words)))

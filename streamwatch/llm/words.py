@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from streamwatch.llm.arrays import as_binaries, bytes_of
 Value = TypeVar("Value")
 
 _NOT_LETTER_OR_DIGIT = re.compile(r"[^\w\n]+")
+_ASCII_LETTERS = np.frombuffer(string.ascii_letters.encode(), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -45,12 +47,18 @@ class Words:
         return np.array([len(self.vocabulary[code]) for code in self.codes[chosen]], np.int64)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs between blanks, tabs, line feeds, vertical tabs, form feeds and returns."""
+def split_words(texts: pa.Array, detach_stops: bool = False) -> Words:
+    """The runs between blanks, tabs, line feeds, vertical tabs, form feeds and returns.
+
+    With ``detach_stops``, a full stop or comma after an ASCII letter also begins a word.
+    """
     data, text_bounds = bytes_of(texts)
     inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     after_gap = np.concatenate([[True], ~inside])
     after_gap[text_bounds] = True
+    if detach_stops:
+        before = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        after_gap[before[np.isin(data[before], _ASCII_LETTERS)] + 1] = True
     begins = inside & after_gap[:-1]
     letters, starts = data[inside], np.flatnonzero(begins)
     cuts = np.append(np.flatnonzero(begins[inside]), len(letters))

@@ -57,6 +57,22 @@ def test_the_sequences_give_back_every_document(spark, name, by_word):
     assert sum(map(len, sequences.values())) == sum(map(len, restored))
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        [*"abeéßΣ中", "the", " "],
+        [*"abeİǅ", " "],
+        [*"aZé7.,'!\u0301\u00a0", "'s", "<|endoftext|>", "</w>", " "],
+    ],
+)
+def test_encoding_by_word_gives_the_tokenizers_own_ids(spark, parts):
+    chance, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file())
+    texts = ["".join(chance.choices(parts, k=size % 90)) for size in range(900)]
+    pieces = cut_pieces(documents(spark, texts), tokenizer_file(), by_word=True).collect()
+    found = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in pieces}
+    assert found == {number: ids_of(tokenizer, text) for number, text in enumerate(texts)}
+
+
 def test_stored_documents_pack_close_to_the_lower_bound(spark, stored_dir):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     ids = {row["doc_id"]: ids_of(tokenizer, row["text"]) for row in stored(stored_dir)}
