@@ -20,7 +20,7 @@ from streamwatch.llm.packing import assemble_sequences
 from streamwatch.llm.queries import pack_documents, read_corpus
 from streamwatch.llm.secret_scan import redact_secrets
 from streamwatch.session import build_session
-from streamwatch.workspace import materialize, scratch
+from streamwatch.workspace import scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,11 +74,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     are processed whole, further columns travel along, and an empty table gives no sequences.
     """
     docs = read_corpus(spark, sf_dir)
-    *filters, (last_name, last_stage) = STAGES
+    *filters, (_, last_stage) = STAGES
     with scratch(spark) as store:
         for name, stage in filters:
             docs = store(stage(spark, docs, sf_dir), name)
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        # Packing stores its pieces itself, so its result outlives the documents.
+        return last_stage(spark, docs, sf_dir)
 
 
 def main() -> None:

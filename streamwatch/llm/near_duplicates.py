@@ -160,7 +160,12 @@ class _Search:
         )
 
     def _merge(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
-        return self.store(merge_components(nodes, links.select("a", "b"), self.store), "components")
+        """Finding and merging links in one task would take two Python workers for each core.
+
+        The spare workers would live on, and each would load its own copy of every later model.
+        """
+        links = self.store(links.select("a", "b"), "links")
+        return self.store(merge_components(nodes, links, self.store), "components")
 
     def _link_to_firsts(self, members: DataFrame, originals: DataFrame) -> DataFrame:
         def sketches(side: str) -> DataFrame:

@@ -23,12 +23,14 @@ from streamwatch.llm import arrays
 from streamwatch.llm.batches import Batches, in_groups, map_batches, portions
 from streamwatch.llm.identity import KEY, keyed_texts
 from streamwatch.llm.words import WordMemo, split_words
+from streamwatch.workspace import materialize
 
 SEQUENCE_LENGTH = 2048
 DOCUMENTS_PER_SHARD = 50_000
 
 _TOKEN_ID = np.dtype("<u4")
 _PIECES = "doc_id long, digest long, piece int, start long, length long, ids binary"
+_ROW = "_piece_row"
 
 
 def cut_pieces(
@@ -89,8 +91,24 @@ def pack_pieces(
     the two new names are replaced. Equally long pieces are placed in the order of ``doc_id`` and
     ``piece``. A length outside 1 to ``sequence_length`` is an error. If the pieces have a
     ``digest``, documents whose id is null or shared are spread over the shards like any others.
+
+    A shard's ``ids`` are too bulky for one task. Pieces that have them are stored at once, placed
+    by their lengths alone, and joined with their places; the result reads from that stored table.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    names = [name for name in ("doc_id", "piece", "digest") if name in pieces.columns]
+    if "ids" not in pieces.columns:
+        return _place_in_shards(pieces, names, shards, sequence_length)
+    numbered = materialize(pieces.withColumn(_ROW, F.monotonically_increasing_id()), "pieces")
+    lengths = numbered.select(_ROW, *names, "length")
+    places = _place_in_shards(lengths, names, shards, sequence_length, _ROW)
+    return numbered.join(places.select(_ROW, "sequence_id", "offset"), _ROW).drop(_ROW)
+
+
+def _place_in_shards(
+    pieces: DataFrame, names: list[str], shards: int, sequence_length: int, *ties: str
+) -> DataFrame:
+    """``names`` deal and order the pieces; ``ties`` order those that are equal in all of them."""
 
     def place(batches: Batches) -> Batches:
         for shard, parts in in_groups(batches, "sequence_id"):
@@ -102,13 +120,12 @@ def pack_pieces(
                 part = part.append_column("sequence_id", pa.array(numbers * shards + shard))
                 yield part.append_column("offset", pa.array(offsets))
 
-    names = [name for name in ("doc_id", "piece", "digest") if name in pieces.columns]
     # Until a piece is placed, its sequence_id holds its shard, which it keeps as the remainder.
     shard = F.pmod(F.xxhash64(*names, "length"), F.lit(shards))
     dealt = pieces.withColumn("sequence_id", shard).repartitionById(
         shards, F.col("sequence_id").cast("int")
     )
-    ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), *names)
+    ordered = dealt.sortWithinPartitions("sequence_id", F.desc("length"), *names, *ties)
     return map_batches(ordered, place, dealt.withColumn("offset", F.col("sequence_id")).schema)
 
 

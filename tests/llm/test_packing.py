@@ -4,11 +4,14 @@ import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from streamwatch.llm import packing
+from streamwatch.llm.batches import map_batches
 from streamwatch.llm.packing import OpenSequences, assemble_sequences, cut_pieces, pack_pieces
 from streamwatch.llm.queries import pack_documents, packed_sequences
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
@@ -92,3 +95,21 @@ def test_repeated_rows_and_null_ids_are_packed_and_ties_go_by_id(spark):
     placed = pack_documents(documents(spark, rows)).orderBy("offset").collect()
     assert [(row.doc_id, row.offset) for row in placed] == [(1, 0), (1, 3), (2, 6), (None, 9)]
     assert pack_documents(documents(spark, [])).collect() == []
+
+
+def test_token_ids_stay_out_of_the_shards_and_change_no_place(spark, monkeypatch):
+    rows = [(n, prose(n, 5 * n)) for n in range(30)] + 2 * [(7, "a b"), (None, "c d"), (None, None)]
+    pieces = cut_pieces(documents(spark, rows), tokenizer_file(), 64, by_word=True)
+    sharded = []
+
+    def record(ordered, *rest):
+        sharded.extend(ordered.columns)
+        return map_batches(ordered, *rest)
+
+    monkeypatch.setattr(packing, "map_batches", record)
+    packed = pack_pieces(pieces, shards=3, sequence_length=64)
+    plan = pack_pieces(pieces.drop("ids"), shards=3, sequence_length=64)
+    assert "length" in sharded and "ids" not in sharded
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert Counter(packed.drop("ids").collect()) == Counter(plan.collect())
+    assert Counter(packed.select(pieces.columns).collect()) == Counter(pieces.collect())
