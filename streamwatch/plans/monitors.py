@@ -101,7 +101,8 @@ def order_counts_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame
     One pass over the orders serves every dashboard, whichever key it slices by.
     """
     replay = Replay(spark, data_dir)
-    return replay.run(order_counts.start_key_counts, replay.stream("order_events"))
+    orders = replay.stream("order_events", fan_out=len(order_counts.ORDER_KEYS))
+    return replay.run(order_counts.start_key_counts, orders)
 
 
 def minute_counts_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from functools import reduce
 
@@ -16,6 +17,9 @@ from streamwatch.streaming.runs import Run, Running, Until
 from streamwatch.streaming.tables import AppendTable, SnapshotTable, StoredTable
 from streamwatch.workspace import new_folder
 
+# Where nearly every row is a group of its own, this much Parquet is some 200 MB of hash table.
+_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 class Replay:
     """The stored tables as one query sees them, and a fresh shared folder for what it writes."""
@@ -25,6 +29,7 @@ class Replay:
         self.data_dir = data_dir
         self._folder = new_folder(spark, "replay")
         self._in_one_batch = True
+        self._tasks = 1
         self._deliver: Callable[[Running], None] | None = None
 
     def path(self, name: str) -> str:
@@ -39,10 +44,19 @@ class Replay:
         """A table for a job that reads it anew in every batch."""
         return lambda spark: tables.read_table(spark, self.data_dir, table)
 
-    def stream(self, table: str, batches: int = 1, spread: bool = False) -> DataFrame:
-        """A table as the backlog of a stream."""
+    def stream(
+        self, table: str, batches: int = 1, spread: bool = False, fan_out: int = 1
+    ) -> DataFrame:
+        """A table as the backlog of a stream, which ``run`` divides among tasks by its size.
+
+        ``fan_out`` is the number of rows that the job makes of each row before it aggregates.
+        """
         self._in_one_batch &= batches == 1
-        return tables.stream_table(self.spark, self.data_dir, table, batches, spread)
+        rows = tables.stream_table(self.spark, self.data_dir, table, batches, spread)
+        path = tables.table_path(self.data_dir, table)
+        tasks = math.ceil(fan_out * folders.size_of(self.spark, path) / batches / _BYTES_PER_TASK)
+        self._tasks = max(self._tasks, tasks)
+        return tables.spread_large_files(rows, path, tasks) if fan_out > 1 else rows
 
     def order_topic(self) -> DataFrame:
         """The order messages as a stream, laid out for parsing."""
@@ -95,10 +109,11 @@ class Replay:
         """
         if self._deliver and until is Until.CAUGHT_UP:
             until = Until.STOPPED
-        sink, run = into(self.path("output")), Run(self.path("checkpoint"), until)
+        sink = into(self.path("output"))
+        run = Run(self.path("checkpoint"), until, min_partitions=self._tasks)
         if until is Until.END_OF_INPUT and self._in_one_batch:
             run.announce_end(self.spark)
-        with fallback_settings(self.spark, SHARED_CODE_SETTINGS):
+        with fallback_settings(self.spark, self._settings()):
             running = start(*inputs, sink, run, **options)
             try:
                 if self._deliver:
@@ -109,3 +124,10 @@ class Replay:
                 running.stop()
         parts = [sink.branch(name) for name in branches] or [sink]
         return reduce(DataFrame.unionByName, (part.read(self.spark) for part in parts))
+
+    def _settings(self) -> dict[str, str]:
+        """Files are split by the settings of the session that reads them, not the stream's own."""
+        settings = dict(SHARED_CODE_SETTINGS)
+        if self._tasks > self.spark.sparkContext.defaultParallelism:
+            settings["spark.sql.files.minPartitionNum"] = str(self._tasks)
+        return settings

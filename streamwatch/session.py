@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +46,18 @@ def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
     finally:
         for key in lent:
             spark.conf.unset(key)
+
+
+@contextmanager
+def at_least_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Raise the number of shuffle partitions for the length of the block, if it is lower."""
+    key = "spark.sql.shuffle.partitions"
+    own = spark.conf.get(key, None)
+    with ExitStack() as restore:
+        if int(spark.conf.get(key)) < partitions:
+            if own is None:
+                restore.callback(spark.conf.unset, key)
+            else:
+                restore.callback(spark.conf.set, key, own)
+            spark.conf.set(key, partitions)
+        yield

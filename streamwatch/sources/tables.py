@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamwatch import folders
 from streamwatch.schemas import TABLES
@@ -17,6 +18,9 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 # One task is done with less than this before a shuffle would be.
 _WORTH_SPREADING_BYTES = 1024 * 1024
 
+# A task may read this many times its share before that is worth a shuffle.
+_MOST_SHARES = 2
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -57,6 +61,18 @@ def stream_table(
     return spread_over_cores(rows, path) if spread else rows
 
 
+def spread_large_files(rows: DataFrame, path: str, tasks: int) -> DataFrame:
+    """Deal the rows read from ``path`` out over ``tasks`` if one file holds several tasks' share.
+
+    Smaller splits would not do, because a row group is always read by a single task.
+    """
+    if tasks <= _MOST_SHARES:
+        return rows
+    files = rows.sparkSession.read.format("binaryFile").load(path)
+    largest, total = files.agg(F.max("length"), F.sum("length")).first()
+    return rows.repartition(tasks) if total and largest * tasks > _MOST_SHARES * total else rows
+
+
 def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows read from ``path`` if it is one file that would leave most cores idle."""
     spark = rows.sparkSession

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from streamwatch import folders
-from streamwatch.session import WRITE_SETTINGS, fallback_settings, runs_on_one_machine
+from streamwatch.session import (
+    WRITE_SETTINGS,
+    at_least_partitions,
+    fallback_settings,
+    runs_on_one_machine,
+)
 from streamwatch.streaming.sinks import Sink
 
 LATENESS = 30
@@ -36,6 +41,13 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Stores that wait for a core stay open. Each must empty its write buffer when it commits, which it
+# does not while only changes are uploaded, and all must share one cache.
+_MANY_STORES_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 # On a local disk the default manager starts several processes for each file that it renames.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -107,12 +119,16 @@ class Run:
     ``checkpoint`` is a folder on shared storage for progress and state. ``every`` is the time
     between batches in seconds; without it they follow each other at once. ``lateness`` is how
     many seconds an event may lag behind the newest one and still be waited for.
+
+    A task holds all the groups that a batch brings to its share of the state. ``min_partitions``
+    keeps those shares small for a large backlog; the first start fixes their number for good.
     """
 
     checkpoint: str
     until: Until = Until.STOPPED
     every: float | None = None
     lateness: int = LATENESS
+    min_partitions: int = 1
 
     def watermark(self, events: DataFrame, time: str) -> DataFrame:
         """Close windows of ``time`` as events pass them, and all of them at the end of the input.
@@ -191,7 +207,10 @@ class Run:
             writer = writer.trigger(availableNow=True)
         elif self.until is Until.STOPPED and self.every:
             writer = writer.trigger(processingTime=f"{int(self.every * 1000)} milliseconds")
-        with fallback_settings(spark, self._settings(spark)):
+        with (
+            fallback_settings(spark, self._settings(spark)),
+            at_least_partitions(spark, self.min_partitions),
+        ):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/progress").start()
         running = Running([query], self.until, seals=[lambda: folders.make_folder(spark, seal)])
         return running.then(lambda: self._close_windows(spark, running))
@@ -201,6 +220,8 @@ class Run:
         settings = dict(_STREAM_SETTINGS)
         if runs_on_one_machine(spark):
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if self.min_partitions > spark.sparkContext.defaultParallelism:
+            settings.update(_MANY_STORES_SETTINGS)
         if folders.is_on_local_disk(spark, self.checkpoint):
             settings.update(_LOCAL_DISK_SETTINGS)
         return settings
